@@ -1,0 +1,45 @@
+"""The three jobs in a row: ingest, announce and dispatch, refine."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from barwright.defaults import REFINE_JOB_NAME
+from barwright.ingestion.job import ingest_quotes
+from barwright.notifications.announce import upload_messages
+from barwright.notifications.dispatch import dispatch
+from barwright.plans.request import IngestRequest, WriteMode
+from barwright.refining.daily import refine
+from barwright.sources import files
+from barwright.sources.refined_table import RefinedTable
+from barwright.sources.workspace import write_run
+
+log = logging.getLogger(__name__)
+
+
+def run_pipeline(
+    lines: DataFrame,
+    request: IngestRequest,
+    messages_path: str,
+    target: RefinedTable,
+    job_name: str = REFINE_JOB_NAME,
+) -> DataFrame:
+    """Take vendor lines all the way to the published table and return its rows.
+
+    Each stage reads what the one before it stored, and can be repeated. All delivered partitions
+    are announced, skipped ones too, since a stopped run may have landed them unannounced.
+    """
+    landed = ingest_quotes(lines, request)
+    if request.write_mode is WriteMode.NONE:
+        return target.read()
+
+    bucket = request.local_output or request.destination
+    messages = upload_messages(landed.bars, bucket, request.prefix)
+    notifications = write_run(messages, files.join(messages_path, "notifications"))
+    requests = dispatch(notifications, job_name, files.join(messages_path, "refine_requests"))
+
+    if requests.isEmpty():
+        log.warning("No upload was announced; the refine job is not started")
+    else:
+        target.replace_all(refine(landed.read_lake()))
+    return target.read()
