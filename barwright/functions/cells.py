@@ -25,13 +25,13 @@ def is_blank(text: Column) -> Column:
 
 
 def is_number(text: Column) -> Column:
-    """Whether :func:`number` can read the cell; null for a null cell."""
-    return text.rlike(_NUMBER)
+    """Whether :func:`number` can read the cell."""
+    return number(text).isNotNull()
 
 
 def number(text: Column) -> Column:
     """The cell as a double, which may be infinite but is never NaN."""
-    return F.when(is_number(text), text.try_cast("double"))
+    return F.when(_may_be_cast(text), text.try_cast("double"))
 
 
 def volume(text: Column) -> Column:
@@ -47,6 +47,12 @@ def volume_is_altered(text: Column) -> Column:
     return is_number(text) & (_whole_part(text).isNull() | has_fraction)
 
 
+def _may_be_cast(text: Column) -> Column:
+    """A cell that starts with 1 to 9 and ends in a digit, as nearly all do, needs no pattern."""
+    ends_in_digit = F.substring(text.cast("binary"), -1, 1).between(F.lit(b"0"), F.lit(b"9"))
+    return ((text >= "1") & (text < ":") & ends_in_digit) | text.rlike(_NUMBER)
+
+
 def _is_scientific(text: Column) -> Column:
     return text.contains("e") | text.contains("E")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions import cells, naming
+from barwright.functions import cells, clock, naming
+from barwright.functions.identity import reading_order
 from barwright.schemas import CELL_OF, PRICES
 
 
@@ -11,8 +12,8 @@ def required_cells() -> dict[str, Column]:
     """The cells without which a line is no bar, each with whether it is readable."""
     return {
         "date": cells.leading_date(F.col("date_text")).isNotNull(),
-        "open": cells.is_number(F.col("open_text")).eqNullSafe(True),
-        "close": cells.is_number(F.col("close_text")).eqNullSafe(True),
+        "open": cells.is_number(F.col("open_text")),
+        "close": cells.is_number(F.col("close_text")),
     }
 
 
@@ -39,3 +40,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         day.alias("dt"),
         naming.slug(F.col("symbol")).alias("ticker"),
     )
+
+
+def as_landed(bars: DataFrame, landed_at: Column | None = None) -> DataFrame:
+    """Cleaned lines as rows of the lake: with a reading order, and landed now unless told when."""
+    return bars.withColumns(
+        {
+            "bar_id": reading_order(F.col("fetch_id"), F.col("line_no")),
+            "landed_at": clock.now() if landed_at is None else landed_at,
+        }
+    )

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.defaults import KEY_PREFIX
-from barwright.functions import clock
-from barwright.ingestion.cleaning import clean_lines
+from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.ingestion.frames import frame_lines, unusable_frames
 from barwright.operators.joins import keep_listed, lacking_key
 from barwright.operators.picking import winning_download
@@ -99,7 +98,7 @@ def _run(
         log.warning("No bar is left to land")
     else:
         lake = RawLake(bars.sparkSession, request.lake_path, request.layout)
-        stamped = to_land.withColumn("landed_at", clock.now())
+        stamped = as_landed(to_land)
         if request.write_mode is WriteMode.SKIP_EXISTING:
             lake.add_missing(stamped, lambda: lake.read_days(request.start, request.end))
         else:

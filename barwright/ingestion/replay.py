@@ -7,7 +7,7 @@ object holds the last download that was allowed to replace it, or else the very
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.ingestion.cleaning import clean_lines
+from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.operators.joins import join_on
 from barwright.plans.request import WriteMode
 from barwright.plans.runs import resolve_runs
@@ -44,7 +44,7 @@ def replay_runs(
         key=("destination", "ticker", "dt"),
         folders={"lake": _DESTINATION_FOLDER, **layout.folders},
     )
-    lakes.overwrite_folders(held.withColumn("landed_at", F.col("fetched_at")))
+    lakes.overwrite_folders(as_landed(held, F.col("fetched_at")))
     return objects
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.identity import row_hash
 from barwright.schemas import LAKE, conform
 from barwright.sources.folder_table import MAX_ROWS_PER_FILE
 from barwright.sources.lake import RawLake
@@ -26,12 +27,10 @@ def verify_same_rows(source: DataFrame, copy: DataFrame) -> None:
     """Raise unless, day by day, both sides have the same rows the same number of times.
 
     Counts and sums of 64-bit row hashes are compared, which takes one scan and shuffles no rows.
-    Null flags are hashed too, because the hash skips nulls.
     """
-    row_hash = F.xxhash64(*source.columns, *(F.isnull(name) for name in source.columns))
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        digest = row_hash.cast("decimal(20,0)") * sign
+        digest = row_hash(source.columns).cast("decimal(20,0)") * sign
         return rows.select("dt", F.lit(sign).alias("rows"), digest.alias("digest"))
 
     mismatch = (

@@ -4,39 +4,19 @@ Choices are aggregates, not window ranks, so a key with millions of copies is re
 shuffle and never sorted in one task.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import join_on
-from barwright.schemas import FETCH_ORDER, PARTITION_KEY, PRICES, READING_ORDER
-
-
-def first_values(order: Sequence[str], columns: Mapping[str, str]) -> list[Column]:
-    """Aggregates giving ``columns`` (name to alias) of the first row in ``order``, nulls kept.
-
-    Ties are settled by the values themselves, so the result never depends on task order.
-    """
-    first = F.min(F.struct(*dict.fromkeys([*order, *columns])))
-    return [first[name].alias(alias) for name, alias in columns.items()]
-
-
-def first_raw_values(raw: DataFrame, columns: Mapping[str, str]) -> list[Column]:
-    """:func:`first_values` in as much of the lake's reading order as ``raw`` carries."""
-    present = {name.lower() for name in raw.columns}
-    order = [name for name in READING_ORDER if name in present]
-    if order == ["bar_id"]:
-        return [F.min_by(name, "bar_id").alias(alias) for name, alias in columns.items()]
-    return first_values([*order, *(name for name in PRICES if name in present)], columns)
+from barwright.schemas import FETCH_ORDER
 
 
 def winning_download(bars: DataFrame, newest: bool) -> DataFrame:
     """For each lake partition, all rows of its newest (or oldest) download."""
     pick = F.max if newest else F.min
     winners = (
-        bars.groupBy(*PARTITION_KEY)
+        bars.groupBy("ticker", "dt")
         .agg(pick(F.struct(*FETCH_ORDER)).alias("fetch"))
-        .select(*PARTITION_KEY, "fetch.*")
+        .select("ticker", "dt", "fetch.*")
     )
-    return join_on(bars, winners, [*PARTITION_KEY, *FETCH_ORDER], "left_semi")
+    return join_on(bars, winners, winners.columns, "left_semi")

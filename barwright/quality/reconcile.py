@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.notifications.records import named_partitions
-from barwright.operators.picking import first_raw_values
 from barwright.schemas import FETCH_ORDER, PARTITION_KEY
 
 # Half a cent: closes nearer than this differ only by rounding.
@@ -17,7 +16,7 @@ def vendor_findings(bars: DataFrame, raw: DataFrame) -> DataFrame:
     latest = F.max(F.struct(*FETCH_ORDER, (-F.col("line_no")).alias("line"), "close_price"))
     vendor = bars.groupBy(symbol, "trade_date").agg(latest["close_price"].alias("vendor_close"))
     lake = raw.groupBy(symbol, "trade_date").agg(
-        *first_raw_values(raw, {"close_price": "lake_close"}), F.lit(True).alias("in_lake")
+        F.min_by("close_price", "bar_id").alias("lake_close"), F.lit(True).alias("in_lake")
     )
     ours, theirs = F.col("lake_close"), F.col("vendor_close")
     apart = (ours != theirs) & (F.abs(ours - theirs) > CLOSE_TOLERANCE)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.picking import first_values
 from barwright.schemas import FETCH_ORDER
 
 REVISED_FIELDS = ("close_price", "adj_close_price", "volume")
@@ -19,7 +18,7 @@ def revision_history(bars: DataFrame) -> DataFrame:
     """
     downloads = (
         bars.groupBy(F.col("ticker_symbol").alias("symbol"), "trade_date", *FETCH_ORDER)
-        .agg(*first_values(["line_no"], {name: name for name in REVISED_FIELDS}))
+        .agg(*(F.min_by(name, "line_no").alias(name) for name in REVISED_FIELDS))
         .withColumns({"fetches": F.lit(1), "fetch_day": F.col("fetched_at").cast("date")})
     )
     versions = _merge_unchanged(_merge_unchanged(downloads, *_BAR, "fetch_day"), *_BAR)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.cells import leading_date
+from barwright.functions.identity import row_hash
 from barwright.operators.history import history, last_rows
 from barwright.operators.joins import keep_listed
-from barwright.operators.picking import first_raw_values
 from barwright.schemas import REFINED
 from barwright.sources.lake import missing_column_fault
 
@@ -45,7 +45,11 @@ def refine_range(raw: DataFrame, symbols: DataFrame, start: date, end: date) ->
 
 
 def standardise(raw: DataFrame) -> DataFrame:
-    """Raw bars with a ``ticker_symbol``, if need be the folder's slug, and a real date."""
+    """Raw bars with a ``ticker_symbol``, if need be the folder's slug, a real date and an order.
+
+    Rows that come without ``bar_id`` are ordered by a hash of their prices, so that the choice
+    among them never depends on the order in which tasks happen to finish.
+    """
     if fault := missing_column_fault(raw.columns):
         raise ValueError(fault)
     types = {name.lower(): kind for name, kind in raw.dtypes}
@@ -53,6 +57,8 @@ def standardise(raw: DataFrame) -> DataFrame:
         raw = raw.withColumn("ticker_symbol", F.col("ticker").cast("string"))
     if types["trade_date"] != "date":
         raw = raw.withColumn("trade_date", leading_date(F.col("trade_date").cast("string")))
+    if "bar_id" not in types:
+        raw = raw.withColumn("bar_id", row_hash(REFINED_PRICES))
     return raw
 
 
@@ -65,7 +71,7 @@ def collapse_days(raw: DataFrame, *more: Column) -> DataFrame:
         standardise(raw)
         .groupBy(F.col("ticker_symbol").alias("ticker"), "trade_date")
         .agg(
-            *first_raw_values(raw, REFINED_PRICES),
+            *(F.min_by(price, "bar_id").alias(name) for price, name in REFINED_PRICES.items()),
             F.sum("volume").cast("bigint").alias("volume_total"),
             *more,
         )

@@ -19,9 +19,6 @@ PARTITION_KEY = ("dt", "ticker")
 # Downloads are ordered by these columns, oldest first.
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
-# Of several raw rows for one symbol and day, the first in this order supplies the prices.
-READING_ORDER = ("bar_id", *FETCH_ORDER, "line_no")
-
 BAR = {
     "trade_date": "date",
     **dict.fromkeys(PRICES, "double"),
@@ -31,6 +28,7 @@ BAR = {
 
 FILED_BAR = {**BAR, "dt": "date", "ticker": "string"}
 
+# Of several raw rows for one symbol and day, that with the lowest bar_id supplies the prices.
 RAW_BARS = {"bar_id": "bigint", **FILED_BAR, "landed_at": "timestamp_ntz"}
 
 LAKE = {**RAW_BARS, "fetched_at": "timestamp_ntz", "fetch_id": "bigint", "line_no": "int"}

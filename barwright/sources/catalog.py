@@ -62,7 +62,8 @@ class CatalogEntry:
             F.expr(f"coalesce(nullif(string({name}), ''), '{_NULL_PARTITION}') AS {name}")
             for name in self.partition_by
         ]
-        wanted = rows.groupBy(*values).agg(F.bool_or("live").alias("live"))
+        written = rows.select(*self.partition_by, "live").distinct()
+        wanted = written.groupBy(*values).agg(F.bool_or("live").alias("live"))
         changes = wanted.join(self.partitions(), self.partition_by, "full" if complete else "left")
         changes = changes.where(F.col("live").eqNullSafe(True) == F.col("folder").isNull())
         dropped = []

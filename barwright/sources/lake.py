@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.identity import reading_order
 from barwright.schemas import LAKE, ddl, no_rows
 from barwright.sources import files
 from barwright.sources.folder_table import MAX_ROWS_PER_FILE, FolderTable
@@ -64,7 +65,7 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read any raw lake, partitioned or not, under the declared schema.
 
     Older lakes are accepted too: dates may be text or timestamps, the slug stands in for a missing
-    symbol, and a row's place in its file for a missing line number. A folder without data is
+    symbol, and a row's place in its file for a missing ``bar_id``. A folder without data is
     empty. A missing path, or data without a ticker column or ``trade_date``, is an error.
     """
     if not files.exists(spark, path):
@@ -84,9 +85,10 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     if fault and not rows.isEmpty():
         raise ValueError(fault)
 
+    place_in_file = reading_order(F.hash("_metadata.file_path"), F.col("_metadata.row_index"))
     stand_ins = {
         "ticker_symbol": F.coalesce("ticker_symbol", "ticker"),
-        "line_no": F.coalesce("line_no", F.col("_metadata.row_index").try_cast("int")),
+        "bar_id": F.coalesce("bar_id", place_in_file),
     }
     retained = _filed_between(rows, _retained_from(spark, path), None)
     return retained.withColumns(stand_ins).select(*schema)

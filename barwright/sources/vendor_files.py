@@ -84,7 +84,7 @@ def _lines_of_files(
     """Unless the rows say otherwise, each file is one download, made when it was last written."""
     stand_ins = {
         "fetch_id": ("bigint", F.xxhash64("_metadata.file_path")),
-        "line_no": ("int", F.lit(None)),
+        "line_no": ("int", F.monotonically_increasing_id() % 2**31 + 1),
         "fetched_at": (
             "timestamp_ntz",
             F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time"),

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from barwright.functions import clock
-from barwright.ingestion.cleaning import clean_lines
+from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.notifications.records import named_partitions
 from barwright.operators.picking import winning_download
 from barwright.refining.job import refresh_slugs
@@ -26,7 +25,7 @@ class LandQuotes(StreamJob):
         return clean_lines(stream).drop("run_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.withColumn("landed_at", clock.now()), _newest_lines)
+        self.table.upsert(as_landed(batch), _newest_lines)
 
 
 class RefineOnUpload(StreamJob):
