@@ -7,7 +7,7 @@ from barwright.functions.numbers import finite_positive, nan_to_null
 from barwright.operators.calendar import sessions
 from barwright.operators.history import history, previous
 
-PERIOD_KINDS = ("week", "month", "quarter", "year")
+PERIODS = ("week", "month", "quarter", "year")
 
 # Steps of the adjustment factor within these bounds come from rounding the prices.
 QUIET_STEPS = (0.997, 1.003)
@@ -16,14 +16,11 @@ SPLIT_BELOW = 0.8
 
 def roll_up(bars: DataFrame) -> DataFrame:
     """Weekly, monthly, quarterly and yearly bars, all from one shuffle by ticker."""
-    periods = (
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
-        for kind in PERIOD_KINDS
-    )
+    periods = F.array(*(F.struct(F.lit(kind), F.trunc("trade_date", kind)) for kind in PERIODS))
     in_order = Window.partitionBy("ticker", "period_kind").orderBy("period_start")
     return (
         bars.repartition("ticker")
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", F.inline(periods).alias("period_kind", "period_start"))
         .groupBy("ticker", "period_kind", "period_start")
         .agg(
             F.min_by("opening_price", "trade_date").alias("opening_price"),

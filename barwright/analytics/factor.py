@@ -54,7 +54,7 @@ def factor_loadings(returns: DataFrame, max_basis_cells: int = MAX_BASIS_CELLS)
 
 
 def _leading_direction(vectors: DataFrame, days: np.ndarray, max_basis_cells: int) -> np.ndarray:
-    """Subspace iteration. Up to about a thousand days the basis is complete and one pass is exact."""
+    """Subspace iteration. Up to a thousand days the basis is complete and one pass is exact."""
     width = min(len(days), max(2, max_basis_cells // len(days)))
     image = np.random.default_rng(0).standard_normal((len(days), width))
     for _ in range(MAX_PASSES):

@@ -51,9 +51,10 @@ def betas(returns: DataFrame, index: str = INDEX_SYMBOL) -> DataFrame:
     The index has at most one return per day, so its side is always small enough to broadcast.
     """
     span = ["trade_date", "previous_date"]
-    market = returns.where(F.col("ticker") == index).select(*span, F.col("log_return").alias("market"))
+    is_market = F.col("ticker") == index
+    market = returns.where(is_market).select(*span, F.col("log_return").alias("market"))
     return (
-        returns.where(F.col("ticker") != index)
+        returns.where(~is_market)
         .join(F.broadcast(market), span)
         .groupBy("ticker")
         .agg(

@@ -93,13 +93,13 @@ def streaks(bars: DataFrame, min_bars: int = MIN_STREAK) -> DataFrame:
 def spikes(bars: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Bars that traded more than ``factor`` times the exact median of the twenty before them."""
     recent = F.collect_list("volume_total").over(history().rowsBetween(-SPIKE_BASELINE, -1))
-    lower, upper = (F.get("recent", SPIKE_BASELINE // 2 + side).cast("double") for side in (-1, 0))
+    lower, upper = (F.get("ranked", SPIKE_BASELINE // 2 + side).cast("double") for side in (-1, 0))
     volume, median = F.col("volume_total"), F.col("median_volume")
     delta = F.col("closing_price") - previous("closing_price")
     return (
         bars.withColumns({"recent": recent, "close_delta": delta})
         .where(F.size("recent") == SPIKE_BASELINE)
-        .withColumn("recent", evaluated_once(F.sort_array("recent")))
+        .select("*", evaluated_once(ranked=F.sort_array("recent")))
         .withColumn("median_volume", (lower + upper) / 2)
         .where((median > 0) & (volume > median * factor))
         .withColumn("volume_ratio", volume / median)

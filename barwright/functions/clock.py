@@ -21,6 +21,11 @@ def now() -> Column:
     return moment(datetime.now(UTC))
 
 
+def file_written_at() -> Column:
+    """When the file that a row is read from was last written."""
+    return F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+
+
 def floor_minutes(time: Column, minutes: int) -> Column:
     """The start of the slot that holds the time; ``minutes`` must divide an hour."""
     minute = F.minute(time) - F.minute(time) % minutes

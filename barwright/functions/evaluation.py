@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value as a column into which later filters are not pushed.
+def evaluated_once(**values: Column) -> Column:
+    """Named columns, for ``select``, into which later filters are not pushed.
 
     Spark copies a column's expression into every filter that mentions it. For a costly one, such
-    as decoding and matching a key, exploding a one-element array is far cheaper.
+    as parsing a cell or decoding a key, unpacking a one-element array is far cheaper.
     """
-    return F.explode(F.array(value))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

@@ -5,17 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLACE_BITS = 31
-
 
 def reading_order(source: Column, place: Column) -> Column:
-    """A ``bar_id`` from the number of a download or file and a row's place in it.
+    """A ``bar_id`` from the number of a download or file and a row's place in it, any ``int``.
 
     One bigint instead of two columns keeps the choice of a day's first row a hash aggregate. Only
     the low 32 bits of ``source`` count.
     """
-    high = F.shiftleft(F.pmod(source.cast("bigint"), F.lit(2**32)), _PLACE_BITS)
-    return high + F.pmod(place.cast("bigint"), F.lit(2**_PLACE_BITS))
+    return F.shiftleft(source.cast("bigint"), 32) + (place.cast("bigint") + 2**31)
 
 
 def row_hash(names: Collection[str]) -> Column:

@@ -23,9 +23,8 @@ def is_index(symbol: Column) -> Column:
 
 def object_key(day: Column, ticker: Column, prefix: str = KEY_PREFIX) -> Column:
     """The key by which a partition is known to other systems, whatever the folder layout."""
-    return F.concat(
-        F.lit(f"{prefix}/dt="), day.cast("string"), F.lit("/ticker="), ticker, F.lit("/data.parquet")
-    )
+    folders = F.concat(F.lit("/dt="), day.cast("string"), F.lit("/ticker="), ticker)
+    return F.concat(F.lit(prefix), folders, F.lit("/data.parquet"))
 
 
 def is_undecodable(key: Column) -> Column:

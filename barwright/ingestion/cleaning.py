@@ -1,44 +1,49 @@
 """Turning vendor lines of text into typed bars."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import cells, clock, naming
+from barwright.functions.evaluation import evaluated_once
 from barwright.functions.identity import reading_order
-from barwright.schemas import CELL_OF, PRICES
+from barwright.schemas import CELL_OF
+
+# A line that lacks one of these is no bar.
+REQUIRED_FIELDS = ("trade_date", "open_price", "close_price")
 
 
-def required_cells() -> dict[str, Column]:
-    """The cells without which a line is no bar, each with whether it is readable."""
-    return {
-        "date": cells.leading_date(F.col("date_text")).isNotNull(),
-        "open": cells.is_number(F.col("open_text")),
-        "close": cells.is_number(F.col("close_text")),
-    }
+def parsed(field: str) -> Column:
+    """A bar field, read from its cell of a vendor line."""
+    read = {"trade_date": cells.leading_date, "volume": cells.volume}.get(field, cells.number)
+    return read(F.col(CELL_OF[field]))
 
 
 def is_kept() -> Column:
     """Whether a vendor line becomes a bar."""
-    readable = required_cells()
-    return readable["date"] & readable["open"] & readable["close"]
+    return reduce(and_, (parsed(field).isNotNull() for field in REQUIRED_FIELDS))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """One bar, with its lake partition, per line that has a date, an open and a close.
 
     Other prices may be null and an unreadable volume is 0. Repeated lines stay, and so do the
-    columns that say where a line came from.
+    columns that say where a line came from. An optional cell is parsed only if it is used.
     """
-    day = cells.leading_date(F.col("date_text"))
     origin = [name for name in lines.columns if name not in (*CELL_OF.values(), "symbol")]
-    return lines.where(is_kept()).select(
-        *origin,
-        day.alias("trade_date"),
-        *(cells.number(F.col(CELL_OF[price])).alias(price) for price in PRICES),
-        cells.volume(F.col("volume_text")).alias("volume"),
-        F.col("symbol").alias("ticker_symbol"),
-        day.alias("dt"),
-        naming.slug(F.col("symbol")).alias("ticker"),
+    required = {field: parsed(field) for field in REQUIRED_FIELDS}
+    return (
+        lines.select("*", evaluated_once(**required))
+        .dropna(subset=REQUIRED_FIELDS)
+        .select(
+            *origin,
+            *(field if field in required else parsed(field).alias(field) for field in CELL_OF),
+            F.col("symbol").alias("ticker_symbol"),
+            F.col("trade_date").alias("dt"),
+            naming.slug(F.col("symbol")).alias("ticker"),
+        )
     )
 
 

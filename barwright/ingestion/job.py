@@ -8,16 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.defaults import KEY_PREFIX
 from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.ingestion.frames import frame_lines, unusable_frames
 from barwright.operators.joins import keep_listed, lacking_key
-from barwright.operators.picking import winning_download
+from barwright.operators.picking import has_huge_download, winning_download
 from barwright.plans.objects import planned_objects
-from barwright.plans.request import IngestRequest, WriteMode, default_range
+from barwright.plans.request import IngestRequest, WriteMode
 from barwright.schemas import LAKE, no_rows
 from barwright.sources.lake import RawLake
-from barwright.sources.layouts import Layout
 from barwright.sources.workspace import write_run
 
 _SKIPPED = {"symbol": "string", "reason": "string", "frame_id": "bigint"}
@@ -35,12 +33,19 @@ class IngestResult:
 
     def read_lake(self) -> DataFrame:
         """The rows of the run's lake as they are now."""
-        spark, path = self.bars.sparkSession, self.request.lake_path
-        return RawLake(spark, path).read() if path else no_rows(spark, LAKE)
+        return self._read_days(None, None)
+
+    def read_range(self) -> DataFrame:
+        """The part of :meth:`read_lake` that lies within the run's days."""
+        return self._read_days(self.request.start, self.request.end)
 
     def objects(self) -> DataFrame:
         """The partitions that the run has bars for: the listing of a dry run."""
-        return planned_objects(self.bars, self.read_lake(), self.request.prefix)
+        return planned_objects(self.bars, self.read_range(), self.request.prefix)
+
+    def _read_days(self, start: date | None, end: date | None) -> DataFrame:
+        spark, path = self.bars.sparkSession, self.request.lake_path
+        return RawLake(spark, path).read_days(start, end) if path else no_rows(spark, LAKE)
 
 
 def ingest_quotes(lines: DataFrame, request: IngestRequest) -> IngestResult:
@@ -48,9 +53,10 @@ def ingest_quotes(lines: DataFrame, request: IngestRequest) -> IngestResult:
 
     A partition so ends up with its newest download if the run replaces, else with its oldest.
     """
-    bars = _in_range(clean_lines(_requested(lines, request)), request)
+    lines = _requested(lines, request)
+    bars = _in_range(clean_lines(lines), request)
     newest = request.write_mode is not WriteMode.SKIP_EXISTING
-    return _run(request, bars, winning_download(bars, newest), [])
+    return _run(request, bars, winning_download(bars, newest, has_huge_download(lines)), [])
 
 
 def ingest_frames(frames: DataFrame, request: IngestRequest) -> IngestResult:
@@ -60,34 +66,6 @@ def ingest_frames(frames: DataFrame, request: IngestRequest) -> IngestResult:
     return _run(request, bars, bars, [unusable_frames(frames)])
 
 
-def ingest_scheduled(
-    lines: DataFrame,
-    watchlist: Sequence[str] | DataFrame,
-    destination: str | None,
-    start: date | None = None,
-    end: date | None = None,
-    today: date | None = None,
-    prefix: str = KEY_PREFIX,
-    layout: Layout = Layout.DAY_TICKER,
-    report_path: str | None = None,
-) -> IngestResult:
-    """The daily run: replace the watchlist's last week, which picks up the vendor's revisions."""
-    if not destination:
-        raise ValueError("A scheduled run needs a destination")
-    start, end = default_range(start, end, today)
-    request = IngestRequest(
-        destination,
-        watchlist,
-        start,
-        end,
-        overwrite=True,
-        prefix=prefix,
-        layout=layout,
-        report_path=report_path,
-    )
-    return ingest_quotes(lines, request)
-
-
 def _run(
     request: IngestRequest, bars: DataFrame, to_land: DataFrame, findings: list[DataFrame]
 ) -> IngestResult:

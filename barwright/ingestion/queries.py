@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.ingestion.frames import heading_map
-from barwright.ingestion.job import ingest_frames, ingest_quotes, ingest_scheduled
+from barwright.ingestion.job import ingest_frames, ingest_quotes
 from barwright.ingestion.replay import replay_runs
-from barwright.plans.request import IngestRequest
+from barwright.plans.request import IngestRequest, scheduled_request
 from barwright.schemas import FILED_BAR
 from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout
@@ -48,13 +48,13 @@ def ingest_scheduled_week(
 ) -> DataFrame:
     """Land the watchlist's last week in a new lake with one folder per day and ticker."""
     workspace = Workspace(spark, "ingest_scheduled_week")
-    result = ingest_scheduled(
-        read_table(spark, sf_dir, "vendor_quotes"),
+    request = scheduled_request(
         read_table(spark, sf_dir, "watchlist").select("symbol"),
         destination=workspace.root,
         today=today,
         report_path=workspace.path("skipped"),
     )
+    result = ingest_quotes(read_table(spark, sf_dir, "vendor_quotes"), request)
     return result.read_lake().select(*FILED_BAR)
 
 

@@ -18,7 +18,8 @@ def migrate(legacy: DataFrame, lake: RawLake) -> DataFrame:
     """
     lake.finish_pending()
     added = checkpointed(rows_to_migrate(legacy, lake.read()))
-    lake.add_missing(added.withColumns({"bar_id": F.col("legacy_bar_id"), "landed_at": clock.now()}))
+    as_stored = {"bar_id": F.col("legacy_bar_id"), "landed_at": clock.now()}
+    lake.add_missing(added.withColumns(as_stored))
     return added
 
 
@@ -32,14 +33,12 @@ def rows_to_migrate(legacy: DataFrame, current: DataFrame) -> DataFrame:
         F.min("ticker_symbol").alias("lowest"), F.max("ticker_symbol").alias("highest")
     )
     is_unique = F.col("lowest") == F.col("highest")
-    dated = legacy.withColumn("trade_date", leading_date(F.col("trade_date")))
+    dated = legacy.withColumn("trade_date", leading_date(F.col("trade_date").cast("string")))
     missing = lacking_key(dated.where(F.col("trade_date").isNotNull()), current, PARTITION_KEY)
-    restored = {
-        "ticker_symbol": F.when(is_unique, F.col("lowest")).otherwise(F.col("ticker")),
-        "symbol_source": F.when(is_unique, "lake").when(~is_unique, "ambiguous").otherwise("unknown"),
-    }
+    symbol = F.when(is_unique, F.col("lowest")).otherwise(F.col("ticker"))
+    source = F.when(is_unique, "lake").when(~is_unique, "ambiguous").otherwise("unknown")
     return (
         join_on(missing, symbols, ["ticker"], "left")
-        .withColumns(restored)
+        .withColumns({"ticker_symbol": symbol, "symbol_source": source})
         .select(F.col("bar_id").alias("legacy_bar_id"), *FILED_BAR, "symbol_source")
     )

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from barwright.refining.daily import refine
+from barwright.sources import files
 from barwright.sources.lake import RawLake
 from barwright.sources.refined_table import RefinedTable
 
@@ -26,6 +27,8 @@ def purge_and_rebuild(
     The whole table is replaced, since the first averages and deltas that remain were computed from
     expired rows. Name the day in a job that may be retried: the default moves on with every call.
     """
+    if not files.exists(lake.spark, lake.root):
+        raise FileNotFoundError(f"There is no raw lake at {lake.root}")
     first_kept = first_kept or _after_oldest_month(lake)
     expired = lake.expire_before(first_kept) if first_kept else []
     return ExpiredFolders(raw=expired, refined=table.replace_all(refine(lake.read())))

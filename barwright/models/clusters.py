@@ -46,7 +46,7 @@ def _standardised(profiles: DataFrame) -> Column:
 
 
 def _centres(points: DataFrame, clusters: int, seed: int) -> list[Centre]:
-    """Centres that each have a point. k-means can leave one empty; a far-off point then takes it."""
+    """Centres that each have a point. If k-means leaves one empty, a far-off point takes it."""
     few = [row.point for row in points.select("point").distinct().take(clusters + 1)]
     if len(few) <= clusters:
         return few or [[0.0] * len(MEASURES)]

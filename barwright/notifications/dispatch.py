@@ -14,8 +14,8 @@ IGNORED = "ignored"
 def outcomes(notifications: DataFrame) -> DataFrame:
     """Per delivery, whether it starts a run and, if so, the JSON manifest of its objects."""
     count = F.size("objects").cast("bigint")
-    objects = evaluated_once(payloads.valid_objects(F.col("payload")))
-    return notifications.withColumn("objects", objects).select(
+    objects = payloads.valid_objects(F.col("payload"))
+    return notifications.select("*", evaluated_once(objects=objects)).select(
         "message_id",
         "sent_at",
         F.when(count > 0, STARTED).otherwise(IGNORED).alias("status"),

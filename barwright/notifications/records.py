@@ -10,28 +10,34 @@ from barwright.functions.evaluation import evaluated_once
 def valid_records(notifications: DataFrame) -> DataFrame:
     """The records that have a bucket and a key, redeliveries included.
 
-    ``record_pos`` counts from 1 over all records of the message. ``dt`` and ``ticker`` are the
-    lake partition that the key names, both null if it names none.
+    ``record_pos`` counts from 1 over all records of the message.
     """
     objects = payloads.announced_objects(F.col("payload"))
-    day = naming.folder_day(F.col("folders"))
     return (
         notifications.select("message_id", "sent_at", F.posexplode(objects).alias("at", "object"))
         .where(payloads.is_complete(F.col("object")))
-        .withColumn("folders", evaluated_once(naming.partition_folders(F.col("object.key"))))
         .select(
             "message_id",
             (F.col("at") + 1).alias("record_pos"),
             "sent_at",
             F.col("object.bucket").alias("bucket_name"),
             F.col("object.key").alias("object_key"),
-            day.alias("dt"),
-            F.when(day.isNotNull(), naming.folder_slug(F.col("folders"))).alias("ticker"),
         )
     )
 
 
+def with_partition(records: DataFrame) -> DataFrame:
+    """Add the ``dt`` and ``ticker`` that each object key names, both null if it names none."""
+    folders = F.col("folders")
+    return (
+        records.select("*", evaluated_once(folders=naming.partition_folders(F.col("object_key"))))
+        .select("*", evaluated_once(dt=naming.folder_day(folders)))
+        .withColumn("ticker", F.when(F.isnotnull("dt"), naming.folder_slug(folders)))
+        .drop("folders")
+    )
+
+
 def named_partitions(notifications: DataFrame) -> DataFrame:
     """One row per record that names a lake partition, in whichever bucket."""
-    named = valid_records(notifications).where(F.col("dt").isNotNull())
+    named = with_partition(valid_records(notifications)).where(F.col("dt").isNotNull())
     return named.select("message_id", "sent_at", "dt", "ticker")

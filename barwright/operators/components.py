@@ -51,5 +51,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node has at most one root, and no root has one itself."""
     roles = links.selectExpr("stack(2, node, true, root, false) AS (id, as_node)")
-    counts = roles.groupBy("id").agg(F.bool_or("as_node").alias("has_root"), F.count("*").alias("n"))
-    return counts.where(F.col("has_root") & (F.col("n") > 1)).isEmpty()
+    is_unsettled = F.bool_or("as_node") & (F.count("*") > 1)
+    return roles.groupBy("id").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()

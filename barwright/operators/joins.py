@@ -12,7 +12,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other.
 
     Null-safe keys have a second use. Spark shuffles ``other`` afresh for them, even if it was

@@ -1,22 +1,35 @@
-"""Choosing among rows that compete for one key.
+"""Choosing among the downloads that compete for one lake partition."""
 
-Choices are aggregates, not window ranks, so a key with millions of copies is reduced before the
-shuffle and never sorted in one task.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import join_on
+from barwright.operators.skew import in_large_group
 from barwright.schemas import FETCH_ORDER
 
+# A download of daily bars has a line per day. This is more than a century of them.
+MAX_DOWNLOAD_LINES = 50_000
+
+_PARTITION = ("ticker", "dt")
+
+
+def has_huge_download(lines: DataFrame, max_lines: int = MAX_DOWNLOAD_LINES) -> bool:
+    """Whether some download has so many lines, copies for instance, that they must stay spread."""
+    return in_large_group(lines, "fetch_id", max_lines) is not None
+
+
+def winning_download(bars: DataFrame, newest: bool, huge_downloads: bool = True) -> DataFrame:
+    """For each lake partition, all rows of its newest (or oldest) download.
 
-def winning_download(bars: DataFrame, newest: bool) -> DataFrame:
-    """For each lake partition, all rows of its newest (or oldest) download."""
-    pick = F.max if newest else F.min
-    winners = (
-        bars.groupBy("ticker", "dt")
-        .agg(pick(F.struct(*FETCH_ORDER)).alias("fetch"))
-        .select("ticker", "dt", "fetch.*")
-    )
-    return join_on(bars, winners, winners.columns, "left_semi")
+    Without ``huge_downloads`` one pass is enough: Spark applies a bound on a rank before the
+    shuffle too, so each task sends on only its own best download of a partition, however many
+    compete. With them, the winners are aggregated and joined back, which reads ``bars`` twice but
+    lets adaptive execution split even the rows of one download.
+    """
+    if huge_downloads:
+        best = (F.max if newest else F.min)(F.struct(*FETCH_ORDER))
+        winners = bars.groupBy(*_PARTITION).agg(best.alias("best")).select(*_PARTITION, "best.*")
+        return join_on(bars, winners, winners.columns, "left_semi")
+    order = map(F.desc if newest else F.asc, FETCH_ORDER)
+    place = F.rank().over(Window.partitionBy(*_PARTITION).orderBy(*order))
+    return bars.withColumn("place", place).where(F.col("place") == 1).drop("place")

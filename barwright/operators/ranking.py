@@ -5,37 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.sources.workspace import checkpointed
+from barwright.operators.skew import cut_into_ranges
 
 
-def ranked_with_totals(rows: DataFrame, group: str, order: Sequence[Column], value: str) -> DataFrame:
+def ranked_with_totals(
+    rows: DataFrame, group: str, order: Sequence[Column], value: str
+) -> DataFrame:
     """Add ``place``, the ``running_total`` of ``value`` through it, and the ``group_total``.
 
     Rows are cut into ranges of the order. Each range is ranked on its own and then shifted by the
-    count and sum of the ranges before it. The cut is checkpointed because its bounds come from a
-    sample: after the loss of an executor it could otherwise fall elsewhere.
+    count and sum of the ranges before it.
     """
-    cut = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
-    cut = checkpointed(cut)
-
+    cut = cut_into_ranges(rows, group, *order)
     whole_group = Window.partitionBy(group)
-    before = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = whole_group.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        cut.groupBy(group, "_range")
+        cut.groupBy(group, "range_no")
         .agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
         .select(
             group,
-            "_range",
-            F.zeroifnull(F.sum("rows").over(before)).alias("_rows_before"),
-            F.zeroifnull(F.sum("total").over(before)).alias("_total_before"),
+            "range_no",
+            F.zeroifnull(F.sum("rows").over(before)).alias("rows_before"),
+            F.zeroifnull(F.sum("total").over(before)).alias("total_before"),
             F.sum("total").over(whole_group).alias("group_total"),
         )
     )
-    within = Window.partitionBy(group, "_range").orderBy(*order)
+    within = Window.partitionBy(group, "range_no").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, 0)
-    return cut.join(offsets, [group, "_range"]).select(
+    return cut.join(offsets, [group, "range_no"]).select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(within)).alias("place"),
-        (F.col("_total_before") + F.sum(value).over(so_far)).alias("running_total"),
+        (F.col("rows_before") + F.row_number().over(within)).alias("place"),
+        (F.col("total_before") + F.sum(value).over(so_far)).alias("running_total"),
         "group_total",
     )

@@ -76,3 +76,30 @@ def default_range(
     """Fill in missing bounds: from a week ago through today (UTC), both included."""
     today = today or datetime.now(UTC).date()
     return start or today - timedelta(days=LOOKBACK_DAYS), end or today
+
+
+def scheduled_request(
+    watchlist: Sequence[str] | DataFrame,
+    destination: str | None,
+    start: date | None = None,
+    end: date | None = None,
+    today: date | None = None,
+    prefix: str = KEY_PREFIX,
+    layout: Layout | None = None,
+    report_path: str | None = None,
+) -> IngestRequest:
+    """The daily run: replace the watchlist's last week, which picks up the vendor's revisions.
+
+    Unless told otherwise it writes one folder per day and ticker.
+    """
+    if not destination:
+        raise ValueError("A scheduled run needs a destination")
+    return IngestRequest(
+        destination,
+        watchlist,
+        *default_range(start, end, today),
+        overwrite=True,
+        prefix=prefix,
+        layout=layout or Layout.DAY_TICKER,
+        report_path=report_path,
+    )

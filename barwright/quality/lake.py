@@ -49,7 +49,10 @@ def colliding_symbols(lines: DataFrame, raw: DataFrame) -> DataFrame:
     return (
         join_on(days, occupants, ["slug", "dt"])
         .groupBy("symbol", "slug", "symbols_in_slug")
-        .agg(F.count("dt").alias("lake_days"), F.count_if(F.col("occupants") > 1).alias("shared_days"))
+        .agg(
+            F.count("dt").alias("lake_days"),
+            F.count_if(F.col("occupants") > 1).alias("shared_days"),
+        )
     )
 
 

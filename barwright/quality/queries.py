@@ -13,7 +13,8 @@ def quarantine_vendor_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store accepted and rejected vendor lines apart and list the rejected ones with a reason."""
     workspace = Workspace(spark, "quarantine_vendor_rows")
     lines = read_table(spark, sf_dir, "vendor_quotes")
-    stored = vendor.quarantine_lines(lines, workspace.path("accepted"), workspace.path("quarantine"))
+    accepted, quarantine = workspace.path("accepted"), workspace.path("quarantine")
+    stored = vendor.quarantine_lines(lines, accepted, quarantine)
     return stored.select("fetch_id", "line_no", "symbol", "reason", "bad_text")
 
 
@@ -30,7 +31,7 @@ def fetch_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quote_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of each bar's close, adjusted close and volume, and when it was current."""
-    return revisions.revision_history(clean_lines(read_table(spark, sf_dir, "vendor_quotes")))
+    return revisions.revision_history(read_table(spark, sf_dir, "vendor_quotes"))
 
 
 def slug_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ def upload_findings(notifications: DataFrame, raw: DataFrame) -> DataFrame:
     announced = (
         named_partitions(notifications)
         .groupBy(*PARTITION_KEY)
-        .agg(F.count_distinct("message_id").alias("messages"), F.max("sent_at").alias("last_sent_at"))
+        .agg(
+            F.count_distinct("message_id").alias("messages"),
+            F.max("sent_at").alias("last_sent_at"),
+        )
     )
     landed = raw.groupBy(*PARTITION_KEY).agg(F.max("landed_at").alias("landed_at"))
     log_start = notifications.select(F.min("sent_at")).scalar()

@@ -3,46 +3,88 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.ingestion.cleaning import clean_lines
+from barwright.operators.skew import cut_into_ranges, in_large_group
 from barwright.schemas import FETCH_ORDER
 
 REVISED_FIELDS = ("close_price", "adj_close_price", "volume")
+
+# A symbol with more lines than this could have a bar with too many downloads for one task.
+MAX_SYMBOL_LINES = 500_000
+
 _BAR = ("symbol", "trade_date")
+_VERSION = ("version_no", *REVISED_FIELDS, "valid_from", "valid_to", "fetches")
 
 
-def revision_history(bars: DataFrame) -> DataFrame:
-    """One row per version of each bar in the cleaned lines of all downloads.
+def revision_history(lines: DataFrame, max_symbol_lines: int = MAX_SYMBOL_LINES) -> DataFrame:
+    """One row per version of each bar in the vendor lines of all downloads.
 
-    A version lasts while consecutive downloads agree; a return to older values is a new one.
-    Downloads are merged within each day on which they were made, and only the survivors across
-    days, so a bar that is polled without end does not bring all its downloads to one task.
+    A version lasts while consecutive downloads agree; a return to older values is a new one. The
+    downloads of a heavily polled symbol are cut into ranges, whose versions are found separately
+    and then stitched together, so no bar's downloads or versions need to fit one task.
     """
-    downloads = (
-        bars.groupBy(F.col("ticker_symbol").alias("symbol"), "trade_date", *FETCH_ORDER)
+    is_heavy = in_large_group(lines, "symbol", max_symbol_lines)
+    if is_heavy is None:
+        return _versions(_downloads(lines), *_BAR)
+    ranges = cut_into_ranges(_downloads(lines.where(is_heavy)), *_BAR, *FETCH_ORDER)
+    heavy = _stitch(_versions(ranges, *_BAR, "range_no"))
+    return _versions(_downloads(lines.where(~is_heavy)), *_BAR).unionByName(heavy)
+
+
+def _downloads(lines: DataFrame) -> DataFrame:
+    """What each download says about each bar, on the first line that it has for it."""
+    return (
+        clean_lines(lines)
+        .groupBy(F.col("ticker_symbol").alias("symbol"), "trade_date", *FETCH_ORDER)
         .agg(*(F.min_by(name, "line_no").alias(name) for name in REVISED_FIELDS))
-        .withColumns({"fetches": F.lit(1), "fetch_day": F.col("fetched_at").cast("date")})
-    )
-    versions = _merge_unchanged(_merge_unchanged(downloads, *_BAR, "fetch_day"), *_BAR)
-    in_order = Window.partitionBy(*_BAR).orderBy(*FETCH_ORDER)
-    return versions.select(
-        *_BAR,
-        F.row_number().over(in_order).alias("version_no"),
-        *REVISED_FIELDS,
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_order).alias("valid_to"),
-        "fetches",
     )
 
 
-def _merge_unchanged(downloads: DataFrame, *scope: str) -> DataFrame:
-    """Keep the first of consecutive rows with equal values, with the ``fetches`` of them all."""
+def _versions(downloads: DataFrame, *scope: str) -> DataFrame:
     in_order = Window.partitionBy(*scope).orderBy(*FETCH_ORDER)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*REVISED_FIELDS)
     marks = {
         "is_change": ~values.eqNullSafe(F.lag(values).over(in_order)),
-        "before": F.sum("fetches").over(in_order) - F.col("fetches"),
-        "in_all": F.sum("fetches").over(everything),
+        "turn": F.row_number().over(in_order),
+        "turns": F.count("*").over(everything),
     }
-    until_next = F.coalesce(F.lead("before").over(in_order), "in_all") - F.col("before")
+    next_turn = F.coalesce(F.lead("turn").over(in_order), F.col("turns") + 1)
     changes = downloads.withColumns(marks).where("is_change")
-    return changes.withColumn("fetches", until_next).drop(*marks)
+    return changes.select(
+        *scope,
+        F.row_number().over(in_order).alias("version_no"),
+        *REVISED_FIELDS,
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        (next_turn - F.col("turn")).alias("fetches"),
+    )
+
+
+def _stitch(pieces: DataFrame) -> DataFrame:
+    """Join up versions that were found and numbered range by range.
+
+    Only the first and last version of a range can go on in a neighbour, so only these edges are
+    ordered across ranges. Those between them just have their number shifted.
+    """
+    local_no, values = F.col("version_no"), F.struct(*REVISED_FIELDS)
+    is_edge = (local_no == 1) | F.isnull("valid_to")
+    across = Window.partitionBy(*_BAR).orderBy("range_no", local_no)
+    goes_on = values.eqNullSafe(F.lag(values).over(across))
+    since_last_edge = F.when(local_no > 1, local_no - 1).when(goes_on, 0).otherwise(1)
+    edges = (
+        pieces.where(is_edge)
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(across)))
+        .withColumn("step", since_last_edge)
+        .withColumn("shift", F.sum("step").over(across).cast("int") - local_no)
+    )
+
+    number = local_no + F.col("shift")
+    merged = edges.groupBy(*_BAR, number.alias("version_no"), *REVISED_FIELDS).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "range_no").alias("valid_to"),
+        F.sum("fetches").alias("fetches"),
+    )
+    shifts = edges.where(local_no == 1).select(*_BAR, "range_no", "shift")
+    between = pieces.where(~is_edge).join(shifts, [*_BAR, "range_no"])
+    return merged.unionByName(between.withColumn("version_no", number).select(*_BAR, *_VERSION))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import cells
-from barwright.ingestion.cleaning import clean_lines, is_kept, required_cells
+from barwright.ingestion.cleaning import REQUIRED_FIELDS, clean_lines, is_kept, parsed
 from barwright.plans.runs import resolve_runs
+from barwright.schemas import CELL_OF
 from barwright.sources.workspace import write_run
 
 NUMERIC_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
@@ -13,14 +14,13 @@ NUMERIC_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no bar, with the first cell at fault as ``reason`` and ``bad_text``."""
-    faults = (
-        F.when(
-            ~readable,
-            F.struct(F.lit(f"no_{cell}").alias("reason"), F.col(f"{cell}_text").alias("bad_text")),
-        )
-        for cell, readable in required_cells().items()
-    )
-    rejected = lines.where(~is_kept()).withColumn("fault", F.coalesce(*faults))
+
+    def fault(field: str) -> Column:
+        cell = CELL_OF[field]
+        reason = F.lit(f"no_{cell.removesuffix('_text')}").alias("reason")
+        return F.when(parsed(field).isNull(), F.struct(reason, F.col(cell).alias("bad_text")))
+
+    rejected = lines.where(~is_kept()).withColumn("fault", F.coalesce(*map(fault, REQUIRED_FIELDS)))
     return rejected.select(*lines.columns, "fault.*")
 
 
@@ -38,13 +38,13 @@ def coercion_profile(lines: DataFrame) -> DataFrame:
 
     def counts(field: str) -> Column:
         text = F.col(f"{field}_text")
-        missing, parsed = F.count_if(cells.is_blank(text)), F.count_if(cells.is_number(text))
+        missing, numbers = F.count_if(cells.is_blank(text)), F.count_if(cells.is_number(text))
         altered = F.count_if(cells.volume_is_altered(text)) if field == "volume" else F.lit(0)
         return F.struct(
             F.lit(field).alias("field"),
             missing.alias("missing"),
-            parsed.alias("parsed"),
-            (F.count("*") - missing - parsed).alias("unreadable"),
+            numbers.alias("parsed"),
+            (F.count("*") - missing - numbers).alias("unreadable"),
             altered.cast("bigint").alias("altered"),
         )
 

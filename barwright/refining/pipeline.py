@@ -8,6 +8,7 @@ from barwright.defaults import REFINE_JOB_NAME
 from barwright.ingestion.job import ingest_quotes
 from barwright.notifications.announce import upload_messages
 from barwright.notifications.dispatch import dispatch
+from barwright.operators.joins import having_key
 from barwright.plans.request import IngestRequest, WriteMode
 from barwright.refining.daily import refine
 from barwright.sources import files
@@ -26,15 +27,16 @@ def run_pipeline(
 ) -> DataFrame:
     """Take vendor lines all the way to the published table and return its rows.
 
-    Each stage reads what the one before it stored, and can be repeated. All delivered partitions
-    are announced, skipped ones too, since a stopped run may have landed them unannounced.
+    Each stage reads what the one before it stored, and can be repeated. Whatever the lake holds
+    from these downloads is announced, since a stopped run may have landed it unannounced.
     """
     landed = ingest_quotes(lines, request)
     if request.write_mode is WriteMode.NONE:
         return target.read()
 
     bucket = request.local_output or request.destination
-    messages = upload_messages(landed.bars, bucket, request.prefix)
+    uploaded = having_key(landed.read_range(), lines, ["fetch_id"])
+    messages = upload_messages(uploaded, bucket, request.prefix)
     notifications = write_run(messages, files.join(messages_path, "notifications"))
     requests = dispatch(notifications, job_name, files.join(messages_path, "refine_requests"))
 

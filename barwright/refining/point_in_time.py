@@ -58,7 +58,8 @@ def _days_in_average(versions: DataFrame) -> DataFrame:
 
         # Days mostly arrive in order. Only a day that overtook others needs the longer search.
         nearby = known_among_last(F.least(index + 1, F.lit(AVERAGE_ROWS)))
-        known = F.when(F.size(nearby) == AVERAGE_ROWS, nearby).otherwise(known_among_last(index + 1))
+        anywhere = known_among_last(index + 1)
+        known = F.when(F.size(nearby) == AVERAGE_ROWS, nearby).otherwise(anywhere)
         return day.withField("sources", F.slice(F.reverse(known["trade_date"]), 1, AVERAGE_ROWS))
 
     return calendars.select("symbol", F.inline(F.transform("days", with_sources))).select(

@@ -7,7 +7,6 @@ files in which a price column happens to be all null.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 type Schema = Mapping[str, str]
 

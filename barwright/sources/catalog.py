@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.schemas import Schema, ddl
@@ -43,7 +43,15 @@ class CatalogEntry:
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_literal(location)}"
         )
         if files.first_data_file(self.spark, location):
-            self.spark.catalog.recoverPartitions(self.name)
+            self.adopt_folders()
+
+    def adopt_folders(self) -> None:
+        """Register every folder found at the table's location as a partition."""
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def refresh(self) -> None:
+        """Make the session forget the files that it has listed for the table."""
+        self.spark.catalog.refreshTable(self.name)
 
     def partitions(self) -> DataFrame:
         """The registered partitions: their values as text, and their ``folder``."""
@@ -52,18 +60,19 @@ class CatalogEntry:
         values = [F.url_decode(escaped[name]).alias(name) for name in self.partition_by]
         return listed.select(*values, "folder")
 
+    def covers(self, rows: DataFrame) -> bool:
+        """Whether all rows belong in partitions that are registered."""
+        needed = rows.select(*self._values_as_text()).distinct()
+        return needed.join(self.partitions(), self.partition_by, "left_anti").isEmpty()
+
     def sync_partitions(self, rows: DataFrame, complete: bool) -> list[str]:
         """Register the partitions in which a row is ``live`` and drop those in which none is.
 
         If ``rows`` is ``complete``, partitions that it does not mention are dropped too. Only the
         differences leave the cluster, as a stream. Returns the folders that were dropped.
         """
-        values = [
-            F.expr(f"coalesce(nullif(string({name}), ''), '{_NULL_PARTITION}') AS {name}")
-            for name in self.partition_by
-        ]
         written = rows.select(*self.partition_by, "live").distinct()
-        wanted = written.groupBy(*values).agg(F.bool_or("live").alias("live"))
+        wanted = written.groupBy(*self._values_as_text()).agg(F.bool_or("live").alias("live"))
         changes = wanted.join(self.partitions(), self.partition_by, "full" if complete else "left")
         changes = changes.where(F.col("live").eqNullSafe(True) == F.col("folder").isNull())
         dropped = []
@@ -73,9 +82,15 @@ class CatalogEntry:
             if gone := [self._clause(row) for row in chunk if not row["live"]]:
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
             dropped += [row["folder"] for row in chunk if not row["live"]]
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh()
         return dropped
 
+    def _values_as_text(self) -> list[Column]:
+        return [
+            F.expr(f"coalesce(nullif(string({name}), ''), '{_NULL_PARTITION}') AS {name}")
+            for name in self.partition_by
+        ]
+
     def _clause(self, partition: Row) -> str:
         values = (f"{name} = {_literal(partition[name])}" for name in self.partition_by)
         return f"PARTITION ({', '.join(values)})"

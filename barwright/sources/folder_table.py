@@ -1,7 +1,7 @@
 """Keyed updates of partitioned Parquet that can be repeated after a stop.
 
 Spark replaces folders one at a time, and a folder usually holds more keys than an update brings.
-A stop in the middle could therefore lose rows that no rerun would bring back. So every update is
+A stop in the middle could therefore lose rows that no rerun would bring back. So such an update is
 first written in full below ``_pending`` and marked ready; the next writer finishes any update
 that is ready but was not completed. A table takes one writer at a time.
 """
@@ -20,8 +20,6 @@ from barwright.sources.workspace import Workspace
 
 MAX_ROWS_PER_FILE = 5_000_000
 
-type Combine = Callable[[DataFrame], DataFrame]
-
 log = logging.getLogger(__name__)
 
 
@@ -58,14 +56,60 @@ class FolderTable:
         """All rows. A table that was never written is empty; an unreadable one is an error."""
         return self._scan().select(*self.schema)
 
+    def read_outer_folders(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the months, days or shards that ``rows`` fall in.
+
+        Outermost folders are few whatever the data, so they are named in a filter that prunes the
+        scan. This is a read for writers: it first completes an interrupted update.
+        """
+        self.finish_pending()
+        if not self.has_files():
+            return no_rows(self.spark, self.schema)
+        name, sql = next(iter(self.folders.items()))
+        values = [row[0] for row in rows.selectExpr(sql).distinct().collect()]
+        wanted = F.col(name).isin([value for value in values if value is not None])
+        if None in values:
+            wanted |= F.col(name).isNull()
+        return self._scan().where(wanted).select(*self.schema)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders into which ``rows`` would be written."""
-        return self._read_folders(self._outer_folders(rows), rows)
+        """The stored rows of exactly the folders into which ``rows`` would be written."""
+        stored = self.read_outer_folders(rows)
+        return stored if len(self.folders) == 1 else self.filed_with(stored, rows)
+
+    def filed_with(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong in the same folder as one of ``others``."""
+        sides = self._with_folders(rows), self._with_folders(others)
+        return having_key(*sides, list(self.folders)).select(*rows.columns)
 
     def overwrite_folders(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the folders they fall in; others are left alone."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root)
+        """Make ``rows`` the whole content of the folders they fall in; others are left alone.
+
+        This is for rows that a rerun can compute again without the table.
+        """
+        self.finish_pending()
+        self._overwrite(rows)
+
+    def rewrite_folders(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite_folders`, for rows computed from the folders that they replace."""
+        self.finish_pending()
+        if self.has_files():
+            update = Workspace(self.spark, "update", self._pending)
+            self._commit(update, update.store(rows, "rows"))
+        else:
+            self._overwrite(rows)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace the stored rows of every key in ``rows``, rewriting only their folders."""
+        self.finish_pending()
+        if not self.has_files():
+            self._overwrite(rows)
+            return
+        update = Workspace(self.spark, "update", self._pending)
+        columns = {**dict(rows.dtypes), **self.schema}
+        incoming = update.store(conform(rows, columns), "rows/incoming")
+        others = lacking_key(self.read_near(incoming), incoming, self.key)
+        self._commit(update, incoming.union(update.store(conform(others, columns), "rows/others")))
 
     def add_missing(self, rows: DataFrame, stored: Callable[[], DataFrame] | None = None) -> None:
         """Add the rows whose key is absent, as new files; no stored file is rewritten.
@@ -80,14 +124,6 @@ class FolderTable:
         files.move_into(self.spark, update.path("files"), self.root)
         update.remove()
 
-    def upsert(self, rows: DataFrame, combine: Combine | None = None) -> None:
-        """Replace the stored rows of every key in ``rows``, rewriting only their folders.
-
-        With ``combine``, those keys get its result over their stored and new rows together.
-        """
-        self.finish_pending()
-        self._upsert(rows, combine)
-
     def finish_pending(self) -> None:
         """Complete the updates of writers that stopped after marking them ready."""
         for name in files.entries(self.spark, self._pending):
@@ -100,26 +136,19 @@ class FolderTable:
                 files.move_into(self.spark, files.join(update, "files"), self.root)
             if "rows" in found:
                 reader = self.spark.read.option("recursiveFileLookup", True)
-                self._upsert(reader.parquet(files.join(update, "rows")), None)
+                self._overwrite(reader.parquet(files.join(update, "rows")))
             files.touch(self.spark, files.join(update, "DONE"))
 
-    def _upsert(self, rows: DataFrame, combine: Combine | None) -> None:
-        update = Workspace(self.spark, "update", self._pending)
-        columns = {**dict(rows.dtypes), **self.schema}
-        incoming = update.store(conform(rows, columns), "incoming" if combine else "rows/incoming")
-        if touched := self._outer_folders(incoming):
-            stored = conform(self._read_folders(touched, incoming), columns)
-            others = lacking_key(stored, incoming, self.key)
-            if combine:
-                merged = combine(having_key(stored, incoming, self.key).unionByName(incoming))
-                content = update.store(others.unionByName(merged), "rows/merged")
-            else:
-                content = update.store(others, "rows/others").unionByName(incoming)
-            files.touch(self.spark, update.path("READY"))
-            self.overwrite_folders(content)
-            update.remove("READY")
+    def _commit(self, update: Workspace, staged: DataFrame) -> None:
+        files.touch(self.spark, update.path("READY"))
+        self._overwrite(staged)
+        update.remove("READY")
         update.remove()
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.root)
+
     def _scan(self) -> DataFrame:
         if not self.has_files():
             return no_rows(self.spark, self._stored_schema)
@@ -129,21 +158,6 @@ class FolderTable:
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self._derived.items()))
 
-    def _outer_folders(self, rows: DataFrame) -> list:
-        """The outermost folder values of the rows: months, days or shards, so always few."""
-        outer = next(iter(self.folders.values()))
-        return [row[0] for row in rows.selectExpr(outer).distinct().collect()]
-
-    def _read_folders(self, outer_values: list, rows: DataFrame) -> DataFrame:
-        outer, *inner = self.folders
-        wanted = F.col(outer).isin([value for value in outer_values if value is not None])
-        if None in outer_values:
-            wanted |= F.col(outer).isNull()
-        stored = self._scan().where(wanted)
-        if inner:
-            stored = having_key(stored, self._with_folders(rows), list(self.folders))
-        return stored.select(*self.schema)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small folder one file and spreads a large one over many tasks."""
         return (

@@ -39,8 +39,7 @@ class RawLake(FolderTable):
 
     def replace_partitions(self, bars: DataFrame) -> None:
         """Replace exactly the (day, ticker) pairs that ``bars`` holds."""
-        self.finish_pending()
-        if self.layout is Layout.DAY_TICKER or not self.has_files():
+        if self.layout is Layout.DAY_TICKER:
             self.overwrite_folders(bars)
         else:
             self.upsert(bars)
@@ -58,7 +57,8 @@ class RawLake(FolderTable):
         return [name for name, period in periods.items() if period < day[: len(period)]]
 
     def _scan(self) -> DataFrame:
-        return _filed_between(super()._scan(), _retained_from(self.spark, self.root), None)
+        rows = self.layout.restore_tickers(super()._scan())
+        return _filed_between(rows, _retained_from(self.spark, self.root), None)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:

@@ -2,15 +2,36 @@
 
 from enum import StrEnum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barwright.sources import files
 
 # Folder columns, outermost first, each with the SQL expression that gives its value.
 type Folders = dict[str, str]
 
-# About the size from which a year's daily folders each hold a file worth opening.
+# About the sizes from which a year's daily or hourly folders each hold a file worth opening.
 DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
+HOURLY_FOLDERS_FROM_BYTES = 24 * DAILY_FOLDERS_FROM_BYTES
+
+
+class Period(StrEnum):
+    """The stretch of time that one folder covers."""
+
+    MONTH = "month"
+    DAY = "day"
+    HOUR = "hour"
+
+    def folders(self, column: str) -> Folders:
+        """The folders of a table that is filed by a date or time."""
+        pattern = {"month": "yyyy-MM", "day": "yyyy-MM-dd", "hour": "yyyy-MM-dd HH"}[self]
+        return {self.value: f"substring(CAST({column} AS string), 1, {len(pattern)})"}
+
+    @classmethod
+    def for_size(cls, size_in_bytes: int) -> "Period":
+        """Short periods keep rewrites small; long ones spare a small table from tiny files."""
+        if size_in_bytes >= HOURLY_FOLDERS_FROM_BYTES:
+            return cls.HOUR
+        return cls.DAY if size_in_bytes >= DAILY_FOLDERS_FROM_BYTES else cls.MONTH
 
 
 class Layout(StrEnum):
@@ -24,18 +45,17 @@ class Layout(StrEnum):
     def folders(self) -> Folders:
         """The folders of a table that has the columns ``dt`` and ``ticker``."""
         if self is Layout.MONTH:
-            return self.folders_by_time("dt")
+            return Period.MONTH.folders("dt")
         return {name: name for name in self.value.split("/")}
 
-    def folders_by_time(self, column: str) -> Folders:
-        """Monthly or daily folders for a table that is filed by another date or time."""
-        name, pattern = ("month", "yyyy-MM") if self is Layout.MONTH else ("day", "yyyy-MM-dd")
-        return {name: f"substring(CAST({column} AS string), 1, {len(pattern)})"}
+    def restore_tickers(self, rows: DataFrame) -> DataFrame:
+        """Rows as read from these folders. An empty ticker comes back from a folder as null."""
+        return rows.fillna("", ["ticker"]) if self is Layout.DAY_TICKER else rows
 
     @classmethod
     def for_size(cls, size_in_bytes: int) -> "Layout":
-        """Daily folders keep rewrites small; monthly ones spare a small table from tiny files."""
-        return cls.DAY if size_in_bytes >= DAILY_FOLDERS_FROM_BYTES else cls.MONTH
+        """Monthly or daily folders. One per day and ticker would mean a file for every bar."""
+        return cls.MONTH if Period.for_size(size_in_bytes) is Period.MONTH else cls.DAY
 
     @classmethod
     def found_at(cls, spark: SparkSession, root: str) -> "Layout":

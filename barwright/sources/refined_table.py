@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.defaults import CATALOG_DATABASE
+from barwright.operators.differences import differences
 from barwright.schemas import REFINED, Schema, conform, no_rows
 from barwright.sources.catalog import CatalogEntry
 from barwright.sources.folder_table import FolderTable
@@ -34,6 +35,7 @@ class RefinedTable(FolderTable):
         self.layout = Layout(layout or Layout.found_at(spark, root))
         super().__init__(spark, root, schema, ("ticker", "trade_date"), self.layout.folders)
         self.entry = CatalogEntry(spark, database, table, list(self.folders))
+        self._is_registered = False
 
     @classmethod
     def in_workspace(
@@ -51,30 +53,44 @@ class RefinedTable(FolderTable):
     def replace_selection(self, stored: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of ``stored``, a selection of this table's rows.
 
-        Only differences are written, so a folder in which nothing changes is not rewritten.
+        Only differences are written. If they merely add rows to folders that the table has, they
+        are appended and nothing is rewritten; a repeat finds them there and adds only the rest.
         """
-        old = stored.select(F.struct(*self.schema).alias("old"))
-        new = rows.select(F.struct(*self.schema).alias("new"))
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        differences = (
-            new.join(old, same_key, "full")
-            .where(~F.col("new").eqNullSafe(F.col("old")))
-            .select(F.coalesce("new", "old").alias("row"), F.col("new").isNotNull().alias("live"))
+        if not self.has_files():
+            self.overwrite_folders(rows)
+            return
+        workspace = Workspace(self.spark, "changes")
+        changes = differences(stored, rows, self.key).select(
+            F.coalesce("new", "old").alias("row"),
+            F.col("new").isNotNull().alias("live"),
+            F.col("old").isNotNull().alias("existed"),
         )
-        self.upsert(differences.select("row.*", "live"))
-
-    def overwrite_folders(self, rows: DataFrame) -> None:
-        """Write and register the rows. One with a false ``live`` stands for a deleted key."""
-        live = ~F.col("live").eqNullSafe(False) if "live" in rows.columns else F.lit(True)
-        self._publish(rows.withColumn("live", live), complete=False)
+        changes = workspace.store(changes.select("row.*", "live", "existed"), "changes")
+        if changes.where("existed").isEmpty() and self.entry.covers(self._with_folders(changes)):
+            self._writer(changes).mode("append").parquet(self.root)
+            self.entry.refresh()
+        else:
+            self.upsert(changes.drop("existed"))
+        workspace.remove()
 
     def finish_pending(self) -> None:
         """Register the table, which is read through the catalog, and complete stopped updates."""
-        self.entry.register(self.root, self._stored_schema)
+        if not self._is_registered:
+            self.entry.register(self.root, self._stored_schema)
+            self._is_registered = True
         super().finish_pending()
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        """A row with a false ``live`` stands for a deleted key."""
+        live = ~F.col("live").eqNullSafe(False) if "live" in rows.columns else F.lit(True)
+        self._publish(rows.withColumn("live", live), complete=False)
+
     def _publish(self, rows: DataFrame, complete: bool) -> list[str]:
-        super().overwrite_folders(rows.where("live"))
+        is_first_write = not self.has_files() and self.entry.partitions().isEmpty()
+        super()._overwrite(rows.where("live"))
+        if is_first_write:
+            self.entry.adopt_folders()
+            return []
         dropped = self.entry.sync_partitions(self._with_folders(rows), complete)
         for folder in dropped:
             log.warning("%s/%s is no longer part of %s", self.root, folder, self.entry.name)
@@ -83,5 +99,6 @@ class RefinedTable(FolderTable):
     def _scan(self) -> DataFrame:
         if not self.entry.exists():
             return no_rows(self.spark, self._stored_schema)
-        self.spark.catalog.refreshTable(self.entry.name)
-        return conform(self.spark.table(self.entry.name), self._stored_schema)
+        self.entry.refresh()
+        rows = conform(self.spark.table(self.entry.name), self._stored_schema)
+        return self.layout.restore_tickers(rows)

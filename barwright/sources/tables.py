@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright import schemas
 from barwright.sources import files
-from barwright.sources.layouts import Layout
+from barwright.sources.layouts import Layout, Period
 
 TABLES = {
     "vendor_quotes": schemas.VENDOR_QUOTES,
@@ -35,3 +35,8 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 def fitting_layout(spark: SparkSession, folder: str, name: str) -> Layout:
     """The layout that suits an output about as large as a table."""
     return Layout.for_size(files.size_in_bytes(spark, table_path(folder, name)))
+
+
+def fitting_period(spark: SparkSession, folder: str, name: str) -> Period:
+    """The time that a folder should cover in an output about as large as a table."""
+    return Period.for_size(files.size_in_bytes(spark, table_path(folder, name)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.functions import headings
+from barwright.functions import clock, headings
 from barwright.schemas import CELL_OF, ddl
 
 # The fields of a landing file. Cells stay text so that one set of rules parses every format.
@@ -85,10 +85,7 @@ def _lines_of_files(
     stand_ins = {
         "fetch_id": ("bigint", F.xxhash64("_metadata.file_path")),
         "line_no": ("int", F.monotonically_increasing_id() % 2**31 + 1),
-        "fetched_at": (
-            "timestamp_ntz",
-            F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time"),
-        ),
+        "fetched_at": ("timestamp_ntz", clock.file_written_at()),
     }
     origin = []
     for name, (kind, stand_in) in stand_ins.items():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barwright.refining.daily import AVERAGE_ROWS, with_trend
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.layouts import folders_by_hash
-from barwright.streaming.job import StreamJob, accumulate
+from barwright.streaming.job import StreamJob
 
 BOARD = {
     "ticker": "string",
@@ -25,10 +25,11 @@ class LatestQuotes(StreamJob):
     """Keeps each ticker's latest refined row while raw bars land in any order.
 
     Five days per ticker are all the state there is: a day that has dropped out of the latest five
-    can never return to them, so a late row for it cannot change the board.
+    can never return to them, so a late row for it cannot change the board. The days carry the last
+    batch that they include, so that a repeated batch does not add its volume again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 8):
+    def __init__(self, spark: SparkSession, root: str, shards: int = 4):
         folders = folders_by_hash("ticker", shards)
         self.table = FolderTable(spark, root, _RECENT_DAYS, ["ticker"], folders)
 
@@ -42,25 +43,27 @@ class LatestQuotes(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accumulate(self.table, _latest_days(batch), batch_id, _refine_latest_days)
+        ticker = Window.partitionBy("ticker")
+        counted_once = (
+            _add_up_days(batch)
+            .unionByName(self.table.read_near(batch), allowMissingColumns=True)
+            .withColumn("last_batch", F.max("batch_id").over(ticker))
+            .where(F.isnotnull("batch_id") | ~F.col("last_batch").eqNullSafe(batch_id))
+        )
+        recent = (
+            _add_up_days(counted_once)
+            .withColumn("age", F.row_number().over(ticker.orderBy(F.desc("trade_date"))))
+            .where(F.col("age") <= AVERAGE_ROWS)
+        )
+        self.table.rewrite_folders(with_trend(recent).withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("age") == 1).select(*BOARD)
 
 
-def _latest_days(rows: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-    return (
-        rows.groupBy("ticker", "trade_date")
-        .agg(
-            F.min("bar_id").alias("bar_id"),
-            F.min_by("closing_price", "bar_id").alias("closing_price"),
-            F.sum("volume_total").alias("volume_total"),
-        )
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= AVERAGE_ROWS)
+def _add_up_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ticker", "trade_date").agg(
+        F.min("bar_id").alias("bar_id"),
+        F.min_by("closing_price", "bar_id").alias("closing_price"),
+        F.sum("volume_total").alias("volume_total"),
     )
-
-
-def _refine_latest_days(rows: DataFrame) -> DataFrame:
-    return with_trend(_latest_days(rows))

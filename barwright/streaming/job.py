@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barwright.schemas import Schema
 from barwright.sources import files
-from barwright.sources.folder_table import Combine, FolderTable
+from barwright.sources.folder_table import FolderTable
+from barwright.sources.layouts import Folders
 
 
 class StreamJob(ABC):
@@ -29,7 +31,7 @@ class StreamJob(ABC):
 
     def read(self) -> DataFrame:
         """The result so far."""
-        return self.table.read().drop("batch_id")
+        return self.table.read()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: once ``every`` interval, or else until the input is used up."""
@@ -56,15 +58,23 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def accumulate(table: FolderTable, increments: DataFrame, batch_id: int, add_up: Combine) -> None:
-    """Add a batch's increments to running totals, unless the table shows that it has been done."""
-    table.finish_pending()
-    if table.has_files() and table.read().where(F.col("batch_id") >= batch_id).count():
-        return
-    table.upsert(increments, lambda rows: add_up(rows).withColumn("batch_id", F.lit(batch_id)))
+class BatchLog:
+    """The rows of all batches so far, filed by period and then by batch below ``root/_log``.
 
+    A repeated batch replaces its own folders. A job that computes a period's results afresh from
+    the log can therefore count nothing twice, and a late row costs no more than its own period.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: Schema, periods: Folders):
+        self._table = FolderTable(
+            spark,
+            files.join(root, "_log"),
+            {**schema, "batch_id": "bigint"},
+            key=(),
+            folders={**periods, "batch_id": "batch_id"},
+        )
 
-def first_seen(log: FolderTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Log the rows and return those whose key no earlier batch had; the same ones on a repeat."""
-    log.add_missing(rows.withColumn("batch_id", F.lit(batch_id)), lambda: log.read_near(rows))
-    return log.read_near(rows).where(F.col("batch_id") == batch_id)
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch and return all rows, old and new, of the periods that it touches."""
+        self._table.overwrite_folders(batch.withColumn("batch_id", F.lit(batch_id)))
+        return self._table.read_outer_folders(batch).drop("batch_id")

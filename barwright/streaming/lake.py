@@ -1,11 +1,14 @@
 """Ingestion and refining as continuous jobs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.notifications.records import named_partitions
-from barwright.operators.picking import winning_download
+from barwright.operators.joins import having_key, lacking_key
+from barwright.operators.picking import has_huge_download, winning_download
 from barwright.refining.job import refresh_slugs
+from barwright.schemas import conform
 from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.refined_table import RefinedTable
 from barwright.streaming.job import StreamJob
@@ -14,8 +17,8 @@ from barwright.streaming.job import StreamJob
 class LandQuotes(StreamJob):
     """Lands vendor lines so that each partition holds the lines of its newest download.
 
-    New lines compete with the stored ones. A download may therefore span batches, and an old one
-    that arrives late replaces nothing.
+    New lines compete with the stored ones. A download may therefore span batches, an old one that
+    arrives late replaces nothing, and a redelivered line keeps the time at which it first landed.
     """
 
     def __init__(self, lake: RawLake):
@@ -25,7 +28,13 @@ class LandQuotes(StreamJob):
         return clean_lines(stream).drop("run_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(as_landed(batch), _newest_lines)
+        stored, key = self.table.read_near(batch), self.table.key
+        bars = conform(as_landed(batch), self.table.schema)
+        competing = having_key(stored, batch, key).union(bars)
+        huge_downloads = has_huge_download(stored.union(bars))
+        winners = winning_download(competing, newest=True, huge_downloads=huge_downloads)
+        untouched = lacking_key(stored, batch, key)
+        self.table.rewrite_folders(untouched.unionByName(_without_redeliveries(winners)))
 
 
 class RefineOnUpload(StreamJob):
@@ -46,5 +55,6 @@ class RefineOnUpload(StreamJob):
         refresh_slugs(read_lake(self.table.spark, self.raw_path), batch.distinct(), self.table)
 
 
-def _newest_lines(bars: DataFrame) -> DataFrame:
-    return winning_download(bars, newest=True).dropDuplicates(["fetch_id", "line_no"])
+def _without_redeliveries(bars: DataFrame) -> DataFrame:
+    line = [name for name in bars.columns if name != "landed_at"]
+    return bars.groupBy(line).agg(F.min("landed_at").alias("landed_at"))

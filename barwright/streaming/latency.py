@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.notifications.records import named_partitions
+from barwright.operators.joins import join_on
+from barwright.operators.skew import cut_into_ranges, in_large_group
 from barwright.schemas import PARTITION_KEY
 from barwright.sources.folder_table import FolderTable
-from barwright.sources.layouts import Layout
-from barwright.streaming.job import StreamJob
+from barwright.sources.layouts import Period
+from barwright.streaming.job import BatchLog, StreamJob
 
 DEADLINE_MINUTES = 60
 
+# A ticker with more events than this could have a day with too many of them for one task.
+MAX_TICKER_EVENTS = 500_000
+
+LATENCIES = {
+    "dt": "date",
+    "ticker": "string",
+    "landed_at": "timestamp_ntz",
+    "notified_at": "timestamp_ntz",
+    "latency_ms": "bigint",
+}
+
 _EVENT = {"dt": "date", "ticker": "string", "at": "timestamp_ntz", "is_notice": "boolean"}
 
 
@@ -25,44 +38,60 @@ def landings_and_notices(raw: DataFrame, notifications: DataFrame) -> DataFrame:
 class NotificationLatency(StreamJob):
     """Matches each landed file with the first message that names it within the hour.
 
-    Both kinds of event are stored, and a partition is matched again whenever it gets a new one, so
-    either side may come first and any time later.
+    Both kinds of event are logged by trading day, and a period is matched again whenever it gets a
+    new one, so either side may come first and the other any time later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout.DAY):
-        schema = {**_EVENT, "notified_at": "timestamp_ntz"}
-        self.table = FolderTable(spark, root, schema, PARTITION_KEY, layout.folders_by_time("dt"))
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
+        self.table = FolderTable(spark, root, LATENCIES, PARTITION_KEY, period.folders("dt"))
+        self._log = BatchLog(spark, root, _EVENT, period.folders("dt"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_EVENT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, _match)
+        self.table.overwrite_folders(latencies(self._log.add(batch, batch_id)))
 
-    def read(self) -> DataFrame:
-        latency = clock.millis_between(F.col("at"), F.col("notified_at"))
-        landings = self.table.read().where(~F.col("is_notice"))
-        return landings.select(
-            *PARTITION_KEY, F.col("at").alias("landed_at"), "notified_at", latency.alias("latency_ms")
-        )
 
+def latencies(events: DataFrame, max_ticker_events: int = MAX_TICKER_EVENTS) -> DataFrame:
+    """Each landing with the next notice of its partition, if that came before the deadline.
 
-def _match(events: DataFrame) -> DataFrame:
-    """Give each event the next notice in time, by a running minimum instead of a join of pairs.
-
-    A partition's events are ordered hour by hour, with each notice also lent to the hour before,
-    so one that is uploaded again and again is still spread over many tasks.
+    The next notice is a running minimum, not a join, so a partition that is uploaded and announced
+    again and again never gives a row per pair.
     """
-    at, deadline = F.col("at"), clock.span_minutes(DEADLINE_MINUTES)
-    own_slot = clock.floor_minutes(at, DEADLINE_MINUTES)
-    slots = F.when(F.col("is_notice"), F.array(own_slot, own_slot - deadline))
-    from_here_on = Window.partitionBy(*PARTITION_KEY, "slot").orderBy(at.desc())
-    next_notice = F.min(F.when(F.col("is_notice"), at)).over(from_here_on)
+    is_heavy = in_large_group(events, "ticker", max_ticker_events)
+    if is_heavy is None:
+        matched = _with_next_notice(events.distinct())
+    else:
+        light = _with_next_notice(events.where(~is_heavy).distinct())
+        matched = light.unionByName(_with_next_notice_by_range(events.where(is_heavy).distinct()))
+
+    landed, notice = F.col("at"), F.col("next_notice")
+    notified = F.when(notice <= landed + clock.span_minutes(DEADLINE_MINUTES), notice)
     return (
-        events.select(*_EVENT)
-        .distinct()
-        .select("*", F.posexplode(slots.otherwise(F.array(own_slot))).alias("lent", "slot"))
-        .withColumn("notified_at", F.when(next_notice <= at + deadline, next_notice))
-        .where(F.col("lent") == 0)
-        .drop("lent", "slot")
+        matched.where(~F.col("is_notice"))
+        .select(*PARTITION_KEY, landed, notified, clock.millis_between(landed, notified))
+        .toDF(*LATENCIES)
+    )
+
+
+def _with_next_notice(events: DataFrame, *scope: str) -> DataFrame:
+    from_here_on = Window.partitionBy(*PARTITION_KEY, *scope).orderBy(F.desc("at"))
+    notice = F.when(F.col("is_notice"), F.col("at"))
+    return events.withColumn("next_notice", F.min(notice).over(from_here_on))
+
+
+def _with_next_notice_by_range(events: DataFrame) -> DataFrame:
+    """An event after the last notice of its range takes the first notice of the later ranges."""
+    ranges = cut_into_ranges(events, *PARTITION_KEY, "at")
+    piece = [*PARTITION_KEY, "range_no"]
+    backwards = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("range_no"))
+    later_ranges = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy(piece)
+        .agg(F.min(F.when(F.col("is_notice"), F.col("at"))).alias("first_notice"))
+        .select(*piece, F.min("first_notice").over(later_ranges).alias("carried"))
     )
+    matched = join_on(_with_next_notice(ranges, "range_no"), carried, piece)
+    next_notice = F.coalesce("next_notice", "carried").alias("next_notice")
+    return matched.select(*events.columns, next_notice)

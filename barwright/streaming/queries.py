@@ -6,7 +6,7 @@ from barwright.schemas import FILED_BAR
 from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
-from barwright.sources.tables import fitting_layout, table_path
+from barwright.sources.tables import fitting_layout, fitting_period, table_path
 from barwright.sources.workspace import Workspace
 from barwright.streaming.board import LatestQuotes
 from barwright.streaming.inputs import replay_table
@@ -30,7 +30,8 @@ def stream_refine_on_upload(
     """The refined table that results from refreshing each ticker when an upload names it."""
     workspace = Workspace(spark, "stream_refine_on_upload")
     layout = layout or fitting_layout(spark, sf_dir, "raw_bars")
-    job = RefineOnUpload(table_path(sf_dir, "raw_bars"), RefinedTable.in_workspace(workspace, layout))
+    table = RefinedTable.in_workspace(workspace, layout)
+    job = RefineOnUpload(table_path(sf_dir, "raw_bars"), table)
     return job.catch_up(replay_table(workspace, sf_dir, "upload_notifications"))
 
 
@@ -63,8 +64,8 @@ def stream_notification_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
         replay_table(workspace, sf_dir, "raw_bars"),
         replay_table(workspace, sf_dir, "upload_notifications"),
     )
-    layout = fitting_layout(spark, sf_dir, "raw_bars")
-    return NotificationLatency(spark, workspace.path("latency"), layout).catch_up(events)
+    period = fitting_period(spark, sf_dir, "raw_bars")
+    return NotificationLatency(spark, workspace.path("latency"), period).catch_up(events)
 
 
 def _follow_uploads(
@@ -74,6 +75,6 @@ def _follow_uploads(
     name: str,
 ) -> DataFrame:
     workspace = Workspace(spark, f"stream_{name}")
-    layout = fitting_layout(spark, sf_dir, "upload_notifications")
-    job = job_type(spark, workspace.path(name), layout)
+    period = fitting_period(spark, sf_dir, "upload_notifications")
+    job = job_type(spark, workspace.path(name), period)
     return job.catch_up(replay_table(workspace, sf_dir, "upload_notifications"))

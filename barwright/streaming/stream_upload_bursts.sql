@@ -5,7 +5,8 @@ WITH pauses AS (
     FROM {{stream_upload_ledger}}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY bucket_name ORDER BY sent_at) AS burst
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY bucket_name ORDER BY sent_at) AS burst
     FROM pauses
 )
 SELECT bucket_name, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,

@@ -1,20 +1,19 @@
 """Bookkeeping on the stream of upload messages.
 
-A redelivered message has the same ``sent_at`` as the original. Logs of messages are filed by that
-time, so a redelivery, however late, is recognised by looking in one folder.
+A redelivered message has the same ``sent_at`` as the original. Messages are filed by that time, so
+a redelivery, however late, is recognised by looking in one folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
-from barwright.notifications.dispatch import STARTED, outcomes
-from barwright.notifications.records import valid_records
-from barwright.schemas import Schema
+from barwright.notifications.dispatch import outcomes
+from barwright.notifications.records import valid_records, with_partition
 from barwright.sources import files
 from barwright.sources.folder_table import FolderTable
-from barwright.sources.layouts import Layout, folders_by_hash
-from barwright.streaming.job import StreamJob, accumulate, first_seen
+from barwright.sources.layouts import Period, folders_by_hash
+from barwright.streaming.job import BatchLog, StreamJob
 
 BURST_PAUSE_MINUTES = 5
 
@@ -28,7 +27,14 @@ LEDGER = {
     "ticker": "string",
 }
 
-HOURLY_COUNTS = ("deliveries", "redeliveries", "started", "ignored", "object_count")
+HOURLY_COUNTS = {
+    "hour_start": "timestamp_ntz",
+    "deliveries": "bigint",
+    "redeliveries": "bigint",
+    "started": "bigint",
+    "ignored": "bigint",
+    "object_count": "bigint",
+}
 
 BURSTS = {
     "bucket_name": "string",
@@ -36,19 +42,20 @@ BURSTS = {
     "last_sent_at": "timestamp_ntz",
     "messages": "bigint",
     "object_count": "bigint",
-    "batch_id": "bigint",
 }
 
+_DELIVERY = {"message_id": "bigint", "sent_at": "timestamp_ntz", "object_count": "bigint"}
+_UPLOAD = {name: LEDGER[name] for name in ("message_id", "record_pos", "sent_at", "bucket_name")}
+
 
 class UploadLedger(StreamJob):
     """Holds each valid record once per message, however often the message is delivered."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout.DAY):
-        folders = layout.folders_by_time("sent_at")
-        self.table = FolderTable(spark, root, LEDGER, ["message_id"], folders)
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
+        self.table = FolderTable(spark, root, LEDGER, ["message_id"], period.folders("sent_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_records(stream)
+        return with_partition(valid_records(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.add_missing(batch.distinct(), lambda: self.table.read_near(batch))
@@ -57,32 +64,16 @@ class UploadLedger(StreamJob):
 class DispatchRate(StreamJob):
     """Counts, per hour of sending, the deliveries that start a run, are ignored or are repeats."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout.DAY):
-        counts = dict.fromkeys([*HOURLY_COUNTS, "batch_id"], "bigint")
-        schema = {"hour_start": "timestamp_ntz", **counts}
-        folders = Layout.MONTH.folders_by_time("hour_start")
-        self.table = FolderTable(spark, root, schema, ["hour_start"], folders)
-        self.messages = _message_log(spark, root, layout, {})
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
+        folders = period.folders("hour_start")
+        self.table = FolderTable(spark, root, HOURLY_COUNTS, ["hour_start"], folders)
+        self._log = BatchLog(spark, root, _DELIVERY, period.folders("sent_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return outcomes(stream).drop("manifest")
+        return outcomes(stream).select(*_DELIVERY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hour = clock.floor_minutes(F.col("sent_at"), 60).alias("hour_start")
-        new = first_seen(self.messages, batch.select("message_id", "sent_at").distinct(), batch_id)
-        increments = (
-            batch.groupBy(hour)
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if(F.col("status") == STARTED).alias("started"),
-                F.count_if(F.col("status") != STARTED).alias("ignored"),
-                F.sum("object_count").alias("object_count"),
-            )
-            .join(new.groupBy(hour).count(), "hour_start", "left")
-            .withColumn("redeliveries", F.col("deliveries") - F.zeroifnull("count"))
-            .drop("count")
-        )
-        accumulate(self.table, increments, batch_id, _add_hours)
+        self.table.overwrite_folders(_hourly_counts(self._log.add(batch, batch_id)))
 
 
 class UploadBursts(StreamJob):
@@ -93,52 +84,55 @@ class UploadBursts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, layout: Layout = Layout.DAY, shards: int = 8
+        self, spark: SparkSession, root: str, period: Period = Period.DAY, shards: int = 4
     ):
-        folders = folders_by_hash("bucket_name", shards)
-        self.table = FolderTable(spark, root, BURSTS, ["bucket_name"], folders)
-        per_bucket = {"bucket_name": "string", "object_count": "bigint"}
-        self.messages = _message_log(spark, root, layout, per_bucket)
+        key, by_bucket = ["bucket_name"], folders_by_hash("bucket_name", shards)
+        self.table = FolderTable(spark, root, BURSTS, key, by_bucket)
+        self._slots = FolderTable(
+            spark, files.join(root, "_slots"), BURSTS, (), period.folders("first_sent_at")
+        )
+        self._log = BatchLog(spark, root, _UPLOAD, period.folders("sent_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_records(stream).select("message_id", "record_pos", "sent_at", "bucket_name")
+        return valid_records(stream).select(*_UPLOAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        messages = batch.groupBy("message_id", "sent_at", "bucket_name").agg(
-            F.count_distinct("record_pos").alias("object_count")
-        )
-        slot = clock.floor_minutes(F.col("sent_at"), BURST_PAUSE_MINUTES).alias("slot")
-        slots = (
-            first_seen(self.messages, messages, batch_id)
-            .groupBy("bucket_name", slot)
-            .agg(
-                F.min("sent_at").alias("first_sent_at"),
-                F.max("sent_at").alias("last_sent_at"),
-                F.count("*").alias("messages"),
-                F.sum("object_count").alias("object_count"),
-            )
-        )
-        accumulate(self.table, slots.drop("slot"), batch_id, _merge_bursts)
-
-
-def _message_log(spark: SparkSession, root: str, layout: Layout, details: Schema) -> FolderTable:
-    schema = {"message_id": "bigint", "sent_at": "timestamp_ntz", **details, "batch_id": "bigint"}
-    folders = layout.folders_by_time("sent_at")
-    return FolderTable(spark, files.join(root, "_messages"), schema, ["message_id"], folders)
+        self._slots.overwrite_folders(_slots(self._log.add(batch, batch_id)))
+        self.table.overwrite_folders(_bursts(self.table.filed_with(self._slots.read(), batch)))
+
+
+def _hourly_counts(deliveries: DataFrame) -> DataFrame:
+    objects = F.col("object_count")
+    return deliveries.groupBy(clock.floor_minutes(F.col("sent_at"), 60).alias("hour_start")).agg(
+        F.count("*").alias("deliveries"),
+        (F.count("*") - F.count_distinct("message_id")).alias("redeliveries"),
+        F.count_if(objects > 0).alias("started"),
+        F.count_if(objects == 0).alias("ignored"),
+        F.sum(objects).alias("object_count"),
+    )
 
 
-def _add_hours(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS))
+def _slots(uploads: DataFrame) -> DataFrame:
+    slot = clock.floor_minutes(F.col("sent_at"), BURST_PAUSE_MINUTES)
+    return (
+        uploads.groupBy("message_id", "sent_at", "bucket_name")
+        .agg(F.size(F.collect_set("record_pos")).alias("records"))
+        .groupBy("bucket_name", slot)
+        .agg(
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count("*").alias("messages"),
+            F.sum("records").alias("object_count"),
+        )
+    )
 
 
-def _merge_bursts(spans: DataFrame) -> DataFrame:
-    """Join the spans of a bucket that overlap or lie within the pause of one another."""
+def _bursts(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("bucket_name").orderBy("first_sent_at")
-    reached = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.col("first_sent_at")
+    start, reached = F.col("first_sent_at"), F.lag("last_sent_at").over(in_order)
     opens_burst = reached.isNull() | (start > reached + clock.span_minutes(BURST_PAUSE_MINUTES))
     return (
-        spans.withColumn("opening", F.when(opens_burst, start))
+        slots.withColumn("opening", F.when(opens_burst, start))
         .withColumn("first_sent_at", F.max("opening").over(in_order))
         .groupBy("bucket_name", "first_sent_at")
         .agg(
