@@ -48,8 +48,8 @@ def assert_same_rows(
 
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value:.8g}" for value in row if isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
+        return exact, [f"{value + 0.0:.8g}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
