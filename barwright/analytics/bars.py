@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numbers import finite_positive, nan_to_null
 from barwright.operators.calendar import sessions
 from barwright.operators.history import history, previous
+from barwright.refining.daily import with_trend
 
 PERIODS = ("week", "month", "quarter", "year")
 
@@ -65,8 +66,7 @@ def adjustments(bars: DataFrame) -> DataFrame:
     step = F.col("step")
     kind = F.when(step < SPLIT_BELOW, "split").when(step < 1, "dividend").otherwise("reverse")
     return (
-        bars.where(finite_positive(F.col("adjusted_close")))
-        .withColumn("factor", F.col("adjusted_close") / F.col("closing_price"))
+        _with_factor(bars)
         .select(
             "ticker",
             "trade_date",
@@ -77,3 +77,21 @@ def adjustments(bars: DataFrame) -> DataFrame:
         .where(~step.between(*QUIET_STEPS))
         .withColumn("event_kind", kind)
     )
+
+
+def back_adjusted(bars: DataFrame) -> DataFrame:
+    """Bars in today's shares, so that no split or dividend shows in their average and delta."""
+    others = ("opening_price", "high_price", "low_price")
+    scaled = _with_factor(bars).select(
+        "ticker",
+        "trade_date",
+        "factor",
+        *((F.col(name) * F.col("factor")).alias(name) for name in others),
+        F.col("adjusted_close").alias("closing_price"),
+    )
+    return with_trend(scaled)
+
+
+def _with_factor(bars: DataFrame) -> DataFrame:
+    adjusted = bars.where(finite_positive(F.col("adjusted_close")))
+    return adjusted.withColumn("factor", F.col("adjusted_close") / F.col("closing_price"))

@@ -22,6 +22,11 @@ def adjustment_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bars.adjustments(_bars(spark, sf_dir))
 
 
+def adjusted_daily_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily bars, their average and their delta with dividends and splits taken out."""
+    return bars.back_adjusted(_bars(spark, sf_dir))
+
+
 def period_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily bars rolled up to weeks, months, quarters and years."""
     return bars.roll_up(_bars(spark, sf_dir))

@@ -9,7 +9,7 @@ from barwright.analytics.series import MIN_RETURNS
 from barwright.defaults import INDEX_SYMBOL
 from barwright.functions.numbers import correlation, varies
 from barwright.operators.history import history, last_rows, position, previous
-from barwright.operators.joins import join_on_few_values, keep_listed
+from barwright.operators.joins import ValueList, join_on_few_values
 
 VOLATILITY_RETURNS = 20
 SESSIONS_PER_YEAR = 252
@@ -69,8 +69,10 @@ def betas(returns: DataFrame, index: str = INDEX_SYMBOL) -> DataFrame:
 
 def correlations_with(returns: DataFrame, symbols: DataFrame) -> DataFrame:
     """Covariance and correlation of each listed symbol with every other ticker, on common days."""
-    listed = keep_listed(returns, "ticker", symbols).select(
-        F.col("ticker").alias("symbol"), "trade_date", F.col("log_return").alias("listed_return")
+    listed = (
+        ValueList(symbols)
+        .filter(returns, "ticker")
+        .selectExpr("ticker AS symbol", "trade_date", "log_return AS listed_return")
     )
     return (
         join_on_few_values(returns, listed, "trade_date", spread_by="ticker")

@@ -18,14 +18,16 @@ def build_parser() -> ArgumentParser:
     options = {
         commands.ingest: (_vendor_input, _delivery, _ingest_options),
         commands.scheduled: (_vendor_input, _delivery, _watchlist),
-        commands.dispatch: (_messages, _dispatch_options),
+        commands.dispatch: (_messages, _requests, _dispatch_options),
         commands.refine: (_raw_lake, _refined_table),
+        commands.refresh: (_requests, _raw_lake, _refined_table),
+        commands.drift: (_raw_lake, _refined_table, _result),
         commands.follow_uploads: (_messages, _raw_lake, _refined_table, _pace),
         commands.follow_quotes: (_quote_folder, _raw_lake, _layout, _pace),
         commands.migrate: (_legacy_lake, _raw_lake, _layout),
         commands.compact: (_raw_lake, _compact_options),
         commands.purge: (_raw_lake, _refined_table, _retention),
-        commands.query: (_query_options,),
+        commands.query: (_query_options, _result),
     }
     parser = ArgumentParser(prog="barwright", description="Daily market quotes on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -86,9 +88,12 @@ def _messages(parser: ArgumentParser) -> None:
     )
 
 
+def _requests(parser: ArgumentParser) -> None:
+    parser.add_argument("--requests", required=True, help="folder of the refine requests")
+
+
 def _dispatch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--job-name", required=True, help="the refine job that requests name")
-    parser.add_argument("--requests", required=True, help="folder for the refine requests")
     parser.add_argument("--dead-letters", help="folder for messages that lead to no refresh")
 
 
@@ -135,6 +140,9 @@ def _query_options(parser: ArgumentParser) -> None:
     parser.epilog = "\n".join(f"{name}\n    {_summary(run)}" for name, run in queries.items())
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     parser.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
+
+
+def _result(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result; default: show its first rows")
 
 

@@ -3,15 +3,18 @@
 import logging
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barwright.ingestion.job import ingest_frames, ingest_quotes
 from barwright.maintenance import compaction, migration, retention
 from barwright.notifications import dispatch as dispatching
 from barwright.notifications.dead_letters import dead_letters
 from barwright.plans.request import IngestRequest, WriteMode, default_range, scheduled_request
+from barwright.quality.reconcile import table_findings
+from barwright.refining.incremental import refresh_slugs
 from barwright.refining.job import run_refine
 from barwright.registry import named_queries
+from barwright.schemas import ddl
 from barwright.sources import files
 from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.message_files import follow_documents, read_documents
@@ -79,6 +82,20 @@ def refine(spark: SparkSession, options: Namespace) -> None:
     run_refine(spark, options.raw_path, *target)
 
 
+def refresh(spark: SparkSession, options: Namespace) -> None:
+    """Serve any number of refine requests at once, refining only what has changed."""
+    requests = spark.read.schema(ddl(dispatching.REQUESTS)).parquet(options.requests)
+    slugs = dispatching.requested_slugs(requests)
+    refresh_slugs(read_lake(spark, options.raw_path), slugs, _refined_table(spark, options))
+
+
+def drift(spark: SparkSession, options: Namespace) -> None:
+    """List the rows in which the refined table departs from the raw lake."""
+    table = _refined_table(spark, options)
+    table.finish_pending()
+    _deliver(table_findings(table.read(), read_lake(spark, options.raw_path)), options)
+
+
 def follow_uploads(spark: SparkSession, options: Namespace) -> None:
     """Keep the refined table current for every ticker that an upload message names."""
     path, limit = options.messages, options.files_per_batch
@@ -122,7 +139,10 @@ def purge(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named job, audit or analysis over a folder of input tables."""
-    result = named_queries()[options.name](spark, options.tables)
+    _deliver(named_queries()[options.name](spark, options.tables), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

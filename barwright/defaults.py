@@ -1,7 +1,16 @@
 """What a run uses when an argument is left out."""
 
+from datetime import date, datetime
+
 INDEX_SYMBOL = "^ZQX"
 KEY_PREFIX = "raw"
 LOOKBACK_DAYS = 7
 REFINE_JOB_NAME = "refine-daily-bars"
 CATALOG_DATABASE = "barwright"
+
+# The days and moments of the named queries that need one.
+SCHEDULED_DAY = date(2025, 3, 28)
+FIRST_PUBLISHED_AT = datetime(2025, 3, 17)
+RANGE_START = date(2025, 2, 3)
+RANGE_END = date(2025, 2, 28)
+TRAINING_CUTOFF = date(2025, 3, 1)

@@ -42,5 +42,5 @@ def varies(name: str) -> Column:
 
 def correlation(left: str, right: str) -> Column:
     """Aggregate: Pearson's correlation, null where ``corr`` would divide by zero."""
-    spread = F.stddev_pop(left) * F.stddev_pop(right)
-    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))
+    spread = F.stddev_samp(left) * F.stddev_samp(right)
+    return F.when(varies(left) & varies(right), F.try_divide(F.covar_samp(left, right), spread))

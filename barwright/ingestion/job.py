@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.ingestion.frames import frame_lines, unusable_frames
-from barwright.operators.joins import keep_listed, lacking_key
+from barwright.operators.joins import ValueList, lacking_key
 from barwright.operators.picking import has_huge_download, winning_download
 from barwright.plans.objects import planned_objects
 from barwright.plans.request import IngestRequest, WriteMode
@@ -105,7 +105,7 @@ def _report(request: IngestRequest, bars: DataFrame, findings: list[DataFrame])
 def _requested(delivered: DataFrame, request: IngestRequest) -> DataFrame:
     if request.tickers is None:
         return delivered
-    return keep_listed(delivered, "symbol", _symbols(delivered.sparkSession, request.tickers))
+    return ValueList(_symbols(delivered.sparkSession, request.tickers)).filter(delivered, "symbol")
 
 
 def _in_range(bars: DataFrame, request: IngestRequest) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.defaults import SCHEDULED_DAY
 from barwright.ingestion.frames import heading_map
 from barwright.ingestion.job import ingest_frames, ingest_quotes
 from barwright.ingestion.replay import replay_runs
@@ -14,8 +15,6 @@ from barwright.sources.layouts import Layout
 from barwright.sources.tables import fitting_layout, read_table
 from barwright.sources.workspace import Workspace
 
-SCHEDULED_DAY = date(2025, 3, 28)
-
 
 def ingest_vendor_frames(
     spark: SparkSession, sf_dir: str, layout: Layout | None = None

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.analytics.series import daily_bars, log_returns
+from barwright.defaults import TRAINING_CUTOFF
 from barwright.models.autoregression import fit_autoregressions
 from barwright.models.bad_ticks import suspect_bars
 from barwright.models.clusters import risk_clusters
@@ -12,8 +13,6 @@ from barwright.models.garch import fit_garch
 from barwright.models.next_day import forecast_volume, score_direction
 from barwright.sources.tables import read_table
 
-TRAINING_CUTOFF = date(2025, 3, 1)
-
 
 def next_day_direction(
     spark: SparkSession, sf_dir: str, cutoff: date = TRAINING_CUTOFF

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.defaults import KEY_PREFIX
 from barwright.functions import clock, naming, payloads
+from barwright.operators.skew import over_all_cores
 
 
 def upload_messages(bars: DataFrame, bucket: str, prefix: str = KEY_PREFIX) -> DataFrame:
@@ -14,12 +15,11 @@ def upload_messages(bars: DataFrame, bucket: str, prefix: str = KEY_PREFIX) -> D
     """
     keys = F.transform("days", lambda day: naming.object_key(day, F.col("ticker"), prefix))
     sent_at = clock.now()
-    return (
-        bars.groupBy("ticker", F.trunc("dt", "month").alias("month"))
-        .agg(F.sort_array(F.collect_set("dt")).alias("days"))
-        .select(
-            F.xxhash64(F.lit(bucket), "ticker", "month", sent_at).alias("message_id"),
-            sent_at.alias("sent_at"),
-            payloads.payload_announcing(F.lit(bucket), keys).alias("payload"),
-        )
+    months = bars.groupBy("ticker", F.trunc("dt", "month").alias("month")).agg(
+        F.sort_array(F.collect_set("dt")).alias("days")
+    )
+    return over_all_cores(months, "ticker", "month").select(
+        F.xxhash64(F.lit(bucket), "ticker", "month", sent_at).alias("message_id"),
+        sent_at.alias("sent_at"),
+        payloads.payload_announcing(F.lit(bucket), keys).alias("payload"),
     )

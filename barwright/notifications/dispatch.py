@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 
 from barwright.functions import payloads
 from barwright.functions.evaluation import evaluated_once
+from barwright.notifications.records import with_partition
 from barwright.sources.workspace import write_run
 
 STARTED = "started"
 IGNORED = "ignored"
 
+REQUESTS = {
+    "message_id": "bigint",
+    "job_name": "string",
+    "object_count": "bigint",
+    "manifest": "string",
+}
+
+_MANIFEST = "array<struct<bucket: string, key: string>>"
+
 
 def outcomes(notifications: DataFrame) -> DataFrame:
     """Per delivery, whether it starts a run and, if so, the JSON manifest of its objects."""
@@ -28,9 +38,12 @@ def dispatch(notifications: DataFrame, job_name: str | None, requests_path: str)
     """Write a refine request for each started delivery and return the stored requests."""
     if not job_name:
         raise ValueError("The name of the refine job is not configured")
-    requests = (
-        outcomes(notifications)
-        .where(F.col("status") == STARTED)
-        .select("message_id", F.lit(job_name).alias("job_name"), "object_count", "manifest")
-    )
+    started = outcomes(notifications).where(F.col("status") == STARTED)
+    requests = started.withColumn("job_name", F.lit(job_name)).select(*REQUESTS)
     return write_run(requests, requests_path)
+
+
+def requested_slugs(requests: DataFrame) -> DataFrame:
+    """The distinct slugs, as ``ticker``, of the lake partitions in the requests' manifests."""
+    keys = F.explode(F.from_json("manifest", _MANIFEST)["key"]).alias("object_key")
+    return with_partition(requests.select(keys)).select("ticker").dropna().distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.sources.workspace import checkpointed
 
-MAX_LITERAL_VALUES = 200
+MAX_LITERAL_VALUES = 1000
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 64
 
@@ -36,19 +36,31 @@ def lacking_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def keep_listed(
-    rows: DataFrame, column: str, listed: DataFrame, max_literals: int = MAX_LITERAL_VALUES
-) -> DataFrame:
-    """The rows whose ``column`` is among the values of the one-column ``listed``.
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows and mark them for broadcast if they are few; else joins shuffle them."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+class ValueList:
+    """The values of a one-column DataFrame, sized up once to filter any number of tables.
 
     A short list becomes an ``IN`` filter, which prunes folders and row groups at the scan. A
     longer one is joined.
     """
-    values = listed.toDF(column).dropna()
-    head = values.take(max_literals + 1)
-    if len(head) <= max_literals:
-        return rows.where(F.col(column).isin(sorted({row[0] for row in head})))
-    return having_key(rows, values, [column])
+
+    def __init__(self, listed: DataFrame, max_literals: int = MAX_LITERAL_VALUES):
+        values = listed.dropna()
+        head = [row[0] for row in values.take(max_literals + 1)]
+        if len(head) <= max_literals:
+            self._values = [F.lit(value) for value in sorted(set(head))]
+        else:
+            self._values = broadcast_if_small(values.distinct())
+
+    def filter(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is among the values."""
+        if isinstance(self._values, DataFrame):
+            return join_on(rows, self._values.toDF(column), [column], "left_semi")
+        return rows.where(F.col(column).isin(self._values))
 
 
 def join_on_few_values(

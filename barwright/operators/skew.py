@@ -1,12 +1,18 @@
 """Finding the groups that are too large for one task, and cutting them up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.sources.workspace import checkpointed
 
+# A group of up to this many rows may be sorted by a single task.
+MAX_GROUP_ROWS = 250_000
 MAX_NAMED_GROUPS = 1000
 
+type Step = Callable[[DataFrame], DataFrame]
+
 
 def in_large_group(rows: DataFrame, column: str, max_rows: int) -> Column | None:
     """A condition that covers every value of ``column`` with more than ``max_rows`` rows.
@@ -23,6 +29,19 @@ def in_large_group(rows: DataFrame, column: str, max_rows: int) -> Column | None
     return F.col(column).isin(large) & F.col(column).isNotNull()
 
 
+def by_group_size(
+    rows: DataFrame, column: str, small: Step, large: Step, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Apply ``small`` to the groups that one task can take, and ``large`` to all others.
+
+    Both must compute the same thing. Only the groups that need it pay for staying spread out.
+    """
+    is_large = in_large_group(rows, column, max_rows)
+    if is_large is None:
+        return small(rows)
+    return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
+
+
 def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``range_no``, which divides the order into ascending ranges of about equal size.
 
@@ -31,3 +50,8 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """
     cut = rows.repartitionByRange(*order)
     return checkpointed(cut.withColumn("range_no", F.spark_partition_id()))
+
+
+def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are few bytes but much work, which adaptive execution would bunch up."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import clean_lines
+from barwright.plans.backfill import backfill_plan
 from barwright.plans.objects import planned_objects
 from barwright.plans.refresh import refresh_plan
 from barwright.plans.runs import covered_ranges, resolve_runs
@@ -38,3 +39,9 @@ def plan_refresh_from_uploads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tickers that the upload messages make stale, and from which day."""
     notifications = read_table(spark, sf_dir, "upload_notifications")
     return refresh_plan(notifications, read_table(spark, sf_dir, "raw_bars"))
+
+
+def plan_gap_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which gaps in the lake can be closed from past downloads, and which need a new one."""
+    bars = clean_lines(read_table(spark, sf_dir, "vendor_quotes"))
+    return backfill_plan(read_table(spark, sf_dir, "raw_bars"), bars)

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import naming
-from barwright.operators.calendar import sessions
-from barwright.operators.history import previous
-from barwright.operators.joins import join_on
+from barwright.operators.calendar import over_days, sessions
+from barwright.operators.history import history, previous
+from barwright.operators.joins import broadcast_if_small, join_on
 from barwright.schemas import PARTITION_KEY, PRICES
+from barwright.sources.workspace import checkpointed
 
 PUNCTUAL_DAYS = 1
 
+# Some tickers trade on some days only, so a day counts as complete from this share of them.
+COMPLETE_SHARE = 0.8
+
 
 def duplicate_days(raw: DataFrame) -> DataFrame:
     """Ticker-days with several raw rows, of which refining takes one price but every volume.
@@ -21,7 +25,7 @@ def duplicate_days(raw: DataFrame) -> DataFrame:
     repeated = raw.groupBy(day).count().where(F.col("count") > 1).select(day)
     first_volume, total = F.min_by("volume", "bar_id"), F.sum("volume")
     return (
-        join_on(raw, repeated, day, "left_semi")
+        join_on(raw, broadcast_if_small(checkpointed(repeated)), day, "left_semi")
         .groupBy(day)
         .agg(
             F.count("*").alias("row_count"),
@@ -93,3 +97,43 @@ def freshness(raw: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay_days"),
         )
     )
+
+
+def completeness(raw: DataFrame, complete_share: float = COMPLETE_SHARE) -> DataFrame:
+    """Per weekday or session, the tickers that were ``listed`` and those that are ``present``.
+
+    A ticker is listed from its first date through its last. A ``partial`` day points to a run that
+    broke off, an ``absent`` one to a holiday or a run that never happened.
+    """
+    held = raw.select(F.col("ticker_symbol").alias("ticker"), "trade_date").dropna().distinct()
+    day = F.col("trade_date")
+    neighbours = {"before": previous("trade_date"), "after": F.lead(day).over(history())}
+    until_next = F.coalesce(F.date_sub(F.lead(day).over(over_days()), 1), day)
+    by_session = (
+        held.withColumns(neighbours)
+        .groupBy("trade_date")
+        .agg(
+            F.count("*").alias("present"),
+            F.count_if(F.isnull("before")).alias("entering"),
+            F.count_if(F.isnull("after")).alias("leaving"),
+        )
+        .withColumn("staying", F.sum(F.col("entering") - F.col("leaving")).over(over_days()))
+        .withColumn("days_off", F.datediff(until_next, day))
+    )
+
+    is_session, present = F.col("offset") == 0, F.col("present")
+    status = (
+        F.when(present == 0, "absent")
+        .when(present < F.col("listed") * complete_share, "partial")
+        .otherwise("complete")
+    )
+    return (
+        by_session.withColumn("offset", F.explode(F.sequence(F.lit(0), "days_off")))
+        .select(
+            F.date_add(day, "offset").alias("trade_date"),
+            (F.col("staying") + F.when(is_session, F.col("leaving")).otherwise(0)).alias("listed"),
+            F.when(is_session, present).otherwise(0).alias("present"),
+        )
+        .where((present > 0) | (F.weekday(day) < 5))
+        .withColumn("status", status)
+    )

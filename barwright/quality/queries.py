@@ -1,10 +1,15 @@
 """Named audits over a folder of input tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.defaults import FIRST_PUBLISHED_AT
+from barwright.functions import clock
 from barwright.ingestion.cleaning import clean_lines
 from barwright.quality import lake, reconcile, revisions, rules, vendor
+from barwright.refining.daily import refine
 from barwright.sources.tables import read_table
 from barwright.sources.workspace import Workspace
 
@@ -34,6 +39,11 @@ def quote_revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revisions.revision_history(read_table(spark, sf_dir, "vendor_quotes"))
 
 
+def revision_lag_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long after trading the vendor revises bars, and so how far back a run should look."""
+    return revisions.revisions_by_age(quote_revision_history(spark, sf_dir))
+
+
 def slug_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Symbols that share a folder name and can therefore overwrite each other."""
     lines = read_table(spark, sf_dir, "vendor_quotes")
@@ -52,6 +62,15 @@ def reconcile_uploads_with_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile.upload_findings(notifications, read_table(spark, sf_dir, "raw_bars"))
 
 
+def refined_table_drift(
+    spark: SparkSession, sf_dir: str, published_at: datetime = FIRST_PUBLISHED_AT
+) -> DataFrame:
+    """The rows and columns that a refined table from some moment lacks or has wrong by now."""
+    raw = read_table(spark, sf_dir, "raw_bars")
+    published = refine(raw.where(F.col("landed_at") < clock.moment(published_at)))
+    return reconcile.table_findings(published, raw)
+
+
 def duplicate_bar_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ticker-days with several raw rows, and the volume that these add to the refined table."""
     return lake.duplicate_days(read_table(spark, sf_dir, "raw_bars"))
@@ -78,3 +97,8 @@ def missing_session_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ticker_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How complete, current and punctual each ticker's data is."""
     return lake.freshness(read_table(spark, sf_dir, "raw_bars"))
+
+
+def session_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of the listed tickers the lake has on each day, to spot runs that failed."""
+    return lake.completeness(read_table(spark, sf_dir, "raw_bars"))

@@ -1,10 +1,12 @@
-"""Comparing the lake with what the vendor says and with what was announced."""
+"""Comparing the lake with what the vendor says, what was announced and what is published."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.notifications.records import named_partitions
-from barwright.schemas import FETCH_ORDER, PARTITION_KEY
+from barwright.operators.differences import differences
+from barwright.refining.daily import refine
+from barwright.schemas import FETCH_ORDER, PARTITION_KEY, REFINED
 
 # Half a cent: closes nearer than this differ only by rounding.
 CLOSE_TOLERANCE = 0.005
@@ -54,3 +56,15 @@ def upload_findings(notifications: DataFrame, raw: DataFrame) -> DataFrame:
         .fillna(0, ["messages"])
         .withColumn("status", status)
     )
+
+
+def table_findings(published: DataFrame, raw: DataFrame) -> DataFrame:
+    """Where a refined table departs from the lake: rows ``missing``, ``stale`` or ``orphaned``."""
+    old, new, key = F.col("old"), F.col("new"), ("ticker", "trade_date")
+    finding = F.when(old.isNull(), "missing").when(new.isNull(), "orphaned").otherwise("stale")
+    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in REFINED)
+    return differences(published, refine(raw), key).select(
+        *(F.coalesce(new, old)[name].alias(name) for name in key),
+        finding.alias("finding"),
+        F.when(finding == "stale", F.concat_ws(",", *differing)).alias("stale_columns"),
+    )

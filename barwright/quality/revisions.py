@@ -4,40 +4,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import clean_lines
-from barwright.operators.skew import cut_into_ranges, in_large_group
+from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size, cut_into_ranges
 from barwright.schemas import FETCH_ORDER
 
 REVISED_FIELDS = ("close_price", "adj_close_price", "volume")
 
-# A symbol with more lines than this could have a bar with too many downloads for one task.
-MAX_SYMBOL_LINES = 500_000
-
 _BAR = ("symbol", "trade_date")
 _VERSION = ("version_no", *REVISED_FIELDS, "valid_from", "valid_to", "fetches")
 
 
-def revision_history(lines: DataFrame, max_symbol_lines: int = MAX_SYMBOL_LINES) -> DataFrame:
+def revision_history(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per version of each bar in the vendor lines of all downloads.
 
     A version lasts while consecutive downloads agree; a return to older values is a new one. The
     downloads of a heavily polled symbol are cut into ranges, whose versions are found separately
     and then stitched together, so no bar's downloads or versions need to fit one task.
     """
-    is_heavy = in_large_group(lines, "symbol", max_symbol_lines)
-    if is_heavy is None:
-        return _versions(_downloads(lines), *_BAR)
-    ranges = cut_into_ranges(_downloads(lines.where(is_heavy)), *_BAR, *FETCH_ORDER)
-    heavy = _stitch(_versions(ranges, *_BAR, "range_no"))
-    return _versions(_downloads(lines.where(~is_heavy)), *_BAR).unionByName(heavy)
 
+    def ordinary(part: DataFrame) -> DataFrame:
+        return _versions(_downloads(_bars(part).repartition(*_BAR)), *_BAR)
 
-def _downloads(lines: DataFrame) -> DataFrame:
-    """What each download says about each bar, on the first line that it has for it."""
-    return (
-        clean_lines(lines)
-        .groupBy(F.col("ticker_symbol").alias("symbol"), "trade_date", *FETCH_ORDER)
-        .agg(*(F.min_by(name, "line_no").alias(name) for name in REVISED_FIELDS))
+    def heavily_polled(part: DataFrame) -> DataFrame:
+        ranges = cut_into_ranges(_downloads(_bars(part)), *_BAR, *FETCH_ORDER)
+        return _stitch(_versions(ranges, *_BAR, "range_no"))
+
+    return by_group_size(lines, "symbol", ordinary, heavily_polled, max_symbol_lines)
+
+
+def revisions_by_age(versions: DataFrame) -> DataFrame:
+    """How many days after trading the revisions in a :func:`revision_history` were seen.
+
+    ``share_caught`` is the part of all revisions seen at up to that age. It tells how far back the
+    scheduled run has to look. There is one row per age, so the whole result can be ordered.
+    """
+    by_age = (
+        versions.where(F.col("version_no") > 1)
+        .groupBy(F.datediff(F.col("valid_from").cast("date"), "trade_date").alias("age_days"))
+        .agg(
+            F.count("*").alias("revisions"),
+            F.count_if(F.isnull("valid_to")).alias("final_revisions"),
+        )
     )
+    total = F.sum("revisions")
+    share = total.over(Window.orderBy("age_days")) / total.over(Window.partitionBy())
+    return by_age.withColumn("share_caught", share)
+
+
+def _bars(lines: DataFrame) -> DataFrame:
+    return clean_lines(lines).withColumnRenamed("ticker_symbol", "symbol")
+
+
+def _downloads(bars: DataFrame) -> DataFrame:
+    """What each download says about each bar, on the first line that it has for it."""
+    first_line = (F.min_by(name, "line_no").alias(name) for name in REVISED_FIELDS)
+    return bars.groupBy(*_BAR, *FETCH_ORDER).agg(*first_line)
 
 
 def _versions(downloads: DataFrame, *scope: str) -> DataFrame:

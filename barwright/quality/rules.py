@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import naming
 from barwright.functions.numbers import finite_positive, nan_to_null
-from barwright.schemas import PRICES
+from barwright.schemas import BAR, PRICES
 from barwright.sources.workspace import write_run
 
 
@@ -32,6 +32,11 @@ def passing_bars(raw: DataFrame) -> DataFrame:
     return raw.where(~_breaks_any())
 
 
+def trusted_bars(raw: DataFrame) -> DataFrame:
+    """The passing rows without exact repeats, which a symbol listed twice in a run leaves."""
+    return passing_bars(raw).groupBy(*BAR).agg(F.min("bar_id").alias("bar_id"))
+
+
 def failing_bars(raw: DataFrame) -> DataFrame:
     """The other raw rows, once each, with the names of their ``broken_rules``."""
     names = (F.when(broken, name) for name, broken in violations().items())

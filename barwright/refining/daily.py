@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwright.functions.cells import leading_date
 from barwright.functions.identity import row_hash
 from barwright.operators.history import history, last_rows
-from barwright.operators.joins import keep_listed
+from barwright.operators.joins import ValueList
 from barwright.schemas import REFINED
 from barwright.sources.lake import missing_column_fault
 
@@ -39,7 +39,7 @@ def refine_range(raw: DataFrame, symbols: DataFrame, start: date, end: date) ->
     Earlier days feed the average, so only the symbols and the end can narrow the scan.
     """
     day = F.col("trade_date")
-    needed = keep_listed(standardise(raw), "ticker_symbol", symbols)
+    needed = ValueList(symbols).filter(standardise(raw), "ticker_symbol")
     refined = refine(needed.where(day.isNull() | (day <= end.isoformat())))
     return refined.where(day >= start.isoformat())
 

@@ -1,18 +1,13 @@
-"""The refine job, in full and for the part of the lake that changed."""
+"""The refine job: from a whole stored lake to the published table."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators.history import last_rows
-from barwright.operators.joins import having_key, join_on, keep_listed
-from barwright.refining.daily import AVERAGE_ROWS, collapse_days, refine, standardise, with_trend
-from barwright.schemas import REFINED
+from barwright.refining.daily import refine
 from barwright.sources.lake import read_lake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
-from barwright.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -36,41 +31,3 @@ def run_refine(
     else:
         target.replace_all(refine(raw))
     return target.read()
-
-
-def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> DataFrame:
-    """Bring the table up to date with the rows of the lake ``raw`` for which ``arrived`` holds.
-
-    A raw row changes its own day and, through the average, the ticker's next four. Only those rows
-    are upserted. They are returned, marked ``inserted`` or ``refreshed``.
-    """
-    raw = standardise(raw)
-    concerned = having_key(raw, raw.where(arrived), ["ticker_symbol"])
-    affected = (
-        with_trend(collapse_days(concerned, F.bool_or(arrived).alias("arrived")))
-        .withColumn("affected", F.bool_or("arrived").over(last_rows(AVERAGE_ROWS)))
-        .where("affected")
-    )
-    target.finish_pending()
-    published = target.read().select(*target.key, F.lit("refreshed").alias("change_kind"))
-    changes = checkpointed(
-        join_on(affected, published, target.key, "left").select(
-            *REFINED, F.coalesce("change_kind", F.lit("inserted")).alias("change_kind")
-        )
-    )
-    target.upsert(changes.drop("change_kind"))
-    return changes
-
-
-def refresh_slugs(raw: DataFrame, slugs: DataFrame, target: RefinedTable) -> None:
-    """Make the table right for every symbol that has a raw row under one of the slugs.
-
-    A symbol's whole history is refined, wherever it is filed, so neither the order nor the
-    repetition of calls matters. Only rows that come out different are written.
-    """
-    symbols = checkpointed(keep_listed(raw, "ticker", slugs).select("ticker_symbol").distinct())
-    target.finish_pending()
-    target.replace_selection(
-        stored=keep_listed(target.read(), "ticker", symbols),
-        rows=refine(keep_listed(raw, "ticker_symbol", symbols)),
-    )

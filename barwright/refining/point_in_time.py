@@ -1,67 +1,94 @@
-"""Refined values as they stood when each day first arrived, for backtests without hindsight."""
+"""Refined values as they stood when each day first arrived, for backtests without hindsight.
+
+The work has two parts: finding the days that each average was made of, which needs one row per
+day, and looking up the closes that these days had at that time.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.ingestion.cleaning import clean_lines
+from barwright.operators.carry import carry_across_ranges, carry_forward
 from barwright.operators.history import in_date_order
+from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size
 from barwright.refining.daily import AVERAGE_ROWS
 from barwright.schemas import FETCH_ORDER
 
+_BAR = ("symbol", "trade_date")
+
 
-def as_first_published(bars: DataFrame) -> DataFrame:
+def as_first_published(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each day's close, average and delta just after the first download that delivered the day.
 
-    ``bars`` are the cleaned lines of all downloads. The work has two parts: finding the days that
-    each average was made of, which needs one row per day, and looking up their closes at that
-    time. The lookup is a join and an aggregate, so a bar that was downloaded countless times is
-    never gathered in one place.
+    An ordinary symbol is shuffled once. The lines of a heavily polled one stay spread out.
     """
-    versions = bars.select(
-        F.col("ticker_symbol").alias("symbol"),
-        "trade_date",
-        F.struct(*FETCH_ORDER).alias("fetch"),
-        "line_no",
-        "close_price",
-    )
-    latest = F.max(F.struct("fetch", (-F.col("line_no")).alias("line"), "close_price"))
-    closes = (
-        versions.withColumnRenamed("trade_date", "source_date")
-        .join(_days_in_average(versions), ["symbol", "source_date"])
-        .where(F.col("fetch") <= F.col("as_of"))
-        .groupBy("symbol", "trade_date", F.col("as_of.fetched_at").alias("known_at"), "rows_back")
-        .agg(latest["close_price"].alias("close"))
-    )
+    # Within a download the lowest line comes last, so that it is the one which lookups see.
+    order = [*FETCH_ORDER, F.desc_nulls_last("line_no")]
 
-    def close_at(rows_back: int) -> Column:
-        return F.max(F.when(F.col("rows_back") == rows_back, F.col("close")))
+    def ordinary(part: DataFrame) -> DataFrame:
+        events = _with_lookups(_closes(part).repartition("symbol"))
+        return _averages(carry_forward(events, _BAR, order, "close"))
+
+    def heavily_polled(part: DataFrame) -> DataFrame:
+        events = _with_lookups(_closes(part).distinct())
+        return _averages(carry_across_ranges(events, _BAR, order, "close"))
+
+    return by_group_size(lines, "symbol", ordinary, heavily_polled, max_symbol_lines)
 
-    return closes.groupBy("symbol", "trade_date", "known_at").agg(
-        close_at(0).alias("closing_price"),
-        F.avg("close").alias("close_ma_5"),
-        (close_at(0) - close_at(1)).alias("close_delta"),
-    )
 
+def _closes(lines: DataFrame) -> DataFrame:
+    named = {"ticker_symbol": "symbol", "close_price": "close"}
+    bars = clean_lines(lines).withColumnsRenamed(named)
+    return bars.select(*_BAR, *FETCH_ORDER, "line_no", "close")
 
-def _days_in_average(versions: DataFrame) -> DataFrame:
-    """For each day, itself and the nearest earlier days that were known when it arrived."""
+
+def _with_lookups(closes: DataFrame) -> DataFrame:
+    """Add, for the moment at which ``for_date`` arrived, a row per day of its average."""
     calendars = (
-        versions.groupBy("symbol", "trade_date")
-        .agg(F.min("fetch").alias("as_of"))
+        closes.groupBy(*_BAR)
+        .agg(F.min(F.struct(*FETCH_ORDER, "line_no", "close")).alias("first"))
+        .select(*_BAR, "first.*")
+        .withColumn("fetch", F.struct(*FETCH_ORDER))
         .groupBy("symbol")
-        .agg(in_date_order("as_of").alias("days"))
+        .agg(in_date_order("fetch", "close").alias("days"))
+    )
+    lookups = (
+        calendars.select("symbol", F.inline(F.transform("days", _with_sources)))
+        .withColumnRenamed("trade_date", "for_date")
+        .select("*", F.posexplode("sources").alias("rows_back", "trade_date"))
+        .withColumn("close", F.when(F.col("rows_back") == 0, F.col("close")))
+        .select(*_BAR, "fetch.*", "close", "for_date", "rows_back")
     )
+    return closes.unionByName(lookups, allowMissingColumns=True)
+
+
+def _with_sources(day: Column, index: Column) -> Column:
+    """The day with itself and the nearest earlier days that were known when it arrived."""
+    days = F.col("days")
 
-    def with_sources(day: Column, index: Column) -> Column:
-        def known_among_last(count: Column) -> Column:
-            candidates = F.slice("days", index + 2 - count, count)
-            return F.filter(candidates, lambda other: other["as_of"] <= day["as_of"])
+    def known_back_to(first: Column) -> Column:
+        places = F.sequence(index, first, F.lit(-1))
+        return F.filter(places, lambda place: days[place]["fetch"] <= day["fetch"])
 
-        # Days mostly arrive in order. Only a day that overtook others needs the longer search.
-        nearby = known_among_last(F.least(index + 1, F.lit(AVERAGE_ROWS)))
-        anywhere = known_among_last(index + 1)
-        known = F.when(F.size(nearby) == AVERAGE_ROWS, nearby).otherwise(anywhere)
-        return day.withField("sources", F.slice(F.reverse(known["trade_date"]), 1, AVERAGE_ROWS))
+    # Days mostly arrive in order. Only a day that overtook others needs the longer search.
+    nearby = known_back_to(F.greatest(index + 1 - AVERAGE_ROWS, F.lit(0)))
+    anywhere = F.slice(known_back_to(F.lit(0)), 1, AVERAGE_ROWS)
+    in_a_row = F.sequence(index, index + 1 - AVERAGE_ROWS)
+    known = F.when(F.size(nearby) == AVERAGE_ROWS, in_a_row).otherwise(anywhere)
+    return day.withField("sources", F.transform(known, lambda place: days[place]["trade_date"]))
+
+
+def _averages(events: DataFrame) -> DataFrame:
+    def close_at(rows_back: int) -> Column:
+        return F.max(F.when(F.col("rows_back") == rows_back, F.col("close")))
 
-    return calendars.select("symbol", F.inline(F.transform("days", with_sources))).select(
-        "symbol", "trade_date", "as_of", F.posexplode("sources").alias("rows_back", "source_date")
+    day = F.col("for_date").alias("trade_date")
+    return (
+        events.where(F.col("for_date").isNotNull())
+        .groupBy("symbol", day, F.col("fetched_at").alias("known_at"))
+        .agg(
+            close_at(0).alias("closing_price"),
+            F.avg("close").alias("close_ma_5"),
+            (close_at(0) - close_at(1)).alias("close_delta"),
+        )
     )

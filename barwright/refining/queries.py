@@ -5,13 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.defaults import CATALOG_DATABASE
+from barwright.defaults import CATALOG_DATABASE, FIRST_PUBLISHED_AT, RANGE_END, RANGE_START
 from barwright.functions import clock
-from barwright.ingestion.cleaning import clean_lines
 from barwright.operators.joins import join_on
 from barwright.plans.request import IngestRequest
+from barwright.quality.rules import trusted_bars
 from barwright.refining.daily import refine, refine_range
-from barwright.refining.job import merge_arrivals, run_refine
+from barwright.refining.incremental import merge_arrivals
+from barwright.refining.job import run_refine
 from barwright.refining.pipeline import run_pipeline
 from barwright.refining.point_in_time import as_first_published
 from barwright.schemas import REFINED
@@ -20,10 +21,6 @@ from barwright.sources.refined_table import RefinedTable
 from barwright.sources.tables import fitting_layout, read_table, table_path
 from barwright.sources.workspace import Workspace
 
-FIRST_PUBLISHED_AT = datetime(2025, 3, 17)
-RANGE_START = date(2025, 2, 3)
-RANGE_END = date(2025, 2, 28)
-
 
 def refine_daily_bars(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
     """Refine the raw lake, publish it in the catalog and return the published rows."""
@@ -101,7 +98,12 @@ def refined_watchlist_range(
 
 def refine_as_first_published(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's close, average and delta as first published, before any later revision."""
-    return as_first_published(clean_lines(read_table(spark, sf_dir, "vendor_quotes")))
+    return as_first_published(read_table(spark, sf_dir, "vendor_quotes"))
+
+
+def refine_validated_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The refined rows of only those raw bars that break no rule, exact repeats counting once."""
+    return refine(trusted_bars(read_table(spark, sf_dir, "raw_bars")))
 
 
 def _publish(spark: SparkSession, sf_dir: str, lake: str, layout: Layout | None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import having_key, lacking_key
+from barwright.operators.skew import MAX_GROUP_ROWS, in_large_group, over_all_cores
 from barwright.schemas import Schema, conform, ddl, no_rows
 from barwright.sources import files
 from barwright.sources.layouts import Folders, stored_folder_columns
@@ -159,11 +160,19 @@ class FolderTable:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self._derived.items()))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small folder one file and spreads a large one over many tasks."""
         return (
-            self._with_folders(conform(rows, self.schema))
-            .hint("rebalance", *self.folders)
+            self._gathered(self._with_folders(conform(rows, self.schema)))
             .sortWithinPartitions(*dict.fromkeys([*self.folders, *self.key]))
             .write.partitionBy(*self.folders)
             .option("maxRecordsPerFile", self.max_rows_per_file)
         )
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small folder one file and spreads a large one over many tasks.
+
+        With folders per ticker the cost lies in the number of files and not in their bytes, so
+        once a count shows that none is large, they are dealt out to all cores.
+        """
+        if "ticker" in self.folders and in_large_group(rows, "ticker", MAX_GROUP_ROWS) is None:
+            return over_all_cores(rows, *self.folders)
+        return rows.hint("rebalance", *self.folders)

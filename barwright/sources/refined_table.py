@@ -97,7 +97,7 @@ class RefinedTable(FolderTable):
         return dropped
 
     def _scan(self) -> DataFrame:
-        if not self.entry.exists():
+        if not (self.entry.exists() and self.has_files()):
             return no_rows(self.spark, self._stored_schema)
         self.entry.refresh()
         rows = conform(self.spark.table(self.entry.name), self._stored_schema)

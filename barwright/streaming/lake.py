@@ -7,7 +7,7 @@ from barwright.ingestion.cleaning import as_landed, clean_lines
 from barwright.notifications.records import named_partitions
 from barwright.operators.joins import having_key, lacking_key
 from barwright.operators.picking import has_huge_download, winning_download
-from barwright.refining.job import refresh_slugs
+from barwright.refining.incremental import refresh_slugs
 from barwright.schemas import conform
 from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.refined_table import RefinedTable

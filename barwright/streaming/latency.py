@@ -1,12 +1,12 @@
 """How long after a file lands its upload is announced."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.notifications.records import named_partitions
-from barwright.operators.joins import join_on
-from barwright.operators.skew import cut_into_ranges, in_large_group
+from barwright.operators.carry import carry_across_ranges, carry_forward
+from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size
 from barwright.schemas import PARTITION_KEY
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.layouts import Period
@@ -14,9 +14,6 @@ from barwright.streaming.job import BatchLog, StreamJob
 
 DEADLINE_MINUTES = 60
 
-# A ticker with more events than this could have a day with too many of them for one task.
-MAX_TICKER_EVENTS = 500_000
-
 LATENCIES = {
     "dt": "date",
     "ticker": "string",
@@ -53,45 +50,24 @@ class NotificationLatency(StreamJob):
         self.table.overwrite_folders(latencies(self._log.add(batch, batch_id)))
 
 
-def latencies(events: DataFrame, max_ticker_events: int = MAX_TICKER_EVENTS) -> DataFrame:
+def latencies(events: DataFrame, max_ticker_events: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each landing with the next notice of its partition, if that came before the deadline.
 
-    The next notice is a running minimum, not a join, so a partition that is uploaded and announced
-    again and again never gives a row per pair.
+    Notices are carried back in time to the landings before them, so a partition that is uploaded
+    and announced again and again never gives a row per pair.
     """
-    is_heavy = in_large_group(events, "ticker", max_ticker_events)
-    if is_heavy is None:
-        matched = _with_next_notice(events.distinct())
-    else:
-        light = _with_next_notice(events.where(~is_heavy).distinct())
-        matched = light.unionByName(_with_next_notice_by_range(events.where(is_heavy).distinct()))
-
-    landed, notice = F.col("at"), F.col("next_notice")
+    backwards = PARTITION_KEY, [F.desc("at"), F.desc("is_notice")], "notice"
+    matched = by_group_size(
+        events.withColumn("notice", F.when(F.col("is_notice"), F.col("at"))),
+        "ticker",
+        small=lambda part: carry_forward(part, *backwards).distinct(),
+        large=lambda part: carry_across_ranges(part.distinct(), *backwards),
+        max_rows=max_ticker_events,
+    )
+    landed, notice = F.col("at"), F.col("notice")
     notified = F.when(notice <= landed + clock.span_minutes(DEADLINE_MINUTES), notice)
     return (
         matched.where(~F.col("is_notice"))
         .select(*PARTITION_KEY, landed, notified, clock.millis_between(landed, notified))
         .toDF(*LATENCIES)
     )
-
-
-def _with_next_notice(events: DataFrame, *scope: str) -> DataFrame:
-    from_here_on = Window.partitionBy(*PARTITION_KEY, *scope).orderBy(F.desc("at"))
-    notice = F.when(F.col("is_notice"), F.col("at"))
-    return events.withColumn("next_notice", F.min(notice).over(from_here_on))
-
-
-def _with_next_notice_by_range(events: DataFrame) -> DataFrame:
-    """An event after the last notice of its range takes the first notice of the later ranges."""
-    ranges = cut_into_ranges(events, *PARTITION_KEY, "at")
-    piece = [*PARTITION_KEY, "range_no"]
-    backwards = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("range_no"))
-    later_ranges = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranges.groupBy(piece)
-        .agg(F.min(F.when(F.col("is_notice"), F.col("at"))).alias("first_notice"))
-        .select(*piece, F.min("first_notice").over(later_ranges).alias("carried"))
-    )
-    matched = join_on(_with_next_notice(ranges, "range_no"), carried, piece)
-    next_notice = F.coalesce("next_notice", "carried").alias("next_notice")
-    return matched.select(*events.columns, next_notice)
