@@ -46,6 +46,12 @@ def assert_same_rows(
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files that a reader of the folder sees, relative to it."""
+    found = (file.relative_to(folder) for file in folder.rglob("*.parquet"))
+    return {file for file in found if not any(part.startswith("_") for part in file.parts)}
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]

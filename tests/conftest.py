@@ -1,15 +1,22 @@
 """One local session and the input tables, shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from barwright.session import build_session
+from barwright.sources.layouts import Layout
+from barwright.sources.refined_table import RefinedTable
 from tests.odd_market import write_odd_market
 
+# Jobs this short never repay the JVM's optimising compiler.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,12 +24,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("tests", settings)
@@ -48,3 +57,43 @@ def odd_market(tmp_path_factory: pytest.TempPathFactory) -> str:
 def market(request: pytest.FixtureRequest) -> str:
     """Each of the two folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=list(Layout), ids=lambda layout: layout.name.lower())
+def layout(request: pytest.FixtureRequest) -> Layout:
+    """Each folder layout in turn."""
+    return request.param
+
+
+@pytest.fixture
+def database() -> str:
+    """The name of a catalog database that no other test uses."""
+    return f"test_{uuid4().hex}"
+
+
+@pytest.fixture
+def open_refined(spark: SparkSession, tmp_path: Path, database: str) -> Callable[..., RefinedTable]:
+    """Opens this test's refined table afresh, as a new run would."""
+    return partial(RefinedTable, spark, str(tmp_path / "refined"), database, "bars")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(configure: Callable[[str, str], None]) -> int:
+    """Keeps small shuffles in several tasks, as large ones would be, and gives their number."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "9")
+    return 9
