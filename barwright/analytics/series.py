@@ -2,6 +2,7 @@
 
 Each has one row per ``ticker`` and ``trade_date``. As in the refined table, a day's prices are
 those of its first raw row. A day whose price is unusable is left out, not taken from another row.
+The input may be raw bars or, which saves a shuffle, the refined table.
 """
 
 from pyspark.sql import DataFrame
@@ -15,26 +16,26 @@ from barwright.refining.daily import collapse_days
 MIN_RETURNS = 20
 
 
-def daily_bars(raw: DataFrame) -> DataFrame:
+def daily_bars(rows: DataFrame) -> DataFrame:
     """The bars as traded, where the close is finite and positive. Missing volume counts as 0."""
     return (
-        _days(raw)
+        _days(rows)
         .where(finite_positive(F.col("closing_price")))
         .withColumn("volume_total", F.zeroifnull("volume_total"))
     )
 
 
-def adjusted_prices(raw: DataFrame) -> DataFrame:
+def adjusted_prices(rows: DataFrame) -> DataFrame:
     """The adjusted close, which dividends and splits do not move, as ``price``."""
-    prices = _days(raw).select("ticker", "trade_date", F.col("adjusted_close").alias("price"))
+    prices = _days(rows).select("ticker", "trade_date", F.col("adjusted_close").alias("price"))
     return prices.where(finite_positive(F.col("price")))
 
 
-def log_returns(raw: DataFrame) -> DataFrame:
+def log_returns(rows: DataFrame) -> DataFrame:
     """Each adjusted ``price`` after a ticker's first, with its ``log_return`` since the last."""
     steps = {"previous_date": previous("trade_date"), "previous_price": previous("price")}
     return (
-        adjusted_prices(raw)
+        adjusted_prices(rows)
         .withColumns(steps)
         .where(F.col("previous_price").isNotNull())
         .withColumn("log_return", log_ratio(F.col("price"), F.col("previous_price")))
@@ -53,5 +54,7 @@ def return_vectors(returns: DataFrame) -> DataFrame:
     )
 
 
-def _days(raw: DataFrame) -> DataFrame:
-    return collapse_days(raw).where(F.col("trade_date").isNotNull()).drop("dt")
+def _days(rows: DataFrame) -> DataFrame:
+    is_refined = "closing_price" in rows.columns
+    days = rows.drop("close_ma_5", "close_delta") if is_refined else collapse_days(rows)
+    return days.where(F.col("trade_date").isNotNull()).drop("dt")

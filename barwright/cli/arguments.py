@@ -44,9 +44,10 @@ def _vendor_input(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="file or folder of vendor downloads")
     parser.add_argument(
         "--format",
-        choices=("quotes", "frames", *FILE_FORMATS),
+        choices=("quotes", "frames", "csv-per-symbol", *FILE_FORMATS),
         default="quotes",
-        help="a vendor_quotes or vendor_frames table, or files with the vendor's own headings",
+        help="a vendor_quotes or vendor_frames table; files <symbol>.csv that each have their own "
+        "headings; or files that all have the same",
     )
     parser.add_argument("--symbol", help="the symbol of files that have no Symbol column")
     parser.add_argument("--date-format", help="Spark pattern of dates that are not yyyy-MM-dd")

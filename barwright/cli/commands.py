@@ -16,6 +16,7 @@ from barwright.refining.job import run_refine
 from barwright.registry import named_queries
 from barwright.schemas import ddl
 from barwright.sources import files
+from barwright.sources.frame_files import read_frame_files
 from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.message_files import follow_documents, read_documents
 from barwright.sources.refined_table import RefinedTable
@@ -153,6 +154,8 @@ def _land(spark: SparkSession, options: Namespace, request: IngestRequest) -> No
     path = options.input
     if options.format == "frames":
         result = ingest_frames(read_as(spark, path, "vendor_frames"), request)
+    elif options.format == "csv-per-symbol":
+        result = ingest_frames(read_frame_files(spark, path), request)
     elif options.format == "quotes":
         result = ingest_quotes(read_as(spark, path, "vendor_quotes"), request)
     else:

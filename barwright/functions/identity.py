@@ -18,3 +18,13 @@ def reading_order(source: Column, place: Column) -> Column:
 def row_hash(names: Collection[str]) -> Column:
     """A 64-bit hash of some columns. Null flags are hashed too, since the hash skips nulls."""
     return F.xxhash64(*names, *map(F.isnull, names))
+
+
+def digest(names: Collection[str]) -> Column:
+    """Aggregate: a number that changes whenever a group's rows do.
+
+    Pairs of equal rows cancel out in the exclusive or, so a sum is added. It is taken in doubles,
+    which cannot overflow; rounding can at worst make a huge group look changed when it is not.
+    """
+    each = row_hash(names)
+    return F.xxhash64(F.bit_xor(each), F.sum(F.shiftright(each, 32).cast("double")))

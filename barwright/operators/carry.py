@@ -32,7 +32,8 @@ def carry_across_ranges(
     piece = [*key, "range_no"]
     filled = carry_forward(cut_into_ranges(events, *key, *order), piece, order, value)
     is_last = F.lead("range_no").over(Window.partitionBy(*piece).orderBy(*order)).isNull()
-    earlier = Window.partitionBy(*key).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*key).orderBy("range_no")
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         filled.withColumn("is_last", is_last)
         .where("is_last")

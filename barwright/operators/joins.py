@@ -1,8 +1,8 @@
 """Joins that survive hot keys and never assume that a side is small."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.sources.workspace import checkpointed
@@ -41,8 +41,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def is_among(column: str, texts: Collection[str]) -> Column:
+    """``isin`` in one call to the JVM instead of one per text. Hex literals need no escaping."""
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS string)" for text in sorted(texts))
+    return F.expr(f"{column} IN ({literals})") if texts else F.lit(False)
+
+
 class ValueList:
-    """The values of a one-column DataFrame, sized up once to filter any number of tables.
+    """The texts in a one-column DataFrame, sized up once to filter any number of tables.
 
     A short list becomes an ``IN`` filter, which prunes folders and row groups at the scan. A
     longer one is joined.
@@ -52,15 +58,17 @@ class ValueList:
         values = listed.dropna()
         head = [row[0] for row in values.take(max_literals + 1)]
         if len(head) <= max_literals:
-            self._values = [F.lit(value) for value in sorted(set(head))]
+            self._values = set(head)
+        elif values.count() <= MAX_BROADCAST_ROWS:
+            self._values = F.broadcast(values)
         else:
-            self._values = broadcast_if_small(values.distinct())
+            self._values = values.distinct()
 
     def filter(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is among the values."""
         if isinstance(self._values, DataFrame):
             return join_on(rows, self._values.toDF(column), [column], "left_semi")
-        return rows.where(F.col(column).isin(self._values))
+        return rows.where(is_among(column, self._values))
 
 
 def join_on_few_values(

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from barwright.operators.joins import join_on
 from barwright.operators.skew import in_large_group
-from barwright.schemas import FETCH_ORDER
+from barwright.schemas import FETCH_ORDER, PARTITION_KEY
 
 # A download of daily bars has a line per day. This is more than a century of them.
 MAX_DOWNLOAD_LINES = 50_000
 
-_PARTITION = ("ticker", "dt")
-
 
 def has_huge_download(lines: DataFrame, max_lines: int = MAX_DOWNLOAD_LINES) -> bool:
     """Whether some download has so many lines, copies for instance, that they must stay spread."""
@@ -27,9 +25,9 @@ def winning_download(bars: DataFrame, newest: bool, huge_downloads: bool = True)
     lets adaptive execution split even the rows of one download.
     """
     if huge_downloads:
-        best = (F.max if newest else F.min)(F.struct(*FETCH_ORDER))
-        winners = bars.groupBy(*_PARTITION).agg(best.alias("best")).select(*_PARTITION, "best.*")
+        best = (F.max if newest else F.min)(F.struct(*FETCH_ORDER)).alias("best")
+        winners = bars.groupBy(*PARTITION_KEY).agg(best).select(*PARTITION_KEY, "best.*")
         return join_on(bars, winners, winners.columns, "left_semi")
     order = map(F.desc if newest else F.asc, FETCH_ORDER)
-    place = F.rank().over(Window.partitionBy(*_PARTITION).orderBy(*order))
+    place = F.rank().over(Window.partitionBy(*PARTITION_KEY).orderBy(*order))
     return bars.withColumn("place", place).where(F.col("place") == 1).drop("place")

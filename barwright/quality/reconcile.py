@@ -15,7 +15,8 @@ CLOSE_TOLERANCE = 0.005
 def vendor_findings(bars: DataFrame, raw: DataFrame) -> DataFrame:
     """The vendor's latest closes that the lake lacks or contradicts."""
     symbol = F.col("ticker_symbol").alias("symbol")
-    latest = F.max(F.struct(*FETCH_ORDER, (-F.col("line_no")).alias("line"), "close_price"))
+    lowest_line = F.bitwise_not("line_no").alias("line")
+    latest = F.max(F.struct(*FETCH_ORDER, lowest_line, "close_price"))
     vendor = bars.groupBy(symbol, "trade_date").agg(latest["close_price"].alias("vendor_close"))
     lake = raw.groupBy(symbol, "trade_date").agg(
         F.min_by("close_price", "bar_id").alias("lake_close"), F.lit(True).alias("in_lake")

@@ -10,7 +10,8 @@ compared AS (
                if(o.closing_price IS DISTINCT FROM n.closing_price, 'closing_price', NULL),
                if(o.adjusted_close IS DISTINCT FROM n.adjusted_close, 'adjusted_close', NULL),
                if(o.volume_total IS DISTINCT FROM n.volume_total, 'volume_total', NULL),
-               if(round(o.close_ma_5, 8) IS DISTINCT FROM round(n.close_ma_5, 8), 'close_ma_5', NULL),
+               if(round(o.close_ma_5, 8) IS DISTINCT FROM round(n.close_ma_5, 8),
+                  'close_ma_5', NULL),
                if(o.close_delta IS DISTINCT FROM n.close_delta, 'close_delta', NULL)) AS differing
     FROM {{refine_daily_bars}} n
     LEFT JOIN {{refined_rows of earlier}} o

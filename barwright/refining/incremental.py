@@ -1,19 +1,15 @@
-"""Keeping the refined table current without refining whole histories again.
+"""Keeping the refined table current without refining whole histories again."""
 
-Averages and deltas only look back. So a ticker is refined from its first changed day on, and the
-four rows before that are taken from the table. What is shuffled and written then grows with the
-change and not with the lake.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import naming
-from barwright.functions.identity import row_hash
+from barwright.functions.identity import digest
 from barwright.operators.differences import differences
 from barwright.operators.history import last_rows
-from barwright.operators.joins import ValueList, broadcast_if_small, join_on, lacking_key
-from barwright.refining.daily import AVERAGE_ROWS, collapse_days, standardise, with_trend
+from barwright.operators.joins import ValueList, join_on
+from barwright.refining.daily import AVERAGE_ROWS, standardise
+from barwright.refining.tails import UNDATED, Tails, day_number
 from barwright.schemas import REFINED
 from barwright.sources import files
 from barwright.sources.folder_table import FolderTable
@@ -21,11 +17,10 @@ from barwright.sources.layouts import folders_by_hash
 from barwright.sources.refined_table import RefinedTable
 from barwright.sources.workspace import checkpointed
 
-DIGEST_DAYS = 32
+STRETCH_DAYS = 32
 
-_DIGESTS = {"ticker": "string", "since": "bigint", "digest": "decimal(38,0)"}
+_DIGESTS = {"ticker": "string", "since": "bigint", "digest": "bigint"}
 _STRETCH = ("ticker", "since")
-_UNDATED_DAY_NO = -(2**32)
 
 
 def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> DataFrame:
@@ -37,14 +32,13 @@ def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> Dat
     raw = standardise(raw)
     target.finish_pending()
     published = target.read()
-    starts = raw.where(arrived).groupBy(_symbol()).agg(F.min(_day_no()).alias("since"))
-    starts = broadcast_if_small(checkpointed(starts))
+    tails = Tails(raw.where(arrived).groupBy(_symbol()).agg(F.min(day_number()).alias("since")))
     affected = (
-        _refine_since(raw, published, starts, F.bool_or(arrived).alias("arrived"))
+        tails.refine(raw, published, F.bool_or(arrived).alias("arrived"))
         .withColumn("affected", F.bool_or("arrived").over(last_rows(AVERAGE_ROWS)))
         .where("affected")
     )
-    held = _since(published, starts).select(*target.key, F.lit("refreshed").alias("change_kind"))
+    held = tails.within(published).select(*target.key, F.lit("refreshed").alias("change_kind"))
     changes = checkpointed(
         join_on(affected, held, target.key, "left").select(
             *REFINED, F.coalesce("change_kind", F.lit("inserted")).alias("change_kind")
@@ -65,43 +59,17 @@ def refresh_slugs(raw: DataFrame, slugs: DataFrame, target: RefinedTable) -> Non
     target.finish_pending()
     path, folders = files.join(target.root, "_digests"), folders_by_hash("ticker", 1)
     store = FolderTable(target.spark, path, _DIGESTS, _STRETCH, folders)
-    known = store.read()
+    raw, known = standardise(raw), store.read()
 
-    named = checkpointed(_symbols_under(ValueList(slugs), raw, known))
-    symbols = ValueList(named)
-    raw = symbols.filter(standardise(raw), "ticker_symbol")
-    changed = checkpointed(_changed_digests(symbols.filter(known, "ticker"), raw, named))
-    if changed.isEmpty():
+    symbols = checkpointed(_symbols_under(ValueList(slugs), raw, known))
+    changed = checkpointed(_changed_digests(symbols, raw, known))
+    tails = Tails(changed.groupBy("ticker").agg(F.min("since").alias("since")))
+    if tails.is_empty:
         return
 
-    starts = broadcast_if_small(changed.groupBy("ticker").agg(F.min("since").alias("since")))
-    published = symbols.filter(target.read(), "ticker")
-    target.replace_selection(
-        stored=_since(published, starts),
-        rows=_refine_since(raw, published, starts).select(*REFINED),
-    )
-    store.overwrite_folders(changed.unionByName(lacking_key(known, changed, _STRETCH)))
-
-
-def _refine_since(
-    raw: DataFrame, published: DataFrame, starts: DataFrame, *more: Column
-) -> DataFrame:
-    """The refined rows of each ``ticker`` of ``starts`` from its day ``since`` on."""
-    days = collapse_days(_since(raw.withColumn("ticker", _symbol()), starts), *more)
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-    lead_in = (
-        join_on(published, starts, ["ticker"])
-        .where(_day_no() < F.col("since"))
-        .select("ticker", "trade_date", "closing_price")
-        .withColumn("rows_back", F.row_number().over(newest_first))
-        .where(F.col("rows_back") < AVERAGE_ROWS)
-    )
-    refined = with_trend(days.unionByName(lead_in, allowMissingColumns=True))
-    return refined.where(F.col("rows_back").isNull())
-
-
-def _since(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    return join_on(rows, starts, ["ticker"]).where(_day_no() >= F.col("since")).drop("since")
+    published = target.read()
+    target.replace_selection(tails.within(published), tails.refine(raw, published).select(*REFINED))
+    store.overwrite_folders(changed.unionByName(join_on(known, changed, _STRETCH, "left_anti")))
 
 
 def _symbols_under(slugs: ValueList, raw: DataFrame, known: DataFrame) -> DataFrame:
@@ -111,23 +79,23 @@ def _symbols_under(slugs: ValueList, raw: DataFrame, known: DataFrame) -> DataFr
     return slugs.filter(filed, "ticker").select(_symbol()).distinct()
 
 
-def _changed_digests(known: DataFrame, raw: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The lake's digests where they differ from the known ones; null where all rows are gone.
+def _changed_digests(symbols: DataFrame, raw: DataFrame, known: DataFrame) -> DataFrame:
+    """The symbols' digests where they differ from the known ones; null where all rows are gone.
 
     Every symbol has an empty stretch before all days, so a new one is refined from its very start.
     """
-    first_day = (_day_no() - F.pmod(_day_no(), F.lit(DIGEST_DAYS))).alias("since")
-    digest = F.sum(row_hash(raw.columns).cast(_DIGESTS["digest"])).alias("digest")
-    origins = symbols.select("ticker", F.lit(_UNDATED_DAY_NO - DIGEST_DAYS), F.lit(0))
-    current = raw.groupBy(_symbol(), first_day).agg(digest).union(origins)
-    return differences(known, current, _STRETCH).select(
+    named = ValueList(symbols)
+    first_day = day_number() - F.pmod(day_number(), F.lit(STRETCH_DAYS))
+    current = (
+        named.filter(raw, "ticker_symbol")
+        .groupBy(_symbol(), first_day.alias("since"))
+        .agg(digest(raw.columns).alias("digest"))
+        .union(symbols.select("ticker", F.lit(UNDATED - STRETCH_DAYS), F.lit(0)))
+    )
+    return differences(named.filter(known, "ticker"), current, _STRETCH).select(
         *(F.coalesce("new", "old")[name].alias(name) for name in _STRETCH), "new.digest"
     )
 
 
 def _symbol() -> Column:
     return F.col("ticker_symbol").alias("ticker")
-
-
-def _day_no() -> Column:
-    return F.coalesce(F.unix_date("trade_date"), F.lit(_UNDATED_DAY_NO))

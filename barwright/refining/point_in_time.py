@@ -14,7 +14,7 @@ from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size
 from barwright.refining.daily import AVERAGE_ROWS
 from barwright.schemas import FETCH_ORDER
 
-_BAR = ("symbol", "trade_date")
+_BAR = ("ticker", "trade_date")
 
 
 def as_first_published(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -26,7 +26,7 @@ def as_first_published(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS)
     order = [*FETCH_ORDER, F.desc_nulls_last("line_no")]
 
     def ordinary(part: DataFrame) -> DataFrame:
-        events = _with_lookups(_closes(part).repartition("symbol"))
+        events = _with_lookups(_closes(part).repartition("ticker"))
         return _averages(carry_forward(events, _BAR, order, "close"))
 
     def heavily_polled(part: DataFrame) -> DataFrame:
@@ -37,9 +37,9 @@ def as_first_published(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS)
 
 
 def _closes(lines: DataFrame) -> DataFrame:
-    named = {"ticker_symbol": "symbol", "close_price": "close"}
-    bars = clean_lines(lines).withColumnsRenamed(named)
-    return bars.select(*_BAR, *FETCH_ORDER, "line_no", "close")
+    return clean_lines(lines).selectExpr(
+        "ticker_symbol AS ticker", "trade_date", *FETCH_ORDER, "line_no", "close_price AS close"
+    )
 
 
 def _with_lookups(closes: DataFrame) -> DataFrame:
@@ -49,11 +49,11 @@ def _with_lookups(closes: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*FETCH_ORDER, "line_no", "close")).alias("first"))
         .select(*_BAR, "first.*")
         .withColumn("fetch", F.struct(*FETCH_ORDER))
-        .groupBy("symbol")
+        .groupBy("ticker")
         .agg(in_date_order("fetch", "close").alias("days"))
     )
     lookups = (
-        calendars.select("symbol", F.inline(F.transform("days", _with_sources)))
+        calendars.select("ticker", F.inline(F.transform("days", _with_sources)))
         .withColumnRenamed("trade_date", "for_date")
         .select("*", F.posexplode("sources").alias("rows_back", "trade_date"))
         .withColumn("close", F.when(F.col("rows_back") == 0, F.col("close")))
@@ -82,10 +82,10 @@ def _averages(events: DataFrame) -> DataFrame:
     def close_at(rows_back: int) -> Column:
         return F.max(F.when(F.col("rows_back") == rows_back, F.col("close")))
 
-    day = F.col("for_date").alias("trade_date")
+    symbol, day = F.col("ticker").alias("symbol"), F.col("for_date").alias("trade_date")
     return (
         events.where(F.col("for_date").isNotNull())
-        .groupBy("symbol", day, F.col("fetched_at").alias("known_at"))
+        .groupBy(symbol, day, F.col("fetched_at").alias("known_at"))
         .agg(
             close_at(0).alias("closing_price"),
             F.avg("close").alias("close_ma_5"),

@@ -1,7 +1,7 @@
 """Keeping a catalog entry in step with a folder of partitioned Parquet."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 from urllib.parse import unquote
 
@@ -13,13 +13,26 @@ from barwright.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
+_RETIRED = "_RETIRED"
 
 
 class CatalogEntry:
-    """An external table, so no change to the entry ever deletes a file."""
-
-    def __init__(self, spark: SparkSession, database: str, table: str, partition_by: Sequence[str]):
+    """An external table, so no change to the entry ever deletes a file.
+
+    A folder that is dropped gets a marker instead, which keeps it out of the table even when that
+    is registered anew. Overwriting the folder clears the marker along with the old files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        table: str,
+        location: str,
+        partition_by: Sequence[str],
+    ):
         self.spark = spark
+        self.location = location
         self.database = _identifier(database)
         self.name = f"{self.database}.{_identifier(table)}"
         self.partition_by = list(partition_by)
@@ -28,26 +41,28 @@ class CatalogEntry:
         """Whether the table is registered."""
         return self.spark.catalog.tableExists(self.name)
 
-    def register(self, location: str, schema: Schema) -> None:
+    def register(self, schema: Schema) -> None:
         """Create the database and table, or add the columns that the registered table lacks."""
         if self.exists():
-            self._check_describes(location)
+            self._check_location()
             known = {name.lower() for name in self.spark.table(self.name).columns}
             if added := {name: kind for name, kind in schema.items() if name not in known}:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(added)})")
             return
-        files.make_folder(self.spark, location)
+        files.make_folder(self.spark, self.location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(schema)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_literal(location)}"
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {_literal(self.location)}"
         )
-        if files.first_data_file(self.spark, location):
+        if files.first_data_file(self.spark, self.location):
             self.adopt_folders()
 
     def adopt_folders(self) -> None:
-        """Register every folder found at the table's location as a partition."""
+        """Register every folder found at the table's location as a partition, unless retired."""
         self.spark.catalog.recoverPartitions(self.name)
+        depth = len(self.partition_by)
+        self._drop(files.folders_holding(self.spark, self.location, _RETIRED, depth))
 
     def refresh(self) -> None:
         """Make the session forget the files that it has listed for the table."""
@@ -79,27 +94,38 @@ class CatalogEntry:
         for chunk in batched(changes.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
             if new := [self._clause(row) for row in chunk if row["live"]]:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(new)}")
-            if gone := [self._clause(row) for row in chunk if not row["live"]]:
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
             dropped += [row["folder"] for row in chunk if not row["live"]]
+        for folder in dropped:
+            files.touch(self.spark, files.join(self.location, folder, _RETIRED))
+        self._drop(dropped)
         self.refresh()
         return dropped
 
+    def _drop(self, folders: Sequence[str]) -> None:
+        for chunk in batched(folders, _PARTITIONS_PER_STATEMENT):
+            clauses = ", ".join(self._clause(_values_in(folder)) for folder in chunk)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+
     def _values_as_text(self) -> list[Column]:
         return [
             F.expr(f"coalesce(nullif(string({name}), ''), '{_NULL_PARTITION}') AS {name}")
             for name in self.partition_by
         ]
 
-    def _clause(self, partition: Row) -> str:
+    def _clause(self, partition: Row | Mapping[str, str]) -> str:
         values = (f"{name} = {_literal(partition[name])}" for name in self.partition_by)
         return f"PARTITION ({', '.join(values)})"
 
-    def _check_describes(self, location: str) -> None:
+    def _check_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        registered = {row["col_name"]: row["data_type"] for row in details}.get("Location", "")
-        if unquote(registered).rstrip("/") != unquote(location).replace("file:///", "file:/"):
-            raise ValueError(f"{self.name} is registered at '{registered}', not at '{location}'")
+        found = {row["col_name"]: row["data_type"] for row in details}.get("Location", "")
+        if unquote(found).rstrip("/") != unquote(self.location).replace("file:///", "file:/"):
+            raise ValueError(f"{self.name} is registered at '{found}', not at '{self.location}'")
+
+
+def _values_in(folder: str) -> dict[str, str]:
+    pairs = (name.split("=", 1) for name in folder.split("/"))
+    return {column: unquote(value) for column, value in pairs}
 
 
 def _identifier(name: str) -> str:

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that a path can be on any file system Spark reads."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -56,6 +58,14 @@ def first_data_file(spark: SparkSession, path: str) -> list[str] | None:
     return None
 
 
+def folders_holding(spark: SparkSession, root: str, name: str, depth: int) -> list[str]:
+    """The folders ``depth`` levels below ``root``, relative to it, that have a file ``name``."""
+    literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
+    system, pattern = locate(spark, join(literal_root, *["*"] * depth, name))
+    paths = [item.getPath().toString() for item in system.globStatus(pattern)]
+    return ["/".join(path.split("/")[-depth - 1 : -1]) for path in paths]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = locate(spark, path)

@@ -34,7 +34,7 @@ class RefinedTable(FolderTable):
     ):
         self.layout = Layout(layout or Layout.found_at(spark, root))
         super().__init__(spark, root, schema, ("ticker", "trade_date"), self.layout.folders)
-        self.entry = CatalogEntry(spark, database, table, list(self.folders))
+        self.entry = CatalogEntry(spark, database, table, self.root, list(self.folders))
         self._is_registered = False
 
     @classmethod
@@ -76,7 +76,7 @@ class RefinedTable(FolderTable):
     def finish_pending(self) -> None:
         """Register the table, which is read through the catalog, and complete stopped updates."""
         if not self._is_registered:
-            self.entry.register(self.root, self._stored_schema)
+            self.entry.register(self._stored_schema)
             self._is_registered = True
         super().finish_pending()
 

@@ -19,7 +19,7 @@ SYMBOLS = [
     *(INDEX, "^ZQ2", "A.B", "A_B", "007", "7", "abc.ZQ", "ABC.ZQ", "X Y", " PAD ", "P&Q=1"),
     *("A+B", "a/b", "5%", "it's", "${x}", "ÅÖ.ZQ", "Ａ", "\U0001f4c8", ""),
 ]
-SESSIONS = [number for number in range(-20, 88) if day(number).weekday() < 5 and number not in (0, 1)]
+SESSIONS = [n for n in range(-20, 88) if day(n).weekday() < 5 and n not in (0, 1)]
 
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5]
 ODD_VOLUMES = [None, 0, -40, 2**53 + 1]

@@ -75,7 +75,8 @@ def line(symbol: str, number: int, close: object = 10, fetch: int = 1, **others)
 
 def run(run_id: int, **others) -> dict:
     """A logged run with default arguments."""
-    return {"run_id": run_id, "started_at": NOON, "overwrite_flag": False, "dry_run": False} | others
+    switches = {"overwrite_flag": False, "dry_run": False}
+    return {"run_id": run_id, "started_at": NOON, **switches, **others}
 
 
 def key_of(symbol: str, filed: date) -> str:
@@ -89,7 +90,8 @@ def record(key: str | None, bucket: str | None = "main") -> dict:
 
 def message(message_id: int, *records: dict | None, sent_at: datetime = NOON) -> dict:
     """A delivery of a well-formed upload message."""
-    return {"message_id": message_id, "sent_at": sent_at, "payload": json.dumps({"Records": records})}
+    payload = json.dumps({"Records": records})
+    return {"message_id": message_id, "sent_at": sent_at, "payload": payload}
 
 
 def in_reading_order(bars: Iterable[dict], first_id: int = 1) -> list[dict]:

@@ -61,11 +61,12 @@ def test_from_a_vendor_file_to_the_catalog_and_on(spark, tmp_path, database, com
 
 
 def test_upkeep_of_a_lake(spark, tmp_path, database, command, capsys):
-    write_file(tmp_path / "quotes/1.parquet", VENDOR_QUOTES, [line("A", 40), line("B", 40, fetch=2)])
-    write_file(tmp_path / "list.parquet", WATCHLIST, [{"list_pos": 1, "symbol": "A"}])
+    lines = [line("A", 40), line("B", 40, fetch=2)]
+    write_file(tmp_path / "quotes/1.parquet", VENDOR_QUOTES, lines)
+    write_file(tmp_path / "list/1.parquet", WATCHLIST, [{"list_pos": 1, "symbol": "A"}])
     write_file(tmp_path / "old/1.parquet", LEGACY_BARS, [bar("A", 1, trade_date="2025-01-01")])
 
-    command("scheduled --input ~/quotes --watchlist ~/list.parquet --destination ~ --today 2025-02-10")
+    command("scheduled --input ~/quotes --watchlist ~/list --destination ~ --today 2025-02-10")
     assert read_lake(spark, f"{tmp_path}/raw").count() == 1
     command("follow-quotes --input ~/quotes --raw-path ~/raw")
     command("migrate --legacy-path ~/old --raw-path ~/raw")
@@ -78,7 +79,8 @@ def test_upkeep_of_a_lake(spark, tmp_path, database, command, capsys):
 
 
 def test_a_dry_run_and_a_query_print_their_rows(odd_market, command, capsys):
-    command(f"ingest --input {odd_market}/vendor_frames.parquet --format frames --all-tickers --all-days")
+    frames = f"{odd_market}/vendor_frames.parquet"
+    command(f"ingest --input {frames} --format frames --all-tickers --all-days")
     assert "/data.parquet" in capsys.readouterr().out
     command(f"query resolve_run_arguments --tables {odd_market}")
     assert "skip_existing" in capsys.readouterr().out

@@ -33,7 +33,7 @@ def test_distinct_counts_are_within_five_percent(spark, market):
     sql = """
         SELECT label, count(*), count(DISTINCT symbol), count(DISTINCT (symbol, trade_date))
         FROM {{parsed_lines of vendor_quotes}},
-             unnest([strftime(fetched_at, '%Y-%m-%d'), strftime(fetched_at, '%Y-%m'), 'all']) t(label)
+             unnest([fetched_at::DATE::TEXT, strftime(fetched_at, '%Y-%m'), 'all']) t(label)
         WHERE trade_date IS NOT NULL
         GROUP BY label
     """

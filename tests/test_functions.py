@@ -34,7 +34,7 @@ def test_numbers_are_decimal_scientific_or_infinite(spark, either_ansi_mode):
 
 
 def test_volumes_are_truncated_and_never_null(spark, either_ansi_mode):
-    exact = {"1.9": 1, "-1.9": -1, "2.5e3": 2500, str(2**53 + 1): 2**53 + 1, str(-(2**63)): -(2**63)}
+    exact = {"1.9": 1, "-1.9": -1, "2.5e3": 2500} | {str(n): n for n in (2**53 + 1, -(2**63))}
     expected = exact | dict.fromkeys([None, "x", "inf", "-.9", "1e19", "-1e19", str(2**63)], 0)
     assert apply_to(spark, cells.volume, expected) == expected
 
@@ -101,7 +101,7 @@ def test_times_in_a_daylight_saving_gap_do_not_move(spark):
 
 
 def test_a_log_ratio_is_finite_even_if_the_ratio_is_not(spark):
-    found = apply_to(spark, lambda price: numbers.log_ratio(price, F.lit(1e-300)), [1e300], "double")
+    found = apply_to(spark, lambda up: numbers.log_ratio(up, F.lit(1e-300)), [1e300], "double")
     assert found[1e300] == pytest.approx(600 * math.log(10))
 
 

@@ -8,7 +8,9 @@ from barwright.ingestion.cleaning import clean_lines
 from barwright.operators.picking import has_huge_download, winning_download
 from barwright.operators.similarity import SearchPlan
 from barwright.quality.revisions import revision_history
+from barwright.refining.daily import refine
 from barwright.refining.point_in_time import as_first_published
+from barwright.refining.tails import Tails, day_number
 from barwright.registry import check_sql
 from barwright.sources.lake import RawLake
 from barwright.sources.tables import read_table
@@ -48,6 +50,15 @@ def test_groups_of_a_market_too_large_to_search_exhaustively(spark, odd_market):
     assert_matches_sql(groups, odd_market, check_sql("comovement_groups"))
 
 
+def test_tails_of_too_many_tickers_to_name(spark, odd_market):
+    raw = read_table(spark, odd_market, "raw_bars")
+    refined = refine(raw)
+    since = F.max(day_number()) - F.length("ticker")
+    starts = refined.groupBy("ticker").agg(since.alias("since"))
+    tails = Tails(starts, max_literals=3)
+    assert_same_rows(tails.refine(raw, refined).select(refined.columns), tails.within(refined))
+
+
 def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     filed = F.when(F.col("id") % 1000 == 0, day(1)).otherwise(day(2))

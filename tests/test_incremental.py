@@ -43,7 +43,10 @@ def test_refreshing_follows_backfills_revisions_and_removals(spark, open_refined
 
     def some_bars(count):
         numbers = random.choices([None, *range(1, 90, 3)], k=count)
-        return [bar(random.choice("AB"), n, random.choice([None, random.random()])) for n in numbers]
+        return [
+            bar(random.choice("AB"), number, random.choice([None, random.random()]))
+            for number in numbers
+        ]
 
     lake = in_reading_order(some_bars(50))
     for step in range(1, 5):

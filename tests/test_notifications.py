@@ -40,7 +40,8 @@ def test_dispatching_needs_a_job_name(spark, tmp_path, job_name):
 
 def test_dead_letters_carry_the_first_reason_and_the_payload(spark):
     good, impossible = key_of("A", day(2)), "raw/dt=2025-02-30/ticker=A/data.parquet"
-    mixed = message(1, record(good), record("", ""), record(None), record("a%z"), record(impossible))
+    faulty = [record("", ""), record(None), record("a%z"), record(impossible)]
+    mixed = message(1, record(good), *faulty)
     letters = dead_letters(deliveries(spark, [mixed, mixed]))
     reasons = enumerate(["no_bucket", "no_key", "undecodable_key", "not_a_partition"], start=2)
     expected = [(place, reason, mixed["payload"]) for place, reason in reasons]

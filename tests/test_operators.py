@@ -48,9 +48,10 @@ def test_ranks_and_totals_run_on_across_ranges(spark, many_tasks, events):
     for key in ("hot", "rare", "none"):
         group = sorted((row for row in rows if row[0] == key), key=lambda row: (-row[2], row[1]))
         totals = list(accumulate(row[2] for row in group))
-        expected += [(*row, place + 1, totals[place], totals[-1]) for place, row in enumerate(group)]
+        expected += [(*row, at + 1, totals[at], totals[-1]) for at, row in enumerate(group)]
     order = [F.desc("value"), F.col("turn")]
-    assert_same_rows(ranked_with_totals(values(spark, EVENT, rows), "key", order, "value"), expected)
+    ranked = ranked_with_totals(values(spark, EVENT, rows), "key", order, "value")
+    assert_same_rows(ranked, expected)
 
 
 @pytest.mark.parametrize(

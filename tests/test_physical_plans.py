@@ -5,14 +5,16 @@ import re
 import pytest
 
 from barwright.analytics import queries as analytics
+from barwright.analytics.series import log_returns
 from barwright.ingestion.cleaning import clean_lines
 from barwright.notifications.records import named_partitions
 from barwright.operators.joins import broadcast_if_small
 from barwright.operators.picking import winning_download
 from barwright.refining.daily import refine
-from barwright.refining.queries import refined_watchlist_range
+from barwright.refining.queries import refine_as_first_published, refined_watchlist_range
 from barwright.sources.lake import RawLake
 from barwright.sources.tables import read_table
+from tests.compare import assert_same_rows
 from tests.rows import bar, day, raw_bars
 
 
@@ -62,6 +64,22 @@ def test_indicators_share_one_shuffle_by_ticker(spark, odd_market, plan_of, quer
     assert shuffles(plan) == ["hashpartitioning"] * 2 and plan.count("FileScan") == 1
 
 
+def test_indicators_of_the_refined_table_need_one_shuffle(spark, open_refined, plan_of):
+    raw = raw_bars(spark, [bar("A", None), bar("A", 1, 1.0), bar("A", 2, 2.0), bar("A", 2, 9.0)])
+    open_refined().replace_all(refine(raw))
+    returns = log_returns(open_refined().read())
+    assert shuffles(plan_of(returns)) == ["hashpartitioning"]
+    assert_same_rows(returns, log_returns(raw))
+
+
+def test_first_published_values_parse_and_shuffle_lines_once(spark, odd_market, plan_of):
+    refined = refine_as_first_published(spark, odd_market)
+    refined.collect()
+    final_plan = plan_of(refined).partition("Initial Plan")[0]
+    assert shuffles(final_plan).count("hashpartitioning") - final_plan.count("ReusedExchange") == 1
+    assert final_plan.count("FileScan") == 1
+
+
 def test_returns_read_only_the_columns_they_need(spark, odd_market, plan_of):
     read = re.search("ReadSchema: (.*)", plan_of(analytics.rolling_volatility(spark, odd_market)))
     needed = {"bar_id", "trade_date", "adj_close_price", "ticker_symbol"}

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from barwright.ingestion.cleaning import clean_lines
+from barwright.ingestion.frames import frame_lines, unusable_frames
 from barwright.schemas import BAR
+from barwright.sources.frame_files import read_frame_files
 from barwright.sources.vendor_files import LANDING_FILE, read_export, read_landing_folders
 from tests.compare import assert_same_rows
 from tests.rows import bar, day, write_file
@@ -27,8 +29,8 @@ def test_csv_and_json_give_the_same_bars_whatever_the_cells_hold(spark, tmp_path
     ]
     with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n").writerows([LANDING_FILE, *rows])
-    documents = (json.dumps(dict(zip(LANDING_FILE, row)), sort_keys=True) for row in rows)
-    (tmp_path / "b.json").write_text("\n".join(documents))
+    documents = (dict(sorted(zip(LANDING_FILE, row, strict=True))) for row in rows)
+    (tmp_path / "b.json").write_text("\n".join(map(json.dumps, documents)))
 
     lines = read_landing_folders(spark, csv=f"{tmp_path}/a.csv", json=f"{tmp_path}/b.json")
     expected = [
@@ -78,3 +80,20 @@ def test_a_file_without_a_date_gives_no_bars_and_one_without_a_symbol_fails(spar
     assert bars_of(read_export(spark, str(tmp_path), "csv", "A")).isEmpty()
     with pytest.raises(ValueError, match="Close, Day, Open"):
         read_export(spark, str(tmp_path), "csv")
+
+
+def test_files_named_after_their_symbol_each_bring_their_own_headings(spark, tmp_path):
+    texts = {
+        "^I X+1": '\ufeffDate,Close_^I X+1,Open_^I X+1,Volume\r\n2025-01-02,2,1,"1,000"\r\n\r\n',
+        "A.ZQ": "Price,Open,Close\nTicker,A.ZQ,A.ZQ\nDate,,\n2025-01-03,3,4\n2025-01-04,5\n",
+        "UNDATED": "Open,Close\n1,2\n",
+        "EMPTY": "Date,Open,Close\n",
+    }
+    for symbol, text in texts.items():
+        (tmp_path / f"{symbol}.csv").write_text(text, encoding="utf-8")
+    frames = read_frame_files(spark, str(tmp_path))
+
+    bars = clean_lines(frame_lines(frames)).select("ticker_symbol", "dt", "close_price", "volume")
+    assert_same_rows(bars, [("^I X+1", day(2), 2.0, 0), ("A.ZQ", day(3), 4.0, 0)])
+    skipped = [("UNDATED", "no_date_heading"), ("EMPTY", "empty_frame")]
+    assert_same_rows(unusable_frames(frames).drop("frame_id"), skipped)
