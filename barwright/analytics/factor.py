@@ -25,6 +25,7 @@ LOADINGS = {"ticker": "string", "loading": "double", "explained_share": "double"
 
 # The most numbers that a task sums and that are collected in one pass.
 MAX_BASIS_CELLS = 2**20
+MAX_BLOCK_CELLS = 2**22
 MAX_PASSES = 500
 TOLERANCE = 1e-11
 
@@ -44,8 +45,7 @@ def factor_loadings(returns: DataFrame, max_basis_cells: int = MAX_BASIS_CELLS)
     factor = _leading_direction(vectors, days, max_basis_cells)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = dense_rows(batch, days)
+        for batch, rows in _dense_blocks(batches, days):
             loadings = rows @ factor
             shares = loadings**2 / np.square(rows).sum(axis=1)
             yield pa.record_batch([batch["id"], loadings, shares], list(LOADINGS))
@@ -75,8 +75,7 @@ def _apply_covariance(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(days), basis.shape[1] + 1))
-        for batch in batches:
-            rows = dense_rows(batch, days)
+        for _, rows in _dense_blocks(batches, days):
             sums += np.column_stack([rows.T @ (rows @ basis), rows.sum(axis=0)])
         yield pa.record_batch({"day_no": np.arange(len(days)), "sums": list(sums)})
 
@@ -87,3 +86,14 @@ def _apply_covariance(
     )
     sums = np.array([row[1] for row in sorted(totals.collect())])
     return sums[:, :-1], sums[:, -1]
+
+
+def _dense_blocks(
+    batches: Iterator[pa.RecordBatch], days: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the vectors with their matrices, which stay small however long the history is."""
+    size = max(1, MAX_BLOCK_CELLS // len(days))
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            block = batch.slice(start, size)
+            yield block, dense_rows(block, days)

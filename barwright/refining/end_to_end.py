@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame
 from barwright.defaults import REFINE_JOB_NAME
 from barwright.ingestion.job import ingest_quotes
 from barwright.notifications.announce import upload_messages
-from barwright.notifications.dispatch import dispatch
+from barwright.notifications.dispatch import dispatch, requested_slugs
 from barwright.operators.joins import having_key
 from barwright.plans.request import IngestRequest, WriteMode
 from barwright.refining.daily import refine
+from barwright.refining.incremental import refresh_slugs
 from barwright.sources import files
+from barwright.sources.lake import read_lake
 from barwright.sources.refined_table import RefinedTable
 from barwright.sources.workspace import write_run
 
 log = logging.getLogger(__name__)
 
 
-def run_pipeline(
+def run_end_to_end(
     lines: DataFrame,
     request: IngestRequest,
     messages_path: str,
@@ -28,7 +30,8 @@ def run_pipeline(
     """Take vendor lines all the way to the published table and return its rows.
 
     Each stage reads what the one before it stored, and can be repeated. Whatever the lake holds
-    from these downloads is announced, since a stopped run may have landed it unannounced.
+    from these downloads is announced, since a stopped run may have landed it unannounced. The
+    first run refines the whole lake; later ones only the tickers in their manifests.
     """
     landed = ingest_quotes(lines, request)
     if request.write_mode is WriteMode.NONE:
@@ -42,6 +45,8 @@ def run_pipeline(
 
     if requests.isEmpty():
         log.warning("No upload was announced; the refine job is not started")
+    elif target.was_published_whole():
+        refresh_slugs(read_lake(target.spark, request.lake_path), requested_slugs(requests), target)
     else:
-        target.replace_all(refine(landed.read_lake()))
+        target.replace_all(refine(read_lake(target.spark, request.lake_path)))
     return target.read()

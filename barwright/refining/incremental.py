@@ -49,7 +49,7 @@ def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> Dat
 
 
 def refresh_slugs(raw: DataFrame, slugs: DataFrame, target: RefinedTable) -> None:
-    """Make the table right for every symbol that has, or had, a raw row under one of the slugs.
+    """Make the table right for every symbol that has a raw row under one of the slugs.
 
     Beside the table lie digests of the raw rows that it was refined from, one per symbol and
     stretch of days. Comparing them with the lake finds every change, also one whose message was
@@ -73,7 +73,7 @@ def refresh_slugs(raw: DataFrame, slugs: DataFrame, target: RefinedTable) -> Non
 
 
 def _symbols_under(slugs: ValueList, raw: DataFrame, known: DataFrame) -> DataFrame:
-    """Refined symbols count too, since another with the same slug can displace all their rows."""
+    """Known symbols count too, since another with the same slug can displace all their rows."""
     refined = known.select("ticker", naming.slug(F.col("ticker")))
     filed = raw.select("ticker_symbol", "ticker").union(refined)
     return slugs.filter(filed, "ticker").select(_symbol()).distinct()

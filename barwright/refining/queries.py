@@ -5,17 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.defaults import CATALOG_DATABASE, FIRST_PUBLISHED_AT, RANGE_END, RANGE_START
+from barwright.defaults import FIRST_PUBLISHED_AT, RANGE_END, RANGE_START
 from barwright.functions import clock
 from barwright.operators.joins import join_on
 from barwright.plans.request import IngestRequest
 from barwright.quality.rules import trusted_bars
 from barwright.refining.daily import refine, refine_range
+from barwright.refining.end_to_end import run_end_to_end
 from barwright.refining.incremental import merge_arrivals
 from barwright.refining.job import run_refine
-from barwright.refining.pipeline import run_pipeline
 from barwright.refining.point_in_time import as_first_published
 from barwright.schemas import REFINED
+from barwright.sources.catalog import workspace_database
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
 from barwright.sources.tables import fitting_layout, read_table, table_path
@@ -36,7 +37,7 @@ def quotes_end_to_end(spark: SparkSession, sf_dir: str, layout: Layout | None =
     """Land all vendor quotes, announce the uploads and publish the refined table."""
     layout = layout or fitting_layout(spark, sf_dir, "vendor_quotes")
     workspace = Workspace(spark, "quotes_end_to_end")
-    return run_pipeline(
+    return run_end_to_end(
         read_table(spark, sf_dir, "vendor_quotes"),
         IngestRequest(destination=workspace.root, overwrite=True, layout=layout),
         workspace.path("messages"),
@@ -112,7 +113,7 @@ def _publish(spark: SparkSession, sf_dir: str, lake: str, layout: Layout | None)
         spark,
         raw_path=table_path(sf_dir, lake),
         output_path=workspace.path("refined"),
-        database=CATALOG_DATABASE,
+        database=workspace_database(spark),
         table=workspace.name,
         layout=layout or fitting_layout(spark, sf_dir, lake),
     )

@@ -8,10 +8,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.defaults import CATALOG_DATABASE
 from barwright.schemas import Schema, ddl
 from barwright.sources import files
+from barwright.sources.layouts import as_folder_value, folder_values
+from barwright.sources.workspace import shared_folder
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 500
 _RETIRED = "_RETIRED"
 
@@ -103,14 +105,11 @@ class CatalogEntry:
 
     def _drop(self, folders: Sequence[str]) -> None:
         for chunk in batched(folders, _PARTITIONS_PER_STATEMENT):
-            clauses = ", ".join(self._clause(_values_in(folder)) for folder in chunk)
+            clauses = ", ".join(self._clause(folder_values(folder)) for folder in chunk)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
     def _values_as_text(self) -> list[Column]:
-        return [
-            F.expr(f"coalesce(nullif(string({name}), ''), '{_NULL_PARTITION}') AS {name}")
-            for name in self.partition_by
-        ]
+        return [F.expr(as_folder_value(name)).alias(name) for name in self.partition_by]
 
     def _clause(self, partition: Row | Mapping[str, str]) -> str:
         values = (f"{name} = {_literal(partition[name])}" for name in self.partition_by)
@@ -123,9 +122,11 @@ class CatalogEntry:
             raise ValueError(f"{self.name} is registered at '{found}', not at '{self.location}'")
 
 
-def _values_in(folder: str) -> dict[str, str]:
-    pairs = (name.split("=", 1) for name in folder.split("/"))
-    return {column: unquote(value) for column, value in pairs}
+def workspace_database(spark: SparkSession) -> str:
+    """The database for tables that lie in workspaces. Like them, it is in the shared folder."""
+    location = files.qualified(spark, files.join(shared_folder(spark), f"{CATALOG_DATABASE}.db"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE} LOCATION {_literal(location)}")
+    return CATALOG_DATABASE
 
 
 def _identifier(name: str) -> str:

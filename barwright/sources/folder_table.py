@@ -7,16 +7,15 @@ that is ready but was not completed. A table takes one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from barwright.operators.joins import having_key, lacking_key
 from barwright.operators.skew import MAX_GROUP_ROWS, in_large_group, over_all_cores
 from barwright.schemas import Schema, conform, ddl, no_rows
 from barwright.sources import files
-from barwright.sources.layouts import Folders, stored_folder_columns
+from barwright.sources.layouts import Folders, as_folder_value, folder_values, stored_folder_columns
 from barwright.sources.workspace import Workspace
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -42,6 +41,7 @@ class FolderTable:
         self.key = list(key)
         self.folders = folders
         self.max_rows_per_file = max_rows_per_file
+        self._outer = next(iter(folders))
         self._derived = {name: sql for name, sql in folders.items() if name not in schema}
         self._stored_schema = {**schema, **dict.fromkeys(self._derived, "string")}
         self._pending = files.join(self.root, "_pending")
@@ -60,18 +60,14 @@ class FolderTable:
     def read_outer_folders(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the months, days or shards that ``rows`` fall in.
 
-        Outermost folders are few whatever the data, so they are named in a filter that prunes the
-        scan. This is a read for writers: it first completes an interrupted update.
+        Outermost folders are few whatever the data, so they can be named, and no other is even
+        listed. This is a read for writers: it first completes an interrupted update.
         """
         self.finish_pending()
         if not self.has_files():
             return no_rows(self.spark, self.schema)
-        name, sql = next(iter(self.folders.items()))
-        values = [row[0] for row in rows.selectExpr(sql).distinct().collect()]
-        wanted = F.col(name).isin([value for value in values if value is not None])
-        if None in values:
-            wanted |= F.col(name).isNull()
-        return self._scan().where(wanted).select(*self.schema)
+        wanted = rows.selectExpr(as_folder_value(self.folders[self._outer])).distinct()
+        return self._scan({row[0] for row in wanted.collect()}).select(*self.schema)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of exactly the folders into which ``rows`` would be written."""
@@ -150,11 +146,22 @@ class FolderTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.root)
 
-    def _scan(self) -> DataFrame:
-        if not self.has_files():
+    def _outer_folders(self) -> dict[str, str]:
+        """The names of the outermost folders, each with its value."""
+        found = {name: folder_values(name) for name in files.entries(self.spark, self.root)}
+        return {name: held[self._outer] for name, held in found.items() if self._outer in held}
+
+    def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
+        """The rows of all folders, or of the outermost ones that have these values."""
+        if outer is None:
+            paths = [self.root] if self.has_files() else []
+        else:
+            found = self._outer_folders()
+            paths = [files.join(self.root, name) for name in found if found[name] in outer]
+        if not paths:
             return no_rows(self.spark, self._stored_schema)
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.schema(ddl(self._stored_schema)).parquet(self.root)
+        return reader.schema(ddl(self._stored_schema)).option("basePath", self.root).parquet(*paths)
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self._derived.items()))

@@ -1,6 +1,6 @@
 """The raw lake: typed bars filed by day (``dt``) and symbol slug (``ticker``)."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,11 @@ class RawLake(FolderTable):
         super().__init__(spark, root, LAKE, key, self.layout.folders, max_rows_per_file)
 
     def read_days(self, start: date | None, end: date | None) -> DataFrame:
-        """The rows filed from ``start`` through ``end``; other folders are not opened."""
-        return _filed_between(self._scan(), start, end).select(*self.schema)
+        """The rows filed from ``start`` through ``end``; other folders are not even listed."""
+        first, last = (start or date.min).isoformat(), (end or date.max).isoformat()
+        periods = self._outer_folders().values()
+        wanted = {period for period in periods if first[: len(period)] <= period <= last}
+        return _filed_between(self._scan(wanted), start, end).select(*self.schema)
 
     def replace_partitions(self, bars: DataFrame) -> None:
         """Replace exactly the (day, ticker) pairs that ``bars`` holds."""
@@ -53,11 +56,11 @@ class RawLake(FolderTable):
         self.finish_pending()
         day = first_kept.isoformat()
         files.touch(self.spark, files.join(self.root, _RETENTION_MARKERS, day))
-        periods = {name: name.partition("=")[2] for name in files.entries(self.spark, self.root)}
+        periods = self._outer_folders()
         return [name for name, period in periods.items() if period < day[: len(period)]]
 
-    def _scan(self) -> DataFrame:
-        rows = self.layout.restore_tickers(super()._scan())
+    def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
+        rows = self.layout.restore_tickers(super()._scan(outer))
         return _filed_between(rows, _retained_from(self.spark, self.root), None)
 
 

@@ -1,6 +1,7 @@
 """How a table's rows are divided into folders."""
 
 from enum import StrEnum
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,9 @@ from barwright.sources import files
 # Folder columns, outermost first, each with the SQL expression that gives its value.
 type Folders = dict[str, str]
 
+# What Spark writes in a folder name for null or empty text.
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # About the sizes from which a year's daily or hourly folders each hold a file worth opening.
 DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
 HOURLY_FOLDERS_FROM_BYTES = 24 * DAILY_FOLDERS_FROM_BYTES
@@ -73,6 +77,17 @@ def folders_by_hash(column: str, shards: int) -> Folders:
     return {f"shard_of_{shards}": f"CAST(pmod(xxhash64({column}), {shards}) AS string)"}
 
 
+def as_folder_value(sql: str) -> str:
+    """SQL for the text by which the value of an expression appears in :func:`folder_values`."""
+    return f"coalesce(nullif(string({sql}), ''), '{NULL_FOLDER_VALUE}')"
+
+
+def folder_values(folder: str) -> dict[str, str]:
+    """The columns and values in a relative path such as ``dt=2025-01-02/ticker=%5EIX``."""
+    pairs = (name.partition("=") for name in folder.split("/"))
+    return {column: unquote(value) for column, _, value in pairs}
+
+
 def stored_folder_columns(spark: SparkSession, root: str) -> list[str] | None:
     """The folder columns found below ``root``; none if it holds no data file."""
     names = files.first_data_file(spark, root)

@@ -1,18 +1,21 @@
 """The published table: one row per ticker and day, as partitioned Parquet in the catalog."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.defaults import CATALOG_DATABASE
 from barwright.operators.differences import differences
 from barwright.schemas import REFINED, Schema, conform, no_rows
-from barwright.sources.catalog import CatalogEntry
+from barwright.sources import files
+from barwright.sources.catalog import CatalogEntry, workspace_database
 from barwright.sources.folder_table import FolderTable
-from barwright.sources.layouts import Layout
+from barwright.sources.layouts import NULL_FOLDER_VALUE, Layout
 from barwright.sources.workspace import Workspace
 
+_PUBLISHED = "_PUBLISHED"
+
 log = logging.getLogger(__name__)
 
 
@@ -42,13 +45,19 @@ class RefinedTable(FolderTable):
         cls, workspace: Workspace, layout: Layout, schema: Schema = REFINED
     ) -> "RefinedTable":
         """The refined table of a workspace, named after it so that runs cannot collide."""
-        root = workspace.path("refined")
-        return cls(workspace.spark, root, CATALOG_DATABASE, workspace.name, layout, schema)
+        spark, root = workspace.spark, workspace.path("refined")
+        return cls(spark, root, workspace_database(spark), workspace.name, layout, schema)
+
+    def was_published_whole(self) -> bool:
+        """Whether :meth:`replace_all` has ever run to its end."""
+        return files.exists(self.spark, files.join(self.root, _PUBLISHED))
 
     def replace_all(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the whole table. Returns the folders that it no longer has."""
         self.finish_pending()
-        return self._publish(rows.withColumn("live", F.lit(True)), complete=True)
+        dropped = self._publish(rows.withColumn("live", F.lit(True)), complete=True)
+        files.touch(self.spark, files.join(self.root, _PUBLISHED))
+        return dropped
 
     def replace_selection(self, stored: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of ``stored``, a selection of this table's rows.
@@ -96,9 +105,14 @@ class RefinedTable(FolderTable):
             log.warning("%s/%s is no longer part of %s", self.root, folder, self.entry.name)
         return dropped
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
         if not (self.entry.exists() and self.has_files()):
             return no_rows(self.spark, self._stored_schema)
         self.entry.refresh()
         rows = conform(self.spark.table(self.entry.name), self._stored_schema)
+        if outer is not None:
+            wanted = F.col(self._outer).isin(sorted(outer))
+            if NULL_FOLDER_VALUE in outer:
+                wanted |= F.isnull(self._outer)
+            rows = rows.where(wanted)
         return self.layout.restore_tickers(rows)

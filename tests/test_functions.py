@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barwright.functions import cells, clock, naming, numbers, payloads
-from barwright.functions.identity import reading_order, row_hash
+from barwright.functions.identity import digest, reading_order, row_hash
 from tests.rows import values
 
 
@@ -114,3 +114,11 @@ def test_reading_order_follows_the_lines_of_any_download(spark):
 def test_a_row_hash_tells_which_column_is_null(spark):
     rows = values(spark, {"a": "int", "b": "int"}, [(1, None), (None, 1)])
     assert rows.select(row_hash(["a", "b"])).distinct().count() == 2
+
+
+def test_a_digest_ignores_order_but_not_repeats(spark):
+    groups = {"a": [1, 2], "same": [2, 1], "b": [1, 1], "c": [2, 2], "d": [1, 2, 2, 2]}
+    pairs = [(name, value) for name, members in groups.items() for value in members]
+    rows = values(spark, {"name": "string", "value": "int"}, pairs)
+    digests = dict(rows.groupBy("name").agg(digest(["value"])).collect())
+    assert digests["a"] == digests["same"] and len(set(digests.values())) == 4

@@ -9,8 +9,8 @@ from barwright.notifications.dead_letters import dead_letters
 from barwright.notifications.dispatch import dispatch, outcomes, requested_slugs
 from barwright.notifications.records import named_partitions
 from barwright.plans.request import IngestRequest
-from barwright.refining.pipeline import run_pipeline
-from tests.compare import assert_same_rows
+from barwright.refining.end_to_end import run_end_to_end
+from tests.compare import assert_same_rows, data_files
 from tests.rows import bar, day, deliveries, key_of, line, message, raw_bars, record, vendor_lines
 
 
@@ -57,5 +57,17 @@ def test_announcing_names_each_partition_once(spark):
 def test_without_an_upload_the_pipeline_starts_no_refine(spark, tmp_path, open_refined):
     lines = vendor_lines(spark, [line("A", 1, "n/a")])
     request = IngestRequest(str(tmp_path))
-    assert run_pipeline(lines, request, f"{tmp_path}/messages", open_refined()).isEmpty()
+    assert run_end_to_end(lines, request, f"{tmp_path}/messages", open_refined()).isEmpty()
     assert not open_refined().entry.exists()
+
+
+def test_a_later_delivery_is_refined_through_its_manifests(spark, tmp_path, open_refined):
+    def deliver(*lines):
+        request, messages = IngestRequest(str(tmp_path), overwrite=True), f"{tmp_path}/messages"
+        return run_end_to_end(vendor_lines(spark, lines), request, messages, open_refined())
+
+    deliver(line("A.B", 1, 1), line("OTHER", 1, 7))
+    published = data_files(tmp_path / "refined")
+    refined = deliver(line("A.B", 2, 3, fetch=2)).select("ticker", "close_ma_5")
+    assert_same_rows(refined, [("A.B", 1.0), ("A.B", 2.0), ("OTHER", 7.0)])
+    assert published < data_files(tmp_path / "refined")

@@ -91,11 +91,12 @@ def test_a_watchlist_and_an_end_date_reach_the_scan(spark, odd_market, plan_of):
     assert "In(ticker_symbol" in pushed[1] and "LessThanOrEqual(trade_date" in pushed[1]
 
 
-def test_a_range_of_days_prunes_folders(spark, tmp_path, plan_of, layout):
+def test_reads_of_a_few_days_list_no_other_folder(spark, tmp_path, layout):
     lake = RawLake(spark, str(tmp_path), layout)
-    lake.overwrite_folders(raw_bars(spark, [bar("A", 1)]))
-    plan = plan_of(lake.read_days(day(40), day(50)))
-    assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-02", plan)
+    lake.overwrite_folders(raw_bars(spark, [bar("A", number) for number in (1, 45, 80)]))
+    for rows in (lake.read_days(day(40), day(50)), lake.read_near(raw_bars(spark, [bar("A", 45)]))):
+        assert ["=2025-02" in file for file in rows.inputFiles()] == [True]
+        assert_same_rows(rows.select("dt", "ticker"), [(day(45), "A")])
 
 
 def test_losers_of_a_ranking_are_dropped_before_the_shuffle(spark, odd_market, plan_of):

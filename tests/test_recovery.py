@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from barwright.plans.request import IngestRequest
-from barwright.refining import pipeline
+from barwright.refining import end_to_end
 from barwright.refining.daily import refine
 from barwright.schemas import RAW_BARS
 from barwright.sources import files
@@ -80,15 +80,15 @@ def test_files_written_before_a_stop_reach_the_catalog(spark, open_refined):
 
 @pytest.mark.parametrize(
     "point",
-    [(pipeline, "upload_messages"), (pipeline, "dispatch"), (CatalogEntry, "adopt_folders")],
+    [(end_to_end, "upload_messages"), (end_to_end, "dispatch"), (CatalogEntry, "adopt_folders")],
     ids=lambda point: point[1],
 )
 def test_the_pipeline_can_stop_between_any_two_stages(spark, tmp_path, open_refined, point):
     lines = vendor_lines(spark, [line("A.B", 1, 1), line("A.B", 2, 3)])
     arguments = lines, IngestRequest(str(tmp_path)), f"{tmp_path}/messages"
     with stopping(*point):
-        pipeline.run_pipeline(*arguments, open_refined())
-    refined = pipeline.run_pipeline(*arguments, open_refined())
+        end_to_end.run_end_to_end(*arguments, open_refined())
+    refined = end_to_end.run_end_to_end(*arguments, open_refined())
     assert_same_rows(refined.select("volume_total", "close_ma_5"), [(100, 1.0), (100, 2.0)])
 
 
