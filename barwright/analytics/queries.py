@@ -14,6 +14,7 @@ from barwright.analytics import (
     sketches,
     smoothing,
 )
+from barwright.defaults import INDEX_SYMBOL
 from barwright.sources.tables import read_table
 
 
@@ -92,9 +93,9 @@ def max_drawdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     return risk.drawdowns(series.adjusted_prices(read_table(spark, sf_dir, "raw_bars")))
 
 
-def beta_to_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+def beta_to_index(spark: SparkSession, sf_dir: str, index: str = INDEX_SYMBOL) -> DataFrame:
     """How strongly each ticker follows the market index."""
-    return risk.betas(_returns(spark, sf_dir))
+    return risk.betas(_returns(spark, sf_dir), index)
 
 
 def watchlist_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:

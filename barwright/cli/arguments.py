@@ -1,17 +1,26 @@
 """The commands and their options."""
 
 import inspect
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from barwright.cli import commands
 from barwright.defaults import INDEX_SYMBOL, KEY_PREFIX
-from barwright.registry import named_queries
+from barwright.registry import Query, named_queries, optional_parameters
 from barwright.sources.folder_table import MAX_ROWS_PER_FILE
 from barwright.sources.layouts import Layout
 from barwright.sources.vendor_files import FILE_FORMATS
 
+# How the text of each optional parameter of a named query is read.
+_PARAMETERS = {
+    "layout": Layout,
+    "job_name": str,
+    "index": str,
+    "published_at": datetime.fromisoformat,
+    **dict.fromkeys(("today", "start", "end", "cutoff"), date.fromisoformat),
+}
+
 
 def build_parser() -> ArgumentParser:
     """A parser whose result has the chosen command's function as ``run``."""
@@ -138,14 +147,35 @@ def _retention(parser: ArgumentParser) -> None:
 def _query_options(parser: ArgumentParser) -> None:
     queries = named_queries()
     parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name}\n    {_summary(run)}" for name, run in queries.items())
+    parser.epilog = "\n".join(map(_describe, queries.values()))
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     parser.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
+    parser.add_argument(
+        "--set",
+        dest="parameters",
+        action="append",
+        default=[],
+        type=_parameter,
+        metavar="NAME=VALUE",
+        help="one of the parameters listed with the query",
+    )
 
 
 def _result(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result; default: show its first rows")
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    if name not in _PARAMETERS:
+        raise ArgumentTypeError(f"no query has a parameter '{name}'")
+    return name, _PARAMETERS[name](value)
+
+
+def _describe(query: Query) -> str:
+    heading = [query.__name__, *(f"[{name}]" for name in optional_parameters(query))]
+    return f"{' '.join(heading)}\n    {_summary(query)}"
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

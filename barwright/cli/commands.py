@@ -13,7 +13,7 @@ from barwright.plans.request import IngestRequest, WriteMode, default_range, sch
 from barwright.quality.reconcile import table_findings
 from barwright.refining.incremental import refresh_slugs
 from barwright.refining.job import run_refine
-from barwright.registry import named_queries
+from barwright.registry import named_queries, optional_parameters
 from barwright.schemas import ddl
 from barwright.sources import files
 from barwright.sources.frame_files import read_frame_files
@@ -140,7 +140,10 @@ def purge(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named job, audit or analysis over a folder of input tables."""
-    _deliver(named_queries()[options.name](spark, options.tables), options)
+    run, parameters = named_queries()[options.name], dict(options.parameters)
+    if foreign := sorted(parameters.keys() - optional_parameters(run)):
+        raise ValueError(f"{options.name} does not take: {', '.join(foreign)}")
+    _deliver(run(spark, options.tables, **parameters), options)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

@@ -35,6 +35,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def optional_parameters(query: Query) -> list[str]:
+    """The names of what a query takes besides the session and the folder."""
+    return list(inspect.signature(query).parameters)[2:]
+
+
 def check_sql(name: str) -> str | None:
     """A DuckDB statement over the input tables that gives a query's rows, if there is one."""
     for package in PACKAGES:

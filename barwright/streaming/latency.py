@@ -36,7 +36,8 @@ class NotificationLatency(StreamJob):
     """Matches each landed file with the first message that names it within the hour.
 
     Both kinds of event are logged by trading day, and a period is matched again whenever it gets a
-    new one, so either side may come first and the other any time later.
+    new one, so either side may come first and the other any time later. No period is shorter than
+    a day.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):

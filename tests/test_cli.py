@@ -86,6 +86,14 @@ def test_a_dry_run_and_a_query_print_their_rows(odd_market, command, capsys):
     assert "skip_existing" in capsys.readouterr().out
 
 
+def test_a_query_takes_its_own_parameters_only(spark, tmp_path, odd_market, command):
+    days = f"--tables {odd_market} --set start=2025-01-06 --set end=2025-01-07"
+    command(f"query refined_watchlist_range {days} --output ~/range")
+    served = spark.read.parquet(f"{tmp_path}/range").select("trade_date").distinct()
+    assert_same_rows(served, [(day(6),), (day(7),)])
+    command(f"query max_drawdown {days}", BAD_INPUT)
+
+
 def test_bad_input_is_reported_by_the_exit_status(command):
     command("refine TABLE", BAD_INPUT)
     command("scheduled --input ~ --tickers A", BAD_INPUT)
