@@ -93,7 +93,7 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 def drift(spark: SparkSession, options: Namespace) -> None:
     """List the rows in which the refined table departs from the raw lake."""
     table = _refined_table(spark, options)
-    table.finish_pending()
+    table.register()
     _deliver(table_findings(table.read(), read_lake(spark, options.raw_path)), options)
 
 

@@ -32,8 +32,9 @@ class Tails:
         earliest = starts.orderBy("since").take(max_literals + 1)
         self.is_empty = not earliest
         self._first_day = earliest[0].since if earliest else UNDATED
-        if len(earliest) <= max_literals:
-            self._is_listed = is_among("ticker", [row.ticker for row in earliest])
+        tickers = {row.ticker for row in earliest}
+        if len(tickers) <= max_literals and None not in tickers:
+            self._is_listed = is_among("ticker", tickers)
             self._starts = F.broadcast(starts)
         else:
             self._is_listed = F.lit(True)

@@ -16,7 +16,7 @@ from barwright.operators.skew import MAX_GROUP_ROWS, in_large_group, over_all_co
 from barwright.schemas import Schema, conform, ddl, no_rows
 from barwright.sources import files
 from barwright.sources.layouts import Folders, as_folder_value, folder_values, stored_folder_columns
-from barwright.sources.workspace import Workspace
+from barwright.sources.workspace import Workspace, checkpointed
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -180,6 +180,8 @@ class FolderTable:
         With folders per ticker the cost lies in the number of files and not in their bytes, so
         once a count shows that none is large, they are dealt out to all cores.
         """
-        if "ticker" in self.folders and in_large_group(rows, "ticker", MAX_GROUP_ROWS) is None:
-            return over_all_cores(rows, *self.folders)
+        if "ticker" in self.folders:
+            rows = checkpointed(rows)
+            if in_large_group(rows, "ticker", MAX_GROUP_ROWS) is None:
+                return over_all_cores(rows, *self.folders)
         return rows.hint("rebalance", *self.folders)

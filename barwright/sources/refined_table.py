@@ -82,11 +82,15 @@ class RefinedTable(FolderTable):
             self.upsert(changes.drop("existed"))
         workspace.remove()
 
-    def finish_pending(self) -> None:
-        """Register the table, which is read through the catalog, and complete stopped updates."""
+    def register(self) -> None:
+        """Make the table known to the session's catalog, through which it is read."""
         if not self._is_registered:
             self.entry.register(self._stored_schema)
             self._is_registered = True
+
+    def finish_pending(self) -> None:
+        """Register the table and complete stopped updates, as every writer does first."""
+        self.register()
         super().finish_pending()
 
     def _overwrite(self, rows: DataFrame) -> None:

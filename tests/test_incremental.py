@@ -30,7 +30,8 @@ def test_a_backfill_changes_its_own_row_and_the_next_four(spark, open_refined, l
 
 
 def test_merging_the_same_arrivals_again_changes_nothing(spark, open_refined):
-    raw = raw_bars(spark, [bar("A", 1, 1.0), bar("A", 1, 2.0), bar("A", None), bar("NEW", 2)])
+    arrivals = [bar("A", 1, 2.0), bar("A", None), bar("NEW", 2), bar("X", 2, ticker_symbol=None)]
+    raw = raw_bars(spark, [bar("A", 1, 1.0), *arrivals])
     arrived = F.col("bar_id") > 1
     open_refined().replace_all(refine(raw.where(~arrived)))
     for _ in range(2):
