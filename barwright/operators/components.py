@@ -2,17 +2,28 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs few passes even for long chains, never adds edges, and looks at a node's neighbours only
-through an aggregate.
+through an aggregate. Before the first pass, each task contracts a bounded share of the edges to
+stars in memory, which saves most of the passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import join_on
+from barwright.session import ship_with_tasks
 from barwright.sources.workspace import Workspace
 
+ship_with_tasks(__name__)
+
+EDGES_PER_TASK = 1_000_000
 
-def component_roots(edges: DataFrame) -> DataFrame:
+
+def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, root)`` for the two-column ``edges``, where the root is a component's lowest node.
 
     A root has no row of its own.
@@ -21,8 +32,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = links.where(F.col("node") != F.col("root"))
     workspace = Workspace(edges.sparkSession, "components")
+    links = workspace.store(links, "edges")
+    shares = links.repartition(links.count() // edges_per_task + 1)
+    links = workspace.store(shares.mapInArrow(_contracted, links.schema), "pass_0")
+    workspace.remove("edges")
     passes = 0
-    links = workspace.store(links.distinct(), "pass_0")
     while not _forms_stars(links):
         links = workspace.store(_small_star(_large_star(links)), f"pass_{passes + 1}")
         workspace.remove(f"pass_{passes}")
@@ -30,6 +44,29 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
+def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes below ``size``, the lowest one that the edges connect it with."""
+    lowest = np.arange(size)
+    while (apart := lowest[left] != lowest[right]).any():
+        left, right = lowest[left[apart]], lowest[right[apart]]
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by stars that connect the same nodes."""
+    if not (held := list(batches)):
+        return
+    edges = pa.concat_batches(held)
+    nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+    left, right = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    lowest = lowest_reachable(len(nodes), left, right)
+    leaves = np.flatnonzero(lowest != np.arange(len(nodes)))
+    yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(lowest[leaves])})
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
