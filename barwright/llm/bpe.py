@@ -44,10 +44,10 @@ def encode(
 ) -> DataFrame:
     """``(doc_id, ids)`` with one row per input row, repeated rows and null ids included.
 
-    Each match of ``pattern`` is encoded by itself, and no token is special. The lowest rank merges
-    first, ties from the left. Null and empty texts have no ids, long ones are encoded whole, other
-    columns are ignored, and an empty table gives an empty result. ``with_decoded`` adds the column
-    of ``decode`` in the same pass.
+    Each match of ``pattern`` is encoded by itself, and no token is special. Unless the match is a
+    token, the lowest rank merges first, ties from the left. Null and empty texts have no ids, long
+    ones are encoded whole, other columns are ignored, and an empty table gives an empty result.
+    ``with_decoded`` adds the column of ``decode`` in the same pass.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     codec = None
@@ -141,8 +141,13 @@ class Codec:
             # Frequent pieces turn up early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), MAX_REMEMBERED_PIECES // 2))
         split = [self._split(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self._merge([piece.encode() for piece in new]), strict=True))
+        compound = {}
+        for piece in set(chain.from_iterable(split)).difference(self._known):
+            if (encoded := piece.encode()) in self._ranks:
+                self._known[piece] = array("i", [self._ranks[encoded]]).tobytes()
+            else:
+                compound[piece] = encoded
+        self._known.update(zip(compound, self._merge(list(compound.values())), strict=True))
         packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
         return pa.array([np.frombuffer(ids, np.intc) for ids in packed], pa.list_(pa.int32()))
 
