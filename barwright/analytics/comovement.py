@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from barwright.analytics.series import return_vectors
 from barwright.operators.components import component_roots
 from barwright.operators.joins import join_on
-from barwright.operators.similarity import SearchPlan, similar_pairs, similarity_forest
+from barwright.operators.pivots import similarity_forest
+from barwright.operators.similarity import TILE_ROWS, SearchPlan, similar_pairs
 from barwright.sources.workspace import checkpointed
 
 TWIN_SIMILARITY = 0.95
 TWIN_MISS_RATE = 0.001
-TWIN_MIN_BITS = 4
 
 GROUP_SIMILARITY = 0.75
-GROUP_FAILURE_RATE = 1e-9
 
 
 def twins(returns: DataFrame, threshold: float = TWIN_SIMILARITY) -> DataFrame:
@@ -23,24 +22,19 @@ def twins(returns: DataFrame, threshold: float = TWIN_SIMILARITY) -> DataFrame:
     The search hashes: a pair right at the threshold is missed once in a thousand, closer ones less.
     """
     vectors = _moving_vectors(returns)
-    plan = SearchPlan.cheapest(vectors.count(), threshold, TWIN_MISS_RATE, TWIN_MIN_BITS)
+    plan = SearchPlan.cheapest(vectors.count(), threshold, TWIN_MISS_RATE)
     return similar_pairs(vectors, threshold, plan).toDF("ticker_a", "ticker_b", "similarity")
 
 
 def linked_groups(
-    returns: DataFrame, threshold: float = GROUP_SIMILARITY, plan: SearchPlan | None = None
+    returns: DataFrame, threshold: float = GROUP_SIMILARITY, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Each ticker's group: all tickers that a chain of similar pairs leads to.
 
-    One link can join two groups, so none may be missed. The search is exhaustive up to tens of
-    millions of tickers. Beyond that it hashes, with enough bands that the chance of missing any
-    link at all stays below one in a billion.
+    One link can join two groups, so none may be missed. The search is exact at every size.
     """
     vectors = _moving_vectors(returns)
-    if plan is None:
-        count = max(vectors.count(), 1)
-        plan = SearchPlan.cheapest(count, threshold, GROUP_FAILURE_RATE / count**2)
-    forest = checkpointed(similarity_forest(vectors, threshold, plan))
+    forest = checkpointed(similarity_forest(vectors, threshold, tile_rows))
     roots = component_roots(forest.select("id", "connected_to")).withColumnRenamed("node", "id")
     degrees = forest.groupBy("id").agg(F.sum("links").alias("links"))
     members = (

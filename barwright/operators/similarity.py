@@ -8,7 +8,7 @@ into tiles, so nothing is capped or dropped however many vectors look alike.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,18 +22,17 @@ from barwright.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 TILE_ROWS = 2048
+SIGNATURE_BITS = range(4, 41)
 
 # For choosing a plan only: shuffling a vector costs about this many comparisons, and unrelated
 # returns, which share a market trend, agree on about this share of signs.
 _COMPARISONS_PER_SHUFFLE = 500
 _CHANCE_AGREEMENT = 0.6
 
-type Summary = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], pa.Table]
-
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """``bands`` signatures of ``bits`` signs each. With no bits the search is exhaustive."""
+    """``bands`` signatures of ``bits`` signs each."""
 
     bits: int
     bands: int
@@ -41,9 +40,7 @@ class SearchPlan:
     seed: int = 1
 
     @classmethod
-    def cheapest(
-        cls, vectors: int, threshold: float, miss_rate: float, min_bits: int = 0
-    ) -> "SearchPlan":
+    def cheapest(cls, vectors: int, threshold: float, miss_rate: float) -> "SearchPlan":
         """The cheapest plan that misses a pair at the threshold with at most ``miss_rate``."""
         agreement = 1 - math.acos(threshold) / math.pi
         tile_rows = min(TILE_ROWS, max(vectors // 3, 1))
@@ -58,7 +55,7 @@ class SearchPlan:
             copies = max(1.0, bucket / TILE_ROWS)
             return candidate.bands * (copies * _COMPARISONS_PER_SHUFFLE + bucket / 2)
 
-        return min(map(plan, range(min_bits, 41)), key=cost)
+        return min(map(plan, SIGNATURE_BITS), key=cost)
 
 
 def similar_pairs(vectors: DataFrame, threshold: float, plan: SearchPlan) -> DataFrame:
@@ -66,38 +63,9 @@ def similar_pairs(vectors: DataFrame, threshold: float, plan: SearchPlan) -> Dat
 
     ``vectors`` has a string ``id`` and the arrays ``axes`` (int) and ``values``; none is all zero.
     """
-    found = _search(vectors, threshold, plan, _list_pairs, "a string, b string, similarity double")
-    return found.select(
-        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"
-    )
-
-
-def similarity_forest(vectors: DataFrame, threshold: float, plan: SearchPlan) -> DataFrame:
-    """The graph of similar pairs in brief, as rows of ``(id, connected_to, links)``.
-
-    The edges from ``id`` to ``connected_to`` have the same components as the graph, and an id's
-    ``links`` add up to its degree. A crowd of near copies so costs rows per tile, not per pair.
-    """
-    schema = "id string, connected_to string, links bigint"
-    return _search(vectors, threshold, plan, _span_pairs, schema)
-
-
-def dense_rows(vectors: pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
-    """Sparse vectors as the rows of a matrix whose columns are the sorted ``axes``."""
-    matrix = np.zeros((vectors.num_rows, len(axes)))
-    rows = np.repeat(np.arange(vectors.num_rows), vectors["axes"].value_lengths().to_numpy())
-    columns = np.searchsorted(axes, vectors["axes"].flatten().to_numpy())
-    matrix[rows, columns] = vectors["values"].flatten().to_numpy()
-    return matrix
 
-
-def _search(
-    vectors: DataFrame, threshold: float, plan: SearchPlan, summarise: Summary, schema: str
-) -> DataFrame:
-    def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        band, _, low_tile, high_tile = (part.as_py() for part in key)
-        batch = members.combine_chunks().to_batches()[0]
-        return summarise(batch["id"], *_matches(batch, band, low_tile, high_tile, threshold))
+    def compare(members: pa.Table) -> pa.Table:
+        return _new_pairs(members.combine_chunks().to_batches()[0], threshold)
 
     bucket = ["band", "signature"]
     hashed = _with_signatures(vectors, plan).select("*", F.posexplode("signatures").alias(*bucket))
@@ -113,14 +81,38 @@ def _search(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .groupBy(*bucket, "low", "high")
-        .applyInArrow(compare, schema)
+        .applyInArrow(compare, "a string, b string, similarity double")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
     )
 
 
+def dense_rows(vectors: pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
+    """Sparse vectors as the rows of a matrix whose columns are the sorted ``axes``."""
+    matrix = np.zeros((vectors.num_rows, len(axes)))
+    rows = np.repeat(np.arange(vectors.num_rows), vectors["axes"].value_lengths().to_numpy())
+    columns = np.searchsorted(axes, vectors["axes"].flatten().to_numpy())
+    matrix[rows, columns] = vectors["values"].flatten().to_numpy()
+    return matrix
+
+
+def tile_matches(
+    members: pa.RecordBatch, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers and cosines of the qualifying pairs between the tiles ``low`` and ``high``."""
+    units = dense_rows(members, np.unique(members["axes"].flatten().to_numpy()))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    tiles, ends = members["tile"].to_numpy(), [members[end][0].as_py() for end in ("low", "high")]
+    low, high = (np.flatnonzero(tiles == tile) for tile in ends)
+    cosines = units[low] @ units[high].T
+    hits = cosines >= threshold
+    if ends[0] == ends[1]:
+        hits = np.triu(hits, 1)
+    in_low, in_high = np.nonzero(hits)
+    return low[in_low], high[in_high], np.minimum(cosines[hits], 1.0)
+
+
 def _with_signatures(vectors: DataFrame, plan: SearchPlan) -> DataFrame:
     vectors = vectors.select("id", "axes", "values")
-    if plan.bits == 0:
-        return vectors.withColumn("signatures", F.array(F.lit(0)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,46 +132,12 @@ def _signatures(vectors: pa.RecordBatch, plan: SearchPlan) -> np.ndarray:
     return signs.reshape(-1, plan.bands, plan.bits) @ (1 << np.arange(plan.bits))
 
 
-def _matches(
-    members: pa.RecordBatch, band: int, low_tile: int, high_tile: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers and cosines of the qualifying pairs that did not meet in an earlier band."""
-    units = dense_rows(members, np.unique(members["axes"].flatten().to_numpy()))
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    tiles = members["tile"].to_numpy()
-    low, high = np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile)
-    cosines = units[low] @ units[high].T
-    hits = cosines >= threshold
-    if low_tile == high_tile:
-        hits = np.triu(hits, 1)
-    in_low, in_high = np.nonzero(hits)
-    left, right, found = low[in_low], high[in_high], cosines[hits]
-
+def _new_pairs(members: pa.RecordBatch, threshold: float) -> pa.Table:
+    """The qualifying pairs that did not meet in an earlier band."""
+    left, right, found = tile_matches(members, threshold)
     signatures = members["signatures"].flatten().to_numpy().reshape(members.num_rows, -1)
-    for earlier in signatures.T[:band]:
+    for earlier in signatures.T[: members["band"][0].as_py()]:
         is_new = earlier[left] != earlier[right]
         left, right, found = left[is_new], right[is_new], found[is_new]
-    return left, right, np.minimum(found, 1.0)
-
-
-def _list_pairs(ids: pa.Array, left: np.ndarray, right: np.ndarray, found: np.ndarray) -> pa.Table:
+    ids = members["id"]
     return pa.table({"a": ids.take(left), "b": ids.take(right), "similarity": found})
-
-
-def _span_pairs(ids: pa.Array, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Point every linked id at the lowest id that it reaches within this task."""
-    by_id = np.argsort(ids.to_numpy(zero_copy_only=False))
-    rank = np.argsort(by_id)
-    ends, other_ends = rank[np.concatenate([left, right])], rank[np.concatenate([right, left])]
-    lowest = np.arange(len(ids))
-    while (lowest[ends] != lowest[other_ends]).any():
-        np.minimum.at(lowest, ends, lowest[other_ends])
-        lowest = lowest[lowest]
-    linked, links = np.unique(ends, return_counts=True)
-    return pa.table(
-        {
-            "id": ids.take(by_id[linked]),
-            "connected_to": ids.take(by_id[lowest[linked]]),
-            "links": links,
-        }
-    )

@@ -6,7 +6,6 @@ from barwright.analytics.comovement import linked_groups
 from barwright.analytics.series import log_returns
 from barwright.ingestion.cleaning import clean_lines
 from barwright.operators.picking import has_huge_download, winning_download
-from barwright.operators.similarity import SearchPlan
 from barwright.quality.revisions import revision_history
 from barwright.refining.daily import refine
 from barwright.refining.point_in_time import as_first_published
@@ -44,9 +43,9 @@ def test_winners_among_huge_downloads(spark, odd_market):
         assert_same_rows(*(winning_download(bars, newest, huge) for huge in (True, False)))
 
 
-def test_groups_of_a_market_too_large_to_search_exhaustively(spark, odd_market):
+def test_groups_of_a_market_of_many_cells_and_tiles(spark, odd_market):
     returns = log_returns(read_table(spark, odd_market, "raw_bars"))
-    groups = linked_groups(returns, plan=SearchPlan(bits=2, bands=25, tile_rows=5))
+    groups = linked_groups(returns, tile_rows=3)
     assert_matches_sql(groups, odd_market, check_sql("comovement_groups"))
 
 

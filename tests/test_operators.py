@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from barwright.operators.carry import carry_across_ranges, carry_forward
 from barwright.operators.components import component_roots
 from barwright.operators.joins import ValueList, having_key, join_on_few_values, lacking_key
+from barwright.operators.pivots import similarity_forest, tile_visits
 from barwright.operators.ranking import ranked_with_totals
-from barwright.operators.similarity import SearchPlan, similar_pairs, similarity_forest
+from barwright.operators.similarity import SearchPlan, similar_pairs
 from barwright.operators.skew import by_group_size, cut_into_ranges
 from tests.compare import assert_same_rows
 from tests.rows import values
@@ -86,16 +87,17 @@ def test_a_side_too_large_to_broadcast_is_salted(spark, events):
     assert_same_rows(joined, rows.join(other, "key"))
 
 
-def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", [9, 1000])
+def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark, edges_per_task):
     chain = Random(1).sample(range(20), 20)
     edges = [*pairwise(chain), *((150, leaf) for leaf in range(100, 150)), (200, 200)]
-    roots = component_roots(values(spark, {"a": "int", "b": "int"}, edges))
+    roots = component_roots(values(spark, {"a": "int", "b": "int"}, edges), edges_per_task)
     expected = [(node, 0) for node in range(1, 20)] + [(node, 100) for node in range(101, 151)]
     assert_same_rows(roots, expected)
 
 
 @pytest.mark.parametrize(
-    "plan", [SearchPlan(bits=0, bands=1, tile_rows=16), SearchPlan(bits=5, bands=30, tile_rows=6)]
+    "plan", [SearchPlan(bits=1, bands=9, tile_rows=16), SearchPlan(bits=5, bands=30, tile_rows=6)]
 )
 def test_similar_pairs_are_found_once_across_tiles_and_bands(spark, plan):
     draw = np.random.default_rng(1)
@@ -112,11 +114,28 @@ def test_similar_pairs_are_found_once_across_tiles_and_bands(spark, plan):
 
 def test_a_crowd_of_copies_is_linked_without_listing_its_pairs(spark):
     copies = values(spark, VECTOR, [(f"{n:03}", [1, 2], [1.0, 2.0]) for n in range(300)])
-    forest = similarity_forest(copies, 0.9, SearchPlan(bits=0, bands=1, tile_rows=100))
+    forest = similarity_forest(copies, 0.9, tile_rows=100)
     rows, links = forest.agg(F.count("*"), F.sum("links")).first()
     assert rows <= 3 * 300 and links == 300 * 299
 
 
+@pytest.mark.parametrize(("noise", "most_compared"), [(0.15, 0.35), (1.0, 1.0)])
+def test_angles_skip_pairs_of_tiles_and_lose_no_link(spark, noise, most_compared):
+    draw = np.random.default_rng(1)
+    dense = draw.normal(size=(8, 12))[draw.integers(0, 8, 400)] + draw.normal(0, noise, (400, 12))
+    dense[draw.random(dense.shape) < 0.02] = 0
+    units = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    degrees = (units @ units.T >= 0.8).sum(axis=1) - 1
+    sparse = [(f"{n:03}", np.flatnonzero(row), row[row != 0]) for n, row in enumerate(dense)]
+    vectors = values(spark, VECTOR, sparse)
+
+    links = similarity_forest(vectors, 0.8, tile_rows=16).groupBy("id").sum("links")
+    assert_same_rows(links, [(f"{n:03}", int(degrees[n])) for n in np.flatnonzero(degrees)])
+    visits = tile_visits(vectors, 0.8, tile_rows=16).select("tile", "partner").distinct().collect()
+    compared = set(visits) & {(partner, tile) for tile, partner in visits}
+    assert len(compared) <= most_compared * len({tile for tile, _ in visits}) ** 2
+
+
 def test_signatures_grow_with_the_market():
     small, large = (SearchPlan.cheapest(size, 0.95, 0.001) for size in (10**5, 10**9))
     assert 0 < small.bits < large.bits
