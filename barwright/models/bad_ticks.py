@@ -1,19 +1,24 @@
 """Likely vendor errors among the bars that pass the fixed rules.
 
-An error sticks out from the bars on both sides of it, whereas a split, a dividend or real news
+An error sticks out from the days on both sides of it, whereas a split, a dividend or real news
 moves the level and leaves it there. So each measure of a bar is scored by how far it lies outside
-its two neighbours. What is normal is learnt in two steps: each ticker's usual day-to-day change
-sets its own unit, and the tail of all tickers' scores sets the fence.
+the medians of the five days before and the five after, which errors of up to three days cannot
+sway. What is normal is learnt in two steps: each ticker's usual day-to-day change sets its own
+unit, and the tail of all tickers' scores sets the fence.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.history import history
+from barwright.operators.history import history, previous
+from barwright.operators.joins import join_on
 from barwright.quality.rules import passing_bars
-from barwright.refining.daily import collapse_days
 from barwright.sources.workspace import checkpointed
 
+SIDE_DAYS = 5
+
 # The smallest unit of each measure, in logs, so that a flat history makes no cent suspicious.
 MIN_UNITS = {
     "close": 0.01,
@@ -24,89 +29,99 @@ MIN_UNITS = {
     "volume": 0.3,
 }
 
-# Scores thin out about as a power law, by one decade from their 90th to their 99th percentile.
-# The fence lies this many decades farther out, within bounds in case errors reach that far in.
-FENCE_DECADES = 3
-FENCE_BOUNDS = (10.0, 30.0)
+# Scores thin out about exponentially between these quantiles, which errors are too few to reach.
+# The fence lies one unit beyond the point at which that rate leaves this share of sound bars.
+TAIL_QUANTILES = (0.9, 0.98)
+SHARE_BEYOND_FENCE = 1e-7
+
+_DAY = ["ticker", "trade_date"]
 
 
 def suspect_bars(raw: DataFrame) -> DataFrame:
-    """One row per suspect bar, with the ``field`` that lies farthest beyond its fence.
+    """One row per suspect raw row, with the ``field`` that lies farthest beyond its fence.
 
-    ``off_by`` is the factor between that field and its nearer neighbour, about 10 or 0.1 for a
-    slipped decimal point. ``confirmed`` is false for a ticker's first and last bar, where a real
-    jump looks the same. Of several passing rows for a day, the first is examined.
+    ``off_by`` is the factor between that field and the nearer median, about 10 or 0.1 for a
+    slipped decimal point. ``confirmed`` is false on a ticker's first and last day, where a real
+    jump looks the same. Every passing row is examined; the first of each day sets the norm.
     """
-    bars = collapse_days(passing_bars(raw), F.min("bar_id").alias("bar_id"))
-    scored = checkpointed(_with_scores(bars))
+    bars = passing_bars(raw).select(
+        "bar_id",
+        F.col("ticker_symbol").alias("ticker"),
+        "trade_date",
+        F.col("close_price").alias("closing_price"),
+        *(measure.alias(field) for field, measure in _measures().items()),
+    )
+    norms = checkpointed(_norms(bars))
     findings = [
         F.struct(
-            (F.col(f"{field}_score") / fence).alias("severity"),
+            (_score(field) / fence).alias("severity"),
             F.lit(field).alias("field"),
-            F.exp(f"{field}_excess").alias("off_by"),
-            F.col(f"{field}_score").alias("score"),
+            F.exp(_excess(field)).alias("off_by"),
+            _score(field).alias("score"),
             F.lit(fence).alias("fence"),
         )
-        for field, fence in _learn_fences(scored).items()
+        for field, fence in _learn_fences(norms).items()
     ]
     return (
-        scored.withColumn("worst", F.greatest(*findings))
+        join_on(bars, norms.drop(*MIN_UNITS), _DAY)
+        .withColumn("worst", F.greatest(*findings))
         .where(F.col("worst.severity") > 1)
-        .select("bar_id", "ticker", "trade_date", "closing_price", "worst.*", "confirmed")
+        .select("bar_id", *_DAY, "closing_price", "worst.*", "confirmed")
         .drop("severity")
     )
 
 
 def _measures() -> dict[str, Column]:
     """Other prices are taken relative to the bar's own, so that only the faulty one stands out."""
-    opening, close = F.log("opening_price"), F.log("closing_price")
+    opening, close = F.log("open_price"), F.log("close_price")
     return {
         "close": close,
         "open": opening - close,
         "high": F.log("high_price") - F.greatest(opening, close),
         "low": F.log("low_price") - F.least(opening, close),
-        "adj_close": F.log("adjusted_close") - close,
-        "volume": F.log1p("volume_total"),
+        "adj_close": F.log("adj_close_price") - close,
+        "volume": F.log1p("volume"),
     }
 
 
-def _with_scores(bars: DataFrame) -> DataFrame:
-    def shifted(field: str, rows: int) -> Column:
-        return F.lag(field, rows).over(history())
-
-    contrasts, scores = {}, {}
+def _norms(bars: DataFrame) -> DataFrame:
+    """Per ticker and day, each measure's first value, its medians on both sides and its unit."""
+    days = bars.groupBy(_DAY).agg(*(F.min_by(field, "bar_id").alias(field) for field in MIN_UNITS))
+    neighbours = F.collect_list(F.struct(*MIN_UNITS))
+    sides = {
+        "before": neighbours.over(history().rowsBetween(-SIDE_DAYS, -1)),
+        "after": neighbours.over(history().rowsBetween(1, SIDE_DAYS)),
+    }
+    changes, norms = {}, {"confirmed": (F.size("before") > 0) & (F.size("after") > 0)}
     for field, min_unit in MIN_UNITS.items():
-        value = F.col(field)
-        sides = [F.coalesce(shifted(field, way), shifted(field, -2 * way)) for way in (1, -1)]
-        nearest_normal = F.least(F.greatest(value, F.least(*sides)), F.greatest(*sides))
-        contrasts[f"{field}_excess"] = value - nearest_normal
-        contrasts[f"{field}_change"] = F.abs(value - shifted(field, 1))
-        unit = F.percentile_approx(f"{field}_change", 0.5).over(Window.partitionBy("ticker"))
-        scores[f"{field}_score"] = F.abs(f"{field}_excess") / F.greatest(unit, F.lit(min_unit))
-
-    is_inside = shifted("trade_date", 1).isNotNull() & shifted("trade_date", -1).isNotNull()
-    return (
-        bars.withColumns(_measures())
-        .withColumns({**contrasts, "confirmed": is_inside})
-        .withColumns(scores)
-        .select(
-            "bar_id",
-            "ticker",
-            "trade_date",
-            "closing_price",
-            "confirmed",
-            *(f"{field}_excess" for field in MIN_UNITS),
-            *scores,
-        )
-    )
+        changes[f"{field}_change"] = F.abs(F.col(field) - previous(field))
+        usual = F.percentile_approx(f"{field}_change", 0.5).over(Window.partitionBy("ticker"))
+        norms[f"{field}_unit"] = F.greatest(usual, F.lit(min_unit))
+        norms |= {f"{field}_{side}": _median(F.col(side)[field]) for side in sides}
+    return days.withColumns(sides | changes).withColumns(norms).drop(*sides, *changes)
+
+
+def _median(values: Column) -> Column:
+    """Nulls sort last in descending order, so they need not be removed."""
+    middle = (F.size(F.array_compact(values)) / 2).cast("int")
+    return F.get(F.sort_array(values, asc=False), middle)
+
+
+def _excess(field: str) -> Column:
+    sides = f"{field}_before", f"{field}_after"
+    return F.col(field) - F.least(F.greatest(field, F.least(*sides)), F.greatest(*sides))
+
+
+def _score(field: str) -> Column:
+    return F.abs(_excess(field)) / F.col(f"{field}_unit")
 
 
-def _learn_fences(scored: DataFrame) -> dict[str, float]:
-    lowest, highest = FENCE_BOUNDS
+def _learn_fences(norms: DataFrame) -> dict[str, float]:
+    inner, outer = (1 - quantile for quantile in TAIL_QUANTILES)
+    steps = math.log(outer / SHARE_BEYOND_FENCE) / math.log(inner / outer)
 
     def fence(field: str) -> Column:
-        tail = F.percentile_approx(f"{field}_score", [0.9, 0.99])
-        extrapolated = tail[1] * F.try_divide(tail[1], tail[0]) ** FENCE_DECADES
-        return F.least(F.greatest(extrapolated, F.lit(lowest)), F.lit(highest)).alias(field)
+        tail = F.percentile_approx(_score(field), TAIL_QUANTILES)
+        return (F.zeroifnull(tail[1] + steps * (tail[1] - tail[0])) + 1).alias(field)
 
-    return scored.agg(*map(fence, MIN_UNITS)).first().asDict()
+    return norms.agg(*map(fence, MIN_UNITS)).first().asDict()

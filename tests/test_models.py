@@ -162,6 +162,21 @@ def test_planted_errors_are_flagged_but_splits_and_wild_tickers_are_not(spark):
     assert_same_rows(found, expected)
 
 
+def test_errors_of_up_to_three_days_are_found_among_heavy_tails(spark):
+    draw, bars, planted = np.random.default_rng(2), [], set()
+    for symbol in map(str, range(60)):
+        closes = 50 * np.exp((draw.standard_t(4, 120) * draw.uniform(0.005, 0.03)).cumsum())
+        closes[draw.integers(70, 110) :] /= 4
+        # Made-up errors, well before the split: slipped decimal points, and a bad second row.
+        start, days = draw.integers(10, 50), 1 + int(symbol) % 3
+        closes[start : start + days] *= draw.choice([0.1, 10, 100])
+        bars += [bar(symbol, number, close) for number, close in enumerate(closes, 1)]
+        bars.append(bar(symbol, 60, closes[59] * 10))
+        planted |= {(symbol, day(n)) for n in [*range(start + 1, start + days + 1), 60]}
+    found = set(suspect_bars(raw_bars(spark, bars)).select(*KEY).collect())
+    assert len(found & planted) >= 0.98 * max(len(planted), len(found))
+
+
 def test_few_bars_of_the_sample_are_suspect(spark, sample_market):
     suspects = queries.bad_tick_detection(spark, sample_market).count()
     assert 0 < suspects < 0.01 * read_table(spark, sample_market, "raw_bars").count()
