@@ -1,20 +1,19 @@
-"""A folder with one CSV file per symbol, in which every file has headings of its own."""
+"""A folder with one CSV file per symbol, in which every file has headings of its own.
 
-import csv
-import io
-from itertools import zip_longest
+Spark's CSV reader wants one number of columns for all files, so cells are cut out by patterns.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
+from barwright.functions.evaluation import evaluated_once
 from barwright.functions.headings import DATE_HEADING
-from barwright.schemas import VENDOR_FRAMES, ddl
-from barwright.session import ship_with_tasks
 
-ship_with_tasks(__name__)
-
-_TABLE = {name: VENDOR_FRAMES[name] for name in ("headings", "cell_rows")}
+# RFC 4180: within quotes, which are doubled to stand for themselves, commas and line ends are text.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_CELL = rf"(?:{_QUOTED})?[^,\r\n]*+"
+_LINE = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 
 def read_frame_files(spark: SparkSession, path: str) -> DataFrame:
@@ -22,9 +21,9 @@ def read_frame_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file is one symbol's daily history and is read whole. It was fetched when it was last written.
     """
-    split = F.udf(_headings_and_lines, ddl(_TABLE), useArrow=True)
     reader = spark.read.options(wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = F.regexp_extract_all(F.ltrim("value", F.lit("\ufeff")), F.lit(_LINE), 0)
     return (
         reader.format("text")
         .load(path)
@@ -32,17 +31,33 @@ def read_frame_files(spark: SparkSession, path: str) -> DataFrame:
             F.xxhash64("_metadata.file_path").alias("frame_id"),
             F.regexp_replace(file_name, r"\.csv\z", "").alias("symbol"),
             clock.file_written_at().alias("fetched_at"),
-            split("value").alias("table"),
+            "value",
         )
-        .select("frame_id", "symbol", "fetched_at", "table.*")
+        .select("*", evaluated_once(lines=F.transform(lines, _cells)))
+        .select("frame_id", "symbol", "fetched_at", *_headings_and_rows(F.col("lines")))
     )
 
 
-def _headings_and_lines(text: str) -> tuple[list[list[str]], list[list[str]]]:
-    """Two-level headings are saved by pandas as two rows, and a third that names the date."""
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    rows = [row for row in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if row]
-    if len(rows) > 2 and rows[2][0] == DATE_HEADING and not any(rows[2][1:]):
-        levels = zip_longest(rows[0][1:], rows[1][1:], fillvalue="")
-        return [[DATE_HEADING], *map(list, levels)], rows[3:]
-    return [[name] for header in rows[:1] for name in header], rows[1:]
+def _cells(line: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.regexp_replace(cell, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.transform(cells, unquoted)
+
+
+def _headings_and_rows(lines: Column) -> list[Column]:
+    """Two-level headings are saved by pandas as two lines, and a third that names the date."""
+    first, second, third = (F.coalesce(F.get(lines, at), F.array()) for at in range(3))
+    two_levels = (F.get(third, 0) == DATE_HEADING) & (F.concat_ws("", third) == DATE_HEADING)
+
+    def levels(name: Column, at: Column) -> Column:
+        return (
+            F.when(two_levels & (at == 0), F.array(F.lit(DATE_HEADING)))
+            .when(two_levels, F.array(name, F.coalesce(F.get(second, at), F.lit(""))))
+            .otherwise(F.array(name))
+        )
+
+    rows = F.slice(lines, F.when(two_levels, 4).otherwise(2), F.size(lines))
+    return [F.transform(first, levels).alias("headings"), rows.alias("cell_rows")]
