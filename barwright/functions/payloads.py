@@ -1,10 +1,15 @@
-"""The JSON document that an object store sends when files are uploaded."""
+"""The JSON that an object store sends when files are uploaded, and the manifests made of it."""
+
+import json
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RECORD = "struct<s3: struct<bucket: struct<name: string>, object: struct<key: string>>>"
-_ENVELOPE = f"body array<struct<Records: array<{_RECORD}>>>, closed boolean, fault string"
+_MANIFEST = "array<struct<bucket: string, key: string>>"
+_NONCE = f"n{uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,12 +21,15 @@ def announced_objects(payload: Column) -> Column:
     """One ``(bucket, key)`` per record, in order and as delivered, complete or not.
 
     The array is empty without records, and null unless the payload is a well-formed JSON object.
-    ``from_json`` ignores whatever follows a complete value, so the payload is parsed inside an
-    envelope whose last field is reached only if nothing trails it.
     """
-    envelope = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
-    parsed_once = F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    return F.get(F.transform(parsed_once, _objects_in), 0)
+    seal = json.dumps({"Records": [{"s3": {"object": {"key": _NONCE}}}]})
+    return _from_whole_json(payload, f"struct<Records: array<{_RECORD}>>", seal, _objects_in)
+
+
+def manifest_keys(manifest: Column) -> Column:
+    """The object keys in a manifest; null unless it is a well-formed JSON array."""
+    seal = json.dumps([{"key": _NONCE}])
+    return _from_whole_json(manifest, _MANIFEST, seal, lambda objects: objects["key"])
 
 
 def is_complete(announced: Column) -> Column:
@@ -48,14 +56,28 @@ def payload_announcing(bucket: Column, keys: Column) -> Column:
     return F.to_json(F.struct(F.transform(keys, record).alias("Records")))
 
 
-def _objects_in(envelope: Column) -> Column:
-    document = F.get(envelope["body"], 0)
-    well_formed = (
-        envelope["closed"]
-        & envelope["fault"].isNull()
-        & (F.size(envelope["body"]) == 1)
-        & document.isNotNull()
-    )
+def _from_whole_json(
+    text: Column, kind: str, seal: str, read: Callable[[Column], Column]
+) -> Column:
+    """``read`` of the parsed text, if all of it is one JSON value of that kind; else null.
+
+    ``from_json`` ignores whatever follows a complete value. So the text is parsed in an array,
+    followed by a ``seal`` of the same kind that no text can guess. One that closes the array, adds
+    to it or leaves anything open moves the seal from the second place.
+    """
+
+    def opened(envelope: Column) -> Column:
+        value, last = (F.get(envelope[_NONCE], place) for place in (0, 1))
+        is_sealed = (last == F.from_json(F.lit(seal), kind)) & envelope["fault"].isNull()
+        return F.when(is_sealed & value.isNotNull(), read(value))
+
+    envelope = F.concat(F.lit(f'{{"{_NONCE}":['), text, F.lit(f",{seal}]}}"))
+    schema = f"{_NONCE} array<{kind}>, fault string"
+    parsed_once = F.array(F.from_json(envelope, schema, _STRICT_JSON))
+    return F.get(F.transform(parsed_once, opened), 0)
+
+
+def _objects_in(document: Column) -> Column:
     objects = F.transform(
         document["Records"],
         lambda record: F.struct(
@@ -63,4 +85,4 @@ def _objects_in(envelope: Column) -> Column:
             record["s3"]["object"]["key"].alias("key"),
         ),
     )
-    return F.when(well_formed, F.coalesce(objects, F.array()))
+    return F.coalesce(objects, F.array())

@@ -1,38 +1,47 @@
 """Messages and records that cannot lead to a refresh."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import naming, payloads
+from barwright.functions.evaluation import evaluated_once
 
 
 def dead_letters(notifications: DataFrame) -> DataFrame:
     """One row per unusable record, or with ``record_pos`` 0 per unusable message.
 
     Each carries the first reason that applies and the original payload. Redeliveries are removed
-    last, when only the few faulty rows are left to shuffle.
+    among the faulty messages, before their records become rows, so a payload is shuffled once.
     """
-    bucket, key = F.col("object.bucket"), F.col("object.key")
-    reason = (
-        F.when(F.col("unreadable"), "unreadable")
-        .when(F.col("at").isNull(), "no_records")
-        .when(bucket.isNull() | (bucket == ""), "no_bucket")
-        .when(key.isNull() | (key == ""), "no_key")
-        .when(naming.is_undecodable(key), "undecodable_key")
-        .when(naming.folder_day(naming.partition_folders(key)).isNull(), "not_a_partition")
-    )
+    objects = F.col("objects")
+    of_message = F.when(objects.isNull(), "unreadable").otherwise("no_records")
+    of_records = F.transform(objects, lambda each, at: _fault(at + 1, _reason(each), each["key"]))
+    faults = F.when(
+        F.array_size(objects) > 0, F.filter(of_records, lambda fault: fault["reason"].isNotNull())
+    ).otherwise(F.array(_fault(F.lit(0), of_message, F.lit(None).cast("string"))))
     return (
-        notifications.withColumn("objects", payloads.announced_objects(F.col("payload")))
-        .withColumn("unreadable", F.col("objects").isNull())
-        .select("*", F.posexplode_outer("objects").alias("at", "object"))
-        .select(
-            "message_id",
-            F.coalesce(F.col("at") + 1, F.lit(0)).alias("record_pos"),
-            reason.alias("reason"),
-            key.alias("object_key"),
-            "sent_at",
-            "payload",
+        notifications.select(
+            "*", evaluated_once(objects=payloads.announced_objects(F.col("payload")))
         )
-        .where(F.col("reason").isNotNull())
-        .distinct()
+        .select("message_id", "sent_at", "payload", evaluated_once(faults=faults))
+        .where(F.size("faults") > 0)
+        .dropDuplicates(["message_id"])
+        .select("message_id", F.inline("faults"), "sent_at", "payload")
+    )
+
+
+def _reason(announced: Column) -> Column:
+    bucket, key = announced["bucket"], announced["key"]
+    has_day = F.exists(
+        F.array(naming.partition_folders(key)), lambda found: naming.folder_day(found).isNotNull()
     )
+    return (
+        F.when(bucket.isNull() | (bucket == ""), "no_bucket")
+        .when(key.isNull() | (key == ""), "no_key")
+        .when(naming.is_undecodable(key), "undecodable_key")
+        .when(~has_day, "not_a_partition")
+    )
+
+
+def _fault(place: Column, reason: Column, key: Column) -> Column:
+    return F.struct(place.alias("record_pos"), reason.alias("reason"), key.alias("object_key"))
