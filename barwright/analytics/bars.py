@@ -80,7 +80,10 @@ def adjustments(bars: DataFrame) -> DataFrame:
 
 
 def back_adjusted(bars: DataFrame) -> DataFrame:
-    """Bars in today's shares, so that no split or dividend shows in their average and delta."""
+    """Bars in today's shares, so that no split or dividend shows in their average and delta.
+
+    The volume is adjusted the other way, which leaves the traded value as it was.
+    """
     others = ("opening_price", "high_price", "low_price")
     scaled = _with_factor(bars).select(
         "ticker",
@@ -88,6 +91,7 @@ def back_adjusted(bars: DataFrame) -> DataFrame:
         "factor",
         *((F.col(name) * F.col("factor")).alias(name) for name in others),
         F.col("adjusted_close").alias("closing_price"),
+        F.try_divide("volume_total", "factor").alias("adjusted_volume"),
     )
     return with_trend(scaled)
 

@@ -1,11 +1,13 @@
 """Audits of the raw lake: repeats, name clashes, holes and delays."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import naming
 from barwright.operators.calendar import over_days, sessions
-from barwright.operators.history import history, previous
+from barwright.operators.history import previous
 from barwright.operators.joins import broadcast_if_small, join_on
 from barwright.schemas import PARTITION_KEY, PRICES
 from barwright.sources.workspace import checkpointed
@@ -15,6 +17,9 @@ PUNCTUAL_DAYS = 1
 # Some tickers trade on some days only, so a day counts as complete from this share of them.
 COMPLETE_SHARE = 0.8
 
+# A ticker that has fallen silent is expected for so many more days before it counts as delisted.
+GRACE_DAYS = 14
+
 
 def duplicate_days(raw: DataFrame) -> DataFrame:
     """Ticker-days with several raw rows, of which refining takes one price but every volume.
@@ -99,41 +104,32 @@ def freshness(raw: DataFrame) -> DataFrame:
     )
 
 
-def completeness(raw: DataFrame, complete_share: float = COMPLETE_SHARE) -> DataFrame:
-    """Per weekday or session, the tickers that were ``listed`` and those that are ``present``.
+def completeness(raw: DataFrame, as_of: date, complete_share: float = COMPLETE_SHARE) -> DataFrame:
+    """Per weekday or session through ``as_of``, the tickers ``listed`` and those ``present``.
 
-    A ticker is listed from its first date through its last. A ``partial`` day points to a run that
-    broke off, an ``absent`` one to a holiday or a run that never happened.
+    A ticker is listed from its first date until two weeks after its last, so an outage that still
+    lasts is not taken for a delisting. A ``partial`` day points to a run that broke off, an
+    ``absent`` one to a holiday or a run that never happened.
     """
-    held = raw.select(F.col("ticker_symbol").alias("ticker"), "trade_date").dropna().distinct()
-    day = F.col("trade_date")
-    neighbours = {"before": previous("trade_date"), "after": F.lead(day).over(history())}
-    until_next = F.coalesce(F.date_sub(F.lead(day).over(over_days()), 1), day)
-    by_session = (
-        held.withColumns(neighbours)
-        .groupBy("trade_date")
-        .agg(
-            F.count("*").alias("present"),
-            F.count_if(F.isnull("before")).alias("entering"),
-            F.count_if(F.isnull("after")).alias("leaving"),
-        )
-        .withColumn("staying", F.sum(F.col("entering") - F.col("leaving")).over(over_days()))
-        .withColumn("days_off", F.datediff(until_next, day))
+    day, last_day = F.col("trade_date"), F.lit(as_of)
+    held = raw.select("ticker_symbol", day).where(day <= last_day).distinct()
+    lives = held.groupBy("ticker_symbol").agg(
+        F.min(day).alias("entry"), F.date_add(F.max(day), GRACE_DAYS + 1).alias("exit")
     )
-
-    is_session, present = F.col("offset") == 0, F.col("present")
+    moves = lives.selectExpr("stack(2, entry, 1, exit, -1) AS (trade_date, listings)", "0 AS bars")
+    calendar = lives.agg(F.sequence(F.min("entry"), last_day).alias("days"))
     status = (
-        F.when(present == 0, "absent")
-        .when(present < F.col("listed") * complete_share, "partial")
+        F.when(F.col("present") == 0, "absent")
+        .when(F.col("present") < F.col("listed") * complete_share, "partial")
         .otherwise("complete")
     )
     return (
-        by_session.withColumn("offset", F.explode(F.sequence(F.lit(0), "days_off")))
-        .select(
-            F.date_add(day, "offset").alias("trade_date"),
-            (F.col("staying") + F.when(is_session, F.col("leaving")).otherwise(0)).alias("listed"),
-            F.when(is_session, present).otherwise(0).alias("present"),
-        )
-        .where((present > 0) | (F.weekday(day) < 5))
+        moves.union(held.selectExpr("trade_date", "0", "1"))
+        .union(calendar.selectExpr("explode(days)", "0", "0"))
+        .where(day <= last_day)
+        .groupBy(day)
+        .agg(F.sum("listings").alias("listings"), F.sum("bars").alias("present"))
+        .select(day, F.sum("listings").over(over_days()).alias("listed"), "present")
+        .where((F.col("present") > 0) | (F.weekday(day) < 5))
         .withColumn("status", status)
     )

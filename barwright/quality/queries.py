@@ -1,14 +1,14 @@
 """Named audits over a folder of input tables."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.defaults import FIRST_PUBLISHED_AT
+from barwright.defaults import FIRST_PUBLISHED_AT, SCHEDULED_DAY
 from barwright.functions import clock
 from barwright.ingestion.cleaning import clean_lines
-from barwright.quality import lake, reconcile, revisions, rules, vendor
+from barwright.quality import lake, reconcile, restatement, revisions, rules, vendor
 from barwright.refining.daily import refine
 from barwright.sources.tables import read_table
 from barwright.sources.workspace import Workspace
@@ -44,6 +44,11 @@ def revision_lag_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revisions.revisions_by_age(quote_revision_history(spark, sf_dir))
 
 
+def restate_adjusted_closes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each symbol's adjusted closes on one basis, however long ago a day was last downloaded."""
+    return restatement.restated_closes(read_table(spark, sf_dir, "vendor_quotes"))
+
+
 def slug_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Symbols that share a folder name and can therefore overwrite each other."""
     lines = read_table(spark, sf_dir, "vendor_quotes")
@@ -99,6 +104,8 @@ def ticker_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.freshness(read_table(spark, sf_dir, "raw_bars"))
 
 
-def session_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+def session_completeness(
+    spark: SparkSession, sf_dir: str, today: date = SCHEDULED_DAY
+) -> DataFrame:
     """How many of the listed tickers the lake has on each day, to spot runs that failed."""
-    return lake.completeness(read_table(spark, sf_dir, "raw_bars"))
+    return lake.completeness(read_table(spark, sf_dir, "raw_bars"), today)

@@ -1,13 +1,13 @@
 WITH held AS (
-    SELECT DISTINCT ticker_symbol, trade_date FROM raw_bars WHERE trade_date IS NOT NULL
+    SELECT DISTINCT ticker_symbol, trade_date FROM raw_bars WHERE trade_date <= DATE '2025-03-28'
 ),
 lives AS (
-    SELECT min(trade_date) AS first_date, max(trade_date) AS last_date
+    SELECT min(trade_date) AS first_date, max(trade_date) + 14 AS last_date
     FROM held
     GROUP BY ticker_symbol
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(trade_date), DATE '2025-03-28', INTERVAL 1 DAY))::DATE AS day
     FROM held
 ),
 counted AS (
