@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from barwright.cli import commands
-from barwright.defaults import INDEX_SYMBOL, KEY_PREFIX
+from barwright.defaults import FILES_PER_BATCH, INDEX_SYMBOL, KEY_PREFIX
 from barwright.registry import Query, named_queries, optional_parameters
 from barwright.sources.folder_table import MAX_ROWS_PER_FILE
 from barwright.sources.layouts import Layout
@@ -27,12 +27,13 @@ def build_parser() -> ArgumentParser:
     options = {
         commands.ingest: (_vendor_input, _delivery, _ingest_options),
         commands.scheduled: (_vendor_input, _delivery, _watchlist),
+        commands.nightly: (_vendor_input, _delivery, _watchlist, _published_table),
         commands.dispatch: (_messages, _requests, _dispatch_options),
         commands.refine: (_raw_lake, _refined_table),
         commands.refresh: (_requests, _raw_lake, _refined_table),
         commands.drift: (_raw_lake, _refined_table, _result),
         commands.follow_uploads: (_messages, _raw_lake, _refined_table, _pace),
-        commands.follow_quotes: (_quote_folder, _raw_lake, _layout, _pace),
+        commands.follow_quotes: (_quote_folder, _raw_lake, _announcements, _layout, _pace),
         commands.migrate: (_legacy_lake, _raw_lake, _layout),
         commands.compact: (_raw_lake, _compact_options),
         commands.purge: (_raw_lake, _refined_table, _retention),
@@ -69,9 +70,17 @@ def _delivery(parser: ArgumentParser) -> None:
     parser.add_argument("--destination", help="bucket or folder, as any Hadoop URI")
     parser.add_argument("--prefix", default=KEY_PREFIX, help="the lake's folder in the destination")
     parser.add_argument("--report", help="folder for the symbols and frames that gave no bars")
+    parser.add_argument("--log", help="folder for the write log; default: <destination>/loads")
+    parser.add_argument(
+        "--messages", help="folder in which writes are announced; default: <destination>/messages"
+    )
     _layout(parser)
 
 
+def _announcements(parser: ArgumentParser) -> None:
+    parser.add_argument("--messages", help="folder in which writes are announced")
+
+
 def _ingest_options(parser: ArgumentParser) -> None:
     tickers = parser.add_mutually_exclusive_group()
     tickers.add_argument("--tickers", nargs="*", default=[INDEX_SYMBOL], help="default: the index")
@@ -80,6 +89,7 @@ def _ingest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--local-output", help="trial lake, used instead of the destination")
     parser.add_argument("--overwrite", action="store_true", help="replace existing partitions")
     parser.add_argument("--dry-run", action="store_true", help="list objects instead of writing")
+    parser.add_argument("--output", help="new folder for that list; default: print all of it")
 
 
 def _watchlist(parser: ArgumentParser) -> None:
@@ -120,10 +130,14 @@ def _quote_folder(parser: ArgumentParser) -> None:
 
 
 def _refined_table(parser: ArgumentParser) -> None:
+    _published_table(parser)
+    _layout(parser)
+
+
+def _published_table(parser: ArgumentParser) -> None:
     parser.add_argument("--output-path", required=True, help="folder of the refined table")
     parser.add_argument("--database", required=True, help="its database in the catalog")
     parser.add_argument("--table", required=True, help="its name in the catalog")
-    _layout(parser)
 
 
 def _layout(parser: ArgumentParser) -> None:
@@ -132,7 +146,7 @@ def _layout(parser: ArgumentParser) -> None:
 
 def _pace(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="such as '1 minute'; default: stop once caught up")
-    parser.add_argument("--files-per-batch", type=int, help="default: all new files")
+    parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="at most")
 
 
 def _compact_options(parser: ArgumentParser) -> None:

@@ -2,19 +2,20 @@
 
 import logging
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.ingestion.job import ingest_frames, ingest_quotes
+from barwright.ingestion.job import IngestResult, ingest_frames, ingest_quotes
 from barwright.maintenance import compaction, migration, retention
 from barwright.notifications import dispatch as dispatching
 from barwright.notifications.dead_letters import dead_letters
 from barwright.plans.request import IngestRequest, WriteMode, default_range, scheduled_request
 from barwright.quality.reconcile import table_findings
-from barwright.refining.incremental import refresh_slugs
+from barwright.refining.end_to_end import refine_announced
 from barwright.refining.job import run_refine
+from barwright.refining.serving import serve_requests
 from barwright.registry import named_queries, optional_parameters
-from barwright.schemas import ddl
 from barwright.sources import files
 from barwright.sources.frame_files import read_frame_files
 from barwright.sources.lake import RawLake, read_lake
@@ -46,27 +47,24 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
         layout=options.layout,
         report_path=options.report,
     )
-    _land(spark, options, request)
+    result = _land(spark, options, request)
+    if request.write_mode is WriteMode.NONE:
+        _list_completely(result.objects(), options)
 
 
 def scheduled(spark: SparkSession, options: Namespace) -> None:
     """Replace the last week of the watchlist's bars in the raw lake."""
-    watchlist = options.tickers or read_as(spark, options.watchlist, "watchlist").select("symbol")
-    request = scheduled_request(
-        watchlist,
-        options.destination,
-        start=options.start,
-        end=options.end,
-        today=options.today,
-        prefix=options.prefix,
-        layout=options.layout,
-        report_path=options.report,
-    )
-    _land(spark, options, request)
+    _land(spark, options, _scheduled_request(spark, options))
+
+
+def nightly(spark: SparkSession, options: Namespace) -> None:
+    """Do the scheduled run, and refine what it and any stopped run before it announced."""
+    request = _land(spark, options, _scheduled_request(spark, options)).request
+    refine_announced(request.messages_path, request.lake_path, _refined_table(spark, options))
 
 
 def dispatch(spark: SparkSession, options: Namespace) -> None:
-    """Write a refine request for every upload message that announces an object."""
+    """Write a refine request for every new upload message that announces an object."""
     if options.format == "documents":
         messages = read_documents(spark, options.messages)
     else:
@@ -84,10 +82,9 @@ def refine(spark: SparkSession, options: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
-    """Serve any number of refine requests at once, refining only what has changed."""
-    requests = spark.read.schema(ddl(dispatching.REQUESTS)).parquet(options.requests)
-    slugs = dispatching.requested_slugs(requests)
-    refresh_slugs(read_lake(spark, options.raw_path), slugs, _refined_table(spark, options))
+    """Serve all refine requests that still wait at once, writing only what has changed."""
+    requests = read_as(spark, options.requests, "refine_requests")
+    serve_requests(requests, options.raw_path, _refined_table(spark, options))
 
 
 def drift(spark: SparkSession, options: Namespace) -> None:
@@ -111,7 +108,7 @@ def follow_uploads(spark: SparkSession, options: Namespace) -> None:
 def follow_quotes(spark: SparkSession, options: Namespace) -> None:
     """Land vendor lines as they arrive, the newest download of a bar winning."""
     lines = follow_folder(spark, options.input, "vendor_quotes", options.files_per_batch)
-    job = LandQuotes(RawLake(spark, options.raw_path, options.layout))
+    job = LandQuotes(RawLake(spark, options.raw_path, options.layout), options.messages)
     job.start(lines, options.every).awaitTermination()
 
 
@@ -153,7 +150,37 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _land(spark: SparkSession, options: Namespace, request: IngestRequest) -> None:
+def _list_completely(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+        return
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _scheduled_request(spark: SparkSession, options: Namespace) -> IngestRequest:
+    watchlist = options.tickers or read_as(spark, options.watchlist, "watchlist").select("symbol")
+    return scheduled_request(
+        watchlist,
+        options.destination,
+        start=options.start,
+        end=options.end,
+        today=options.today,
+        prefix=options.prefix,
+        layout=options.layout,
+        report_path=options.report,
+    )
+
+
+def _land(spark: SparkSession, options: Namespace, request: IngestRequest) -> IngestResult:
+    """A trial lake is logged and announced only on request."""
+    home = None if request.local_output else request.destination
+    request = replace(
+        request,
+        log_path=options.log or (home and files.join(home, "loads")),
+        messages_path=options.messages or (home and files.join(home, "messages")),
+    )
     path = options.input
     if options.format == "frames":
         result = ingest_frames(read_as(spark, path, "vendor_frames"), request)
@@ -164,8 +191,9 @@ def _land(spark: SparkSession, options: Namespace, request: IngestRequest) -> No
     else:
         lines = read_export(spark, path, options.format, options.symbol, options.date_format)
         result = ingest_quotes(lines, request)
-    if request.write_mode is WriteMode.NONE:
-        result.objects().show(truncate=False)
+    for action, count in result.record.groupBy("action").count().collect():
+        log.info("Partitions %s: %d", action, count)
+    return result
 
 
 def _refined_table(spark: SparkSession, options: Namespace) -> RefinedTable:

@@ -7,9 +7,11 @@ KEY_PREFIX = "raw"
 LOOKBACK_DAYS = 7
 REFINE_JOB_NAME = "refine-daily-bars"
 CATALOG_DATABASE = "barwright"
+FILES_PER_BATCH = 256
 
 # The days and moments of the named queries that need one.
 SCHEDULED_DAY = date(2025, 3, 28)
+FIRST_NIGHT = date(2025, 3, 27)
 FIRST_PUBLISHED_AT = datetime(2025, 3, 17)
 RANGE_START = date(2025, 2, 3)
 RANGE_END = date(2025, 2, 28)

@@ -7,24 +7,13 @@ from pyspark.sql import functions as F
 
 
 def reading_order(source: Column, place: Column) -> Column:
-    """A ``bar_id`` from the number of a download or file and a row's place in it, any ``int``.
+    """A ``bar_id`` from two ``int`` values: the number of a download or file, and a row's place.
 
-    One bigint instead of two columns keeps the choice of a day's first row a hash aggregate. Only
-    the low 32 bits of ``source`` count.
+    One bigint instead of two columns keeps the choice of a day's first row a hash aggregate.
     """
-    return F.shiftleft(source.cast("bigint"), 32) + (place.cast("bigint") + 2**31)
+    return F.shiftleft(source.cast("int").cast("bigint"), 32) + (place.cast("bigint") + 2**31)
 
 
 def row_hash(names: Collection[str]) -> Column:
     """A 64-bit hash of some columns. Null flags are hashed too, since the hash skips nulls."""
     return F.xxhash64(*names, *map(F.isnull, names))
-
-
-def digest(names: Collection[str]) -> Column:
-    """Aggregate: a number that changes whenever a group's rows do.
-
-    Pairs of equal rows cancel out in the exclusive or, so a sum is added. It is taken in doubles,
-    which cannot overflow; rounding can at worst make a huge group look changed when it is not.
-    """
-    each = row_hash(names)
-    return F.xxhash64(F.bit_xor(each), F.sum(F.shiftright(each, 32).cast("double")))

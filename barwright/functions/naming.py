@@ -8,6 +8,7 @@ from barwright.functions.cells import exact_date
 
 _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 _PARTITION_FOLDERS = r"/dt=(\d{4}-\d\d-\d\d/ticker=[^/]++)/data\.parquet\z"
+_EMPTY_SLUG = "%00"
 _DAY_LENGTH = len("yyyy-MM-dd")
 
 
@@ -27,6 +28,17 @@ def object_key(day: Column, ticker: Column, prefix: str = KEY_PREFIX) -> Column:
     return F.concat(F.lit(prefix), folders, F.lit("/data.parquet"))
 
 
+def announced_slug(ticker: Column) -> Column:
+    """The slug as it can stand in a key, which has no room for an empty one or a slash."""
+    return F.when(ticker == "", _EMPTY_SLUG).otherwise(F.replace(ticker, F.lit("/"), F.lit("%2F")))
+
+
+def slugs_meant(named: Column) -> Column:
+    """The slug in a key, and any other of which it is the :func:`announced_slug`."""
+    restored = F.replace(F.replace(named, F.lit("%2F"), F.lit("/")), F.lit(_EMPTY_SLUG))
+    return F.array_distinct(F.array(named, restored))
+
+
 def is_undecodable(key: Column) -> Column:
     """Whether a ``%`` in the URL-encoded key lacks its two hex digits."""
     return key.rlike(_BROKEN_ESCAPE)

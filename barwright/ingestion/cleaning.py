@@ -48,10 +48,14 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def as_landed(bars: DataFrame, landed_at: Column | None = None) -> DataFrame:
-    """Cleaned lines as rows of the lake: with a reading order, and landed now unless told when."""
+    """Cleaned lines as rows of the lake: with a reading order, and landed now unless told when.
+
+    Lines of several downloads that are to share a partition must bring their ``download_no``.
+    """
+    download = F.col("download_no") if "download_no" in bars.columns else F.lit(1)
     return bars.withColumns(
         {
-            "bar_id": reading_order(F.col("fetch_id"), F.col("line_no")),
+            "bar_id": reading_order(download, F.col("line_no")),
             "landed_at": clock.now() if landed_at is None else landed_at,
         }
     )

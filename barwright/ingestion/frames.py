@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import headings
-from barwright.schemas import CELL_OF
+from barwright.operators.ranking import numbered_within
+from barwright.schemas import CELL_OF, FETCH_ORDER
 
 
 def frame_lines(frames: DataFrame) -> DataFrame:
@@ -26,6 +27,13 @@ def frame_lines(frames: DataFrame) -> DataFrame:
     )
 
 
+def download_numbers(frames: DataFrame) -> DataFrame:
+    """Each frame's ``fetch_id`` and its ``download_no`` among its symbol's frames, oldest first."""
+    downloads = frames.select("symbol", "fetched_at", F.col("frame_id").alias("fetch_id"))
+    numbered = numbered_within(downloads, "symbol", FETCH_ORDER)
+    return numbered.groupBy("fetch_id").agg(F.min("place").alias("download_no"))
+
+
 def unusable_frames(frames: DataFrame) -> DataFrame:
     """The frames that cannot give a bar: those without lines and those without a date heading."""
     reason = F.when(F.size("cell_rows") == 0, "empty_frame").when(

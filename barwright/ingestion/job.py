@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import as_landed, clean_lines
-from barwright.ingestion.frames import frame_lines, unusable_frames
-from barwright.operators.joins import ValueList, lacking_key
+from barwright.ingestion.frames import download_numbers, frame_lines, unusable_frames
+from barwright.ingestion.write_log import WRITE_LOG, load_record, written
+from barwright.notifications.announce import announce
+from barwright.operators.joins import ValueList, join_on, lacking_key
 from barwright.operators.picking import has_huge_download, winning_download
 from barwright.plans.objects import planned_objects
 from barwright.plans.request import IngestRequest, WriteMode
 from barwright.schemas import LAKE, no_rows
+from barwright.sources.journal import read_journal
 from barwright.sources.lake import RawLake
-from barwright.sources.workspace import write_run
+from barwright.sources.workspace import checkpointed, write_run
 
 _SKIPPED = {"symbol": "string", "reason": "string", "frame_id": "bigint"}
 
@@ -25,11 +28,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestResult:
-    """What a run found: the selected ``bars``, and the symbols and frames it ``skipped``."""
+    """What a run found: the selected ``bars``, and the symbols and frames it ``skipped``.
+
+    A run that logs or announces its writes also has their ``record``, one row per partition.
+    """
 
     request: IngestRequest
     bars: DataFrame
     skipped: DataFrame
+    record: DataFrame
 
     def read_lake(self) -> DataFrame:
         """The rows of the run's lake as they are now."""
@@ -63,25 +70,48 @@ def ingest_frames(frames: DataFrame, request: IngestRequest) -> IngestResult:
     """Land whole vendor answers as one delivery: all their lines are kept side by side."""
     frames = _requested(frames, request)
     bars = _in_range(clean_lines(frame_lines(frames)), request)
-    return _run(request, bars, bars, [unusable_frames(frames)])
+    numbered = join_on(bars, download_numbers(frames), ["fetch_id"], "left")
+    return _run(request, bars, numbered, [unusable_frames(frames)])
 
 
 def _run(
     request: IngestRequest, bars: DataFrame, to_land: DataFrame, findings: list[DataFrame]
 ) -> IngestResult:
-    skipped = _report(request, bars, findings)
+    spark = bars.sparkSession
     if request.write_mode is WriteMode.NONE:
         log.info("Dry run or no destination: nothing is written")
-    elif bars.isEmpty():
+        skipped = _report(request, bars, findings)
+        return IngestResult(request, bars, skipped, no_rows(spark, WRITE_LOG))
+
+    lake = RawLake(spark, request.lake_path, request.layout)
+    expired = lake.expired(bars).selectExpr("ticker_symbol AS symbol", "'expired_days' AS reason")
+    skipped = _report(request, bars, [*findings, expired.distinct()])
+    if bars.isEmpty():
         log.warning("No bar is left to land")
+        return IngestResult(request, bars, skipped, no_rows(spark, WRITE_LOG))
+    record = _land(as_landed(lake.admitted(to_land)), lake, request)
+    return IngestResult(request, bars, skipped, record)
+
+
+def _land(bars: DataFrame, lake: RawLake, request: IngestRequest) -> DataFrame:
+    """Write, then announce, then store the record, so that a rerun makes up for any of them."""
+    replaces = request.write_mode is not WriteMode.SKIP_EXISTING
+    record = logged = no_rows(lake.spark, WRITE_LOG)
+    if request.log_path:
+        logged = read_journal(lake.spark, request.log_path, WRITE_LOG)
+    if request.log_path or request.messages_path:
+        lake.finish_pending()
+        bars, stored = checkpointed(bars), lake.read_days(request.start, request.end)
+        record = checkpointed(load_record(bars, stored, logged, replaces))
+
+    if replaces:
+        lake.replace_partitions(bars)
     else:
-        lake = RawLake(bars.sparkSession, request.lake_path, request.layout)
-        stamped = as_landed(to_land)
-        if request.write_mode is WriteMode.SKIP_EXISTING:
-            lake.add_missing(stamped, lambda: lake.read_days(request.start, request.end))
-        else:
-            lake.replace_partitions(stamped)
-    return IngestResult(request, bars, skipped)
+        lake.add_missing(bars, lambda: lake.read_days(request.start, request.end))
+    if request.messages_path and not written(record).isEmpty():
+        bucket = request.local_output or request.destination
+        announce(written(record), request.messages_path, bucket, request.prefix)
+    return write_run(record, request.log_path) if request.log_path else record
 
 
 def _report(request: IngestRequest, bars: DataFrame, findings: list[DataFrame]) -> DataFrame:

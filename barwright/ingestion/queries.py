@@ -1,29 +1,32 @@
 """Named ingestion jobs over a folder of input tables. Each writes to a workspace of its own."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.defaults import SCHEDULED_DAY
 from barwright.ingestion.frames import heading_map
 from barwright.ingestion.job import ingest_frames, ingest_quotes
 from barwright.ingestion.replay import replay_runs
+from barwright.operators.joins import having_key, lacking_key
 from barwright.plans.request import IngestRequest, scheduled_request
 from barwright.schemas import FILED_BAR
 from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout
-from barwright.sources.tables import fitting_layout, read_table
+from barwright.sources.tables import read_table
 from barwright.sources.workspace import Workspace
 
 
 def ingest_vendor_frames(
-    spark: SparkSession, sf_dir: str, layout: Layout | None = None
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY
 ) -> DataFrame:
     """Land all vendor answers, whatever their headings, in a new lake and return its rows."""
     workspace = Workspace(spark, "ingest_vendor_frames")
     request = IngestRequest(
         destination=workspace.root,
-        layout=layout or fitting_layout(spark, sf_dir, "vendor_frames"),
+        layout=layout,
         report_path=workspace.path("skipped"),
     )
     result = ingest_frames(read_table(spark, sf_dir, "vendor_frames"), request)
@@ -31,17 +34,41 @@ def ingest_vendor_frames(
 
 
 def ingest_skip_existing(
-    spark: SparkSession, sf_dir: str, layout: Layout | None = None
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY
 ) -> DataFrame:
     """Add vendor quotes to a copy of the lake, only where it lacks the day and ticker."""
     return _ingest_into_copy(spark, sf_dir, layout, overwrite=False)
 
 
-def ingest_overwrite(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
+def ingest_overwrite(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
     """Replace, in a copy of the lake, every day and ticker that the vendor delivered."""
     return _ingest_into_copy(spark, sf_dir, layout, overwrite=True)
 
 
+def ingest_write_log(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
+    """Run a skipping and then a replacing load on a copy of the lake and return their records."""
+    workspace = Workspace(spark, "ingest_write_log")
+    request = IngestRequest(
+        destination=workspace.root,
+        layout=layout,
+        log_path=workspace.path("loads"),
+        messages_path=workspace.path("messages"),
+    )
+    lake = RawLake(spark, request.lake_path, layout)
+    lake.overwrite_folders(read_table(spark, sf_dir, "raw_bars"))
+    lines = read_table(spark, sf_dir, "vendor_quotes")
+    replacing = read_table(spark, sf_dir, "ingestion_runs").where("overwrite_flag")
+    loads = [
+        ingest_quotes(lacking_key(lines, replacing, ["run_id"]), request),
+        ingest_quotes(having_key(lines, replacing, ["run_id"]), replace(request, overwrite=True)),
+    ]
+    first, second = (
+        load.record.select(F.lit(number).alias("load_no"), "*")
+        for number, load in enumerate(loads, 1)
+    )
+    return first.union(second)
+
+
 def ingest_scheduled_week(
     spark: SparkSession, sf_dir: str, today: date = SCHEDULED_DAY
 ) -> DataFrame:
@@ -57,13 +84,13 @@ def ingest_scheduled_week(
     return result.read_lake().select(*FILED_BAR)
 
 
-def ingest_replay_runs(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
+def ingest_replay_runs(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
     """Rebuild all destinations from the run log and tell which download each object holds."""
     return replay_runs(
         read_table(spark, sf_dir, "ingestion_runs"),
         read_table(spark, sf_dir, "vendor_quotes"),
         Workspace(spark, "ingest_replay_runs").path("lakes"),
-        layout or fitting_layout(spark, sf_dir, "vendor_quotes"),
+        layout,
     )
 
 
@@ -73,12 +100,12 @@ def vendor_heading_map(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _ingest_into_copy(
-    spark: SparkSession, sf_dir: str, layout: Layout | None, overwrite: bool
+    spark: SparkSession, sf_dir: str, layout: Layout, overwrite: bool
 ) -> DataFrame:
     request = IngestRequest(
         destination=Workspace(spark, "ingest").root,
         overwrite=overwrite,
-        layout=layout or fitting_layout(spark, sf_dir, "raw_bars"),
+        layout=layout,
     )
     lake = RawLake(spark, request.lake_path, request.layout)
     lake.overwrite_folders(read_table(spark, sf_dir, "raw_bars"))

@@ -12,12 +12,12 @@ from barwright.sources.workspace import checkpointed
 
 
 def migrate(legacy: DataFrame, lake: RawLake) -> DataFrame:
-    """Add the legacy rows of partitions that the lake lacks, and return them.
+    """Add the legacy rows of partitions that the lake lacks, unless expired, and return them.
 
     They keep their ``bar_id``, so the same row of a repeated day comes first as before.
     """
     lake.finish_pending()
-    added = checkpointed(rows_to_migrate(legacy, lake.read()))
+    added = checkpointed(rows_to_migrate(lake.admitted(legacy), lake.read()))
     as_stored = {"bar_id": F.col("legacy_bar_id"), "landed_at": clock.now()}
     lake.add_missing(added.withColumns(as_stored))
     return added

@@ -9,12 +9,12 @@ from barwright.refining.daily import refine
 from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
-from barwright.sources.tables import fitting_layout, read_table
+from barwright.sources.tables import read_table
 from barwright.sources.workspace import Workspace
 
 
 def migrate_legacy_lake(
-    spark: SparkSession, sf_dir: str, layout: Layout | None = None
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY
 ) -> DataFrame:
     """Merge the older lake into the current one and return the rows that this adds."""
     lake = _copy_of_lake(Workspace(spark, "migrate_legacy_lake"), sf_dir, layout)
@@ -28,7 +28,7 @@ def compact_raw_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refine_rebuild_after_purge(
-    spark: SparkSession, sf_dir: str, layout: Layout | None = None
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY
 ) -> DataFrame:
     """Publish the lake, purge its oldest month and return the table rebuilt without it."""
     workspace = Workspace(spark, "rebuild_after_purge")
@@ -44,9 +44,8 @@ def refine_rebuild_after_purge(
     return table.read()
 
 
-def _copy_of_lake(workspace: Workspace, sf_dir: str, layout: Layout | None) -> RawLake:
+def _copy_of_lake(workspace: Workspace, sf_dir: str, layout: Layout) -> RawLake:
     spark = workspace.spark
-    layout = layout or fitting_layout(spark, sf_dir, "raw_bars")
     lake = RawLake(spark, workspace.path("raw"), layout)
     lake.overwrite_folders(read_table(spark, sf_dir, "raw_bars"))
     return lake

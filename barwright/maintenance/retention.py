@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from barwright.refining.daily import refine
+from barwright.refining.job import publish_lake
 from barwright.sources import files
 from barwright.sources.lake import RawLake
 from barwright.sources.refined_table import RefinedTable
@@ -31,7 +31,7 @@ def purge_and_rebuild(
         raise FileNotFoundError(f"There is no raw lake at {lake.root}")
     first_kept = first_kept or _after_oldest_month(lake)
     expired = lake.expire_before(first_kept) if first_kept else []
-    return ExpiredFolders(raw=expired, refined=table.replace_all(refine(lake.read())))
+    return ExpiredFolders(raw=expired, refined=publish_lake(lake.read(), table))
 
 
 def _after_oldest_month(lake: RawLake) -> date | None:

@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from barwright.defaults import KEY_PREFIX
 from barwright.functions import clock, naming, payloads
 from barwright.operators.skew import over_all_cores
+from barwright.schemas import UPLOAD_NOTIFICATIONS
+from barwright.sources.journal import add_to_journal
+
+
+def announce(bars: DataFrame, path: str, bucket: str, prefix: str = KEY_PREFIX) -> None:
+    """Add messages about the partitions of ``bars`` to a folder that refine jobs follow."""
+    add_to_journal(upload_messages(bars, bucket, prefix), path, UPLOAD_NOTIFICATIONS)
 
 
 def upload_messages(bars: DataFrame, bucket: str, prefix: str = KEY_PREFIX) -> DataFrame:
@@ -13,7 +20,8 @@ def upload_messages(bars: DataFrame, bucket: str, prefix: str = KEY_PREFIX) -> D
 
     A message covers one ticker and month, so it has at most 31 records.
     """
-    keys = F.transform("days", lambda day: naming.object_key(day, F.col("ticker"), prefix))
+    slug = naming.announced_slug(F.col("ticker"))
+    keys = F.transform("days", lambda day: naming.object_key(day, slug, prefix))
     sent_at = clock.now()
     months = bars.groupBy("ticker", F.trunc("dt", "month").alias("month")).agg(
         F.sort_array(F.collect_set("dt")).alias("days")

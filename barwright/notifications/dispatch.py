@@ -6,19 +6,15 @@ from pyspark.sql import functions as F
 from barwright.functions import payloads
 from barwright.functions.evaluation import evaluated_once
 from barwright.notifications.records import with_partition
-from barwright.sources.workspace import write_run
+from barwright.operators.joins import lacking_key
+from barwright.schemas import PARTITION_KEY, REFINE_REQUESTS
+from barwright.sources.journal import add_to_journal, read_journal
 
 STARTED = "started"
 IGNORED = "ignored"
 
-REQUESTS = {
-    "message_id": "bigint",
-    "job_name": "string",
-    "object_count": "bigint",
-    "manifest": "string",
-}
-
-_MANIFEST = "array<struct<bucket: string, key: string>>"
+# A request has the id of the message that led to it.
+REQUESTS = {**REFINE_REQUESTS, "job_name": "string", "object_count": "bigint"}
 
 
 def outcomes(notifications: DataFrame) -> DataFrame:
@@ -35,15 +31,32 @@ def outcomes(notifications: DataFrame) -> DataFrame:
 
 
 def dispatch(notifications: DataFrame, job_name: str | None, requests_path: str) -> DataFrame:
-    """Write a refine request for each started delivery and return the stored requests."""
+    """Request a refine for each started delivery of a message that no earlier call dispatched.
+
+    Returns the new requests.
+    """
+    spark = notifications.sparkSession
+    earlier = read_journal(spark, requests_path, REQUESTS).select("request_id")
+    fresh = lacking_key(notifications, earlier.toDF("message_id"), ["message_id"])
+    request_refines(outcomes(fresh), job_name, requests_path)
+    return lacking_key(read_journal(spark, requests_path, REQUESTS), earlier, ["request_id"])
+
+
+def request_refines(decided: DataFrame, job_name: str | None, requests_path: str) -> None:
+    """Write a refine request for each of the :func:`outcomes` that is started."""
     if not job_name:
         raise ValueError("The name of the refine job is not configured")
-    started = outcomes(notifications).where(F.col("status") == STARTED)
-    requests = started.withColumn("job_name", F.lit(job_name)).select(*REQUESTS)
-    return write_run(requests, requests_path)
+    requests = decided.where(F.col("status") == STARTED).withColumn("job_name", F.lit(job_name))
+    names = {"message_id": "request_id", "sent_at": "requested_at"}
+    add_to_journal(requests.withColumnsRenamed(names), requests_path, REQUESTS)
+
+
+def requested_partitions(requests: DataFrame) -> DataFrame:
+    """The lake partitions in the requests' manifests. A malformed manifest names none."""
+    keys = F.explode(payloads.manifest_keys(F.col("manifest"))).alias("object_key")
+    return with_partition(requests.select(keys)).select(*PARTITION_KEY).dropna()
 
 
 def requested_slugs(requests: DataFrame) -> DataFrame:
-    """The distinct slugs, as ``ticker``, of the lake partitions in the requests' manifests."""
-    keys = F.explode(F.from_json("manifest", _MANIFEST)["key"]).alias("object_key")
-    return with_partition(requests.select(keys)).select("ticker").dropna().distinct()
+    """The distinct slugs, as ``ticker``, of the :func:`requested_partitions`."""
+    return requested_partitions(requests).select("ticker").distinct()

@@ -3,17 +3,6 @@ WITH records AS (
     SELECT DISTINCT message_id, sent_at, generate_subscripts(records, 1)::INTEGER AS record_pos,
            unnest(records).bucket AS bucket_name, unnest(records).key AS object_key
     FROM {{parsed_messages}}
-),
-decoded AS (
-    SELECT *,
-           contains(regexp_replace(object_key, '%[0-9A-Fa-f]{2}', '', 'g'), '%') AS undecodable,
-           regexp_extract(
-               CASE WHEN NOT undecodable THEN try(url_decode(replace(object_key, '+', ' '))) END,
-               '/dt=(\d{4}-\d\d-\d\d)/ticker=([^/]+)/data\.parquet$', ['day', 'slug']) AS folders
-    FROM records
 )
-SELECT * EXCLUDE (folders),
-       coalesce(bucket_name <> '' AND object_key <> '', false) AS is_valid,
-       TRY_CAST(folders.day AS DATE) AS dt,
-       CASE WHEN dt IS NOT NULL THEN folders.slug END AS ticker
-FROM decoded
+SELECT *, coalesce(bucket_name <> '' AND object_key <> '', false) AS is_valid
+FROM {{decoded_keys of records}}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.defaults import REFINE_JOB_NAME
 from barwright.notifications.dead_letters import dead_letters
-from barwright.notifications.dispatch import dispatch, outcomes
+from barwright.notifications.dispatch import outcomes, request_refines
 from barwright.sources.tables import read_table
 from barwright.sources.workspace import Workspace
 
@@ -13,9 +13,11 @@ def dispatch_upload_notifications(
     spark: SparkSession, sf_dir: str, job_name: str | None = REFINE_JOB_NAME
 ) -> DataFrame:
     """Request a refine run per useful upload message and return every delivery's outcome."""
-    notifications = read_table(spark, sf_dir, "upload_notifications")
-    dispatch(notifications, job_name, Workspace(spark, "dispatch").path("refine_requests"))
-    return outcomes(notifications).drop("sent_at")
+    workspace = Workspace(spark, "dispatch")
+    decided = outcomes(read_table(spark, sf_dir, "upload_notifications"))
+    decided = workspace.store(decided, "outcomes")
+    request_refines(decided, job_name, workspace.path("refine_requests"))
+    return decided.drop("sent_at")
 
 
 def notification_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:

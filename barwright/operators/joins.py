@@ -64,6 +64,11 @@ class ValueList:
         else:
             self._values = values.distinct()
 
+    @property
+    def literals(self) -> set[str] | None:
+        """The values, if they are few enough to have been collected."""
+        return None if isinstance(self._values, DataFrame) else self._values
+
     def filter(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is among the values."""
         if isinstance(self._values, DataFrame):

@@ -38,3 +38,10 @@ def ranked_with_totals(
         (F.col("total_before") + F.sum(value).over(so_far)).alias("running_total"),
         "group_total",
     )
+
+
+def numbered_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``place``: a row's number, from 1, in the order of a group of any size."""
+    counted = rows.withColumn("one", F.lit(1))
+    ranked = ranked_with_totals(counted, group, [*map(F.col, order)], "one")
+    return ranked.select(*rows.columns, "place")

@@ -36,6 +36,8 @@ class IngestRequest:
         local_output: A trial lake. It is used instead of ``destination`` and always replaces.
         layout: The folders of a new lake; one that exists keeps its own.
         report_path: A folder for the list of symbols and frames that gave no bars.
+        log_path: A folder for the record of the partitions created, replaced and skipped.
+        messages_path: A folder for upload messages about the partitions written.
     """
 
     destination: str | None = None
@@ -48,6 +50,8 @@ class IngestRequest:
     local_output: str | None = None
     layout: Layout | None = None
     report_path: str | None = None
+    log_path: str | None = None
+    messages_path: str | None = None
 
     def __post_init__(self) -> None:
         if self.start and self.end and self.start > self.end:

@@ -1,52 +1,61 @@
-"""The three jobs in a row: ingest, announce and dispatch, refine."""
+"""The nightly cycle: ingest and announce, dispatch, refine."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from barwright.defaults import REFINE_JOB_NAME
-from barwright.ingestion.job import ingest_quotes
-from barwright.notifications.announce import upload_messages
-from barwright.notifications.dispatch import dispatch, requested_slugs
-from barwright.operators.joins import having_key
+from barwright.ingestion.job import IngestResult, ingest_quotes
+from barwright.notifications.dispatch import REQUESTS, dispatch, requested_partitions
 from barwright.plans.request import IngestRequest, WriteMode
-from barwright.refining.daily import refine
-from barwright.refining.incremental import refresh_slugs
+from barwright.refining.incremental import refresh_partitions
+from barwright.refining.job import publish_lake
+from barwright.refining.serving import serving
+from barwright.schemas import UPLOAD_NOTIFICATIONS
 from barwright.sources import files
+from barwright.sources.journal import read_journal
 from barwright.sources.lake import read_lake
 from barwright.sources.refined_table import RefinedTable
-from barwright.sources.workspace import write_run
 
 log = logging.getLogger(__name__)
 
 
-def run_end_to_end(
-    lines: DataFrame,
-    request: IngestRequest,
-    messages_path: str,
-    target: RefinedTable,
-    job_name: str = REFINE_JOB_NAME,
-) -> DataFrame:
-    """Take vendor lines all the way to the published table and return its rows.
+def run_night(lines: DataFrame, request: IngestRequest, target: RefinedTable) -> IngestResult:
+    """Land vendor lines, and let the messages about them bring the published table up to date.
 
-    Each stage reads what the one before it stored, and can be repeated. Whatever the lake holds
-    from these downloads is announced, since a stopped run may have landed it unannounced. The
-    first run refines the whole lake; later ones only the tickers in their manifests.
+    Each stage reads what the one before it stored, so a night that stopped anywhere can be rerun.
     """
+    if not request.messages_path:
+        raise ValueError("A night needs a folder for its upload messages")
     landed = ingest_quotes(lines, request)
-    if request.write_mode is WriteMode.NONE:
-        return target.read()
-
-    bucket = request.local_output or request.destination
-    uploaded = having_key(landed.read_range(), lines, ["fetch_id"])
-    messages = upload_messages(uploaded, bucket, request.prefix)
-    notifications = write_run(messages, files.join(messages_path, "notifications"))
-    requests = dispatch(notifications, job_name, files.join(messages_path, "refine_requests"))
-
-    if requests.isEmpty():
-        log.warning("No upload was announced; the refine job is not started")
-    elif target.was_published_whole():
-        refresh_slugs(read_lake(target.spark, request.lake_path), requested_slugs(requests), target)
-    else:
-        target.replace_all(refine(read_lake(target.spark, request.lake_path)))
+    if request.write_mode is not WriteMode.NONE:
+        refine_announced(request.messages_path, request.lake_path, target)
+    return landed
+
+
+def run_end_to_end(
+    lines: DataFrame, request: IngestRequest, messages_path: str, target: RefinedTable
+) -> DataFrame:
+    """Take vendor lines all the way to the published table and return its rows."""
+    run_night(lines, replace(request, messages_path=messages_path), target)
     return target.read()
+
+
+def refine_announced(messages_path: str, raw_path: str, target: RefinedTable) -> None:
+    """Turn new upload messages into requests, kept beside them, and serve all that still wait.
+
+    The first run refines the whole lake. Later ones refine each named ticker from its first named
+    day on, so every write to the lake must be announced in this folder.
+    """
+    spark, requests_path = target.spark, files.join(messages_path, "_requests")
+    messages = read_journal(spark, messages_path, UPLOAD_NOTIFICATIONS)
+    dispatch(messages, REFINE_JOB_NAME, requests_path)
+    with serving(read_journal(spark, requests_path, REQUESTS), target) as waiting:
+        if target.was_published_whole():
+            target.register()
+            refresh_partitions(raw_path, requested_partitions(waiting), target)
+        elif waiting.isEmpty():
+            log.warning("No upload was announced; the refine job is not started")
+        else:
+            publish_lake(read_lake(spark, raw_path), target)

@@ -1,26 +1,22 @@
-"""Keeping the refined table current without refining whole histories again."""
+"""Keeping the refined table current without refining the whole lake again."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions import naming
-from barwright.functions.identity import digest
 from barwright.operators.differences import differences
 from barwright.operators.history import last_rows
-from barwright.operators.joins import ValueList, join_on
+from barwright.operators.joins import ValueList, having_key, join_on
 from barwright.refining.daily import AVERAGE_ROWS, standardise
+from barwright.refining.filings import Filings
 from barwright.refining.tails import UNDATED, Tails, day_number
-from barwright.schemas import REFINED
-from barwright.sources import files
-from barwright.sources.folder_table import FolderTable
-from barwright.sources.layouts import folders_by_hash
+from barwright.schemas import REFINED, no_rows
+from barwright.sources.lake import read_lake
 from barwright.sources.refined_table import RefinedTable
 from barwright.sources.workspace import checkpointed
 
-STRETCH_DAYS = 32
-
-_DIGESTS = {"ticker": "string", "since": "bigint", "digest": "bigint"}
-_STRETCH = ("ticker", "since")
+# Averages that are closer than this differ only by the order in which they were summed.
+AVERAGE_TOLERANCE = 1e-9
 
 
 def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> DataFrame:
@@ -31,7 +27,9 @@ def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> Dat
     """
     raw = standardise(raw)
     target.finish_pending()
-    published = target.read()
+    published, filings = target.read(), Filings(target)
+    if filings.cover_the_lake():
+        filings.note_lake(raw.where(arrived))
     tails = Tails(raw.where(arrived).groupBy(_symbol()).agg(F.min(day_number()).alias("since")))
     affected = (
         tails.refine(raw, published, F.bool_or(arrived).alias("arrived"))
@@ -48,54 +46,69 @@ def merge_arrivals(raw: DataFrame, arrived: Column, target: RefinedTable) -> Dat
     return changes
 
 
-def refresh_slugs(raw: DataFrame, slugs: DataFrame, target: RefinedTable) -> None:
-    """Make the table right for every symbol that has a raw row under one of the slugs.
+def refresh_slugs(lake: str | DataFrame, slugs: DataFrame, target: RefinedTable) -> DataFrame:
+    """Make the table right for every symbol that is or was stored under one of the slugs.
 
-    Beside the table lie digests of the raw rows that it was refined from, one per symbol and
-    stretch of days. Comparing them with the lake finds every change, also one whose message was
-    lost, and a backlog that names a symbol again and again refines it once. They are written last,
-    so after a stop the work is at worst done again.
+    Their whole histories are compared with what is published, so a change is found even if its
+    own message was lost. Returns the table's ``differences``, which are all that is written.
     """
-    target.finish_pending()
-    path, folders = files.join(target.root, "_digests"), folders_by_hash("ticker", 1)
-    store = FolderTable(target.spark, path, _DIGESTS, _STRETCH, folders)
-    raw, known = standardise(raw), store.read()
+    named = slugs.toDF("ticker").withColumn("dt", F.lit(None).cast("date"))
+    return refresh_partitions(lake, named, target)
 
-    symbols = checkpointed(_symbols_under(ValueList(slugs), raw, known))
-    changed = checkpointed(_changed_digests(symbols, raw, known))
-    tails = Tails(changed.groupBy("ticker").agg(F.min("since").alias("since")))
-    if tails.is_empty:
-        return
 
-    published = target.read()
-    target.replace_selection(tails.within(published), tails.refine(raw, published).select(*REFINED))
-    store.overwrite_folders(changed.unionByName(join_on(known, changed, _STRETCH, "left_anti")))
+def refresh_partitions(lake: str | DataFrame, named: DataFrame, target: RefinedTable) -> DataFrame:
+    """As :func:`refresh_slugs`, trusting that nothing changed before a slug's earliest ``dt``.
+
+    ``lake`` is the lake's path or its rows. Only the slugs concerned are read from it, and but for
+    symbols with misfiled rows only the days from the first named one on.
+    """
 
+    def read(slugs: ValueList | None = None) -> DataFrame:
+        if isinstance(lake, str):
+            return standardise(read_lake(target.spark, lake, slugs))
+        return standardise(slugs.filter(lake, "ticker") if slugs else lake)
 
-def _symbols_under(slugs: ValueList, raw: DataFrame, known: DataFrame) -> DataFrame:
-    """Known symbols count too, since another with the same slug can displace all their rows."""
-    refined = known.select("ticker", naming.slug(F.col("ticker")))
-    filed = raw.select("ticker_symbol", "ticker").union(refined)
-    return slugs.filter(filed, "ticker").select(_symbol()).distinct()
+    named = named.groupBy("ticker").agg(F.min(day_number("dt")).alias("since"))
+    named = checkpointed(named.withColumn("ticker", F.explode(naming.slugs_meant(F.col("ticker")))))
+    slugs = ValueList(named.select("ticker"))
+    if slugs.literals == set():
+        return _no_changes(target)
 
+    target.finish_pending()
+    filings = Filings(target)
+    if not filings.cover_the_lake():
+        filings.note_lake(read())
+    filed = filings.under(slugs, read(slugs))
+    starts = filed.join(named, "ticker").select("ticker_symbol", "since")
+    strays = having_key(filings.misfiled(), starts, ["ticker_symbol"])
+    starts = starts.union(strays.select("ticker_symbol", F.lit(UNDATED)))
+    tails = Tails(starts.groupBy(_symbol()).agg(F.min("since").alias("since")))
+    if tails.is_empty:
+        return _no_changes(target)
 
-def _changed_digests(symbols: DataFrame, raw: DataFrame, known: DataFrame) -> DataFrame:
-    """The symbols' digests where they differ from the known ones; null where all rows are gone.
+    homes = tails.starts.select(naming.slug(F.col("ticker"))).union(strays.select("ticker"))
+    published = target.read()
+    refined = tails.refine(read(ValueList(homes.toDF("slug").distinct())), published, filed_by="dt")
+    return target.replace_selection(tails.within(published), refined.select(*REFINED))
 
-    Every symbol has an empty stretch before all days, so a new one is refined from its very start.
-    """
-    named = ValueList(symbols)
-    first_day = day_number() - F.pmod(day_number(), F.lit(STRETCH_DAYS))
-    current = (
-        named.filter(raw, "ticker_symbol")
-        .groupBy(_symbol(), first_day.alias("since"))
-        .agg(digest(raw.columns).alias("digest"))
-        .union(symbols.select("ticker", F.lit(UNDATED - STRETCH_DAYS), F.lit(0)))
+
+def labelled_changes(changes: DataFrame) -> DataFrame:
+    """A refresh's differences as rows ``inserted``, ``changed``, or ``deleted`` with old values."""
+    old, new = F.col("old"), F.col("new")
+    only_rounding = (F.abs(old["close_ma_5"] - new["close_ma_5"]) < AVERAGE_TOLERANCE) & (
+        old.dropFields("close_ma_5") == new.dropFields("close_ma_5")
     )
-    return differences(named.filter(known, "ticker"), current, _STRETCH).select(
-        *(F.coalesce("new", "old")[name].alias(name) for name in _STRETCH), "new.digest"
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("changed")
+    return (
+        changes.where(~only_rounding.eqNullSafe(True))
+        .select(F.coalesce(new, old).alias("row"), kind.alias("change_kind"))
+        .select("row.*", "change_kind")
     )
 
 
+def _no_changes(target: RefinedTable) -> DataFrame:
+    return differences(*[no_rows(target.spark, REFINED)] * 2, target.key)
+
+
 def _symbol() -> Column:
     return F.col("ticker_symbol").alias("ticker")

@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.refining.daily import refine
+from barwright.refining.daily import refine, standardise
+from barwright.refining.filings import Filings
 from barwright.sources.lake import read_lake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
@@ -29,5 +30,12 @@ def run_refine(
     if raw.isEmpty():
         log.warning("The lake at %s is empty; nothing is published", raw_path)
     else:
-        target.replace_all(refine(raw))
+        publish_lake(raw, target)
     return target.read()
+
+
+def publish_lake(raw: DataFrame, target: RefinedTable) -> list[str]:
+    """Make the table that of a whole lake, ready for refreshes. Returns the folders it dropped."""
+    target.finish_pending()
+    Filings(target).note_lake(standardise(raw))
+    return target.replace_all(refine(raw))

@@ -5,37 +5,39 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.defaults import FIRST_PUBLISHED_AT, RANGE_END, RANGE_START
-from barwright.functions import clock
-from barwright.operators.joins import join_on
+from barwright.defaults import FIRST_NIGHT, FIRST_PUBLISHED_AT, RANGE_END, RANGE_START
+from barwright.functions import clock, naming
+from barwright.maintenance.changes import apply_changes
+from barwright.operators.joins import having_key, join_on
 from barwright.plans.request import IngestRequest
 from barwright.quality.rules import trusted_bars
 from barwright.refining.daily import refine, refine_range
-from barwright.refining.end_to_end import run_end_to_end
-from barwright.refining.incremental import merge_arrivals
-from barwright.refining.job import run_refine
+from barwright.refining.end_to_end import run_end_to_end, run_night
+from barwright.refining.incremental import labelled_changes, merge_arrivals
+from barwright.refining.job import publish_lake, run_refine
 from barwright.refining.point_in_time import as_first_published
+from barwright.refining.serving import serve_requests
 from barwright.schemas import REFINED
 from barwright.sources.catalog import workspace_database
+from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
-from barwright.sources.tables import fitting_layout, read_table, table_path
+from barwright.sources.tables import read_table, table_path
 from barwright.sources.workspace import Workspace
 
 
-def refine_daily_bars(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
+def refine_daily_bars(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
     """Refine the raw lake, publish it in the catalog and return the published rows."""
     return _publish(spark, sf_dir, "raw_bars", layout)
 
 
-def refine_legacy_lake(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
+def refine_legacy_lake(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
     """Refine and publish the older lake, which has only slugs and keeps its dates as text."""
     return _publish(spark, sf_dir, "legacy_bars", layout)
 
 
-def quotes_end_to_end(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
+def quotes_end_to_end(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
     """Land all vendor quotes, announce the uploads and publish the refined table."""
-    layout = layout or fitting_layout(spark, sf_dir, "vendor_quotes")
     workspace = Workspace(spark, "quotes_end_to_end")
     return run_end_to_end(
         read_table(spark, sf_dir, "vendor_quotes"),
@@ -45,16 +47,57 @@ def quotes_end_to_end(spark: SparkSession, sf_dir: str, layout: Layout | None =
     )
 
 
+def nightly_ingest_refresh(
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY, start: date = FIRST_NIGHT
+) -> DataFrame:
+    """Run two nights on a live lake and return the histories of the tickers that each one wrote."""
+    workspace = Workspace(spark, "nightly")
+    request = IngestRequest(
+        workspace.root, overwrite=True, layout=layout, messages_path=workspace.path("messages")
+    )
+    table = RefinedTable.in_workspace(workspace, layout)
+    lines = read_table(spark, sf_dir, "vendor_quotes")
+    night_of_line = F.sign(F.datediff(F.col("fetched_at").cast("date"), F.lit(start))) + 1
+    closes, trend = [*table.key, "closing_price"], ["close_ma_5", "close_delta"]
+
+    nights, before = [], None
+    for night_no in range(3):
+        landed = run_night(lines.where(night_of_line == night_no), request, table)
+        published = workspace.store(table.read().select(*closes, *trend), f"night_{night_no}")
+        if before is not None:
+            slugs = landed.record.select(F.col("ticker").alias("slug"))
+            rows = published.withColumn("slug", naming.slug(F.col("ticker")))
+            rows = join_on(having_key(rows, slugs, ["slug"]), before, table.key, "left")
+            night = F.lit(night_no).alias("night_no")
+            nights.append(rows.select(night, *closes, "earlier_close", *trend))
+        before = published.select(*table.key, F.col("closing_price").alias("earlier_close"))
+    return nights[0].union(nights[1])
+
+
+def refresh_from_manifests(
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY
+) -> DataFrame:
+    """Publish the lake, change it, serve the stored requests and return what that changed."""
+    workspace = Workspace(spark, "refresh_from_manifests")
+    lake = RawLake(spark, workspace.path("raw"), layout)
+    lake.overwrite_folders(read_table(spark, sf_dir, "raw_bars"))
+    table = RefinedTable.in_workspace(workspace, layout)
+    publish_lake(lake.read(), table)
+
+    apply_changes(read_table(spark, sf_dir, "lake_changes"), lake)
+    requests = read_table(spark, sf_dir, "refine_requests")
+    return labelled_changes(serve_requests(requests, lake.root, table))
+
+
 def refine_late_arrivals(
     spark: SparkSession,
     sf_dir: str,
-    layout: Layout | None = None,
+    layout: Layout = Layout.DAY,
     published_at: datetime = FIRST_PUBLISHED_AT,
 ) -> DataFrame:
     """Publish the lake as of a moment, merge what landed since and return the affected rows."""
     raw = read_table(spark, sf_dir, "raw_bars")
     arrived = F.col("landed_at") >= clock.moment(published_at)
-    layout = layout or fitting_layout(spark, sf_dir, "raw_bars")
     table = RefinedTable.in_workspace(Workspace(spark, "refine_late_arrivals"), layout)
     table.replace_all(refine(raw.where(~arrived)))
     return merge_arrivals(raw, arrived, table)
@@ -63,12 +106,11 @@ def refine_late_arrivals(
 def sync_refined_catalog(
     spark: SparkSession,
     sf_dir: str,
-    layout: Layout | None = None,
+    layout: Layout = Layout.DAY,
     published_at: datetime = FIRST_PUBLISHED_AT,
 ) -> DataFrame:
     """Upgrade a table published without ``close_delta`` and count, per day, what it gained."""
     raw = read_table(spark, sf_dir, "raw_bars")
-    layout = layout or fitting_layout(spark, sf_dir, "raw_bars")
     workspace = Workspace(spark, "sync_refined_catalog")
 
     older_schema = {name: kind for name, kind in REFINED.items() if name != "close_delta"}
@@ -107,7 +149,7 @@ def refine_validated_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refine(trusted_bars(read_table(spark, sf_dir, "raw_bars")))
 
 
-def _publish(spark: SparkSession, sf_dir: str, lake: str, layout: Layout | None) -> DataFrame:
+def _publish(spark: SparkSession, sf_dir: str, lake: str, layout: Layout) -> DataFrame:
     workspace = Workspace(spark, f"refined_{lake}")
     return run_refine(
         spark,
@@ -115,5 +157,5 @@ def _publish(spark: SparkSession, sf_dir: str, lake: str, layout: Layout | None)
         output_path=workspace.path("refined"),
         database=workspace_database(spark),
         table=workspace.name,
-        layout=layout or fitting_layout(spark, sf_dir, lake),
+        layout=layout,
     )

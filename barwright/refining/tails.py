@@ -1,64 +1,112 @@
 """Refining only the ends of histories.
 
 Averages and deltas only look back. So a ticker can be refined from its first changed day on, with
-the four rows before that taken from the published table. What is shuffled then grows with the
-change and not with the lake.
+the four rows before that taken from the published table. What is read and shuffled then grows with
+the change and not with the lake.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.joins import MAX_LITERAL_VALUES, broadcast_if_small, is_among, join_on
+from barwright.operators.joins import (
+    MAX_LITERAL_VALUES,
+    broadcast_if_small,
+    is_among,
+    join_on,
+    lacking_key,
+)
 from barwright.refining.daily import AVERAGE_ROWS, collapse_days, with_trend
 from barwright.sources.workspace import checkpointed
 
 UNDATED = -(2**32)
 
+# Nearly every ticker has four rows within so many days. Only the others are searched further back.
+LEAD_IN_DAYS = 14
 
-def day_number() -> Column:
-    """``trade_date`` as a number, which for a row without one is lower than that of any day."""
-    return F.coalesce(F.unix_date("trade_date"), F.lit(UNDATED))
+
+def day_number(name: str = "trade_date") -> Column:
+    """A date as a number, which for a row without one is lower than that of any day."""
+    return F.coalesce(F.unix_date(name), F.lit(UNDATED))
 
 
 class Tails:
     """For each ``ticker`` of ``starts``, its rows from the :func:`day_number` ``since`` on.
 
-    The earliest start and, if they are few, the tickers are also stated as filters. These reach
-    the scans and let them skip the files that hold nothing of interest.
+    Most tails start on a recent day, while a few reach far back. Scans are therefore cut in two:
+    recent folders are read whole, and older ones only for a list of the earliest tickers.
     """
 
     def __init__(self, starts: DataFrame, max_literals: int = MAX_LITERAL_VALUES):
-        starts = checkpointed(starts)
-        earliest = starts.orderBy("since").take(max_literals + 1)
+        self.starts = checkpointed(starts)
+        earliest = self.starts.orderBy("since").take(max_literals + 1)
+        listed, unlisted = earliest[:max_literals], earliest[max_literals:]
         self.is_empty = not earliest
         self._first_day = earliest[0].since if earliest else UNDATED
-        tickers = {row.ticker for row in earliest}
-        if len(tickers) <= max_literals and None not in tickers:
-            self._is_listed = is_among("ticker", tickers)
-            self._starts = F.broadcast(starts)
-        else:
-            self._is_listed = F.lit(True)
-            self._starts = broadcast_if_small(starts)
-
-    def within(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in the tails."""
-        if self._first_day > UNDATED:
-            rows = rows.where(F.col("trade_date") >= F.date_from_unix_date(F.lit(self._first_day)))
-        return self._with_start(rows).where(day_number() >= F.col("since")).drop("since")
-
-    def refine(self, raw: DataFrame, published: DataFrame, *more: Column) -> DataFrame:
+        self._first_unlisted_day = unlisted[0].since if unlisted else None
+        tickers = {row.ticker for row in listed}
+        self._is_listed = is_among("ticker", tickers - {None})
+        if None in tickers:
+            self._is_listed |= F.isnull("ticker")
+        self._joined = broadcast_if_small(self.starts) if unlisted else F.broadcast(self.starts)
+
+    def within(self, rows: DataFrame, filed_by: str = "dt") -> DataFrame:
+        """The rows that lie in the tails.
+
+        The column ``filed_by`` prunes the scan. It must equal ``trade_date`` in all rows of the
+        tickers whose tail is not their whole history.
+        """
+        nearby = self._with_start(self._narrowed(rows, filed_by))
+        return nearby.where(day_number() >= F.col("since")).drop("since")
+
+    def refine(
+        self, raw: DataFrame, published: DataFrame, *more: Column, filed_by: str = "trade_date"
+    ) -> DataFrame:
         """The refined rows of the tails, with ``more`` aggregates of each day's raw rows."""
-        days = collapse_days(self.within(raw.withColumn("ticker", F.col("ticker_symbol"))), *more)
+        by_symbol = raw.withColumn("ticker", F.col("ticker_symbol"))
+        days = collapse_days(self.within(by_symbol, filed_by), *more)
+        dated = self.starts.where(F.col("since") > UNDATED)
+        if dated.isEmpty():
+            return with_trend(days)
+        lead_in = self._lead_in(published, dated)
+        refined = with_trend(days.unionByName(lead_in, allowMissingColumns=True))
+        return refined.where(F.col("rows_back").isNull()).drop("rows_back")
+
+    def _lead_in(self, published: DataFrame, dated: DataFrame) -> DataFrame:
+        near = self._last_rows_before(self._narrowed(published, "dt", LEAD_IN_DAYS))
+        if self._first_day <= UNDATED and self._first_unlisted_day is None:
+            return near
+        near = checkpointed(near)
+        short = lacking_key(dated, near.where(F.col("rows_back") == AVERAGE_ROWS - 1), ["ticker"])
+        sparse = Tails(short.withColumn("since", F.lit(UNDATED)))
+        if sparse.is_empty:
+            return near
+        far = self._last_rows_before(sparse.within(published))
+        return lacking_key(near, sparse.starts, ["ticker"]).union(far)
+
+    def _last_rows_before(self, published: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
-        lead_in = (
+        return (
             self._with_start(published)
             .where(day_number() < F.col("since"))
             .select("ticker", "trade_date", "closing_price")
             .withColumn("rows_back", F.row_number().over(newest_first))
             .where(F.col("rows_back") < AVERAGE_ROWS)
         )
-        refined = with_trend(days.unionByName(lead_in, allowMissingColumns=True))
-        return refined.where(F.col("rows_back").isNull()).drop("rows_back")
+
+    def _narrowed(self, rows: DataFrame, filed_by: str, days_before: int = 0) -> DataFrame:
+        """At least the rows from ``days_before`` each start on, by filters that reach the scan."""
+        kind = dict(rows.dtypes)[filed_by]
+
+        def is_from(day: int) -> Column:
+            if day <= UNDATED:
+                return F.lit(True)
+            return F.col(filed_by) >= F.date_from_unix_date(F.lit(day - days_before)).cast(kind)
+
+        early = rows.where(self._is_listed & is_from(self._first_day))
+        if self._first_unlisted_day is None:
+            return early
+        is_recent = is_from(self._first_unlisted_day)
+        return early.where(~is_recent | is_recent.isNull()).union(rows.where(is_recent))
 
     def _with_start(self, rows: DataFrame) -> DataFrame:
-        return join_on(rows.where(self._is_listed), self._starts, ["ticker"])
+        return join_on(rows, self._joined, ["ticker"])

@@ -100,6 +100,16 @@ WATCHLIST = {"list_pos": "bigint", "symbol": "string"}
 
 UPLOAD_NOTIFICATIONS = {"message_id": "bigint", "sent_at": "timestamp_ntz", "payload": "string"}
 
+# A bar of an uploaded file or, if ``removed``, the removal of a file.
+LAKE_CHANGES = {
+    "change_id": "bigint",
+    "changed_at": "timestamp_ntz",
+    "removed": "boolean",
+    **FILED_BAR,
+}
+
+REFINE_REQUESTS = {"request_id": "bigint", "requested_at": "timestamp_ntz", "manifest": "string"}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as the text that readers and ``CREATE TABLE`` accept."""

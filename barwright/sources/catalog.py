@@ -73,9 +73,13 @@ class CatalogEntry:
     def partitions(self) -> DataFrame:
         """The registered partitions: their values as text, and their ``folder``."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("folder")
-        escaped = F.str_to_map(F.regexp_replace("folder", r"\+", "%2B"), F.lit("/"), F.lit("="))
-        values = [F.url_decode(escaped[name]).alias(name) for name in self.partition_by]
-        return listed.select(*values, "folder")
+        return listed.select(*self._values_in("folder"), "folder")
+
+    def stored_files(self) -> DataFrame:
+        """Each data ``file`` at the location with its partition's values. None is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        relative = F.substring_index("path", "/", -len(self.partition_by) - 1).alias("file")
+        return reader.load(self.location).select(relative).select(*self._values_in("file"), "file")
 
     def covers(self, rows: DataFrame) -> bool:
         """Whether all rows belong in partitions that are registered."""
@@ -108,6 +112,10 @@ class CatalogEntry:
             clauses = ", ".join(self._clause(folder_values(folder)) for folder in chunk)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
+    def _values_in(self, path: str) -> list[Column]:
+        escaped = F.str_to_map(F.regexp_replace(path, r"\+", "%2B"), F.lit("/"), F.lit("="))
+        return [F.try_url_decode(escaped[name]).alias(name) for name in self.partition_by]
+
     def _values_as_text(self) -> list[Column]:
         return [F.expr(as_folder_value(name)).alias(name) for name in self.partition_by]
 

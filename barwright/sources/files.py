@@ -1,10 +1,19 @@
 """Folder operations through Hadoop, so that a path can be on any file system Spark reads."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """What lies at or below a path, markers and the folder itself included."""
+
+    bytes: int
+    files: int
+    folders: int
+
+
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below a folder."""
     return "/".join([folder.rstrip("/"), *(name.strip("/") for name in names if name)])
@@ -22,16 +31,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """The size and the number of files and folders of a path."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return Usage(summary.getLength(), summary.getFileCount(), summary.getDirectoryCount())
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files at or below a path, markers included."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    return usage(spark, path).bytes
 
 
 def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
@@ -58,10 +67,20 @@ def first_data_file(spark: SparkSession, path: str) -> list[str] | None:
     return None
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def folders_holding(spark: SparkSession, root: str, name: str, depth: int) -> list[str]:
     """The folders ``depth`` levels below ``root``, relative to it, that have a file ``name``."""
-    literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", root)
-    system, pattern = locate(spark, join(literal_root, *["*"] * depth, name))
+    system, pattern = locate(spark, join(as_pattern(root), *["*"] * depth, name))
     paths = [item.getPath().toString() for item in system.globStatus(pattern)]
     return ["/".join(path.split("/")[-depth - 1 : -1]) for path in paths]
 
@@ -79,18 +98,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def move_into(spark: SparkSession, staged: str, target: str) -> None:
-    """Add a staged tree of uniquely named files to a folder; repeat it to finish after a stop."""
-    for name, is_folder in entries(spark, staged).items():
-        source, destination = join(staged, name), join(target, name)
-        system, location = locate(spark, destination)
-        if not system.exists(location):
-            if not system.rename(locate(spark, source)[1], location):
-                raise OSError(f"Cannot move {source} to {destination}")
-        elif is_folder:
-            move_into(spark, source, destination)
-
-
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -2,27 +2,42 @@
 
 Spark replaces folders one at a time, and a folder usually holds more keys than an update brings.
 A stop in the middle could therefore lose rows that no rerun would bring back. So such an update is
-first written in full below ``_pending`` and marked ready; the next writer finishes any update
-that is ready but was not completed. A table takes one writer at a time.
+first written below ``_pending`` and marked ready; the next writer finishes any update that is
+ready but was not completed. A table takes one writer at a time.
+
+Spark cannot overwrite a folder with nothing either. A folder that loses its last key keeps one
+placeholder row instead, in which ``_removed`` is true and which every reader here skips.
 """
 
 import logging
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from barwright.operators.joins import having_key, lacking_key
+from barwright.operators.differences import differences
+from barwright.operators.joins import having_key, join_on, lacking_key
 from barwright.operators.skew import MAX_GROUP_ROWS, in_large_group, over_all_cores
 from barwright.schemas import Schema, conform, ddl, no_rows
 from barwright.sources import files
 from barwright.sources.layouts import Folders, as_folder_value, folder_values, stored_folder_columns
 from barwright.sources.workspace import Workspace, checkpointed
 
+REMOVED = "_removed"
 MAX_ROWS_PER_FILE = 5_000_000
 
+# A folder is worth compacting if it has more files than this, and they are this small on average.
+MAX_SMALL_FILES = 8
+SMALL_FILE_BYTES = 8 * 2**20
+
 log = logging.getLogger(__name__)
 
 
+def is_removed() -> Column:
+    """Whether a row only stands for a key that is gone."""
+    return F.col(REMOVED).eqNullSafe(True)
+
+
 class FolderTable:
     """Parquet below ``root`` in which all rows of one ``key`` lie in one folder."""
 
@@ -57,27 +72,33 @@ class FolderTable:
         """All rows. A table that was never written is empty; an unreadable one is an error."""
         return self._scan().select(*self.schema)
 
-    def read_outer_folders(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months, days or shards that ``rows`` fall in.
+    def read_periods(self, first: str, last: str) -> DataFrame:
+        """The rows of the months, days or hours that reach into a range of ISO dates or times."""
+        periods = self._outer_folders().values()
+        wanted = {period for period in periods if first[: len(period)] <= period <= last}
+        return self._scan(wanted).select(*self.schema)
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``.
 
-        Outermost folders are few whatever the data, so they can be named, and no other is even
-        listed. This is a read for writers: it first completes an interrupted update.
+        Outermost folders are few whatever the data, so those concerned can be named and no other
+        is even listed. Within them, the range of the first key column skips row groups. This is a
+        read for writers: it first completes an interrupted update.
         """
         self.finish_pending()
         if not self.has_files():
             return no_rows(self.spark, self.schema)
-        wanted = rows.selectExpr(as_folder_value(self.folders[self._outer])).distinct()
-        return self._scan({row[0] for row in wanted.collect()}).select(*self.schema)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of exactly the folders into which ``rows`` would be written."""
-        stored = self.read_outer_folders(rows)
-        return stored if len(self.folders) == 1 else self.filed_with(stored, rows)
+        leading = F.col(self.key[0])
+        ends = (end(leading).cast("string") for end in (F.min, F.max))
+        outer, *bounds = rows.agg(F.collect_set(self._outer_value()), *ends).first()
+        in_range = leading.between(*(F.lit(end).cast(self.schema[self.key[0]]) for end in bounds))
+        nearby = self._scan(outer).where(in_range | leading.isNull()).select(*self.schema)
+        return having_key(nearby, rows, self.key)
 
-    def filed_with(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """Those of ``rows`` that belong in the same folder as one of ``others``."""
-        sides = self._with_folders(rows), self._with_folders(others)
-        return having_key(*sides, list(self.folders)).select(*rows.columns)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files. After a stop, any part of them may have been added."""
+        self.finish_pending()
+        self._append(rows)
 
     def overwrite_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders they fall in; others are left alone.
@@ -90,23 +111,20 @@ class FolderTable:
     def rewrite_folders(self, rows: DataFrame) -> None:
         """Like :meth:`overwrite_folders`, for rows computed from the folders that they replace."""
         self.finish_pending()
-        if self.has_files():
-            update = Workspace(self.spark, "update", self._pending)
-            self._commit(update, update.store(rows, "rows"))
-        else:
-            self._overwrite(rows)
+        update = Workspace(self.spark, "update", self._pending)
+        staged = update.store(rows, "rows")
+        self._commit(update, lambda: self._overwrite(staged))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Replace the stored rows of every key in ``rows``, rewriting only their folders."""
+        """Replace the stored rows of every key in ``rows``; a ``_removed`` row replaces by nothing.
+
+        Only folders that lose a row are rewritten. The others get new files.
+        """
         self.finish_pending()
-        if not self.has_files():
+        if self.has_files():
+            self._upsert(rows)
+        else:
             self._overwrite(rows)
-            return
-        update = Workspace(self.spark, "update", self._pending)
-        columns = {**dict(rows.dtypes), **self.schema}
-        incoming = update.store(conform(rows, columns), "rows/incoming")
-        others = lacking_key(self.read_near(incoming), incoming, self.key)
-        self._commit(update, incoming.union(update.store(conform(others, columns), "rows/others")))
 
     def add_missing(self, rows: DataFrame, stored: Callable[[], DataFrame] | None = None) -> None:
         """Add the rows whose key is absent, as new files; no stored file is rewritten.
@@ -116,59 +134,155 @@ class FolderTable:
         self.finish_pending()
         absent = lacking_key(rows, (stored or self.read)(), self.key)
         update = Workspace(self.spark, "update", self._pending)
-        self._writer(absent).parquet(update.path("files"))
-        files.touch(self.spark, update.path("READY"))
-        files.move_into(self.spark, update.path("files"), self.root)
-        update.remove()
+        staged = update.store(conform(absent, self.schema), "added")
+        self._commit(update, lambda: self._append(staged))
+
+    def replace_selection(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of ``stored``, a selection of a table with one row per key.
+
+        Only the ``differences`` are written, and they are returned. Mere additions need no
+        staging: a repeat finds those that arrived and adds the rest.
+        """
+        if not self.has_files():
+            self.overwrite_folders(rows)
+            return differences(stored, self.read(), self.key)
+        changes = checkpointed(differences(stored, rows, self.key))
+        changed, replaced = changes.agg(F.count("*"), F.count("old")).first()
+        row, removed = F.coalesce("new", "old").alias("row"), F.isnull("new").alias(REMOVED)
+        incoming = changes.select(row, removed).select("row.*", REMOVED)
+        if changed and not replaced and self._can_append(incoming):
+            self.append(incoming)
+        elif changed:
+            self.upsert(incoming)
+        return changes
+
+    def compact(self) -> None:
+        """Rewrite the months, days or shards that additions have filled with small files."""
+        self.finish_pending()
+        fragmented = {
+            value for name, value in self._outer_folders().items() if self._is_fragmented(name)
+        }
+        if fragmented:
+            self.rewrite_folders(self._scan(fragmented).select(*self.schema))
 
     def finish_pending(self) -> None:
-        """Complete the updates of writers that stopped after marking them ready."""
-        for name in files.entries(self.spark, self._pending):
+        """Complete the updates of writers that stopped after marking them ready.
+
+        Rows that may have been added in part are upserted, which is an update of its own. Should
+        that stop too, it has to be completed first, so the newest goes first.
+        """
+        for name in reversed(files.entries(self.spark, self._pending)):
             update = files.join(self._pending, name)
             found = files.entries(self.spark, update)
             if "READY" not in found or "DONE" in found:
                 continue
             log.warning("Finishing the interrupted update %s", update)
-            if "files" in found:
-                files.move_into(self.spark, files.join(update, "files"), self.root)
-            if "rows" in found:
-                reader = self.spark.read.option("recursiveFileLookup", True)
-                self._overwrite(reader.parquet(files.join(update, "rows")))
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            parts = [part for part, is_folder in found.items() if is_folder]
+            staged = {part: reader.parquet(files.join(update, part)) for part in parts}
+            if "added" in staged:
+                self._upsert(staged["added"])
+            else:
+                self._distribute(staged["rows"], staged.get("growing"), self._upsert)
             files.touch(self.spark, files.join(update, "DONE"))
 
-    def _commit(self, update: Workspace, staged: DataFrame) -> None:
+    def _upsert(self, rows: DataFrame) -> None:
+        update = Workspace(self.spark, "update", self._pending)
+        columns = {**self.schema, REMOVED: "boolean"} if REMOVED in rows.columns else self.schema
+        incoming = update.store(conform(rows, columns), "rows/incoming")
+        stored = self._stored_near(incoming)
+        keys = incoming.select(*self.key, F.lit(True).alias("replaced")).distinct()
+        marked = join_on(stored, keys, self.key, "left")
+        losses = marked.groupBy(*self.folders).agg(F.count("replaced").alias("losses"))
+        growing = update.store(losses.where("losses = 0").drop("losses"), "growing")
+        kept = join_on(marked.where("replaced IS NULL"), growing, list(self.folders), "left_anti")
+        staged = incoming.union(update.store(conform(kept, columns), "rows/kept"))
+        self._commit(update, lambda: self._distribute(staged, growing, self._append))
+
+    def _distribute(
+        self, rows: DataFrame, growing: DataFrame | None, add: Callable[[DataFrame], None]
+    ) -> None:
+        """Add the rows that belong in ``growing`` folders, and overwrite with the others."""
+        if growing is None or growing.isEmpty():
+            self._overwrite(rows)
+            return
+        for write, how in ((self._overwrite, "left_anti"), (add, "left_semi")):
+            part = join_on(self._with_folders(rows), growing, list(self.folders), how)
+            write(part.select(rows.columns))
+
+    def _commit(self, update: Workspace, publish: Callable[[], None]) -> None:
         files.touch(self.spark, update.path("READY"))
-        self._overwrite(staged)
+        publish()
         update.remove("READY")
         update.remove()
 
+    def _can_append(self, rows: DataFrame) -> bool:
+        """Whether new files would be all it takes to make these rows part of the table."""
+        return True
+
+    def _append(self, rows: DataFrame) -> None:
+        live = rows.where(~is_removed()) if REMOVED in rows.columns else rows
+        self._writer(conform(live, self.schema)).mode("append").parquet(self.root)
+
     def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        self._replace_folders(self._with_placeholders(rows))
+
+    def _replace_folders(self, content: DataFrame) -> None:
+        writer = self._writer(content).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.root)
 
+    def _with_placeholders(self, rows: DataFrame) -> DataFrame:
+        """The live rows, and one removed row for each folder that has no other."""
+        if REMOVED not in rows.columns:
+            return conform(rows, self.schema)
+        filed, folders = self._with_folders(rows), list(self.folders)
+        live = filed.where(~is_removed())
+        placeholders = lacking_key(filed.where(is_removed()), live, folders)
+        if placeholders.isEmpty():
+            return conform(live, self.schema)
+        content = live.union(placeholders.dropDuplicates(folders))
+        return conform(content, {**self.schema, REMOVED: "boolean"})
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with their folder columns, of the folders that ``rows`` fall in."""
+        stored = self._scan(rows.agg(F.collect_set(self._outer_value())).first()[0])
+        if len(self.folders) == 1:
+            return stored
+        return having_key(stored, self._with_folders(rows), list(self.folders))
+
+    def _outer_value(self) -> Column:
+        return F.expr(as_folder_value(self.folders[self._outer]))
+
     def _outer_folders(self) -> dict[str, str]:
         """The names of the outermost folders, each with its value."""
         found = {name: folder_values(name) for name in files.entries(self.spark, self.root)}
         return {name: held[self._outer] for name, held in found.items() if self._outer in held}
 
+    def _is_fragmented(self, name: str) -> bool:
+        held = files.usage(self.spark, files.join(self.root, name))
+        is_crowded = held.files > MAX_SMALL_FILES * held.folders
+        return is_crowded and held.bytes < SMALL_FILE_BYTES * held.files
+
     def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
         """The rows of all folders, or of the outermost ones that have these values."""
-        if outer is None:
-            paths = [self.root] if self.has_files() else []
-        else:
+        paths = [self.root] if self.has_files() else []
+        if paths and outer is not None:
             found = self._outer_folders()
-            paths = [files.join(self.root, name) for name in found if found[name] in outer]
+            if len(wanted := [name for name in found if found[name] in outer]) < len(found):
+                paths = [files.join(self.root, name) for name in wanted]
         if not paths:
             return no_rows(self.spark, self._stored_schema)
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return reader.schema(ddl(self._stored_schema)).option("basePath", self.root).parquet(*paths)
+        reader = reader.schema(ddl({**self._stored_schema, REMOVED: "boolean"}))
+        rows = reader.option("basePath", self.root).parquet(*paths)
+        return rows.where(~is_removed()).drop(REMOVED)
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self._derived.items()))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, content: DataFrame) -> DataFrameWriter:
         return (
-            self._gathered(self._with_folders(conform(rows, self.schema)))
+            self._gathered(self._with_folders(content))
             .sortWithinPartitions(*dict.fromkeys([*self.folders, *self.key]))
             .write.partitionBy(*self.folders)
             .option("maxRecordsPerFile", self.max_rows_per_file)

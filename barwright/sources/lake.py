@@ -1,25 +1,34 @@
 """The raw lake: typed bars filed by day (``dt``) and symbol slug (``ticker``)."""
 
-from collections.abc import Collection, Iterable
+import logging
+import re
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.identity import reading_order
+from barwright.operators.joins import ValueList, having_key
 from barwright.schemas import LAKE, ddl, no_rows
 from barwright.sources import files
-from barwright.sources.folder_table import MAX_ROWS_PER_FILE, FolderTable
-from barwright.sources.layouts import Layout
+from barwright.sources.folder_table import MAX_ROWS_PER_FILE, REMOVED, FolderTable, is_removed
+from barwright.sources.layouts import UNESCAPED, Layout
+
+# Up to so many slugs are looked up folder by folder. For more, listing the lake is quicker.
+MAX_LOOKED_UP_SLUGS = 16
 
 _RETENTION_MARKERS = "_retained_from"
 _OTHER_DATE_TYPES = ("string", "timestamp", "timestamp_ntz")
 
+log = logging.getLogger(__name__)
+
 
 class RawLake(FolderTable):
     """A lake that can be written. Without a ``layout`` it keeps the one it has.
 
-    Files are sorted by ticker, so a filter on it skips row groups in every layout.
+    Files are sorted by ticker, so a filter on it skips row groups in every layout. Writing a day
+    that has expired is refused, since no reader would ever see it.
     """
 
     def __init__(
@@ -36,9 +45,36 @@ class RawLake(FolderTable):
     def read_days(self, start: date | None, end: date | None) -> DataFrame:
         """The rows filed from ``start`` through ``end``; other folders are not even listed."""
         first, last = (start or date.min).isoformat(), (end or date.max).isoformat()
-        periods = self._outer_folders().values()
-        wanted = {period for period in periods if first[: len(period)] <= period <= last}
-        return _filed_between(self._scan(wanted), start, end).select(*self.schema)
+        return _filed_between(self.read_periods(first, last), start, end)
+
+    def admitted(self, bars: DataFrame) -> DataFrame:
+        """The bars of days that have not expired. Any others are counted in a warning."""
+        if count := self.expired(bars).count():
+            log.warning("%d rows are not landed: their days have expired in %s", count, self.root)
+        return _filed_between(bars, _retained_from(self.spark, self.root), None)
+
+    def expired(self, bars: DataFrame) -> DataFrame:
+        """The bars of days that :meth:`expire_before` has taken out of the lake."""
+        first_kept = _retained_from(self.spark, self.root)
+        return bars.where(F.col("dt") < first_kept.isoformat()) if first_kept else bars.limit(0)
+
+    def add_missing(self, rows: DataFrame, stored: Callable[[], DataFrame] | None = None) -> None:
+        self._refuse_expired(rows)
+        super().add_missing(rows, stored)
+
+    def overwrite_folders(self, rows: DataFrame) -> None:
+        self._refuse_expired(rows)
+        self._refuse_unescaped(rows)
+        super().overwrite_folders(rows)
+
+    def rewrite_folders(self, rows: DataFrame) -> None:
+        self._refuse_unescaped(rows)
+        super().rewrite_folders(rows)
+
+    def upsert(self, rows: DataFrame) -> None:
+        self._refuse_expired(rows)
+        self._refuse_unescaped(rows)
+        super().upsert(rows)
 
     def replace_partitions(self, bars: DataFrame) -> None:
         """Replace exactly the (day, ticker) pairs that ``bars`` holds."""
@@ -59,13 +95,37 @@ class RawLake(FolderTable):
         periods = self._outer_folders()
         return [name for name, period in periods.items() if period < day[: len(period)]]
 
+    def _refuse_expired(self, rows: DataFrame) -> None:
+        if _retained_from(self.spark, self.root) and (bar := self.expired(rows).first()):
+            raise ValueError(f"{bar.dt} has expired in {self.root} and cannot be written")
+
+    def _refuse_unescaped(self, rows: DataFrame) -> None:
+        """Spark would put ``ticker=A%3DB`` beside another tool's ``ticker=A=B``, not replace it."""
+        if self.layout is not Layout.DAY_TICKER or not self.has_files():
+            return
+        odd = rows.where(F.col("ticker").rlike(UNESCAPED))
+        days = odd.agg(F.collect_set(self._outer_value())).first()[0]
+        folders = [name for name, day in self._outer_folders().items() if day in days]
+        if not folders:
+            return
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.root)
+        stored = reader.parquet(*(files.join(self.root, name) for name in folders))
+        in_uri = F.regexp_extract("_metadata.file_path", r"/ticker=([^/]*)/[^/]*\z", 1)
+        spelling = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+        foreign = stored.where(F.col("ticker").rlike(UNESCAPED) & spelling.rlike(UNESCAPED))
+        if bar := having_key(foreign.select(*self.key), odd, self.key).first():
+            raise ValueError(
+                f"{self.root}/dt={bar.dt}/ticker={bar.ticker} is not named as Spark would name it "
+                "and cannot be replaced; copy the lake with the compact command first"
+            )
+
     def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
         rows = self.layout.restore_tickers(super()._scan(outer))
         return _filed_between(rows, _retained_from(self.spark, self.root), None)
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Read any raw lake, partitioned or not, under the declared schema.
+def read_lake(spark: SparkSession, path: str, slugs: ValueList | None = None) -> DataFrame:
+    """Read any raw lake, or only some of its slugs, under the declared schema.
 
     Older lakes are accepted too: dates may be text or timestamps, the slug stands in for a missing
     symbol, and a row's place in its file for a missing ``bar_id``. A folder without data is
@@ -81,9 +141,13 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     date_type = {name.lower(): kind for name, kind in in_file}.get("trade_date")
     schema = {**LAKE, "trade_date": date_type} if date_type in _OTHER_DATE_TYPES else LAKE
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    rows = reader.schema(ddl(schema)).parquet(path)
-
+    reader = reader.schema(ddl({**schema, REMOVED: "boolean"}))
     in_folders = [name.partition("=")[0] for name in names[:-1]]
+    if in_folders == ["dt", "ticker"] and (patterns := _slug_folders(spark, path, slugs)):
+        rows = reader.option("basePath", path).parquet(*patterns)
+    else:
+        rows = reader.parquet(path)
+
     fault = missing_column_fault([*(name for name, _ in in_file), *in_folders])
     if fault and not rows.isEmpty():
         raise ValueError(fault)
@@ -93,8 +157,11 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
         "ticker_symbol": F.coalesce("ticker_symbol", "ticker"),
         "bar_id": F.coalesce("bar_id", place_in_file),
     }
-    retained = _filed_between(rows, _retained_from(spark, path), None)
-    return retained.withColumns(stand_ins).select(*schema)
+    rows = _filed_between(rows.where(~is_removed()), _retained_from(spark, path), None)
+    rows = rows.withColumns(stand_ins).select(*schema)
+    if "ticker" in in_folders:
+        rows = Layout.DAY_TICKER.restore_tickers(rows)
+    return slugs.filter(rows, "ticker") if slugs else rows
 
 
 def missing_column_fault(columns: Iterable[str]) -> str | None:
@@ -107,6 +174,18 @@ def missing_column_fault(columns: Iterable[str]) -> str | None:
     return None
 
 
+def _slug_folders(spark: SparkSession, root: str, slugs: ValueList | None) -> list[str]:
+    """Patterns for the folders of a few slugs, however their odd characters are spelt."""
+    named = slugs and slugs.literals
+    if not named or len(named) > MAX_LOOKED_UP_SLUGS:
+        return []
+    spellings = {re.sub(r"[^\w-]+|^$", "*", slug, flags=re.ASCII) for slug in named}
+    if any("*" in spelling for spelling in spellings):
+        spellings = {"{" + ",".join(sorted(spellings)) + "}"}
+    patterns = (files.join(files.as_pattern(root), "dt=*", f"ticker={name}") for name in spellings)
+    return [pattern for pattern in patterns if files.has_match(spark, pattern)]
+
+
 def _retained_from(spark: SparkSession, root: str) -> date | None:
     markers = files.entries(spark, files.join(root, _RETENTION_MARKERS))
     return date.fromisoformat(max(markers)) if markers else None

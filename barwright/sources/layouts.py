@@ -13,9 +13,8 @@ type Folders = dict[str, str]
 # What Spark writes in a folder name for null or empty text.
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# About the sizes from which a year's daily or hourly folders each hold a file worth opening.
-DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
-HOURLY_FOLDERS_FROM_BYTES = 24 * DAILY_FOLDERS_FROM_BYTES
+# A character that Spark would have escaped in a folder name.
+UNESCAPED = r"""[\x01-\x1F\x7F"#'*:=?\\{\[\]^]|%(?![0-9A-Fa-f]{2})"""
 
 
 class Period(StrEnum):
@@ -30,13 +29,6 @@ class Period(StrEnum):
         pattern = {"month": "yyyy-MM", "day": "yyyy-MM-dd", "hour": "yyyy-MM-dd HH"}[self]
         return {self.value: f"substring(CAST({column} AS string), 1, {len(pattern)})"}
 
-    @classmethod
-    def for_size(cls, size_in_bytes: int) -> "Period":
-        """Short periods keep rewrites small; long ones spare a small table from tiny files."""
-        if size_in_bytes >= HOURLY_FOLDERS_FROM_BYTES:
-            return cls.HOUR
-        return cls.DAY if size_in_bytes >= DAILY_FOLDERS_FROM_BYTES else cls.MONTH
-
 
 class Layout(StrEnum):
     """The folder layouts of the raw lake and the refined table. Jobs give the same rows in all."""
@@ -56,11 +48,6 @@ class Layout(StrEnum):
         """Rows as read from these folders. An empty ticker comes back from a folder as null."""
         return rows.fillna("", ["ticker"]) if self is Layout.DAY_TICKER else rows
 
-    @classmethod
-    def for_size(cls, size_in_bytes: int) -> "Layout":
-        """Monthly or daily folders. One per day and ticker would mean a file for every bar."""
-        return cls.MONTH if Period.for_size(size_in_bytes) is Period.MONTH else cls.DAY
-
     @classmethod
     def found_at(cls, spark: SparkSession, root: str) -> "Layout":
         """The layout of a stored table; daily folders for one that holds nothing yet."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.defaults import FILES_PER_BATCH
 from barwright.functions import clock
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
@@ -14,18 +15,17 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def follow_documents(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """:func:`read_documents` as a stream of the files that appear."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.options(**_WHOLE_FILES, **limit)
+    reader = spark.readStream.options(**_WHOLE_FILES, maxFilesPerTrigger=files_per_batch)
     return _as_messages(reader.format("text").load(path))
 
 
 def _as_messages(documents: DataFrame) -> DataFrame:
-    """A message is identified by its file, and was sent when that was written."""
+    """A message is identified by its file and the time of writing, which is when it was sent."""
     return documents.select(
-        F.xxhash64("_metadata.file_path").alias("message_id"),
+        F.xxhash64("_metadata.file_path", clock.file_written_at()).alias("message_id"),
         clock.file_written_at().alias("sent_at"),
         F.col("value").alias("payload"),
     )

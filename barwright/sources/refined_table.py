@@ -6,13 +6,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.differences import differences
+from barwright.operators.joins import lacking_key
 from barwright.schemas import REFINED, Schema, conform, no_rows
 from barwright.sources import files
 from barwright.sources.catalog import CatalogEntry, workspace_database
-from barwright.sources.folder_table import FolderTable
+from barwright.sources.folder_table import REMOVED, FolderTable, is_removed
 from barwright.sources.layouts import NULL_FOLDER_VALUE, Layout
-from barwright.sources.workspace import Workspace
+from barwright.sources.workspace import Workspace, checkpointed
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -55,33 +55,10 @@ class RefinedTable(FolderTable):
     def replace_all(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the whole table. Returns the folders that it no longer has."""
         self.finish_pending()
-        dropped = self._publish(rows.withColumn("live", F.lit(True)), complete=True)
+        dropped = self._publish(rows, complete=True)
         files.touch(self.spark, files.join(self.root, _PUBLISHED))
         return dropped
 
-    def replace_selection(self, stored: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of ``stored``, a selection of this table's rows.
-
-        Only differences are written. If they merely add rows to folders that the table has, they
-        are appended and nothing is rewritten; a repeat finds them there and adds only the rest.
-        """
-        if not self.has_files():
-            self.overwrite_folders(rows)
-            return
-        workspace = Workspace(self.spark, "changes")
-        changes = differences(stored, rows, self.key).select(
-            F.coalesce("new", "old").alias("row"),
-            F.col("new").isNotNull().alias("live"),
-            F.col("old").isNotNull().alias("existed"),
-        )
-        changes = workspace.store(changes.select("row.*", "live", "existed"), "changes")
-        if changes.where("existed").isEmpty() and self.entry.covers(self._with_folders(changes)):
-            self._writer(changes).mode("append").parquet(self.root)
-            self.entry.refresh()
-        else:
-            self.upsert(changes.drop("existed"))
-        workspace.remove()
-
     def register(self) -> None:
         """Make the table known to the session's catalog, through which it is read."""
         if not self._is_registered:
@@ -93,18 +70,37 @@ class RefinedTable(FolderTable):
         self.register()
         super().finish_pending()
 
+    def _can_append(self, rows: DataFrame) -> bool:
+        return self.entry.covers(self._with_folders(rows))
+
+    def _append(self, rows: DataFrame) -> None:
+        super()._append(rows)
+        self.entry.refresh()
+
     def _overwrite(self, rows: DataFrame) -> None:
-        """A row with a false ``live`` stands for a deleted key."""
-        live = ~F.col("live").eqNullSafe(False) if "live" in rows.columns else F.lit(True)
-        self._publish(rows.withColumn("live", live), complete=False)
+        self._publish(rows, complete=False)
 
     def _publish(self, rows: DataFrame, complete: bool) -> list[str]:
-        is_first_write = not self.has_files() and self.entry.partitions().isEmpty()
-        super()._overwrite(rows.where("live"))
-        if is_first_write:
+        """A folder in which no row is live leaves the catalog, so it needs no placeholder.
+
+        The partitions of an update are read off its staged rows. Those of a whole table are the
+        folders of the files that are new, so that the lake is not refined a second time.
+        """
+        rows = rows.withColumn("live", ~is_removed() if REMOVED in rows.columns else F.lit(True))
+        content = conform(rows.where("live"), self.schema)
+        if not self.has_files() and self.entry.partitions().isEmpty():
+            self._replace_folders(content)
             self.entry.adopt_folders()
             return []
-        dropped = self.entry.sync_partitions(self._with_folders(rows), complete)
+        if complete:
+            earlier = checkpointed(self.entry.stored_files())
+            self._replace_folders(content)
+            new = lacking_key(self.entry.stored_files(), earlier, ["file"])
+            written = new.withColumn("live", F.lit(True))
+        else:
+            self._replace_folders(content)
+            written = self._with_folders(rows)
+        dropped = self.entry.sync_partitions(written, complete)
         for folder in dropped:
             log.warning("%s/%s is no longer part of %s", self.root, folder, self.entry.name)
         return dropped

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright import schemas
 from barwright.sources import files
-from barwright.sources.layouts import Layout, Period
 
 TABLES = {
     "vendor_quotes": schemas.VENDOR_QUOTES,
@@ -14,6 +13,8 @@ TABLES = {
     "raw_bars": schemas.RAW_BARS,
     "legacy_bars": schemas.LEGACY_BARS,
     "upload_notifications": schemas.UPLOAD_NOTIFICATIONS,
+    "lake_changes": schemas.LAKE_CHANGES,
+    "refine_requests": schemas.REFINE_REQUESTS,
 }
 
 
@@ -30,13 +31,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet at any path under the declared schema of a table."""
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(path)
-
-
-def fitting_layout(spark: SparkSession, folder: str, name: str) -> Layout:
-    """The layout that suits an output about as large as a table."""
-    return Layout.for_size(files.size_in_bytes(spark, table_path(folder, name)))
-
-
-def fitting_period(spark: SparkSession, folder: str, name: str) -> Period:
-    """The time that a folder should cover in an output about as large as a table."""
-    return Period.for_size(files.size_in_bytes(spark, table_path(folder, name)))

@@ -2,6 +2,7 @@
 
 Rows can arrive months late and must still count, so no watermark may drop them, and a state store
 without one would grow for ever. Each job therefore keeps its state in partitioned tables, and a
-batch reads and rewrites only the folders that it touches. Spark repeats a batch after a stop, so
-applying one twice has the effect of applying it once.
+batch of a bounded number of files reads only the keys that it touches. It adds files where it can,
+which are compacted now and then, and rewrites only folders that lose a row. Spark repeats a batch
+after a stop, so applying one twice has the effect of applying it once.
 """

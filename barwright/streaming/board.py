@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.refining.daily import AVERAGE_ROWS, with_trend
+from barwright.schemas import ddl
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.layouts import folders_by_hash
 from barwright.streaming.job import StreamJob
@@ -17,21 +18,27 @@ BOARD = {
     "close_delta": "double",
 }
 
-# Each ticker's latest days are kept. ``age`` is 1 on the newest, which is the one on the board.
-_RECENT_DAYS = {**BOARD, "bar_id": "bigint", "age": "int", "batch_id": "bigint"}
+_DAY = {
+    "trade_date": "date",
+    "bar_id": "bigint",
+    "closing_price": "double",
+    "volume_total": "bigint",
+}
+_VERSION = {**BOARD, "days": f"array<struct<{ddl(_DAY)}>>", "batch_id": "bigint"}
 
 
 class LatestQuotes(StreamJob):
     """Keeps each ticker's latest refined row while raw bars land in any order.
 
     Five days per ticker are all the state there is: a day that has dropped out of the latest five
-    can never return to them, so a late row for it cannot change the board. The days carry the last
-    batch that they include, so that a repeated batch does not add its volume again.
+    can never return to them, so a late row for it cannot change the board. A batch adds a new
+    version of just the tickers that it changes, and compaction drops the outdated ones. A ticker
+    whose version is from this very batch is left alone, so a repeat adds no volume again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 4):
+    def __init__(self, spark: SparkSession, root: str, shards: int = 16):
         folders = folders_by_hash("ticker", shards)
-        self.table = FolderTable(spark, root, _RECENT_DAYS, ["ticker"], folders)
+        self.table = FolderTable(spark, root, _VERSION, ["ticker"], folders)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("trade_date").isNotNull()).select(
@@ -44,21 +51,36 @@ class LatestQuotes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticker = Window.partitionBy("ticker")
-        counted_once = (
-            _add_up_days(batch)
-            .unionByName(self.table.read_near(batch), allowMissingColumns=True)
-            .withColumn("last_batch", F.max("batch_id").over(ticker))
-            .where(F.isnotnull("batch_id") | ~F.col("last_batch").eqNullSafe(batch_id))
-        )
+        stored = _latest(self.table.read_keys(batch)).select("ticker", F.inline("days"), "batch_id")
         recent = (
-            _add_up_days(counted_once)
+            _add_up_days(batch.unionByName(stored, allowMissingColumns=True))
             .withColumn("age", F.row_number().over(ticker.orderBy(F.desc("trade_date"))))
             .where(F.col("age") <= AVERAGE_ROWS)
         )
-        self.table.rewrite_folders(with_trend(recent).withColumn("batch_id", F.lit(batch_id)))
+        is_changed = F.bool_or("arrived") & ~F.max("batch_id").eqNullSafe(batch_id)
+        versions = (
+            with_trend(recent)
+            .groupBy("ticker")
+            .agg(
+                F.min_by(F.struct(*BOARD), "age").alias("quote"),
+                F.collect_list(F.struct(*_DAY)).alias("days"),
+                is_changed.alias("is_changed"),
+            )
+            .where("is_changed")
+        )
+        self.table.append(versions.select("quote.*", "days", F.lit(batch_id).alias("batch_id")))
+
+    def compact(self) -> None:
+        self.table.finish_pending()
+        self.table.rewrite_folders(_latest(self.table.read()))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("age") == 1).select(*BOARD)
+        return _latest(self.table.read()).select(*BOARD)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("batch_id")))
+    return versions.withColumn("age", age).where("age = 1").drop("age")
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
@@ -66,4 +88,6 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
         F.min("bar_id").alias("bar_id"),
         F.min_by("closing_price", "bar_id").alias("closing_price"),
         F.sum("volume_total").alias("volume_total"),
+        F.max("batch_id").alias("batch_id"),
+        F.bool_or(F.isnull("batch_id")).alias("arrived"),
     )

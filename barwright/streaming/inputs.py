@@ -4,36 +4,37 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.defaults import FILES_PER_BATCH
 from barwright.schemas import ddl
 from barwright.sources import files
+from barwright.sources.folder_table import MAX_ROWS_PER_FILE
 from barwright.sources.tables import TABLES, read_as, table_path
 from barwright.sources.workspace import Workspace
 
-REPLAY_BATCHES = 3
-_MIN_FILES_PER_BATCH = 4
+MIN_REPLAY_BATCHES = 3
+_MIN_REPLAY_FILES = 4 * MIN_REPLAY_BATCHES
 
 
 def follow_folder(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, under the declared schema of a table."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replay_table(
-    workspace: Workspace, folder: str, table: str, batches: int = REPLAY_BATCHES
+    workspace: Workspace, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of several batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. Only one of too few files is first copied, in
-    its own order, into smaller ones.
+    No batch has more than ``files_per_batch`` files, however large the table. One of many files is
+    streamed where it lies; one of a few is first copied, in its own order, into smaller ones.
     """
     spark, path = workspace.spark, table_path(folder, table)
-    rows, enough_files = read_as(spark, path, table), batches * _MIN_FILES_PER_BATCH
-    if files.file_count(spark, path) < enough_files:
-        path = workspace.path(table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(path)
-    return follow_folder(spark, path, table, math.ceil(files.file_count(spark, path) / batches))
+    if files.usage(spark, path).files < _MIN_REPLAY_FILES:
+        rows, path = read_as(spark, path, table), workspace.path(table)
+        rows_per_file = min(math.ceil(rows.count() / _MIN_REPLAY_FILES), MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    even_share = math.ceil(files.usage(spark, path).files / MIN_REPLAY_BATCHES)
+    return follow_folder(spark, path, table, min(files_per_batch, even_share))

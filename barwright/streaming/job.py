@@ -1,9 +1,9 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.schemas import Schema
@@ -11,6 +11,8 @@ from barwright.sources import files
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.layouts import Folders
 
+COMPACT_EVERY_BATCHES = 32
+
 
 class StreamJob(ABC):
     """Keeps ``table`` current with a stream.
@@ -20,6 +22,7 @@ class StreamJob(ABC):
     """
 
     table: FolderTable
+    log: "EventLog | None" = None
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -33,6 +36,12 @@ class StreamJob(ABC):
         """The result so far."""
         return self.table.read()
 
+    def compact(self) -> None:
+        """Merge the small files that batches have added. The running job does so now and then."""
+        self.table.compact()
+        if self.log:
+            self.log.compact()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: once ``every`` interval, or else until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -54,27 +63,25 @@ class StreamJob(ABC):
         try:
             if batch.count():
                 self.apply(batch, batch_id)
+            if batch_id % COMPACT_EVERY_BATCHES == COMPACT_EVERY_BATCHES - 1:
+                self.compact()
         finally:
             batch.unpersist()
 
 
-class BatchLog:
-    """The rows of all batches so far, filed by period and then by batch below ``root/_log``.
+class EventLog(FolderTable):
+    """All events so far, below ``root/_log``, from which a job recomputes just the keys it meets.
 
-    A repeated batch replaces its own folders. A job that computes a period's results afresh from
-    the log can therefore count nothing twice, and a late row costs no more than its own period.
+    A repeated batch logs its rows again, so readers must count equal rows once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: Schema, periods: Folders):
-        self._table = FolderTable(
-            spark,
-            files.join(root, "_log"),
-            {**schema, "batch_id": "bigint"},
-            key=(),
-            folders={**periods, "batch_id": "batch_id"},
-        )
+    def __init__(
+        self, spark: SparkSession, root: str, schema: Schema, key: Sequence[str], periods: Folders
+    ):
+        super().__init__(spark, files.join(root, "_log"), schema, key, periods)
 
-    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch and return all rows, old and new, of the periods that it touches."""
-        self._table.overwrite_folders(batch.withColumn("batch_id", F.lit(batch_id)))
-        return self._table.read_outer_folders(batch).drop("batch_id")
+    def add(self, events: DataFrame) -> DataFrame:
+        """Log events and return them together with all earlier ones of the same keys."""
+        earlier = self.read_keys(events)
+        self.append(events)
+        return earlier.union(events.select(*self.schema))

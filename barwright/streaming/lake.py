@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import as_landed, clean_lines
+from barwright.notifications.announce import announce
 from barwright.notifications.records import named_partitions
-from barwright.operators.joins import having_key, lacking_key
+from barwright.operators.joins import having_key
 from barwright.operators.picking import has_huge_download, winning_download
 from barwright.refining.incremental import refresh_slugs
 from barwright.schemas import conform
-from barwright.sources.lake import RawLake, read_lake
+from barwright.sources.lake import RawLake
 from barwright.sources.refined_table import RefinedTable
+from barwright.sources.workspace import checkpointed
 from barwright.streaming.job import StreamJob
 
 
@@ -19,22 +21,26 @@ class LandQuotes(StreamJob):
 
     New lines compete with the stored ones. A download may therefore span batches, an old one that
     arrives late replaces nothing, and a redelivered line keeps the time at which it first landed.
+    Only partitions that gain a line are written. With a ``messages_path``, all that a batch has
+    lines for are announced, since a repeated batch cannot tell which it wrote the first time.
     """
 
-    def __init__(self, lake: RawLake):
+    def __init__(self, lake: RawLake, messages_path: str | None = None):
         self.table = lake
+        self.messages_path = messages_path
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_lines(stream).drop("run_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored, key = self.table.read_near(batch), self.table.key
-        bars = conform(as_landed(batch), self.table.schema)
-        competing = having_key(stored, batch, key).union(bars)
-        huge_downloads = has_huge_download(stored.union(bars))
-        winners = winning_download(competing, newest=True, huge_downloads=huge_downloads)
-        untouched = lacking_key(stored, batch, key)
-        self.table.rewrite_folders(untouched.unionByName(_without_redeliveries(winners)))
+        bars = conform(as_landed(self.table.admitted(batch)), self.table.schema)
+        stored = self.table.read_keys(bars).withColumn("is_new", F.lit(False))
+        competing = stored.union(bars.withColumn("is_new", F.lit(True)))
+        winners = winning_download(competing, newest=True, huge_downloads=has_huge_download(batch))
+        winners = checkpointed(_without_redeliveries(winners))
+        self.table.upsert(having_key(winners, winners.where("is_new"), self.table.key))
+        if self.messages_path:
+            announce(bars, self.messages_path, self.table.root)
 
 
 class RefineOnUpload(StreamJob):
@@ -52,9 +58,11 @@ class RefineOnUpload(StreamJob):
         return named_partitions(stream).select("ticker")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        refresh_slugs(read_lake(self.table.spark, self.raw_path), batch.distinct(), self.table)
+        refresh_slugs(self.raw_path, batch, self.table)
 
 
 def _without_redeliveries(bars: DataFrame) -> DataFrame:
-    line = [name for name in bars.columns if name != "landed_at"]
-    return bars.groupBy(line).agg(F.min("landed_at").alias("landed_at"))
+    line = bars.drop("landed_at", "is_new").columns
+    return bars.groupBy(line).agg(
+        F.min("landed_at").alias("landed_at"), F.bool_and("is_new").alias("is_new")
+    )

@@ -10,7 +10,7 @@ from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size
 from barwright.schemas import PARTITION_KEY
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.layouts import Period
-from barwright.streaming.job import BatchLog, StreamJob
+from barwright.streaming.job import EventLog, StreamJob
 
 DEADLINE_MINUTES = 60
 
@@ -22,6 +22,7 @@ LATENCIES = {
     "latency_ms": "bigint",
 }
 
+_KEY = ("ticker", "dt")
 _EVENT = {"dt": "date", "ticker": "string", "at": "timestamp_ntz", "is_notice": "boolean"}
 
 
@@ -35,20 +36,20 @@ def landings_and_notices(raw: DataFrame, notifications: DataFrame) -> DataFrame:
 class NotificationLatency(StreamJob):
     """Matches each landed file with the first message that names it within the hour.
 
-    Both kinds of event are logged by trading day, and a period is matched again whenever it gets a
-    new one, so either side may come first and the other any time later. No period is shorter than
-    a day.
+    Both kinds of event are logged by trading day, and a lake partition is matched again whenever
+    it gets a new one, so either side may come first and the other any time later. No period is
+    shorter than a day.
     """
 
     def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
-        self.table = FolderTable(spark, root, LATENCIES, PARTITION_KEY, period.folders("dt"))
-        self._log = BatchLog(spark, root, _EVENT, period.folders("dt"))
+        self.table = FolderTable(spark, root, LATENCIES, _KEY, period.folders("dt"))
+        self.log = EventLog(spark, root, _EVENT, _KEY, period.folders("dt"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_EVENT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.overwrite_folders(latencies(self._log.add(batch, batch_id)))
+        self.table.upsert(latencies(self.log.add(batch)))
 
 
 def latencies(events: DataFrame, max_ticker_events: int = MAX_GROUP_ROWS) -> DataFrame:

@@ -6,7 +6,7 @@ from barwright.schemas import FILED_BAR
 from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
-from barwright.sources.tables import fitting_layout, fitting_period, table_path
+from barwright.sources.tables import table_path
 from barwright.sources.workspace import Workspace
 from barwright.streaming.board import LatestQuotes
 from barwright.streaming.inputs import replay_table
@@ -15,21 +15,19 @@ from barwright.streaming.latency import NotificationLatency, landings_and_notice
 from barwright.streaming.uploads import DispatchRate, UploadBursts, UploadLedger
 
 
-def stream_land_quotes(spark: SparkSession, sf_dir: str, layout: Layout | None = None) -> DataFrame:
+def stream_land_quotes(spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY) -> DataFrame:
     """The lake that results from landing vendor lines as they arrive."""
     workspace = Workspace(spark, "stream_land_quotes")
-    layout = layout or fitting_layout(spark, sf_dir, "vendor_quotes")
     job = LandQuotes(RawLake(spark, workspace.path("raw"), layout))
     lake = job.catch_up(replay_table(workspace, sf_dir, "vendor_quotes"))
     return lake.select("fetch_id", "line_no", *FILED_BAR)
 
 
 def stream_refine_on_upload(
-    spark: SparkSession, sf_dir: str, layout: Layout | None = None
+    spark: SparkSession, sf_dir: str, layout: Layout = Layout.DAY
 ) -> DataFrame:
     """The refined table that results from refreshing each ticker when an upload names it."""
     workspace = Workspace(spark, "stream_refine_on_upload")
-    layout = layout or fitting_layout(spark, sf_dir, "raw_bars")
     table = RefinedTable.in_workspace(workspace, layout)
     job = RefineOnUpload(table_path(sf_dir, "raw_bars"), table)
     return job.catch_up(replay_table(workspace, sf_dir, "upload_notifications"))
@@ -64,8 +62,7 @@ def stream_notification_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
         replay_table(workspace, sf_dir, "raw_bars"),
         replay_table(workspace, sf_dir, "upload_notifications"),
     )
-    period = fitting_period(spark, sf_dir, "raw_bars")
-    return NotificationLatency(spark, workspace.path("latency"), period).catch_up(events)
+    return NotificationLatency(spark, workspace.path("latency")).catch_up(events)
 
 
 def _follow_uploads(
@@ -75,6 +72,5 @@ def _follow_uploads(
     name: str,
 ) -> DataFrame:
     workspace = Workspace(spark, f"stream_{name}")
-    period = fitting_period(spark, sf_dir, "upload_notifications")
-    job = job_type(spark, workspace.path(name), period)
+    job = job_type(spark, workspace.path(name))
     return job.catch_up(replay_table(workspace, sf_dir, "upload_notifications"))

@@ -4,16 +4,19 @@ A redelivered message has the same ``sent_at`` as the original. Messages are fil
 a redelivery, however late, is recognised by looking in one folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions import clock
 from barwright.notifications.dispatch import outcomes
 from barwright.notifications.records import valid_records, with_partition
-from barwright.sources import files
+from barwright.operators.joins import join_on
 from barwright.sources.folder_table import FolderTable
-from barwright.sources.layouts import Period, folders_by_hash
-from barwright.streaming.job import BatchLog, StreamJob
+from barwright.sources.layouts import Period
+from barwright.sources.workspace import checkpointed
+from barwright.streaming.job import EventLog, StreamJob
 
 BURST_PAUSE_MINUTES = 5
 
@@ -44,21 +47,29 @@ BURSTS = {
     "object_count": "bigint",
 }
 
-_DELIVERY = {"message_id": "bigint", "sent_at": "timestamp_ntz", "object_count": "bigint"}
-_UPLOAD = {name: LEDGER[name] for name in ("message_id", "record_pos", "sent_at", "bucket_name")}
+_DELIVERED = {
+    "hour_start": "timestamp_ntz",
+    "message_id": "bigint",
+    "object_count": "bigint",
+    "deliveries": "bigint",
+    "batch_id": "bigint",
+}
+
+_MESSAGE_KEY = ("sent_at", "message_id")
+_UPLOAD = {name: LEDGER[name] for name in (*_MESSAGE_KEY, "record_pos", "bucket_name")}
 
 
 class UploadLedger(StreamJob):
     """Holds each valid record once per message, however often the message is delivered."""
 
     def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
-        self.table = FolderTable(spark, root, LEDGER, ["message_id"], period.folders("sent_at"))
+        self.table = FolderTable(spark, root, LEDGER, _MESSAGE_KEY, period.folders("sent_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_partition(valid_records(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.add_missing(batch.distinct(), lambda: self.table.read_near(batch))
+        self.table.add_missing(batch.distinct(), lambda: self.table.read_keys(batch))
 
 
 class DispatchRate(StreamJob):
@@ -67,77 +78,101 @@ class DispatchRate(StreamJob):
     def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
         folders = period.folders("hour_start")
         self.table = FolderTable(spark, root, HOURLY_COUNTS, ["hour_start"], folders)
-        self._log = BatchLog(spark, root, _DELIVERY, period.folders("sent_at"))
+        self.log = EventLog(spark, root, _DELIVERED, ["hour_start"], folders)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return outcomes(stream).select(*_DELIVERY)
+        hour = clock.floor_minutes(F.col("sent_at"), 60).alias("hour_start")
+        return outcomes(stream).select(hour, "message_id", "object_count")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.overwrite_folders(_hourly_counts(self._log.add(batch, batch_id)))
+        delivered = batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries"))
+        logged = self.log.add(delivered.withColumn("batch_id", F.lit(batch_id)))
+        self.table.upsert(_hourly_counts(logged.distinct()))
 
 
 class UploadBursts(StreamJob):
     """Gathers each bucket's uploads into bursts that a pause of more than five minutes ends.
 
-    Messages within one five-minute slot always share a burst. They are first reduced to slots, so
-    the bucket that has nearly all traffic costs no more than 288 rows a day to order.
+    Messages within one five-minute slot always share a burst. A batch's new messages are reduced
+    to slots, 288 a day at most for any bucket, and merged with only the bursts among and next to
+    them. Bursts are filed by their end, so those that ended earlier are not even read.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, period: Period = Period.DAY, shards: int = 4
-    ):
-        key, by_bucket = ["bucket_name"], folders_by_hash("bucket_name", shards)
-        self.table = FolderTable(spark, root, BURSTS, key, by_bucket)
-        self._slots = FolderTable(
-            spark, files.join(root, "_slots"), BURSTS, (), period.folders("first_sent_at")
-        )
-        self._log = BatchLog(spark, root, _UPLOAD, period.folders("sent_at"))
+    def __init__(self, spark: SparkSession, root: str, period: Period = Period.DAY):
+        key, batch = ["bucket_name", "last_sent_at"], {"batch_id": "bigint"}
+        self.table = FolderTable(spark, root, BURSTS | batch, key, period.folders("last_sent_at"))
+        self.log = EventLog(spark, root, _UPLOAD | batch, _MESSAGE_KEY, period.folders("sent_at"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_records(stream).select(*_UPLOAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.overwrite_folders(_slots(self._log.add(batch, batch_id)))
-        self.table.overwrite_folders(_bursts(self.table.filed_with(self._slots.read(), batch)))
-
-
-def _hourly_counts(deliveries: DataFrame) -> DataFrame:
-    objects = F.col("object_count")
-    return deliveries.groupBy(clock.floor_minutes(F.col("sent_at"), 60).alias("hour_start")).agg(
-        F.count("*").alias("deliveries"),
-        (F.count("*") - F.count_distinct("message_id")).alias("redeliveries"),
-        F.count_if(objects > 0).alias("started"),
-        F.count_if(objects == 0).alias("ignored"),
-        F.sum(objects).alias("object_count"),
+        logged = self.log.add(batch.distinct().withColumn("batch_id", F.lit(batch_id)))
+        uploads = logged.groupBy(*_UPLOAD).agg(F.min("batch_id").alias("batch_id"))
+        slots = checkpointed(_slots(uploads.where(F.col("batch_id") == batch_id)))
+
+        pause = clock.span_minutes(BURST_PAUSE_MINUTES)
+        reach = slots.groupBy("bucket_name").agg(
+            (F.min("first_sent_at") - pause).alias("since"),
+            (F.max("last_sent_at") + pause).alias("until"),
+        )
+        since = reach.agg(F.min("since").cast("string")).first()[0]
+        if since is None:
+            return
+        self.table.finish_pending()
+        nearby = (
+            join_on(self.table.read_periods(since, date.max.isoformat()), reach, ["bucket_name"])
+            .where("last_sent_at >= since AND first_sent_at <= until")
+            .drop("since", "until")
+        )
+        self.table.replace_selection(nearby, _merged(nearby, slots, batch_id))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
+
+
+def _hourly_counts(delivered: DataFrame) -> DataFrame:
+    deliveries, objects = F.col("deliveries"), F.col("object_count")
+    return delivered.groupBy("hour_start").agg(
+        F.sum(deliveries).alias("deliveries"),
+        (F.sum(deliveries) - F.count_distinct("message_id")).alias("redeliveries"),
+        F.sum(F.when(objects > 0, deliveries).otherwise(0)).alias("started"),
+        F.sum(F.when(objects == 0, deliveries).otherwise(0)).alias("ignored"),
+        F.sum(objects * deliveries).alias("object_count"),
     )
 
 
 def _slots(uploads: DataFrame) -> DataFrame:
     slot = clock.floor_minutes(F.col("sent_at"), BURST_PAUSE_MINUTES)
-    return (
-        uploads.groupBy("message_id", "sent_at", "bucket_name")
-        .agg(F.size(F.collect_set("record_pos")).alias("records"))
-        .groupBy("bucket_name", slot)
-        .agg(
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-            F.count("*").alias("messages"),
-            F.sum("records").alias("object_count"),
-        )
+    slots = uploads.groupBy("bucket_name", slot).agg(
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.count_distinct("message_id").alias("messages"),
+        F.count("*").alias("object_count"),
     )
+    return slots.select(*BURSTS)
 
 
-def _bursts(slots: DataFrame) -> DataFrame:
+def _merged(bursts: DataFrame, slots: DataFrame, batch_id: int) -> DataFrame:
+    """A burst names the last batch that it includes, so a repeat does not add its slots again."""
     in_order = Window.partitionBy("bucket_name").orderBy("first_sent_at")
-    start, reached = F.col("first_sent_at"), F.lag("last_sent_at").over(in_order)
+    reached = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start, is_slot = F.col("first_sent_at"), F.isnull("batch_id")
     opens_burst = reached.isNull() | (start > reached + clock.span_minutes(BURST_PAUSE_MINUTES))
+
+    def total(name: str) -> Column:
+        stored = F.sum(F.when(~is_slot, F.col(name)))
+        return F.when(F.max("batch_id") == batch_id, stored).otherwise(F.sum(name)).alias(name)
+
     return (
-        slots.withColumn("opening", F.when(opens_burst, start))
+        bursts.unionByName(slots, allowMissingColumns=True)
+        .withColumn("opening", F.when(opens_burst, start))
         .withColumn("first_sent_at", F.max("opening").over(in_order))
         .groupBy("bucket_name", "first_sent_at")
         .agg(
             F.max("last_sent_at").alias("last_sent_at"),
-            F.sum("messages").alias("messages"),
-            F.sum("object_count").alias("object_count"),
+            total("messages"),
+            total("object_count"),
+            F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
         )
     )

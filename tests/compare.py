@@ -29,11 +29,13 @@ def sql_frame(folder: str | Path, sql: str) -> pd.DataFrame:
 
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
-    """The result has the statement's columns and rows."""
+    """The result has the statement's columns and rows, of which there must be some."""
     connection = connect(folder)
     expected = connection.sql(sql)
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "The statement gives no rows, so the comparison would prove nothing"
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(

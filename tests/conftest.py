@@ -7,12 +7,14 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barwright.session import build_session
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
+from barwright.sources.tables import TABLES
 from tests.odd_market import write_odd_market
+from tests.rows import in_reading_order, write_file
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_market() -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +60,21 @@ def market(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run_on(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., DataFrame]:
+    """Runs a named query, with any further arguments, on tables that are given as rows."""
+
+    def run(query: Callable[..., DataFrame], *arguments: object, **tables: list[dict]) -> DataFrame:
+        folder = tmp_path_factory.mktemp("tables")
+        for name, rows in tables.items():
+            write_file(folder / f"{name}.parquet", TABLES[name], in_reading_order(rows))
+        return query(spark, str(folder), *arguments)
+
+    return run
+
+
 @pytest.fixture(params=list(Layout), ids=lambda layout: layout.name.lower())
 def layout(request: pytest.FixtureRequest) -> Layout:
     """Each folder layout in turn."""

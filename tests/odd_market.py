@@ -12,7 +12,18 @@ from random import Random
 
 from barwright.schemas import CELL_OF, PRICES
 from barwright.sources.tables import TABLES
-from tests.rows import bar, day, in_reading_order, key_of, line, message, record, run, write_file
+from tests.rows import (
+    bar,
+    day,
+    in_reading_order,
+    key_of,
+    line,
+    message,
+    minute,
+    record,
+    run,
+    write_file,
+)
 
 INDEX = "^ZQX"
 SYMBOLS = [
@@ -76,6 +87,9 @@ def write_odd_market(folder: Path, seed: int = 1) -> None:
         "upload_notifications": _notifications(random, bars),
         "watchlist": [{"list_pos": place, "symbol": name} for place, name in enumerate(listed)],
     }
+    later = Random(seed + 1)
+    tables["lake_changes"] = _lake_changes(later, bars)
+    tables["refine_requests"] = _refine_requests(later, tables["lake_changes"])
     for name, rows in tables.items():
         write_file(folder / f"{name}.parquet", TABLES[name], random.sample(rows, len(rows)))
 
@@ -195,6 +209,31 @@ def _notifications(random: Random, bars: list[dict]) -> list[dict]:
     return messages + random.sample(messages, 50) + messages[:1] * 250
 
 
+def _lake_changes(random: Random, bars: list[dict]) -> list[dict]:
+    removed = [row for row in bars if row["ticker"] in ("ONCE", "OLD") or row["dt"] == day(30)]
+    uploaded = random.sample(bars, 150) + [bar(name, 90, 3.0) for name in [*SYMBOLS, "NEW"]]
+    changes = [row | {"removed": True} for row in removed + random.sample(uploaded, 20)]
+    changes += [row | {"removed": False} for row in _corrupted(random, uploaded)]
+    for row in changes:
+        row.update(change_id=random.getrandbits(64) - 2**63, changed_at=minute(random.randrange(3)))
+    return changes
+
+
+def _refine_requests(random: Random, changes: list[dict]) -> list[dict]:
+    def manifest(rows: list[dict]) -> str:
+        keys = [_mostly(random, key_of(row["ticker"], row["dt"]), ODD_KEYS[1:]) for row in rows]
+        return json.dumps([{"bucket": "main", "key": key} for key in keys])
+
+    unnamed = [row for row in changes if row["ticker"] in ("ABC_ZQ", "7", "MISFILED")]
+    broken = [None, "", "[]", "not json", manifest(unnamed)[:-1], manifest(unnamed) + "]"]
+    manifests = [manifest([row]) for row in changes if row not in unnamed] + broken
+    requests = [
+        {"request_id": request_id, "requested_at": minute(5), "manifest": text}
+        for request_id, text in enumerate(manifests)
+    ]
+    return requests + requests[:20]
+
+
 def _odd_cells(random: Random, clean: dict) -> dict:
     return {
         cell: _mostly(random, clean[cell], ODD_DATES if cell == "date_text" else ODD_NUMBERS)

@@ -5,8 +5,9 @@ import shlex
 import pytest
 
 from barwright.cli import BAD_INPUT, main
+from barwright.refining.daily import refine
 from barwright.registry import named_queries
-from barwright.schemas import LEGACY_BARS, VENDOR_QUOTES, WATCHLIST
+from barwright.schemas import LEGACY_BARS, REFINED, VENDOR_QUOTES, WATCHLIST
 from barwright.sources.lake import read_lake
 from tests.compare import assert_same_rows
 from tests.rows import bar, day, key_of, line, message, record, write_file
@@ -60,6 +61,36 @@ def test_from_a_vendor_file_to_the_catalog_and_on(spark, tmp_path, database, com
     assert_same_rows(averages(), [(1.0,), (4.0,)])
 
 
+@pytest.mark.parametrize("style", ["scheduled", "nightly"])
+def test_a_revised_close_reaches_the_table_through_its_message(
+    spark, tmp_path, database, command, style
+):
+    delivery = "--input ~/quotes --tickers A=X B --destination ~ --today 2025-01-09"
+    for lines in ([line("A=X", 2, 1), line("A=X", 3, 3), line("B", 3)], [line("A=X", 2, 5, 2)]):
+        write_file(tmp_path / "quotes/1.parquet", VENDOR_QUOTES, lines)
+        if style == "nightly":
+            target = f"--output-path ~/refined --database {database} --table bars"
+            command(f"nightly {delivery} {target}")
+        else:
+            command(f"scheduled {delivery}")
+            command("follow-uploads --messages ~/messages TABLE")
+    table = spark.table(f"{database}.bars").select(*REFINED)
+    assert_same_rows(table, refine(read_lake(spark, f"{tmp_path}/raw")))
+    assert_same_rows(table.select("close_ma_5"), [(5.0,), (4.0,), (10.0,)])
+    actions = spark.read.parquet(f"{tmp_path}/loads").groupBy("action").count()
+    assert_same_rows(actions, [("created", 3), ("replaced", 1)])
+
+
+def test_a_dry_run_lists_every_object(spark, tmp_path, command, capsys):
+    write_file(tmp_path / "quotes/1.parquet", VENDOR_QUOTES, [line("A", n) for n in range(1, 51)])
+    dry_run = "ingest --input ~/quotes --all-tickers --all-days --destination ~/bucket --dry-run"
+    command(dry_run)
+    assert capsys.readouterr().out.count("/data.parquet") == 50
+    command(f"{dry_run} --output ~/objects")
+    assert spark.read.parquet(f"{tmp_path}/objects").count() == 50
+    assert not (tmp_path / "bucket").exists()
+
+
 def test_upkeep_of_a_lake(spark, tmp_path, database, command, capsys):
     lines = [line("A", 40), line("B", 40, fetch=2)]
     write_file(tmp_path / "quotes/1.parquet", VENDOR_QUOTES, lines)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barwright.functions import cells, clock, naming, numbers, payloads
-from barwright.functions.identity import digest, reading_order, row_hash
+from barwright.functions.identity import reading_order, row_hash
 from tests.rows import values
 
 
@@ -84,7 +84,8 @@ def test_object_keys_survive_announcing_and_decoding(spark):
 def test_only_a_whole_json_object_is_a_readable_payload(spark):
     counts = {"{}": 0, ' {"Records":[{},null]}\n': 2, '{"records":[{}]}': 0}
     broken = [None, "", "null", "[{}]", "{}{}", "{},{}", "{} x", '{"Records":[', "{'Records':[]}"]
-    expected = counts | dict.fromkeys(broken)
+    crafted = ['{}],"x":[1', '{}],"closed":true} junk', '1],"body":[{}', '{},{}]}', '{"a":"']
+    expected = counts | dict.fromkeys(broken + crafted)
     found = apply_to(spark, lambda text: F.array_size(payloads.announced_objects(text)), expected)
     assert found == expected
 
@@ -107,18 +108,10 @@ def test_a_log_ratio_is_finite_even_if_the_ratio_is_not(spark):
 
 def test_reading_order_follows_the_lines_of_any_download(spark):
     places = [-(2**31), 0, 1, 2**31 - 1]
-    ids = apply_to(spark, lambda place: reading_order(F.lit(2**63 - 1), place), places, "int")
+    ids = apply_to(spark, lambda place: reading_order(F.lit(2**31 - 1), place), places, "int")
     assert sorted(places, key=ids.get) == places and len(set(ids.values())) == len(places)
 
 
 def test_a_row_hash_tells_which_column_is_null(spark):
     rows = values(spark, {"a": "int", "b": "int"}, [(1, None), (None, 1)])
     assert rows.select(row_hash(["a", "b"])).distinct().count() == 2
-
-
-def test_a_digest_ignores_order_but_not_repeats(spark):
-    groups = {"a": [1, 2], "same": [2, 1], "b": [1, 1], "c": [2, 2], "d": [1, 2, 2, 2]}
-    pairs = [(name, value) for name, members in groups.items() for value in members]
-    rows = values(spark, {"name": "string", "value": "int"}, pairs)
-    digests = dict(rows.groupBy("name").agg(digest(["value"])).collect())
-    assert digests["a"] == digests["same"] and len(set(digests.values())) == 4

@@ -5,9 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators.joins import ValueList
 from barwright.quality.reconcile import table_findings
 from barwright.refining.daily import refine
-from barwright.refining.incremental import merge_arrivals, refresh_slugs
+from barwright.refining.incremental import merge_arrivals, refresh_partitions, refresh_slugs
+from barwright.refining.job import publish_lake
+from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.layouts import Layout
 from tests.compare import assert_same_rows, data_files
 from tests.rows import bar, day, in_reading_order, raw_bars, values
@@ -72,6 +75,45 @@ def test_a_first_refresh_does_not_build_on_rows_that_the_lake_has_lost(spark, op
     assert_same_rows(open_refined().read(), refine(raw))
 
 
+def test_a_refresh_undoes_what_another_writer_published_in_between(spark, open_refined):
+    restored = raw_bars(spark, [bar("A", 1, 1.0)])
+    refresh_slugs(restored, slugs(spark, "A"), open_refined())
+    open_refined().replace_all(refine(raw_bars(spark, [bar("A", 1, 9.0)])))
+    refresh_slugs(restored, slugs(spark, "A"), open_refined())
+    assert_same_rows(open_refined().read(), refine(restored))
+
+
+def spoil(files):
+    """Deliberately corrupt files, so that a job fails if it opens one."""
+    assert [file.write_text("deliberately not Parquet") for file in files]
+
+
+def test_a_refresh_opens_only_the_folders_of_its_symbols(spark, tmp_path, open_refined):
+    lake = RawLake(spark, f"{tmp_path}/raw", Layout.DAY_TICKER)
+    held = [bar("A=X", 1, 1.0), bar("A=X", 2, 2.0, ticker="MISFILED")]
+    lake.overwrite_folders(raw_bars(spark, [*held, bar("OTHER", 1), bar("OTHER", 5)]))
+    publish_lake(lake.read(), open_refined(Layout.DAY_TICKER))
+    listed = read_lake(spark, lake.root, ValueList(slugs(spark, "A=X", "MISFILED"))).inputFiles()
+    assert len(listed) == 2
+
+    lake.add_missing(raw_bars(spark, [bar("A=X", 3, 6.0)]))
+    spoil(tmp_path.glob("refined/*/ticker=OTHER/*.parquet"))
+    refresh_slugs(lake.root, slugs(spark, "A=X"), open_refined())
+    averages = spark.table(open_refined().entry.name).where("ticker = 'A=X'").select("close_ma_5")
+    assert_same_rows(averages, [(1.0,), (1.5,), (3.0,)])
+
+
+def test_recent_changes_open_no_old_folder_of_the_table(spark, tmp_path, open_refined):
+    raw = raw_bars(spark, [bar("A", n, float(n)) for n in (1, 2, 60, 61, 62, 63, 64, 65)])
+    publish_lake(raw.where("bar_id < 7"), open_refined())
+    spoil(tmp_path.glob("refined/dt=2025-01-*/*.parquet"))
+
+    merge_arrivals(raw.where("bar_id < 8"), F.col("bar_id") == 7, open_refined())
+    refresh_partitions(raw, raw.where("bar_id = 8"), open_refined())
+    averages = open_refined().read().where(f"dt >= '{day(64)}'").select("close_ma_5")
+    assert_same_rows(averages, [(62.0,), (63.0,)])
+
+
 def test_only_what_changed_is_written(spark, tmp_path, open_refined):
     history = [bar("A", number, float(number)) for number in range(1, 90, 7)]
     refresh_slugs(raw_bars(spark, history), slugs(spark, "A"), open_refined(Layout.MONTH))

@@ -7,11 +7,12 @@ import pytest
 from barwright.ingestion.job import ingest_frames, ingest_quotes
 from barwright.ingestion.replay import replay_runs
 from barwright.plans.request import IngestRequest, WriteMode, scheduled_request
-from barwright.schemas import INGESTION_RUNS, VENDOR_FRAMES
-from barwright.sources.lake import read_lake
+from barwright.refining.daily import refine
+from barwright.schemas import BAR, INGESTION_RUNS, VENDOR_FRAMES
+from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.layouts import Layout
 from tests.compare import assert_same_rows, data_files
-from tests.rows import NOON, day, frame, line, run, vendor_lines
+from tests.rows import NOON, bar, day, frame, line, minute, raw_bars, run, vendor_lines, write_file
 
 
 def closes(lake):
@@ -48,6 +49,49 @@ def test_overwriting_replaces_exactly_the_delivered_partitions(spark, tmp_path,
         assert closes(result.read_lake()) == expected
 
 
+def test_overwriting_rewrites_only_folders_that_lose_a_row(spark, tmp_path):
+    request = IngestRequest(str(tmp_path), overwrite=True)
+    land(spark, request, line("A", 2, 1), line("A", 3, 1))
+    before = data_files(tmp_path)
+    result = land(spark, request, line("A", 2, 5, 2), line("B", 3, 5, 3))
+    assert closes(result.read_lake()) == [("A", 2, 5), ("A", 3, 1), ("B", 3, 5)]
+    assert [file.parent.name for file in before - data_files(tmp_path)] == ["dt=2025-01-02"]
+
+
+def test_a_folder_that_another_tool_left_unescaped_is_never_doubled(spark, tmp_path):
+    unescaped = tmp_path / "raw/dt=2025-01-02/ticker=USD=X/data.parquet"
+    write_file(unescaped, BAR, [bar("USD=X", 2, 1.0)])
+    request = IngestRequest(str(tmp_path), overwrite=True)
+    with pytest.raises(ValueError, match="ticker=USD=X is not named as Spark would"):
+        land(spark, request, line("USD=X", 2, 5))
+    land(spark, replace(request, overwrite=False), line("USD=X", 2, 5), line("USD=X", 3, 5))
+    result = land(spark, request, line("USD=X", 3, 6), line("A", 2, 6))
+    assert closes(result.read_lake()) == [("A", 2, 6), ("USD=X", 2, 1), ("USD=X", 3, 6)]
+
+
+def test_a_backfill_of_expired_days_is_reported_and_not_stored(spark, tmp_path):
+    request = IngestRequest(str(tmp_path))
+    land(spark, request, line("A", 40))
+    lake = RawLake(spark, request.lake_path)
+    lake.expire_before(day(32))
+    result = land(spark, request, line("A", 2), line("A", 41))
+    assert_same_rows(result.skipped, [("A", "expired_days", None)])
+    assert closes(spark.read.parquet(lake.root)) == [("A", 9, 10), ("A", 10, 10)]
+    with pytest.raises(ValueError, match="2025-01-02 has expired"):
+        lake.add_missing(raw_bars(spark, [bar("A", 2)]))
+
+
+def test_of_frames_for_one_day_the_first_fetched_is_read_first(spark, tmp_path):
+    headings = [["Date"], ["Open"], ["Close"]]
+    frames = [
+        {"frame_id": frame_id, "symbol": "A", "fetched_at": minute(close), "headings": headings}
+        | {"cell_rows": [["2025-01-02", "1", str(close)]]}
+        for close, frame_id in enumerate([2**40 + 7, 2**31, -5], 1)
+    ]
+    result = ingest_frames(frame(spark, VENDOR_FRAMES, frames), IngestRequest(str(tmp_path)))
+    assert_same_rows(refine(result.read_lake()).select("closing_price"), [(1.0,)])
+
+
 def test_the_scheduled_run_lands_a_week_of_the_watchlist_and_reports_the_rest(spark, tmp_path):
     request = scheduled_request(
         ["^IX", "^IX", "a", "LATE"],

@@ -28,8 +28,9 @@ def test_each_useful_delivery_requests_a_refine_run(spark, tmp_path):
     useless = [message(2), message(3, record("key", None)), message(4) | {"payload": "{"}]
     requests = dispatch(deliveries(spark, [useful, useful, *useless]), "refine", str(tmp_path))
     stored = spark.read.parquet(str(tmp_path))
-    assert_same_rows(stored.select("message_id", "job_name"), [(1, "refine")] * 2)
+    assert_same_rows(stored.select("request_id", "job_name"), [(1, "refine")] * 2)
     assert_same_rows(requested_slugs(requests), [("X Y_ZQ",)])
+    assert dispatch(deliveries(spark, [useful]), "refine", str(tmp_path)).isEmpty()
 
 
 @pytest.mark.parametrize("job_name", [None, ""])

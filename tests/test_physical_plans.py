@@ -7,11 +7,14 @@ import pytest
 from barwright.analytics import queries as analytics
 from barwright.analytics.series import log_returns
 from barwright.ingestion.cleaning import clean_lines
+from barwright.notifications.dead_letters import dead_letters
+from barwright.notifications.queries import dispatch_upload_notifications
 from barwright.notifications.records import named_partitions
 from barwright.operators.joins import broadcast_if_small
 from barwright.operators.picking import winning_download
 from barwright.refining.daily import refine
 from barwright.refining.queries import refine_as_first_published, refined_watchlist_range
+from barwright.sources.frame_files import read_frame_files
 from barwright.sources.lake import RawLake
 from barwright.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -94,7 +97,7 @@ def test_a_watchlist_and_an_end_date_reach_the_scan(spark, odd_market, plan_of):
 def test_reads_of_a_few_days_list_no_other_folder(spark, tmp_path, layout):
     lake = RawLake(spark, str(tmp_path), layout)
     lake.overwrite_folders(raw_bars(spark, [bar("A", number) for number in (1, 45, 80)]))
-    for rows in (lake.read_days(day(40), day(50)), lake.read_near(raw_bars(spark, [bar("A", 45)]))):
+    for rows in (lake.read_days(day(40), day(50)), lake.read_keys(raw_bars(spark, [bar("A", 45)]))):
         assert ["=2025-02" in file for file in rows.inputFiles()] == [True]
         assert_same_rows(rows.select("dt", "ticker"), [(day(45), "A")])
 
@@ -111,6 +114,20 @@ def test_payloads_are_parsed_and_keys_decoded_once(spark, odd_market, plan_of):
     assert plan.count("from_json(") == plan.count("UrlCodec.decode") == 1 and not shuffles(plan)
 
 
+def test_dead_letters_shuffle_messages_and_not_their_records(spark, odd_market, plan_of):
+    plan = plan_of(dead_letters(read_table(spark, odd_market, "upload_notifications")))
+    assert plan.count("from_json(") == 1 and plan.index("inline(faults") < plan.index("Exchange")
+
+
+def test_dispatch_returns_its_stored_outcomes(spark, odd_market, plan_of):
+    assert "from_json" not in plan_of(dispatch_upload_notifications(spark, odd_market))
+
+
+def test_files_per_symbol_are_cut_into_cells_without_python_or_a_shuffle(spark, tmp_path, plan_of):
+    plan = plan_of(read_frame_files(spark, str(tmp_path)))
+    assert "EvalPython" not in plan and not shuffles(plan)
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_a_side_is_broadcast_only_if_its_count_allows(spark, plan_of, max_rows, is_broadcast):
     joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")

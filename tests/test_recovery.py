@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from barwright.ingestion import job
 from barwright.plans.request import IngestRequest
 from barwright.refining import end_to_end
 from barwright.refining.daily import refine
@@ -13,7 +14,7 @@ from barwright.sources.catalog import CatalogEntry
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.lake import RawLake
 from barwright.sources.workspace import Workspace, shared_folder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, data_files
 from tests.rows import bar, line, raw_bars, vendor_lines
 from tests.stops import stopping
 
@@ -60,10 +61,15 @@ def test_a_finished_update_is_not_applied_over_later_ones(spark, lake):
 
 def test_a_half_added_partition_is_completed_and_not_skipped(spark, tmp_path, lake):
     twins = [bar("C", 1, bar_id=4), bar("C", 1, bar_id=5)]
-    with stopping(files, "move_into"):
+    before = data_files(tmp_path)
+    with stopping(FolderTable, "_append", after=True):
         RawLake(spark, lake.root, max_rows_per_file=1).add_missing(raw_bars(spark, twins))
-    moved = next(tmp_path.glob("_pending/*/files/dt=*/*.parquet"))
-    moved.rename(tmp_path / moved.parent.name / moved.name)
+    (tmp_path / min(data_files(tmp_path) - before)).unlink()
+    # The repair stops as well, at its own worst moment.
+    with stopping(FolderTable, "_overwrite"):
+        lake.finish_pending()
+    for file in (tmp_path / "dt=2025-01-01").iterdir():
+        file.unlink()
 
     lake.add_missing(raw_bars(spark, twins))
     assert_holds(lake, [*STORED, *twins])
@@ -80,7 +86,7 @@ def test_files_written_before_a_stop_reach_the_catalog(spark, open_refined):
 
 @pytest.mark.parametrize(
     "point",
-    [(end_to_end, "upload_messages"), (end_to_end, "dispatch"), (CatalogEntry, "adopt_folders")],
+    [(job, "announce"), (end_to_end, "dispatch"), (CatalogEntry, "adopt_folders")],
     ids=lambda point: point[1],
 )
 def test_the_pipeline_can_stop_between_any_two_stages(spark, tmp_path, open_refined, point):

@@ -6,9 +6,11 @@ from datetime import timedelta
 import pytest
 
 from barwright.schemas import RAW_BARS
+from barwright.sources import folder_table
 from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout, Period
 from barwright.sources.tables import TABLES
+from barwright.streaming import job as streaming
 from barwright.streaming.board import LatestQuotes
 from barwright.streaming.inputs import follow_folder
 from barwright.streaming.lake import LandQuotes, RefineOnUpload
@@ -132,3 +134,50 @@ def test_a_landing_and_its_notice_may_arrive_in_either_order(spark, tmp_path, de
     found = with_a_repeated_batch(NotificationLatency(spark, f"{tmp_path}/latency"), events)
     expected = [("A", 0), ("B", 3_600_000), ("C", None)]
     assert_same_rows(found.select("ticker", "latency_ms"), expected)
+
+
+def on_day(number, symbol="A"):
+    """One row for each input table, all about a symbol's numbered day."""
+    sent = message(hash((number, symbol)), naming(symbol, number), sent_at=minute(1440 * number))
+    rows = bar(symbol, number, bar_id=number), line(symbol, number), sent
+    return dict(zip(("raw_bars", "vendor_quotes", "upload_notifications"), rows, strict=True))
+
+
+@pytest.fixture(
+    params=[LandQuotes, LatestQuotes, UploadLedger, DispatchRate, UploadBursts, NotificationLatency]
+)
+def feed(request, spark, tmp_path, deliver):
+    """Gives batches of :func:`on_day` to each kind of job in turn and returns its result."""
+    root, kind = f"{tmp_path}/state", request.param
+    job = kind(RawLake(spark, root)) if kind is LandQuotes else kind(spark, root)
+    tables = {
+        LandQuotes: ["vendor_quotes"],
+        LatestQuotes: ["raw_bars"],
+        NotificationLatency: ["raw_bars", "upload_notifications"],
+    }.get(kind, ["upload_notifications"])
+
+    def catch_up(*batches):
+        streams = [
+            deliver(name, *([row[name] for row in rows] for rows in batches)) for name in tables
+        ]
+        return job.catch_up(landings_and_notices(*streams) if len(streams) > 1 else streams[0])
+
+    return catch_up
+
+
+def test_a_small_batch_leaves_other_days_files_alone(tmp_path, feed):
+    feed([on_day(number, symbol) for number in (1, 2, 3) for symbol in "AB"])
+    before = set((tmp_path / "state").rglob("*.parquet"))
+    feed([on_day(3, "C")])
+    after = set((tmp_path / "state").rglob("*.parquet"))
+    assert {file.parent.name for file in before - after} <= {"day=2025-03-06"}
+    assert len(before - after) <= 1 and 1 <= len(after - before) <= 2
+
+
+def test_compaction_merges_files_and_keeps_the_result(tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(streaming, "COMPACT_EVERY_BATCHES", 3)
+    monkeypatch.setattr(folder_table, "MAX_SMALL_FILES", 1)
+    result = feed(*([on_day(1, symbol)] for symbol in "ABC"))
+    folders = [file.parent for file in (tmp_path / "state").rglob("*.parquet")]
+    assert len(folders) == len(set(folders))
+    assert sum(row.asDict().get("object_count", 1) for row in result.collect()) == 3
