@@ -20,7 +20,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen before and recount ``n_chars``. Every row stays, even if emptied."""
+    """Delete runs of lines seen before and recount ``n_chars``. All rows stay, even if emptied."""
     cleaned = without_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
