@@ -162,7 +162,8 @@ def _ranked_slots(targets: DataFrame) -> DataFrame:
         .where("point BETWEEN low AND high")
         .selectExpr("slot", "source", f"slot / {max(total, 1)} AS turn", "1L AS size")
     )
-    return _with_offsets(slots, ["source"], ["slot"]).selectExpr("slot", "source", "offset AS block")
+    ranked = _with_offsets(slots, ["source"], ["slot"])
+    return ranked.selectExpr("slot", "source", "offset AS block")
 
 
 def _golden_point(number: str) -> Column:

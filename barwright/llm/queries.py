@@ -109,7 +109,7 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> Mixture:
-    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn, each up to twice."""
+    """150% of the corpus; sources weigh 5, 2 and 1 in turn, and repeat once at most."""
     return mix_sources(docs, weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 

@@ -129,8 +129,11 @@ def vocabulary_path(name: str = "byte_bpe_50k") -> Path:
 
 def library_encoding(name: str = "byte_bpe_50k") -> tiktoken.Encoding:
     lines = map(bytes.split, vocabulary_path(name).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding_of({base64.b64decode(token): int(rank) for token, rank in lines})
+
+
+def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def nearest(vectors: dict[int, list[float]], query_id: int, count: int) -> list[tuple[int, float]]:
