@@ -1,5 +1,7 @@
 """What all corpus operators mean by a word and by a document's identity."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, and not anew for each element of a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def uniform_hash(*values: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but is the same in every run and retry."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.evaluation import evaluated_once
-from barwright.llm.documents import WORD, identity, packed
+from barwright.llm.documents import WORD, identity, packed, using
 from barwright.operators.joins import join_on
 from barwright.sources.workspace import Workspace
 
@@ -28,7 +28,7 @@ MIN_WORDS = 50
 def dedup_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """``(doc_id, text, removed_lines)`` per input row: what is left, and the line numbers that went.
+    """``(doc_id, text, removed_lines)`` per input row: what is left, and which lines went.
 
     A line goes if it lies in a long run that also starts at an earlier position, in the same
     document or one with a smaller id. Null ids come last, and a hash of the text orders equal ids.
@@ -38,7 +38,7 @@ def dedup_lines(
     copy becomes empty. Texts of any length are read whole, other columns are ignored, and an empty
     table gives an empty result.
     """
-    return _rewritten(docs, _Runs(min_lines, min_words)).select("key.doc_id", "text", "removed_lines")
+    return _rewritten(docs, _Runs(min_lines, min_words)).select("row.doc_id", "result.*")
 
 
 def without_repeated_lines(
@@ -46,7 +46,7 @@ def without_repeated_lines(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` as ``dedup_lines`` leaves it."""
     rewritten = _rewritten(docs, _Runs(min_lines, min_words))
-    row = F.col("row").withField("text", F.col("text"))
+    row = F.col("row").withField("text", F.col("result.text"))
     return rewritten.select(row.alias("row")).select("row.*")
 
 
@@ -92,30 +92,39 @@ class _Runs:
 
 
 def _rewritten(docs: DataFrame, runs: _Runs) -> DataFrame:
-    """``(key, row, text, removed_lines)``. Only texts that lose lines are split again."""
+    """Each ``row`` and its ``result``. Only texts that lose lines are split again."""
     if runs.min_lines < 1:
         raise ValueError(f"A run needs at least one line: {runs.min_lines}")
-    touched = F.col("places").isNotNull()
-    lines = F.when(touched, F.split("row.text", "\n"))
-    numbers = F.transform("lines", lambda _, number: number)
-    filled = F.filter(numbers, lambda number: F.col("lines")[number].rlike(WORD))
-
-    def line_numbers(place: Column, index: Column) -> Column:
-        line = F.col("filled")[place]
-        continues = F.get("places", index + 1) == place + 1
-        return F.sequence(line, F.when(continues, F.col("filled")[place + 1] - 1).otherwise(line))
-
-    removed = F.coalesce(F.flatten(F.transform("places", line_numbers)), F.array())
-    left = F.transform(F.array_except(numbers, "removed_lines"), lambda at: F.col("lines")[at])
-    text = F.when(touched, F.array_join(left, "\n")).otherwise(F.col("row.text"))
-    return (
-        packed(docs, "text")
-        .join(_repeated_places(docs, runs), "key", "left")
-        .select("*", evaluated_once(lines=lines))
-        .select("*", evaluated_once(filled=filled))
-        .select("*", evaluated_once(removed_lines=removed))
-        .select("key", "row", text.alias("text"), "removed_lines")
+    text = F.col("row.text")
+    result = F.when(F.isnull("places"), _result(text, F.array())).otherwise(
+        using(F.split(text, "\n"), _without_places)
     )
+    marked = packed(docs, "text").join(_repeated_places(docs, runs), "key", "left")
+    return marked.select("row", result.alias("result"))
+
+
+def _without_places(lines: Column) -> Column:
+    """Remove the non-blank lines that ``places`` counts off, and blank ones between two of them."""
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+
+    def removed_among(filled: Column) -> Column:
+        def up_to_next(place: Column, index: Column) -> Column:
+            continues = F.get("places", index + 1) == place + 1
+            last = F.when(continues, filled[place + 1] - 1).otherwise(filled[place])
+            return F.sequence(filled[place], last)
+
+        return F.flatten(F.transform("places", up_to_next))
+
+    def without(removed: Column) -> Column:
+        left = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+        return _result(F.array_join(left, "\n"), removed)
+
+    filled = F.filter(numbers, lambda number: lines[number].rlike(WORD))
+    return using(using(filled, removed_among), without)
+
+
+def _result(text: Column, removed_lines: Column) -> Column:
+    return F.struct(text.alias("text"), removed_lines.alias("removed_lines"))
 
 
 def _repeated_places(docs: DataFrame, runs: _Runs) -> DataFrame:
