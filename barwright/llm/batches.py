@@ -26,6 +26,8 @@ def map_texts(
     carried: Sequence[Column | str],
     work: Callable[[pa.RecordBatch], Sequence],
     added: str,
+    slice_bytes: int = SLICE_BYTES,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """One row per document: the ``carried`` columns, then those declared in the DDL ``added``.
 
@@ -38,7 +40,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, slice_bytes, slice_rows):
                 result = part.drop_columns("text")
                 for field, values in zip(fields, work(part), strict=True):
                     result = result.append_column(field, pa.array(values, field.type))
@@ -62,10 +64,10 @@ def word_blocks(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, size: int, rows: int) -> Iterator[pa.RecordBatch]:
     start = held = 0
     for end, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
         held += length
-        if held >= SLICE_BYTES or end - start == SLICE_ROWS or end == batch.num_rows:
+        if held >= size or end - start == rows or end == batch.num_rows:
             yield batch.slice(start, end - start)
             start, held = end, 0

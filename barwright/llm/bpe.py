@@ -1,14 +1,13 @@
 """Byte-level BPE with a given vocabulary, merged through a hierarchical-bitmap rank queue.
 
-A merge costs the same wherever it falls, so a pre-token of a million bytes takes no longer per
-byte than an ordinary word.
+The distinct pre-tokens of many texts form one linked list and share one queue, and all merges of a
+rank are made at once. A merge costs the same wherever it falls, so a pre-token of a million bytes
+takes no longer per byte than an ordinary word.
 """
 
 import base64
-from array import array
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
-from itertools import accumulate, chain, islice, pairwise
+from collections.abc import Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,9 @@ ship_with_tasks(__name__)
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_REMEMBERED_PIECES = 600_000
+# More text at a time shares more pre-tokens. A task needs about twenty times this much memory.
+SLICE_BYTES = 8 << 20
+SLICE_ROWS = 100_000
 
 Ranks = Mapping[bytes, int]
 
@@ -49,26 +50,23 @@ def encode(
     ones are encoded whole, other columns are ignored, and an empty table gives an empty result.
     ``with_decoded`` adds the column of ``decode`` in the same pass.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    codec = None
+    codec = Codec(ranks, pattern)
 
     def work(part: pa.RecordBatch) -> list[pa.Array]:
-        nonlocal codec
-        codec = codec or Codec(shared.value, pattern)
         ids = codec.encode(part["text"].to_pylist())
         return [ids, codec.decode(ids)] if with_decoded else [ids]
 
     added = "ids array<int>, decoded binary" if with_decoded else "ids array<int>"
-    return map_texts(docs, ["doc_id"], work, added)
+    return map_texts(docs, ["doc_id"], work, added, SLICE_BYTES, SLICE_ROWS)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """``(doc_id, decoded)``: the bytes that ``ids`` stand for, null if any is null or unknown."""
-    shared = encoded.sparkSession.sparkContext.broadcast(dict(ranks))
+    codec = Codec(ranks)
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Codec(shared.value).decode, batches)
+    def decoded(ids: pa.Array) -> pa.Array:
+        return codec.decode(ids)
 
     return encoded.select("doc_id", decoded("ids").alias("decoded"))
 
@@ -80,121 +78,134 @@ class RankQueue:
     """
 
     def __init__(self, rank_count: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._lowest = rank_count
+        self._rank_count = rank_count
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._levels = [[0] * -(-rank_count // 64)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * -(-len(self._levels[-1]) // 64))
 
-    def push(self, rank: int, position: int) -> None:
-        """Let a position wait for the turn of a rank."""
-        bucket = self._buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        self._lowest = min(self._lowest, rank)
-        for words in self._levels:
-            rank, bit = divmod(rank, 64)
-            words[rank] |= 1 << bit
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """``(rank, position)``, always the lowest that waits, including those pushed meanwhile."""
-        while self._buckets:
-            rank = self._lowest = self._first_set()
-            bucket = self._buckets[rank]
-            while bucket and self._lowest == rank:
-                yield rank, heappop(bucket)
-            if not bucket:
-                self._clear(rank)
-
-    def _first_set(self) -> int:
-        index = 0
+    def __bool__(self) -> bool:
+        return self._levels[-1][0] != 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Let each position wait for the turn of its rank. Ranks beyond the last are left out."""
+        order = np.argsort(ranks, kind="stable")[: np.count_nonzero(ranks < self._rank_count)]
+        ranks, positions = ranks[order], positions[order]
+        for start, end in pairwise([*np.flatnonzero(np.diff(ranks, prepend=-1)), len(ranks)]):
+            rank = int(ranks[start])
+            self._buckets.setdefault(rank, []).append(positions[start:end])
+            for words in self._levels:
+                rank, bit = divmod(rank, 64)
+                words[rank] |= 1 << bit
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Take out the lowest rank and its positions, in ascending order."""
+        rank = 0
         for words in reversed(self._levels):
-            word = words[index]
-            index = 64 * index + (word & -word).bit_length() - 1
-        return index
-
-    def _clear(self, rank: int) -> None:
-        del self._buckets[rank]
+            word = words[rank]
+            rank = 64 * rank + (word & -word).bit_length() - 1
+        index = rank
         for words in self._levels:
-            rank, bit = divmod(rank, 64)
-            words[rank] &= ~(1 << bit)
-            if words[rank]:
+            index, bit = divmod(index, 64)
+            words[index] &= ~(1 << bit)
+            if words[index]:
                 break
+        return rank, np.sort(np.concatenate(self._buckets.pop(rank)))
 
 
 class Codec:
-    """One task's encoder and decoder. It remembers the ids of a bounded number of pre-tokens."""
+    """The encoder and decoder of one vocabulary, a few megabytes that travel with the tasks.
+
+    The first number beyond the ranks stands for "none", as the id of a gap between two pre-tokens
+    and as the rank of a pair that is no token.
+    """
 
     def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN):
-        self._ranks = ranks
-        self._split = regex.compile(pattern).findall
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         by_rank = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._known: dict[str, bytes] = {}
+        self._pattern = regex.compile(pattern)
+        self._none = max(by_rank) + 1
+        self._tokens = pa.array(map(by_rank.get, range(self._none)), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._pair_ranks = np.array([*pairs, (2**63 - 1, self._none)]).T.copy()
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        if len(self._known) > MAX_REMEMBERED_PIECES:
-            # Frequent pieces turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_PIECES // 2))
-        split = [self._split(text) for text in texts]
-        compound = {}
-        for piece in set(chain.from_iterable(split)).difference(self._known):
-            if (encoded := piece.encode()) in self._ranks:
-                self._known[piece] = array("i", [self._ranks[encoded]]).tobytes()
-            else:
-                compound[piece] = encoded
-        self._known.update(zip(compound, self._merge(list(compound.values())), strict=True))
-        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-        return pa.array([np.frombuffer(ids, np.intc) for ids in packed], pa.list_(pa.int32()))
+        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        first_pieces = np.cumsum([0, *map(len, split)])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
-        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self._tokens)))
+        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, self._none))
         tokens = self._tokens.take(pc.if_else(known, ids.values, None))
         lists = pa.ListArray.from_arrays(ids.offsets.to_numpy(), tokens, mask=ids.is_null())
         return pc.binary_join(lists, b"")
 
-    def _merge(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """The packed ids of each piece. All share one queue, but no link crosses between two.
-
-        A part is named by the position of its first byte. ``preceding`` is -1 where a piece
-        starts, and ``pair_rank`` is the rank of a part joined with the next, against which
-        entries that a merge has made stale are recognised.
+    def _ids_of(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each pre-token, from one row of all their bytes with a gap around each."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        starts = np.cumsum(np.append(0, lengths))
+        ids = self._byte_ids[np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)]
+        whole = pc.index_in(pieces, self._tokens).fill_null(self._none).to_numpy()
+        is_token = whole < self._none
+        ids[np.repeat(is_token, lengths)] = self._none
+        ids[starts[:-1][is_token]] = whole[is_token]
+        ids = np.insert(ids, starts, self._none)
+        self._merge(ids)
+        kept = ids < self._none
+        offsets = np.cumsum(kept)[starts + np.arange(len(starts))]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[kept].astype(np.int32))
+
+    def _merge(self, ids: np.ndarray) -> None:
+        """Make all merges in place. A part is named by the position of its first byte.
+
+        ``pair_rank`` is the rank of a part joined with the next. An entry of the queue that
+        disagrees with it has been made stale by another merge.
         """
-        data = b"".join(pieces)
-        bounds = [0, *accumulate(map(len, pieces))]
-        following = list(range(1, len(data) + 1))
-        preceding = list(range(-1, len(data)))
-        for bound in bounds:
-            preceding[bound] = -1
-        ids: list[int | None] = [self._byte_ids[byte] for byte in data]
-        pair_rank: list[int | None] = [None] * len(data)
-        queue = RankQueue(len(self._tokens))
-        rank_of, push = self._ranks.get, queue.push
-
-        def offer(left: int) -> None:
-            right = following[left]
-            rank = rank_of(data[left : following[right]]) if preceding[right] >= 0 else None
-            pair_rank[left] = rank
-            if rank is not None:
-                push(rank, left)
-
-        for position in range(len(data)):
-            offer(position)
-        for rank, left in queue.drain():
-            if pair_rank[left] != rank:
+        following, preceding = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        pair_rank = np.append(self._rank_of(ids[:-1], ids[1:]), self._none)
+        queue = RankQueue(self._none)
+        queue.push(pair_rank, np.arange(len(ids)))
+        while queue:
+            rank, waiting = queue.pop()
+            waiting = waiting[pair_rank[waiting] == rank]
+            if not len(waiting):
                 continue
+            left = _without_overlaps(waiting, following[waiting])
             right = following[left]
-            ids[left], ids[right], pair_rank[right] = rank, None, None
-            end = following[left] = following[right]
-            if preceding[end] >= 0:
-                preceding[end] = left
-            offer(left)
-            if preceding[left] >= 0:
-                offer(preceding[left])
-        for start, end in pairwise(bounds):
-            yield array("i", [token for token in ids[start:end] if token is not None]).tobytes()
+            after = following[right]
+            adjoins = np.append(False, after[:-1] == left[1:])
+            before = np.where(adjoins, np.append(0, left[:-1]), preceding[left])
+            rank_before = self._rank_of(np.where(adjoins, rank, ids[before]), rank)
+            rank_after = self._rank_of(rank, ids[after])
+
+            # In an unusual vocabulary a merge can enable a lower rank, which then goes first.
+            undercuts = np.minimum(rank_before, rank_after) < rank
+            now = slice(undercuts.argmax() + 1 if undercuts.any() else None)
+            left, right, before, after = left[now], right[now], before[now], after[now]
+            ids[left], ids[right], pair_rank[right] = rank, self._none, self._none
+            following[left], preceding[after] = after, left
+            pair_rank[left] = rank_after[now]
+            pair_rank[before] = rank_before[now]
+            changed = np.concatenate([left, before[~adjoins[now]], waiting[waiting > right[-1]]])
+            queue.push(pair_rank[changed], changed)
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left << 32 | right
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], self._none)
+
+
+def _without_overlaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Of pairs that share a part, as those in ``aaaa`` do, every other one from the left."""
+    places = np.arange(len(left))
+    is_free = np.append(True, right[:-1] != left[1:])
+    return left[(places - np.maximum.accumulate(places * is_free)) % 2 == 0]
