@@ -18,6 +18,7 @@ from barwright.llm.batches import map_texts
 from barwright.llm.documents import uniform_hash
 from barwright.operators.joins import broadcast_if_small
 from barwright.session import ship_with_tasks
+from barwright.sources.workspace import checkpointed
 
 ship_with_tasks(__name__)
 
@@ -147,12 +148,12 @@ def _sampled_excerpts(labelled: DataFrame, max_documents: int) -> dict[str, list
     """A row's ``turn`` estimates its place in a random order of its own language."""
     rows = labelled.select("doc_id", "lang", F.make_valid_utf8("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = broadcast_if_small(labelled.groupBy("lang").count())
+    sizes = checkpointed(labelled.groupBy("lang").count().dropna())
     turn = uniform_hash("doc_id", "text") * F.col("count")
     excerpts = F.array(*map(_excerpt, EXCERPT_CHARS))
     drawn = (
-        rows.join(sizes, "lang")
-        .where(turn < max_documents)
+        rows.join(broadcast_if_small(sizes), "lang")
+        .where(turn < _turns_for(sizes, 2 * max_documents))
         .select(turn.alias("turn"), "lang", excerpts.alias("excerpts"))
     )
     sample: dict[str, list[list[str]]] = {}
@@ -161,6 +162,13 @@ def _sampled_excerpts(labelled: DataFrame, max_documents: int) -> dict[str, list
     return sample
 
 
+def _turns_for(sizes: DataFrame, documents: int) -> int:
+    """About how many turns give this many documents, so that no more enter the final sort."""
+    turns = [1 << power for power in range(documents.bit_length() + 1)]
+    totals = sizes.agg(*(F.sum(F.least("count", F.lit(limit))) for limit in turns)).first()
+    return turns[sum((total or 0) < documents for total in totals[:-1])]
+
+
 def _excerpt(length: int) -> Column:
     room = F.greatest(F.length("text") - length + 1, F.lit(1))
     start = (uniform_hash("doc_id", F.lit(length)) * room).cast("int")
