@@ -26,6 +26,8 @@ SHAPE_TERMS = 512
 REPEAT_LEVELS = (2, 4, 8, 16)
 TERMS = WORD_TERMS + SHAPE_TERMS + len(REPEAT_LEVELS)
 TIE_TOLERANCE = 1e-9
+# A vote weighs its cosine to this power, so that a few close voters outweigh many distant ones.
+VOTE_POWER = 4
 
 _LOWER = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPES = bytes.maketrans(
@@ -49,10 +51,12 @@ class QualityModel:
         cosines = _unit_rows(terms @ self.projection) @ self.voters.T
         place = -min(neighbours, len(self.labels))
         last = np.partition(cosines, place, axis=1)[:, [place]]
-        weights = np.where(cosines >= np.maximum(last - TIE_TOLERANCE, 0), cosines, 0)
-        totals = weights.sum(axis=1)
+        row, voter = np.nonzero((cosines >= last - TIE_TOLERANCE) & (cosines > 0))
+        weights = cosines[row, voter] ** VOTE_POWER
+        totals = np.bincount(row, weights, len(terms))
+        approvals = np.bincount(row, weights * self.labels[voter], len(terms))
         prior = np.full(len(terms), self.labels.mean())
-        return np.divide(weights @ self.labels, totals, out=prior, where=totals > 0).round(9)
+        return np.divide(approvals, totals, out=prior, where=totals > 0).round(9)
 
 
 def fit_quality_model(

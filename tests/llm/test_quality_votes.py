@@ -35,7 +35,7 @@ def test_the_vote_is_weighted_by_cosine():
     for row in terms:
         cosines = voters @ row / np.linalg.norm(row)
         nearest = np.argsort(-cosines)[:5]
-        expected.append(np.average(labels[nearest], weights=cosines[nearest]))
+        expected.append(np.average(labels[nearest], weights=cosines[nearest] ** 4))
     assert QualityModel(np.eye(6), voters, labels).scores(terms, 5) == pytest.approx(expected)
 
 
