@@ -54,10 +54,10 @@ def fit_mcd(
             break
 
     tightest = F.min(F.struct("log_determinant", "start", "center", "precision")).alias("best")
-    best = workspace.store(estimates.groupBy("scope").agg(tightest).select("scope", "best.*"), "best")
-    cutoff = chi_square_quantile(REWEIGHTING_LEVEL, dimensions)
-    inliers = _measured(points, best, dimensions).where(F.col("squared_distance") <= cutoff)
-    shells = _shells(inliers, dimensions).withColumn("share", F.lit(1.0))
+    best = estimates.groupBy("scope").agg(tightest).select("scope", "best.*")
+    best = workspace.store(best, "best")
+    shells = _shells(_measured(points, best, dimensions), dimensions)
+    shells = shells.withColumn("share", (F.col("shell") < 0).cast("double"))
     final = _refitted(shells, resolutions, REWEIGHTING_LEVEL)
     return workspace.store(final.select("scope", "center", "precision"), "estimates")
 
@@ -120,8 +120,12 @@ def _measured(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataF
 
 
 def _shells(measured: DataFrame, dimensions: int) -> DataFrame:
-    """The number of points, their sums and their sums of products, per shell of distance."""
-    shell = F.floor(SHELLS_PER_E_FOLD * F.log(F.col("squared_distance") + 1e-3)).alias("shell")
+    """The number of points, their sums and their sums of products, per shell of distance.
+
+    Shells are numbered so that those within the reweighting level are negative.
+    """
+    relative = F.col("squared_distance") / chi_square_quantile(REWEIGHTING_LEVEL, dimensions)
+    shell = F.floor(SHELLS_PER_E_FOLD * F.log(F.greatest(relative, F.lit(1e-4)))).alias("shell")
     pairs = combinations_with_replacement(range(dimensions), 2)
     return measured.groupBy("scope", "start", "log_determinant", shell).agg(
         F.count("*").alias("n"),

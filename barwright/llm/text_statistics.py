@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.evaluation import evaluated_once
-from barwright.llm.documents import WORD, text_or_empty
+from barwright.llm.documents import WORD, text_or_empty, using
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -23,6 +23,7 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     split = evaluated_once(
         words=F.regexp_extract_all("text", F.lit(WORD), 0),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        marks=F.regexp_replace("text", "[a-z ]+", ""),
     )
     counts = {
         "n_words": F.size("words"),
@@ -44,7 +45,8 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _characters_of(character_class: str) -> Column:
-    return F.regexp_count("text", F.lit(character_class))
+    """No class holds a space or a small ASCII letter, so only the other ``marks`` are searched."""
+    return F.regexp_count("marks", F.lit(character_class))
 
 
 def _sorted_windows() -> Column:
@@ -53,22 +55,28 @@ def _sorted_windows() -> Column:
     Most texts repeat none. The windows' hashes show that cheaply, and the array is then empty.
     """
 
-    def words_from(start: Column) -> list[Column]:
-        return [F.col("words")[start + offset] for offset in range(REPEAT_WINDOW)]
-
     def spelt_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *words_from(start)).alias("words"), start.alias("start"))
+        words = (F.col("words")[start + offset] for offset in range(REPEAT_WINDOW))
+        return F.struct(F.concat_ws(" ", *words).alias("words"), start.alias("start"))
 
-    count = F.size("words") - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(0), count - 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*words_from(start)))
+    hashes = _doubled(_doubled(_doubled(F.col("words"), 1), 2), 4)
+    last_start = F.size("words") - REPEAT_WINDOW
     return (
-        F.when(count < 2, F.array())
-        .when(F.size(F.array_distinct(hashes)) == count, F.array())
-        .otherwise(F.sort_array(F.transform(starts, spelt_out)))
+        F.when(last_start < 1, F.array())
+        .when(F.size(F.array_distinct(hashes)) == F.size("words"), F.array())
+        .otherwise(F.sort_array(F.transform(F.sequence(F.lit(0), last_start), spelt_out)))
     )
 
 
+def _doubled(runs: Column, length: int) -> Column:
+    """From what stands for the run of ``length`` words at each start, hashes of twice as many."""
+
+    def paired(held: Column) -> Column:
+        return F.transform(held, lambda run, at: F.xxhash64(run, F.get(held, at + length)))
+
+    return using(runs, paired)
+
+
 def _repeated_starts() -> Column:
     def has_twin(window: Column, at: Column) -> Column:
         before, after = (F.get("windows", at + step)["words"] for step in (-1, 1))
