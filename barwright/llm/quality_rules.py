@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.evaluation import evaluated_once
+from barwright.functions.identity import row_hash
 from barwright.llm.documents import identity, packed
 from barwright.llm.robust_covariance import chi_square_quantile, fit_mcd, on_grid, squared_distance
 from barwright.llm.text_statistics import text_statistics
@@ -27,11 +29,15 @@ _CONTENT = ("lang", "text", "source")
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. ``level`` is the share of normally distributed documents that would be kept."""
+    """The limits.
+
+    Estimates rest on the ``support`` share of the peers, so the rest may be junk of any kind.
+    ``level`` is the share of normally distributed documents that would be kept.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    support: float = 0.75
+    support: float = 0.6
     level: float = 0.9999
     min_peers: int = 30
 
@@ -49,8 +55,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     ``min_peers``, its whole language or else the whole corpus stands in, and without any the
     distance is null and the document kept.
 
-    Documents with equal statistics count once among the peers and share a verdict, so copies and
-    repeated rows cannot make themselves the norm. Other columns are ignored; no rows give no rows.
+    Copies and repeated rows count once among the peers and share a verdict, so they cannot make
+    themselves the norm. Other columns are ignored, and an empty table gives an empty result.
     """
     judged = _judged(docs, rules)
     return judged.select("key.doc_id", *judged.drop("key").columns)
@@ -72,17 +78,18 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     rows = counted.withColumn("base_failed", too_short | repetitive)
     rows = rows.withColumn("x", F.when(~F.col("base_failed"), on_grid(*map(F.expr, FEATURES))))
 
-    points = rows.where(~F.col("base_failed")).select(F.explode(_scopes()).alias("scope"), "x")
-    points = workspace.store(points.distinct(), "points")
+    peers = rows.where(~F.col("base_failed")).select("lang", "source", "key.digest", "x").distinct()
+    peers = workspace.store(peers.drop("digest"), "peers")
+    points = peers.select(F.explode(_scopes()).alias("scope"), "x")
     estimates = fit_mcd(points, list(FEATURES.values()), rules.support, rules.min_peers)
-    workspace.remove("points")
+    workspace.remove("peers")
     norms = workspace.store(_narrowest_estimates(counted, estimates), "norms")
 
     limit = chi_square_quantile(rules.level, len(FEATURES)) ** 0.5
     is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
     return (
         join_on(rows, norms, ["lang", "source"], "left")
-        .withColumn("distance", F.round(F.sqrt(squared_distance(len(FEATURES))), 6))
+        .select("*", evaluated_once(distance=F.round(F.sqrt(squared_distance(len(FEATURES))), 6)))
         .withColumn("kept", ~F.col("base_failed") & ~is_outlier)
         .drop("lang", "source", "x", "center", "precision")
     )
@@ -90,8 +97,8 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _scopes() -> Column:
     """Names for a document's language and source, for its language, and for the corpus."""
-    scopes = [F.array("lang", "source"), F.array("lang"), F.array()]
-    return F.array(*(F.xxhash64(F.to_json(scope)) for scope in scopes))
+    scopes = row_hash(["lang", "source"]), row_hash(["lang"]), F.lit(0)
+    return F.array(*(F.xxhash64(F.lit(width), scope) for width, scope in enumerate(scopes)))
 
 
 def _narrowest_estimates(counted: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -76,3 +76,9 @@ def test_named_weights_leave_other_sources_out(spark):
     docs = corpus(spark, [doc(1, "w " * 100, source=name) for name in ("a", "b", None)])
     account = mix_sources(docs, {"a": 3, None: 1}, budget=0.4).account()
     assert dict(account.select("source", "taken").collect()) == {"a": 90, "b": 0, None: 30}
+
+
+def test_a_source_without_a_word_passes_its_share_on(spark):
+    docs = corpus(spark, [doc(1, None, source="a"), doc(2, "w " * 10, source="b")])
+    account = mix_sources(docs, (5, 2), budget=1.5, max_epochs=2).account()
+    assert sorted(account.select("doc_id", "target", "taken").collect()) == [(1, 0, 0), (2, 15, 15)]

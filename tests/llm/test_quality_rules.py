@@ -66,3 +66,14 @@ def test_a_document_is_judged_among_its_peers_and_copies_set_no_norm(spark):
     assert [row.doc_id for row in verdicts if row.base_failed or row.distance is None] == [800]
     survivors = drop_low_quality(corpus(spark, docs).repartition(3))
     assert sorted(row.doc_id for row in survivors.collect()) == sorted(kept)
+
+
+def test_a_third_of_near_copies_sets_no_norm_but_a_varied_source_widens_its_own(spark):
+    def marked(seed, marks):
+        return prose(seed, 200).replace(" ", "* ", marks)
+
+    docs = [doc(n, prose(n, 200)) for n in range(100)]
+    docs += [doc(n, marked("copied", 180) + f" {n}") for n in range(100, 150)]
+    docs += [doc(n, marked(n, (n - 200) ** 2 // 55), source="forum") for n in range(200, 300)]
+    rejected = judge_quality(corpus(spark, docs)).where("NOT kept")
+    assert sorted(row.doc_id for row in rejected.collect()) == list(range(100, 150))
