@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions import naming
 from barwright.operators.joins import ValueList, lacking_key
+from barwright.schemas import FILED_BAR, conform
 from barwright.sources import files
 from barwright.sources.folder_table import FolderTable
 from barwright.sources.refined_table import RefinedTable
@@ -53,4 +54,4 @@ class Filings:
 def _filings(raw: DataFrame) -> DataFrame:
     own_folder = F.struct("trade_date", naming.slug(F.col("ticker_symbol")))
     misfiled = F.isnull("trade_date") | (F.struct("dt", "ticker") != own_folder)
-    return raw.select("ticker", "ticker_symbol", misfiled.alias("misfiled"))
+    return conform(raw, FILED_BAR).select("ticker", "ticker_symbol", misfiled.alias("misfiled"))
