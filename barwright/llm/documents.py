@@ -1,6 +1,6 @@
 """What all corpus operators mean by a word and by a document's identity."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,24 @@ def identity(*content: str) -> Column:
     return F.struct(unnamed, "doc_id", F.xxhash64(*content).alias("digest")).alias("key")
 
 
+def meet_verdicts(
+    docs: DataFrame, content: Sequence[str], verdicts: DataFrame, how: str, distinct: bool = False
+) -> DataFrame:
+    """Join documents, each packed into the column ``row``, to verdicts by their :func:`identity`.
+
+    Verdicts grow with the corpus, so they are never broadcast, and the texts are shuffled exactly
+    once at every size. ``distinct`` keeps one row per key within that same shuffle.
+    """
+
+    def as_numbers(key: Column) -> list[Column]:
+        return [F.xxhash64(key["doc_id"]).alias("id_hash"), key["digest"].alias("digest")]
+
+    numbers = ["id_hash", "digest"]
+    rows = docs.select(*as_numbers(identity(*content)), F.struct("*").alias("row"))
+    verdicts = verdicts.select("*", *as_numbers(F.col("key"))).hint("shuffle_hash")
+    return (rows.dropDuplicates(numbers) if distinct else rows).join(verdicts, numbers, how)
+
+
 def packed(docs: DataFrame, *content: str) -> DataFrame:
     """``(key, row)``, where ``row`` holds all columns out of the way of any join."""
     return docs.select(identity(*content), F.struct("*").alias("row"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.evaluation import evaluated_once
-from barwright.llm.documents import WORD, identity, packed, using
+from barwright.llm.documents import WORD, identity, meet_verdicts, using
 from barwright.operators.joins import join_on
 from barwright.sources.workspace import Workspace
 
@@ -99,7 +99,7 @@ def _rewritten(docs: DataFrame, runs: _Runs) -> DataFrame:
     result = F.when(F.isnull("places"), _result(text, F.array())).otherwise(
         using(F.split(text, "\n"), _without_places)
     )
-    marked = packed(docs, "text").join(_repeated_places(docs, runs), "key", "left")
+    marked = meet_verdicts(docs, ["text"], _repeated_places(docs, runs), "left")
     return marked.select("row", result.alias("result"))
 
 
