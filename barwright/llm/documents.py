@@ -63,8 +63,3 @@ def meet_verdicts(
     rows = docs.select(*as_numbers(identity(*content)), F.struct("*").alias("row"))
     verdicts = verdicts.select("*", *as_numbers(F.col("key"))).hint("shuffle_hash")
     return (rows.dropDuplicates(numbers) if distinct else rows).join(verdicts, numbers, how)
-
-
-def packed(docs: DataFrame, *content: str) -> DataFrame:
-    """``(key, row)``, where ``row`` holds all columns out of the way of any join."""
-    return docs.select(identity(*content), F.struct("*").alias("row"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.llm.documents import identity, packed, text_or_empty, uniform_hash, word_count
+from barwright.llm.documents import identity, meet_verdicts, text_or_empty, uniform_hash, word_count
 from barwright.operators.joins import join_on
 from barwright.sources.workspace import Workspace
 
@@ -63,8 +63,8 @@ class Mixture:
             .agg(F.sum("n_words").alias("taken"), F.min("slot").alias("slot"))
             .where("2 * taken >= size")
         )
-        distinct = packed(self.docs, *_CONTENT).dropDuplicates(["key"])
-        return distinct.join(copies, "key").sortWithinPartitions("slot", "key").select("row.*")
+        taken = meet_verdicts(self.docs, _CONTENT, copies, "inner", distinct=True)
+        return taken.sortWithinPartitions("slot", "key").select("row.*")
 
 
 def mix_sources(
@@ -77,8 +77,8 @@ def mix_sources(
 ) -> Mixture:
     """Plan a mix of ``budget`` times the corpus's words.
 
-    ``weights`` maps sources to weights, unnamed ones getting none, or is a sequence dealt out
-    round and round to the sources in code-point order. Null is a source too, the last. No source
+    ``weights`` maps sources to weights, unnamed ones getting none, or is a sequence that is dealt
+    out, repeating, to the sources in code-point order. Null is a source too, the last. No source
     is taken more than ``max_epochs`` times; the excess is shared among the others by weight. Each
     gives its target to the nearest word, and the same input gives the same mix in every run.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.evaluation import evaluated_once
 from barwright.functions.identity import row_hash
-from barwright.llm.documents import identity, packed
+from barwright.llm.documents import identity, meet_verdicts
 from barwright.llm.robust_covariance import chi_square_quantile, fit_mcd, on_grid, squared_distance
 from barwright.llm.text_statistics import text_statistics
 from barwright.operators.joins import join_on
@@ -65,8 +65,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 def drop_low_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows, with all their columns, that ``judge_quality`` keeps."""
     rejected = _judged(docs, rules).where(~F.col("kept")).select("key")
-    rejected = Workspace(docs.sparkSession, "rejected").store(rejected, "keys")
-    return packed(docs, *_CONTENT).join(rejected, "key", "left_anti").select("row.*")
+    return meet_verdicts(docs, _CONTENT, rejected, "left_anti").select("row.*")
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:

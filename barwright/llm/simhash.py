@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.batches import map_texts, utf8_texts, word_blocks
-from barwright.llm.documents import identity, packed
+from barwright.llm.documents import identity, meet_verdicts
 from barwright.llm.hamming import hamming_links
 from barwright.operators.components import component_roots
 from barwright.operators.joins import join_on
@@ -50,8 +50,7 @@ def drop_near_duplicates(
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     winners = grouped.groupBy("group").agg(F.min("key").alias("key"))
-    distinct = packed(docs, "text").dropDuplicates(["key"])
-    return distinct.join(winners, "key", "left_semi").select("row.*")
+    return meet_verdicts(docs, ["text"], winners, "inner", distinct=True).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -146,3 +146,11 @@ def test_no_step_of_a_native_operator_runs_python_or_a_cross_join(
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 1
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_a_stage_shuffles_the_texts_exactly_once(spark, sample_market, capsys, name, stage):
+    docs = spark.read.parquet(f"{sample_market}/documents.parquet")
+    stage(spark, docs, sample_market).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search("(row|text|first)#", columns)) for columns in shuffled) == 1
