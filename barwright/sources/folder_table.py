@@ -228,8 +228,9 @@ class FolderTable:
         self._replace_folders(self._with_placeholders(rows))
 
     def _replace_folders(self, content: DataFrame) -> None:
+        """Overwriting moves every folder once more, which a new table can be spared."""
         writer = self._writer(content).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root)
+        writer.mode("overwrite" if self.has_files() else "append").parquet(self.root)
 
     def _with_placeholders(self, rows: DataFrame) -> DataFrame:
         """The live rows, and one removed row for each folder that has no other."""
