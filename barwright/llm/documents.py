@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.identity import row_hash
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,7 +46,7 @@ def identity(*content: str) -> Column:
     Keys order by id, null last, and then by a hash of the ``content`` columns.
     """
     unnamed = F.col("doc_id").isNull().alias("unnamed")
-    return F.struct(unnamed, "doc_id", F.xxhash64(*content).alias("digest")).alias("key")
+    return F.struct(unnamed, "doc_id", row_hash(content).alias("digest")).alias("key")
 
 
 def meet_verdicts(
