@@ -100,9 +100,8 @@ def _land(bars: DataFrame, lake: RawLake, request: IngestRequest) -> DataFrame:
     if request.log_path:
         logged = read_journal(lake.spark, request.log_path, WRITE_LOG)
     if request.log_path or request.messages_path:
-        lake.finish_pending()
-        bars, stored = checkpointed(bars), lake.read_days(request.start, request.end)
-        record = checkpointed(load_record(bars, stored, logged, replaces))
+        bars = checkpointed(bars)
+        record = checkpointed(load_record(bars, lake.read_keys(bars), logged, replaces))
 
     if replaces:
         lake.replace_partitions(bars)

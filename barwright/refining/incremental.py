@@ -69,17 +69,17 @@ def refresh_partitions(lake: str | DataFrame, named: DataFrame, target: RefinedT
         return standardise(slugs.filter(lake, "ticker") if slugs else lake)
 
     named = named.groupBy("ticker").agg(F.min(day_number("dt")).alias("since"))
-    named = checkpointed(named.withColumn("ticker", F.explode(naming.slugs_meant(F.col("ticker")))))
-    slugs = ValueList(named.select("ticker"))
-    if slugs.literals == set():
+    changed = Tails(named.withColumn("ticker", F.explode(naming.slugs_meant(F.col("ticker")))))
+    if changed.is_empty:
         return _no_changes(target)
 
     target.finish_pending()
     filings = Filings(target)
     if not filings.cover_the_lake():
         filings.note_lake(read())
-    filed = filings.under(slugs, read(slugs))
-    starts = filed.join(named, "ticker").select("ticker_symbol", "since")
+    slugs = ValueList(changed.starts.select("ticker"))
+    filed = filings.under(slugs, changed.narrowed(read(slugs), "dt"))
+    starts = filed.join(changed.starts, "ticker").select("ticker_symbol", "since")
     strays = having_key(filings.misfiled(), starts, ["ticker_symbol"])
     starts = starts.union(strays.select("ticker_symbol", F.lit(UNDATED)))
     tails = Tails(starts.groupBy(_symbol()).agg(F.min("since").alias("since")))

@@ -49,13 +49,28 @@ class Tails:
             self._is_listed |= F.isnull("ticker")
         self._joined = broadcast_if_small(self.starts) if unlisted else F.broadcast(self.starts)
 
+    def narrowed(self, rows: DataFrame, filed_by: str, days_before: int = 0) -> DataFrame:
+        """At least the rows from ``days_before`` each start on, by filters that reach the scan."""
+        kind = dict(rows.dtypes)[filed_by]
+
+        def is_from(day: int) -> Column:
+            if day <= UNDATED:
+                return F.lit(True)
+            return F.col(filed_by) >= F.date_from_unix_date(F.lit(day - days_before)).cast(kind)
+
+        early = rows.where(self._is_listed & is_from(self._first_day))
+        if self._first_unlisted_day is None:
+            return early
+        is_recent = is_from(self._first_unlisted_day)
+        return early.where(~is_recent | is_recent.isNull()).union(rows.where(is_recent))
+
     def within(self, rows: DataFrame, filed_by: str = "dt") -> DataFrame:
         """The rows that lie in the tails.
 
         The column ``filed_by`` prunes the scan. It must equal ``trade_date`` in all rows of the
         tickers whose tail is not their whole history.
         """
-        nearby = self._with_start(self._narrowed(rows, filed_by))
+        nearby = self._with_start(self.narrowed(rows, filed_by))
         return nearby.where(day_number() >= F.col("since")).drop("since")
 
     def refine(
@@ -72,7 +87,7 @@ class Tails:
         return refined.where(F.col("rows_back").isNull()).drop("rows_back")
 
     def _lead_in(self, published: DataFrame, dated: DataFrame) -> DataFrame:
-        near = self._last_rows_before(self._narrowed(published, "dt", LEAD_IN_DAYS))
+        near = self._last_rows_before(self.narrowed(published, "dt", LEAD_IN_DAYS))
         if self._first_day <= UNDATED and self._first_unlisted_day is None:
             return near
         near = checkpointed(near)
@@ -93,20 +108,5 @@ class Tails:
             .where(F.col("rows_back") < AVERAGE_ROWS)
         )
 
-    def _narrowed(self, rows: DataFrame, filed_by: str, days_before: int = 0) -> DataFrame:
-        """At least the rows from ``days_before`` each start on, by filters that reach the scan."""
-        kind = dict(rows.dtypes)[filed_by]
-
-        def is_from(day: int) -> Column:
-            if day <= UNDATED:
-                return F.lit(True)
-            return F.col(filed_by) >= F.date_from_unix_date(F.lit(day - days_before)).cast(kind)
-
-        early = rows.where(self._is_listed & is_from(self._first_day))
-        if self._first_unlisted_day is None:
-            return early
-        is_recent = is_from(self._first_unlisted_day)
-        return early.where(~is_recent | is_recent.isNull()).union(rows.where(is_recent))
-
     def _with_start(self, rows: DataFrame) -> DataFrame:
         return join_on(rows, self._joined, ["ticker"])

@@ -13,7 +13,7 @@ from barwright.refining.job import publish_lake
 from barwright.sources.lake import RawLake, read_lake
 from barwright.sources.layouts import Layout
 from tests.compare import assert_same_rows, data_files
-from tests.rows import bar, day, in_reading_order, raw_bars, values
+from tests.rows import bar, day, in_reading_order, raw_bars, values, write_file
 
 
 def slugs(spark, *names):
@@ -114,6 +114,20 @@ def test_recent_changes_open_no_old_folder_of_the_table(spark, tmp_path, open_re
     assert_same_rows(averages, [(62.0,), (63.0,)])
 
 
+def test_a_named_day_opens_no_earlier_folder_of_the_lake(spark, tmp_path, open_refined):
+    lake = RawLake(spark, f"{tmp_path}/raw")
+    lake.overwrite_folders(raw_bars(spark, [bar("A", 1, 1.0), bar("A", 60, 2.0)]))
+    publish_lake(lake.read(), open_refined())
+    arrived = raw_bars(spark, [bar("A", 61, 6.0)])
+    lake.add_missing(arrived)
+    # A deliberately mistyped file: its footer may be looked at, but reading its rows fails.
+    (old,) = tmp_path.glob("raw/dt=2025-01-01/*.parquet")
+    mistyped = {"trade_date": "date", "ticker": "string", "ticker_symbol": "double"}
+    write_file(old.with_name("mistyped.parquet"), mistyped, [bar("A", 1, ticker_symbol=1.0)])
+    refresh_partitions(lake.root, arrived, open_refined())
+    assert_same_rows(open_refined().read().select("close_ma_5"), [(1.0,), (1.5,), (3.0,)])
+
+
 def test_only_what_changed_is_written(spark, tmp_path, open_refined):
     history = [bar("A", number, float(number)) for number in range(1, 90, 7)]
     refresh_slugs(raw_bars(spark, history), slugs(spark, "A"), open_refined(Layout.MONTH))
