@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.session import ship_with_tasks
 from barwright.sources.workspace import Workspace
 
@@ -70,7 +71,7 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    handed = join_on(links, lowest, ["root"], "left")
+    handed = SaltedRows(links, ["root"], ["node"]).join(lowest, "left")
     return handed.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

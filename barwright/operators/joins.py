@@ -5,11 +5,14 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.identity import row_hash
 from barwright.sources.workspace import checkpointed
 
 MAX_LITERAL_VALUES = 1000
 MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 64
+# A filter of this many words lets about 1% of other rows pass when it holds ten million keys.
+FILTER_WORDS = 1 << 21
 
 
 def join_on(
@@ -36,6 +39,25 @@ def lacking_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def possibly_having_key(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows whose key occurs in ``other``, and a few more, without shuffling ``rows``.
+
+    Each key, of the same types on both sides, sets three bits in one word of a Bloom filter. At
+    most ``words`` pairs of numbers are broadcast; more keys only let more rows pass.
+    """
+    digest = row_hash(keys)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    bits = F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count narrow rows and mark them for broadcast if they are few; else joins shuffle them."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -9,6 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.operators import salting
 from barwright.session import build_session
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
@@ -114,3 +115,10 @@ def many_tasks(configure: Callable[[str, str], None]) -> int:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "9")
     return 9
+
+
+@pytest.fixture
+def small_tasks(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes a key of a few rows hot and no side small enough to broadcast, so joins are salted."""
+    monkeypatch.setattr(salting, "MAX_GROUP_ROWS", 3)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
