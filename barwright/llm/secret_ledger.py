@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from barwright.llm.batches import map_texts
 from barwright.llm.documents import text_or_empty
 from barwright.llm.secret_rules import RULES, Rule
-from barwright.operators.joins import join_on
+from barwright.operators.joins import possibly_having_key
+from barwright.operators.salting import SaltedRows
 from barwright.sources import files
 from barwright.sources.workspace import Workspace
 
@@ -53,12 +54,15 @@ class BlobLedger:
         versions = history.select(F.struct(*path).alias("path"), blob, "text")
         sightings = workspace.store(versions.drop("text"), "sightings")
         pending = workspace.store(self._pending(sightings, rules), "pending")
-        if not pending.isEmpty():
+        if pending_count := pending.count():
             located = versions.select("blob", F.xxhash64("path").alias("place"), "text")
+            # Where most versions are known, their texts are shed before the shuffle.
+            if 2 * pending_count < sightings.count():
+                located = possibly_having_key(located, pending, ["place"])
             unseen = located.join(pending, ["blob", "place"]).dropDuplicates(["blob", "place"])
             _scanned(unseen, rules).write.mode("append").parquet(self.path)
         workspace.remove("pending")
-        found = join_on(sightings, self._findings(), ["blob"], "left")
+        found = SaltedRows(sightings, ["blob"], ["path"]).join(self._findings(), "left")
         return found.select("path.*", F.lower(F.hex("blob")).alias("blob"), _spans(rules))
 
     def _pending(self, sightings: DataFrame, rules: Sequence[Rule]) -> DataFrame:

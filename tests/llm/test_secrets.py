@@ -5,8 +5,10 @@ from dataclasses import replace
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barwright.llm import secret_ledger
 from barwright.llm.secret_ledger import BlobLedger
 from barwright.llm.secret_rules import RULES, Rule
+from barwright.operators.joins import possibly_having_key
 from tests.compare import data_files
 from tests.llm import plain
 from tests.rows import values
@@ -70,3 +72,18 @@ def test_entries_that_two_runs_both_wrote_count_once(spark, tmp_path):
     first = scan(ledger, history)
     ledger.entries().write.mode("append").parquet(ledger.path)
     assert scan(ledger, history) == first
+
+
+def test_a_later_scan_sheds_known_texts_before_its_shuffle(spark, tmp_path, monkeypatch):
+    passed = []
+
+    def watched(*arguments):
+        passed.extend(row.text for row in possibly_having_key(*arguments).collect())
+        return possibly_having_key(*arguments)
+
+    monkeypatch.setattr(secret_ledger, "possibly_having_key", watched)
+    ledger, history = BlobLedger(spark, str(tmp_path)), [("a", n, f"text {n}") for n in range(50)]
+    known = scan(ledger, history)
+    found = scan(ledger, [*history, ("a", 50, LEAK)])
+    assert found == known | {("a", 50): [("assign", 3, 40), ("hex", 12, 40)]}
+    assert passed == [LEAK]
