@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.sources.workspace import Workspace
 
 MAX_PAIRED_MEMBERS = 128
@@ -39,8 +39,9 @@ def hamming_links(
     codes = fingerprints.selectExpr("fingerprint", "0L AS bucket", "fingerprint AS code")
     width, links = 64, []
     while True:
-        members = _cell_members(codes, width, segment_count)
-        meetings = _meetings(members, -(-width // segment_count))
+        segments = _cell_members(codes, width, segment_count)
+        members = SaltedRows(segments, ["cell"], ["fingerprint"])
+        meetings = _meetings(segments, -(-width // segment_count))
         meetings = workspace.store(meetings, f"meetings_{width}")
         crowded = (F.col("smaller_size") > max_paired) & F.lit(width > NARROWEST_CODE)
         links.append(_verified(meetings.where(~crowded), members, distance))
@@ -89,25 +90,26 @@ def _meetings(members: DataFrame, segment_bits: int) -> DataFrame:
     return neighbours.union(cells.where("size > 1").select(own_cell, own_cell, "size"))
 
 
-def _verified(meetings: DataFrame, members: DataFrame, distance: int) -> DataFrame:
+def _verified(meetings: DataFrame, members: SaltedRows, distance: int) -> DataFrame:
     """Send the few members of the smaller cell to the larger one, and keep the true pairs."""
-    visitors = join_on(meetings, members.selectExpr("cell AS smaller", "fingerprint"), ["smaller"])
-    hosts = members.selectExpr("cell AS larger", "fingerprint AS other")
+    visitors = members.join(meetings.selectExpr("smaller AS cell", "larger")).selectExpr(
+        "larger AS cell", "cell = larger AS at_home", "fingerprint AS other"
+    )
     return (
-        join_on(hosts, visitors, ["larger"])
+        members.join(visitors)
         .where(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {distance}")
-        .where("smaller != larger OR fingerprint < other")
+        .where("NOT at_home OR fingerprint < other")
         .select("fingerprint", "other")
     )
 
 
-def _buckets(meetings: DataFrame, members: DataFrame) -> DataFrame:
+def _buckets(meetings: DataFrame, members: SaltedRows) -> DataFrame:
     """Each meeting as a bucket that holds the remaining bits of both cells' members."""
     cells = meetings.select(
         F.xxhash64("smaller", "larger").alias("bucket"),
         F.explode(F.array_distinct(F.array("smaller", "larger"))).alias("cell"),
     )
-    return join_on(members, cells, ["cell"]).selectExpr("fingerprint", "bucket", "rest AS code")
+    return members.join(cells).selectExpr("fingerprint", "bucket", "rest AS code")
 
 
 def _cell(space: Column, value: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.evaluation import evaluated_once
 from barwright.llm.documents import WORD, identity, meet_verdicts, using
-from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.sources.workspace import Workspace
 
 MIN_LINES = 3
@@ -190,7 +190,8 @@ def _matches(positions: DataFrame, runs: _Runs) -> DataFrame:
         return runs.at("hashes", offset) == runs.at("first.hashes", offset)
 
     return (
-        join_on(positions, firsts.where("copies > 1"), ["anchor"])
+        SaltedRows(positions, ["anchor"], ["key", "place"])
+        .join(firsts.where("copies > 1"))
         .where(F.expr("key != first.key OR place != first.place") & agrees(0))
         .withColumns({"back": runs.stretch(-1, agrees), "ahead": runs.stretch(1, agrees)})
         .drop("first", "copies")

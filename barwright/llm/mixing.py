@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.documents import identity, meet_verdicts, text_or_empty, uniform_hash, word_count
 from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.sources.workspace import Workspace
 
 GOLDEN_STEP = (math.sqrt(5) - 1) / 2
@@ -32,7 +33,7 @@ type Weights = Mapping[str | None, float] | Sequence[float]
 class Mixture:
     """A planned mix.
 
-    ``sizes`` has a row per document, numbered by ``row_no``, and ``targets`` one per source.
+    ``targets`` has a row per source, which ``sizes`` repeats for each document's ``row_no``.
     ``pieces`` is the mix itself: in order of ``slot`` and ``slot_offset`` it takes ``n_words``
     words of a document from ``first_word`` on, in the ``epoch``-th pass over its source.
     """
@@ -47,7 +48,7 @@ class Mixture:
         taken = self.pieces.groupBy("row_no").agg(
             F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
         )
-        rows = join_on(self.sizes.join(taken, "row_no", "left"), self.targets, ["source"])
+        rows = self.sizes.join(taken, "row_no", "left")
         return rows.fillna({"taken": 0}).select(
             "key.doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
         )
@@ -100,7 +101,8 @@ def mix_sources(
     targets = targets.withColumn("blocks", F.ceil(F.col("quota") / block_words))
     targets = workspace.store(targets, "targets")
     schedule = _schedule(workspace.store(_ranked_slots(targets), "slots"), targets)
-    pieces = join_on(_blocks(sizes, targets, block_words, seed), schedule, ["source", "block"])
+    sizes = SaltedRows(sizes, ["source"], ["row_no"]).join(targets)
+    pieces = join_on(_blocks(sizes, block_words, seed), schedule, ["source", "block"])
     return Mixture(docs, sizes, targets, pieces)
 
 
@@ -178,7 +180,7 @@ def _schedule(slots: DataFrame, targets: DataFrame) -> DataFrame:
     The low discrepancy keeps these to a handful per source, however long the schedule is.
     """
     quotas = targets.select("source", "blocks")
-    slots = join_on(slots, quotas, ["source"])
+    slots = SaltedRows(slots, ["source"], ["slot"]).join(quotas)
     spare = slots.where("block >= blocks").select(
         "slot", F.row_number().over(Window.orderBy("slot")).alias("number")
     )
@@ -194,10 +196,10 @@ def _schedule(slots: DataFrame, targets: DataFrame) -> DataFrame:
     return slots.where("block < blocks").drop("blocks").unionByName(handed)
 
 
-def _blocks(sizes: DataFrame, targets: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _blocks(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The pieces of documents that make up each source's blocks, as far as its quota."""
     passes = (
-        join_on(sizes.where("size > 0"), targets.where("quota > 0"), ["source"])
+        sizes.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_size))"))
         .withColumn("turn", uniform_hash(F.lit(seed), "epoch", "key"))
     )

@@ -11,6 +11,7 @@ from barwright.llm.documents import identity, meet_verdicts
 from barwright.llm.robust_covariance import chi_square_quantile, fit_mcd, on_grid, squared_distance
 from barwright.llm.text_statistics import text_statistics
 from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.sources.workspace import Workspace
 
 # The transformed statistics, each with the difference in it that is too small to matter.
@@ -87,7 +88,8 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     limit = chi_square_quantile(rules.level, len(FEATURES)) ** 0.5
     is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
     return (
-        join_on(rows, norms, ["lang", "source"], "left")
+        SaltedRows(rows, ["lang", "source"], ["key"])
+        .join(norms, "left")
         .select("*", evaluated_once(distance=F.round(F.sqrt(squared_distance(len(FEATURES))), 6)))
         .withColumn("kept", ~F.col("base_failed") & ~is_outlier)
         .drop("lang", "source", "x", "center", "precision")

@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.sources.workspace import Workspace
 
 # Coordinates lie on a grid this fine. That bounds the state of exact medians, and keeps sums free
@@ -42,11 +42,12 @@ def fit_mcd(
     dimensions = len(resolutions)
     workspace = Workspace(points.sparkSession, "mcd")
     estimates = workspace.store(_starts(points, resolutions, min_points), "step_0")
+    by_scope = SaltedRows(points, ["scope"], ["x"])
     nearer = "sum(n) OVER (PARTITION BY scope, start ORDER BY shell) - n"
     wanted = f"{support}D * sum(n) OVER (PARTITION BY scope, start)"
     in_support = F.expr(f"greatest(0D, least(1D, ({wanted} - ({nearer})) / n))")
     for step in range(1, MAX_STEPS + 1):
-        shells = _shells(_measured(points, estimates, dimensions), dimensions)
+        shells = _shells(_measured(by_scope, estimates, dimensions), dimensions)
         refitted = _refitted(shells.withColumn("share", in_support), resolutions, support)
         estimates = workspace.store(refitted, f"step_{step}")
         workspace.remove(f"step_{step - 1}")
@@ -56,7 +57,7 @@ def fit_mcd(
     tightest = F.min(F.struct("log_determinant", "start", "center", "precision")).alias("best")
     best = estimates.groupBy("scope").agg(tightest).select("scope", "best.*")
     best = workspace.store(best, "best")
-    shells = _shells(_measured(points, best, dimensions), dimensions)
+    shells = _shells(_measured(by_scope, best, dimensions), dimensions)
     shells = shells.withColumn("share", (F.col("shell") < 0).cast("double"))
     final = _refitted(shells, resolutions, REWEIGHTING_LEVEL)
     return workspace.store(final.select("scope", "center", "precision"), "estimates")
@@ -113,10 +114,9 @@ def _starts(points: DataFrame, resolutions: Sequence[float], min_points: int) ->
     )
 
 
-def _measured(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
+def _measured(points: SaltedRows, estimates: DataFrame, dimensions: int) -> DataFrame:
     """Estimates are stored tables, which Spark broadcasts only while their files are small."""
-    joined = join_on(points, estimates, ["scope"])
-    return joined.withColumn("squared_distance", squared_distance(dimensions))
+    return points.join(estimates).withColumn("squared_distance", squared_distance(dimensions))
 
 
 def _shells(measured: DataFrame, dimensions: int) -> DataFrame:

@@ -13,7 +13,7 @@ from barwright.llm.batches import map_texts, utf8_texts, word_blocks
 from barwright.llm.documents import identity, meet_verdicts
 from barwright.llm.hamming import hamming_links
 from barwright.operators.components import component_roots
-from barwright.operators.joins import join_on
+from barwright.operators.salting import SaltedRows
 from barwright.session import ship_with_tasks
 from barwright.sources.workspace import Workspace
 
@@ -34,10 +34,14 @@ def near_duplicate_groups(
     smallest id reachable; rows with a null id link too, and a group of only such rows has a null
     one. Other columns are ignored, and an empty table gives an empty result.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
-    grouped = grouped.select("key.doc_id", "fingerprint", "group")
+    workspace = Workspace(docs.sparkSession, "simhash")
+    hashed = workspace.store(_fingerprinted(docs, shingle_words), "documents")
+    grouped = _grouped(hashed, max_distance, workspace).select("fingerprint", "group", "key.doc_id")
+    grouped = workspace.store(grouped, "groups")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return join_on(grouped, smallest, ["group"]).drop("group")
+    named = SaltedRows(grouped, ["group"], ["fingerprint"]).join(smallest)
+    members = SaltedRows(hashed.select("key.doc_id", "fingerprint"), ["fingerprint"], ["doc_id"])
+    return members.join(named.select("fingerprint", "component_id"))
 
 
 def drop_near_duplicates(
@@ -48,7 +52,8 @@ def drop_near_duplicates(
     The smallest id stays, null last. A hash of the text decides between equal ids, and of rows
     equal in id and text any one stays.
     """
-    grouped = _grouped(docs, shingle_words, max_distance)
+    workspace = Workspace(docs.sparkSession, "simhash")
+    grouped = _grouped(_fingerprinted(docs, shingle_words), max_distance, workspace)
     winners = grouped.groupBy("group").agg(F.min("key").alias("key"))
     return meet_verdicts(docs, ["text"], winners, "inner", distinct=True).select("row.*")
 
@@ -75,18 +80,24 @@ def _bit_counts(shingles: Iterable[Iterable[bytes]]) -> np.ndarray:
     return bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """``(key, fingerprint, group)``. Copies enter the search as one fingerprint."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(key, fingerprint)`` per input row."""
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word: {shingle_words}")
 
     def work(part: pa.RecordBatch) -> list[list[int]]:
         return [[fingerprint(text, shingle_words) for text in utf8_texts(part)]]
 
-    workspace = Workspace(docs.sparkSession, "simhash")
-    hashed = map_texts(docs, [identity("text")], work, "fingerprint long")
-    hashed = workspace.store(hashed, "documents")
-    distinct = workspace.store(hashed.select("fingerprint").distinct(), "fingerprints")
+    return map_texts(docs, [identity("text")], work, "fingerprint long")
+
+
+def _grouped(hashed: DataFrame, max_distance: int, workspace: Workspace) -> DataFrame:
+    """``(key, fingerprint, group)`` for the first document of each fingerprint.
+
+    Copies are combined on the map side, so no later step sees how many there are.
+    """
+    distinct = hashed.groupBy("fingerprint").agg(F.min("key").alias("key"))
+    distinct = workspace.store(distinct, "fingerprints")
     roots = component_roots(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = join_on(hashed, roots, ["fingerprint"], "left")
+    rooted = distinct.join(roots, "fingerprint", "left")
     return rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))
