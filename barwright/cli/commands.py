@@ -18,7 +18,7 @@ from barwright.refining.serving import serve_requests
 from barwright.registry import named_queries, optional_parameters
 from barwright.sources import files
 from barwright.sources.frame_files import read_frame_files
-from barwright.sources.lake import RawLake, read_lake
+from barwright.sources.lake import RawLake, read_lake, with_lake
 from barwright.sources.message_files import follow_documents, read_documents
 from barwright.sources.refined_table import RefinedTable
 from barwright.sources.tables import read_as
@@ -114,15 +114,15 @@ def follow_quotes(spark: SparkSession, options: Namespace) -> None:
 
 def migrate(spark: SparkSession, options: Namespace) -> None:
     """Add the partitions of an older lake that the raw lake lacks."""
-    legacy = read_lake(spark, options.legacy_path)
-    added = migration.migrate(legacy, RawLake(spark, options.raw_path, options.layout))
+    lake = RawLake(spark, options.raw_path, options.layout)
+    added = with_lake(spark, options.legacy_path, lambda legacy: migration.migrate(legacy, lake))
     log.info("Added %d rows", added.count())
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Copy the raw lake into monthly folders of large files and verify the copy."""
-    raw = read_lake(spark, options.raw_path)
-    compaction.compact(raw, options.output_path, options.rows_per_file)
+    copy = options.output_path, options.rows_per_file
+    with_lake(spark, options.raw_path, lambda raw: compaction.compact(raw, *copy))
 
 
 def purge(spark: SparkSession, options: Namespace) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.refining.daily import refine, standardise
 from barwright.refining.filings import Filings
-from barwright.sources.lake import read_lake
+from barwright.sources.lake import with_lake
 from barwright.sources.layouts import Layout
 from barwright.sources.refined_table import RefinedTable
 
@@ -25,13 +25,16 @@ def run_refine(
 
     An empty lake is no error, and leaves a table that exists as it is.
     """
-    raw = read_lake(spark, raw_path)
-    target = RefinedTable(spark, output_path, database, table, layout)
-    if raw.isEmpty():
-        log.warning("The lake at %s is empty; nothing is published", raw_path)
-    else:
-        publish_lake(raw, target)
-    return target.read()
+
+    def published(raw: DataFrame) -> DataFrame:
+        target = RefinedTable(spark, output_path, database, table, layout)
+        if raw.isEmpty():
+            log.warning("The lake at %s is empty; nothing is published", raw_path)
+        else:
+            publish_lake(raw, target)
+        return target.read()
+
+    return with_lake(spark, raw_path, published)
 
 
 def publish_lake(raw: DataFrame, target: RefinedTable) -> list[str]:

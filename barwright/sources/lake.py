@@ -4,15 +4,20 @@ import logging
 import re
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.cells import leading_date
 from barwright.functions.identity import reading_order
 from barwright.operators.joins import ValueList, having_key
 from barwright.schemas import LAKE, ddl, no_rows
 from barwright.sources import files
 from barwright.sources.folder_table import MAX_ROWS_PER_FILE, REMOVED, FolderTable, is_removed
+from barwright.sources.footers import files_by_type
 from barwright.sources.layouts import UNESCAPED, Layout
 
 # Up to so many slugs are looked up folder by folder. For more, listing the lake is quicker.
@@ -20,6 +25,7 @@ MAX_LOOKED_UP_SLUGS = 16
 
 _RETENTION_MARKERS = "_retained_from"
 _OTHER_DATE_TYPES = ("string", "timestamp", "timestamp_ntz")
+_DATE_TYPE_MISMATCH = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH.*\[trade_date\]", re.I)
 
 log = logging.getLogger(__name__)
 
@@ -136,17 +142,48 @@ def read_lake(spark: SparkSession, path: str, slugs: ValueList | None = None) ->
     names = files.first_data_file(spark, path)
     if names is None:
         return no_rows(spark, LAKE)
+    in_folders = _folder_columns(names)
+    patterns = _slug_folders(spark, path, slugs) if in_folders == ["dt", "ticker"] else []
+    rows = _read_like(spark, path, files.join(path, *names), in_folders, patterns)
+    return slugs.filter(rows, "ticker") if slugs else rows
+
+
+def with_lake[T](spark: SparkSession, path: str, job: Callable[[DataFrame], T]) -> T:
+    """Run a job that is safe to repeat on a whole lake, even one that mixes types of dates.
 
-    in_file = spark.read.parquet(files.join(path, *names)).dtypes
+    Only a file's footer tells its type, and reading all footers is a scan of its own. So the first
+    file speaks for the lake, and the job is run again, type by type, if another contradicts it.
+    """
+    try:
+        return job(read_lake(spark, path))
+    except (Py4JJavaError, PySparkException) as error:
+        if not _DATE_TYPE_MISMATCH.search(str(error)):
+            raise
+    log.warning("%s mixes types of trade_date and is read again; compact it to avoid this", path)
+    in_folders = _folder_columns(files.first_data_file(spark, path))
+    as_date = leading_date(F.col("trade_date").cast("string"))
+    parts = []
+    for alike in files_by_type(spark, path, "trade_date"):
+        patterns = [files.as_pattern(file) for file in alike]
+        rows = _read_like(spark, path, patterns[0], in_folders, patterns)
+        parts.append(rows.withColumn("trade_date", as_date))
+    return job(reduce(DataFrame.unionByName, parts))
+
+
+def _folder_columns(names: list[str]) -> list[str]:
+    return [name.partition("=")[0] for name in names[:-1]]
+
+
+def _read_like(
+    spark: SparkSession, path: str, model: str, in_folders: list[str], patterns: list[str]
+) -> DataFrame:
+    """The files that match ``patterns``, or without any the lake, typed as the file ``model``."""
+    in_file = spark.read.parquet(model).dtypes
     date_type = {name.lower(): kind for name, kind in in_file}.get("trade_date")
     schema = {**LAKE, "trade_date": date_type} if date_type in _OTHER_DATE_TYPES else LAKE
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     reader = reader.schema(ddl({**schema, REMOVED: "boolean"}))
-    in_folders = [name.partition("=")[0] for name in names[:-1]]
-    if in_folders == ["dt", "ticker"] and (patterns := _slug_folders(spark, path, slugs)):
-        rows = reader.option("basePath", path).parquet(*patterns)
-    else:
-        rows = reader.parquet(path)
+    rows = reader.option("basePath", path).parquet(*patterns) if patterns else reader.parquet(path)
 
     fault = missing_column_fault([*(name for name, _ in in_file), *in_folders])
     if fault and not rows.isEmpty():
@@ -159,9 +196,7 @@ def read_lake(spark: SparkSession, path: str, slugs: ValueList | None = None) ->
     }
     rows = _filed_between(rows.where(~is_removed()), _retained_from(spark, path), None)
     rows = rows.withColumns(stand_ins).select(*schema)
-    if "ticker" in in_folders:
-        rows = Layout.DAY_TICKER.restore_tickers(rows)
-    return slugs.filter(rows, "ticker") if slugs else rows
+    return Layout.DAY_TICKER.restore_tickers(rows) if "ticker" in in_folders else rows
 
 
 def missing_column_fault(columns: Iterable[str]) -> str | None:

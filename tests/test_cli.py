@@ -1,13 +1,14 @@
 """The commands, run in the order in which a team would use them. All quotes are made up."""
 
 import shlex
+from datetime import datetime
 
 import pytest
 
 from barwright.cli import BAD_INPUT, main
 from barwright.refining.daily import refine
 from barwright.registry import named_queries
-from barwright.schemas import LEGACY_BARS, REFINED, VENDOR_QUOTES, WATCHLIST
+from barwright.schemas import BAR, LEGACY_BARS, REFINED, VENDOR_QUOTES, WATCHLIST
 from barwright.sources.lake import read_lake
 from tests.compare import assert_same_rows
 from tests.rows import bar, day, key_of, line, message, record, write_file
@@ -135,3 +136,21 @@ def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert set(named_queries()) <= set(capsys.readouterr().out.split())
+
+
+def test_a_lake_that_mixes_types_of_dates(spark, tmp_path, database, command):
+    stored = {"string": "2025-01-01 15:00", "date": day(2), "timestamp_ntz": datetime(2025, 1, 3)}
+    for number, (kind, value) in enumerate(stored.items(), 1):
+        path = tmp_path / f"raw/dt={day(number)}/ticker=A %3D/data.parquet"
+        rows = [bar("A =", number, float(number), trade_date=value)]
+        write_file(path, BAR | {"trade_date": kind}, rows)
+
+    command("refine TABLE")
+    averages = spark.table(f"{database}.bars").select("trade_date", "close_ma_5")
+    assert_same_rows(averages, [(day(1), 1.0), (day(2), 1.5), (day(3), 2.0)])
+
+    command("compact --raw-path ~/raw --output-path ~/compacted")
+    command("migrate --legacy-path ~/raw --raw-path ~/migrated")
+    for copy in ("compacted", "migrated"):
+        rows = read_lake(spark, f"{tmp_path}/{copy}").select("ticker", "trade_date")
+        assert_same_rows(rows, [("A =", day(number)) for number in (1, 2, 3)])
