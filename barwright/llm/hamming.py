@@ -8,6 +8,9 @@ bit apart. A variant belongs to two cells at most, so that join has no hot key.
 A cell meets itself and each such neighbour, and the members are verified against each other.
 Where both sides are crowded, as among many near copies, they are not paired: the meeting becomes
 a bucket that is searched in the same way on the bits outside the segment. No link is lost.
+
+No side of a join is broadcast. Spark estimates exploded rows by the size of those they came from,
+so it would take millions of variants for a small table and gather them in one process.
 """
 
 from functools import reduce
@@ -81,7 +84,7 @@ def _meetings(members: DataFrame, segment_bits: int) -> DataFrame:
     clear_cell = _cell(F.col("space"), F.col("variant"))
     raised_cell = _cell(F.col("space"), F.expr("variant | shiftleft(1L, wildcard)"))
     clear_is_smaller = F.col("clear_size") <= F.col("raised_size")
-    neighbours = clear.join(raised, signature).select(
+    neighbours = clear.join(raised.hint("merge"), signature).select(
         F.when(clear_is_smaller, clear_cell).otherwise(raised_cell).alias("smaller"),
         F.when(clear_is_smaller, raised_cell).otherwise(clear_cell).alias("larger"),
         F.least("clear_size", "raised_size").alias("smaller_size"),
@@ -92,11 +95,12 @@ def _meetings(members: DataFrame, segment_bits: int) -> DataFrame:
 
 def _verified(meetings: DataFrame, members: SaltedRows, distance: int) -> DataFrame:
     """Send the few members of the smaller cell to the larger one, and keep the true pairs."""
-    visitors = members.join(meetings.selectExpr("smaller AS cell", "larger")).selectExpr(
+    routes = meetings.selectExpr("smaller AS cell", "larger")
+    visitors = members.join(routes.hint("merge")).selectExpr(
         "larger AS cell", "cell = larger AS at_home", "fingerprint AS other"
     )
     return (
-        members.join(visitors)
+        members.join(visitors.hint("merge"))
         .where(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {distance}")
         .where("NOT at_home OR fingerprint < other")
         .select("fingerprint", "other")
@@ -109,7 +113,7 @@ def _buckets(meetings: DataFrame, members: SaltedRows) -> DataFrame:
         F.xxhash64("smaller", "larger").alias("bucket"),
         F.explode(F.array_distinct(F.array("smaller", "larger"))).alias("cell"),
     )
-    return members.join(cells).selectExpr("fingerprint", "bucket", "rest AS code")
+    return members.join(cells.hint("merge")).selectExpr("fingerprint", "bucket", "rest AS code")
 
 
 def _cell(space: Column, value: Column) -> Column:

@@ -99,5 +99,5 @@ def _grouped(hashed: DataFrame, max_distance: int, workspace: Workspace) -> Data
     distinct = hashed.groupBy("fingerprint").agg(F.min("key").alias("key"))
     distinct = workspace.store(distinct, "fingerprints")
     roots = component_roots(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
     return rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))

@@ -10,11 +10,26 @@ from hypothesis import strategies as st
 from barwright.llm import batches
 from barwright.llm.hamming import hamming_links
 from barwright.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from barwright.sources.workspace import Workspace
 from tests.llm import plain
 from tests.llm.corpus import corpus, doc, in_id_order, numbered, prose
 from tests.rows import values
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The physical plan of everything that is stored in a workspace, by name."""
+    plans, store = {}, Workspace.store
+
+    def explained(workspace, rows, name):
+        rows.explain()
+        plans[name] = capsys.readouterr().out
+        return store(workspace, rows, name)
+
+    monkeypatch.setattr(Workspace, "store", explained)
+    return plans
+
+
 @given(st.text("aBÉé \n\t\x0b\x1c\xa0", max_size=40), st.integers(1, 4), st.integers(1, 50))
 def test_a_fingerprint_follows_its_definition_however_the_text_is_cut(text, size, block_bytes):
     with pytest.MonkeyPatch.context() as patch:
@@ -39,6 +54,14 @@ def test_every_link_is_found_however_crowds_are_cut(spark, distance, max_paired)
     assert distance == 0 or len(expected) > 100
 
 
+def test_links_are_searched_without_a_broadcast(spark, tmp_path, stored_plans):
+    spark.range(16).toDF("fingerprint").write.parquet(f"{tmp_path}/prints")
+    links = hamming_links(spark.read.parquet(f"{tmp_path}/prints"), 2, max_paired=15)
+    stored = Workspace(spark, "links").store(links, "links")
+    assert len({frozenset(link) for link in stored.collect()}) == 16 * (4 + 6) // 2
+    assert not [name for name, plan in stored_plans.items() if "Broadcast" in plan]
+
+
 def test_groups_follow_chains_of_small_edits(spark):
     words, texts = prose("chain", 600).split(), []
     for step in range(80):
