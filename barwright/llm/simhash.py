@@ -39,9 +39,10 @@ def near_duplicate_groups(
     grouped = _grouped(hashed, max_distance, workspace).select("fingerprint", "group", "key.doc_id")
     grouped = workspace.store(grouped, "groups")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = SaltedRows(grouped, ["group"], ["fingerprint"]).join(smallest)
+    # Both sides of these joins grow with the corpus, however small their files look.
+    named = SaltedRows(grouped, ["group"], ["fingerprint"]).join(smallest.hint("merge"))
     members = SaltedRows(hashed.select("key.doc_id", "fingerprint"), ["fingerprint"], ["doc_id"])
-    return members.join(named.select("fingerprint", "component_id"))
+    return members.join(named.select("fingerprint", "component_id").hint("merge"))
 
 
 def drop_near_duplicates(

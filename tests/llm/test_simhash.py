@@ -62,6 +62,13 @@ def test_links_are_searched_without_a_broadcast(spark, tmp_path, stored_plans):
     assert not [name for name, plan in stored_plans.items() if "Broadcast" in plan]
 
 
+def test_documents_get_their_groups_without_a_broadcast(spark, stored_plans):
+    groups = near_duplicate_groups(numbered(spark, [prose(1, 40), prose(2, 40), prose(1, 40)]))
+    stored = Workspace(spark, "groups").store(groups, "members")
+    assert in_id_order(stored, "component_id") == [0, 1, 0]
+    assert not [name for name, plan in stored_plans.items() if "Broadcast" in plan]
+
+
 def test_groups_follow_chains_of_small_edits(spark):
     words, texts = prose("chain", 600).split(), []
     for step in range(80):
