@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and cutting them up."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,16 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return checkpointed(cut.withColumn("range_no", F.spark_partition_id()))
 
 
+def in_bounded_tasks(rows: DataFrame, count: int, max_rows: int, *key: str) -> DataFrame:
+    """Shuffle up to ``count`` rows by ``key``, into tasks of ``max_rows`` or fewer on average.
+
+    Adaptive execution sizes tasks by compressed bytes and never exceeds the session's number of
+    partitions. Narrow rows that are then sorted or hashed several times take far more memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / max_rows)), *key)
+
+
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are few bytes but much work, which adaptive execution would bunch up."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright.ingestion.cleaning import clean_lines
 from barwright.operators.carry import carry_across_ranges, carry_forward
 from barwright.operators.history import in_date_order
-from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size
+from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size, in_bounded_tasks
 from barwright.refining.daily import AVERAGE_ROWS
 from barwright.schemas import FETCH_ORDER
 
@@ -20,14 +20,15 @@ _BAR = ("ticker", "trade_date")
 def as_first_published(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each day's close, average and delta just after the first download that delivered the day.
 
-    An ordinary symbol is shuffled once. The lines of a heavily polled one stay spread out.
+    Ordinary symbols are shuffled once, into tasks of about ``max_symbol_lines`` lines. The lines
+    of a heavily polled one stay spread out.
     """
     # Within a download the lowest line comes last, so that it is the one which lookups see.
     order = [*FETCH_ORDER, F.desc_nulls_last("line_no")]
 
     def ordinary(part: DataFrame) -> DataFrame:
-        events = _with_lookups(_closes(part).repartition("ticker"))
-        return _averages(carry_forward(events, _BAR, order, "close"))
+        closes = in_bounded_tasks(_closes(part), part.count(), max_symbol_lines, "ticker")
+        return _averages(carry_forward(_with_lookups(closes), _BAR, order, "close"))
 
     def heavily_polled(part: DataFrame) -> DataFrame:
         events = _with_lookups(_closes(part).distinct())
