@@ -16,7 +16,7 @@ from barwright.operators.joins import ValueList, join_on, lacking_key
 from barwright.operators.picking import has_huge_download, winning_download
 from barwright.plans.objects import planned_objects
 from barwright.plans.request import IngestRequest, WriteMode
-from barwright.schemas import LAKE, no_rows
+from barwright.schemas import LAKE, conform, no_rows
 from barwright.sources.journal import read_journal
 from barwright.sources.lake import RawLake
 from barwright.sources.workspace import checkpointed, write_run
@@ -100,7 +100,7 @@ def _land(bars: DataFrame, lake: RawLake, request: IngestRequest) -> DataFrame:
     if request.log_path:
         logged = read_journal(lake.spark, request.log_path, WRITE_LOG)
     if request.log_path or request.messages_path:
-        bars = checkpointed(bars)
+        bars = checkpointed(conform(bars, lake.schema))
         record = checkpointed(load_record(bars, lake.read_keys(bars), logged, replaces))
 
     if replaces:

@@ -47,6 +47,19 @@ def possibly_having_key(
     Each key, of the same types on both sides, sets three bits in one word of a Bloom filter. At
     most ``words`` pairs of numbers are broadcast; more keys only let more rows pass.
     """
+    return _filtered(rows, other, keys, words, "left_semi")
+
+
+def surely_lacking_key(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """Exactly the rows that :func:`possibly_having_key` leaves out, likewise without a shuffle."""
+    return _filtered(rows, other, keys, words, "left_anti")
+
+
+def _filtered(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int, how: str
+) -> DataFrame:
     digest = row_hash(keys)
     word = F.pmod(F.shiftright(digest, 18), F.lit(words))
     bits = F.lit(0)
@@ -55,7 +68,7 @@ def possibly_having_key(
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
     bloom = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+    return rows.join(F.broadcast(bloom), is_marked, how)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.defaults import FIRST_NIGHT, FIRST_PUBLISHED_AT, RANGE_END, RANGE_START
 from barwright.functions import clock, naming
 from barwright.maintenance.changes import apply_changes
-from barwright.operators.joins import having_key, join_on
+from barwright.operators.joins import broadcast_if_small, join_on
 from barwright.plans.request import IngestRequest
 from barwright.quality.rules import trusted_bars
 from barwright.refining.daily import refine, refine_range
@@ -63,14 +63,17 @@ def nightly_ingest_refresh(
     nights, before = [], None
     for night_no in range(3):
         landed = run_night(lines.where(night_of_line == night_no), request, table)
-        published = workspace.store(table.read().select(*closes, *trend), f"night_{night_no}")
+        needed = closes if before is None else closes + trend
+        published = workspace.store(table.read().select(needed), f"night_{night_no}")
+        published = published.withColumn("slug", naming.slug(F.col("ticker")))
         if before is not None:
-            slugs = landed.record.select(F.col("ticker").alias("slug"))
-            rows = published.withColumn("slug", naming.slug(F.col("ticker")))
-            rows = join_on(having_key(rows, slugs, ["slug"]), before, table.key, "left")
+            slugs = broadcast_if_small(landed.record.selectExpr("ticker AS slug").distinct())
+            rows = join_on(published, slugs, ["slug"], "left_semi")
+            earlier = join_on(before, slugs, ["slug"], "left_semi").drop("slug")
+            rows = join_on(rows, earlier.hint("merge"), table.key, "left")
             night = F.lit(night_no).alias("night_no")
             nights.append(rows.select(night, *closes, "earlier_close", *trend))
-        before = published.select(*table.key, F.col("closing_price").alias("earlier_close"))
+        before = published.select(*table.key, "slug", F.col("closing_price").alias("earlier_close"))
     return nights[0].union(nights[1])
 
 

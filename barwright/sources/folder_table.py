@@ -7,16 +7,26 @@ ready but was not completed. A table takes one writer at a time.
 
 Spark cannot overwrite a folder with nothing either. A folder that loses its last key keeps one
 placeholder row instead, in which ``_removed`` is true and which every reader here skips.
+
+An update shuffles little more than what it changes. The rows of a large file already lie together,
+so those that it leaves alone are copied from task to file. Small files are merged with the update.
 """
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.differences import differences
-from barwright.operators.joins import having_key, join_on, lacking_key
+from barwright.operators.joins import (
+    having_key,
+    join_on,
+    lacking_key,
+    possibly_having_key,
+    surely_lacking_key,
+)
 from barwright.operators.skew import MAX_GROUP_ROWS, in_large_group, over_all_cores
 from barwright.schemas import Schema, conform, ddl, no_rows
 from barwright.sources import files
@@ -24,8 +34,12 @@ from barwright.sources.layouts import Folders, as_folder_value, folder_values, s
 from barwright.sources.workspace import Workspace, checkpointed
 
 REMOVED = "_removed"
+FILE_BYTES = "_file_bytes"
 MAX_ROWS_PER_FILE = 5_000_000
 
+# The rows of a smaller file are cheaper to shuffle than to give a file of their own again.
+MIN_COPIED_BYTES = 128 * 2**10
+
 # A folder is worth compacting if it has more files than this, and they are this small on average.
 MAX_SMALL_FILES = 8
 SMALL_FILE_BYTES = 8 * 2**20
@@ -38,6 +52,11 @@ def is_removed() -> Column:
     return F.col(REMOVED).eqNullSafe(True)
 
 
+def with_file_bytes(rows: DataFrame) -> DataFrame:
+    """Add to rows that were just read the size of the file that each comes from."""
+    return rows.withColumn(FILE_BYTES, F.col("_metadata.file_size"))
+
+
 class FolderTable:
     """Parquet below ``root`` in which all rows of one ``key`` lie in one folder."""
 
@@ -59,6 +78,7 @@ class FolderTable:
         self._outer = next(iter(folders))
         self._derived = {name: sql for name, sql in folders.items() if name not in schema}
         self._stored_schema = {**schema, **dict.fromkeys(self._derived, "string")}
+        self._scanned_schema = {**self._stored_schema, FILE_BYTES: "bigint"}
         self._pending = files.join(self.root, "_pending")
         found = stored_folder_columns(spark, self.root)
         if found not in (None, list(folders)):
@@ -92,8 +112,8 @@ class FolderTable:
         ends = (end(leading).cast("string") for end in (F.min, F.max))
         outer, *bounds = rows.agg(F.collect_set(self._outer_value()), *ends).first()
         in_range = leading.between(*(F.lit(end).cast(self.schema[self.key[0]]) for end in bounds))
-        nearby = self._scan(outer).where(in_range | leading.isNull()).select(*self.schema)
-        return having_key(nearby, rows, self.key)
+        nearby, _ = self._sifted(self._scan(outer).where(in_range | leading.isNull()), rows)
+        return having_key(nearby.select(*self.schema), rows, self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files. After a stop, any part of them may have been added."""
@@ -190,23 +210,48 @@ class FolderTable:
         update = Workspace(self.spark, "update", self._pending)
         columns = {**self.schema, REMOVED: "boolean"} if REMOVED in rows.columns else self.schema
         incoming = update.store(conform(rows, columns), "rows/incoming")
-        stored = self._stored_near(incoming)
+        doubtful, untouched = self._sifted(self._stored_near(incoming), incoming)
         keys = incoming.select(*self.key, F.lit(True).alias("replaced")).distinct()
-        marked = join_on(stored, keys, self.key, "left")
-        losses = marked.groupBy(*self.folders).agg(F.count("replaced").alias("losses"))
+        marked = stored = join_on(doubtful, keys, self.key, "left")
+        if untouched is not None:
+            stored = marked.unionByName(untouched, allowMissingColumns=True)
+        losses = stored.groupBy(*self.folders).agg(F.count("replaced").alias("losses"))
         growing = update.store(losses.where("losses = 0").drop("losses"), "growing")
-        kept = join_on(marked.where("replaced IS NULL"), growing, list(self.folders), "left_anti")
-        staged = incoming.union(update.store(conform(kept, columns), "rows/kept"))
-        self._commit(update, lambda: self._distribute(staged, growing, self._append))
+
+        def stage(kept: DataFrame, name: str) -> DataFrame:
+            rewritten = join_on(kept, growing, list(self.folders), "left_anti")
+            return update.store(conform(rewritten, columns), f"rows/{name}")
+
+        staged = incoming.union(stage(marked.where("replaced IS NULL"), "kept"))
+        copied = None if untouched is None else stage(untouched, "copied").select(*self.schema)
+        self._commit(update, lambda: self._distribute(staged, growing, self._append, copied))
+
+    def _sifted(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Split scanned rows into those that may have a key of ``rows``, and those that cannot.
+
+        Only large files are sifted. Without one there is no second part.
+        """
+        is_large = F.col(FILE_BYTES) >= MIN_COPIED_BYTES
+        large = stored.where(is_large)
+        if large.isEmpty():
+            return stored, None
+        keys = conform(rows, {name: self.schema[name] for name in self.key})
+        doubtful = stored.where(~is_large).union(possibly_having_key(large, keys, self.key))
+        return doubtful, surely_lacking_key(large, keys, self.key)
 
     def _distribute(
-        self, rows: DataFrame, growing: DataFrame | None, add: Callable[[DataFrame], None]
+        self,
+        rows: DataFrame,
+        growing: DataFrame | None,
+        add: Callable[[DataFrame], None],
+        copied: DataFrame | None = None,
     ) -> None:
         """Add the rows that belong in ``growing`` folders, and overwrite with the others."""
+        overwrite = partial(self._overwrite, copied=copied)
         if growing is None or growing.isEmpty():
-            self._overwrite(rows)
+            overwrite(rows)
             return
-        for write, how in ((self._overwrite, "left_anti"), (add, "left_semi")):
+        for write, how in ((overwrite, "left_anti"), (add, "left_semi")):
             part = join_on(self._with_folders(rows), growing, list(self.folders), how)
             write(part.select(rows.columns))
 
@@ -224,21 +269,24 @@ class FolderTable:
         live = rows.where(~is_removed()) if REMOVED in rows.columns else rows
         self._writer(conform(live, self.schema)).mode("append").parquet(self.root)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._replace_folders(self._with_placeholders(rows))
+    def _overwrite(self, rows: DataFrame, copied: DataFrame | None = None) -> None:
+        """``copied`` are more live rows of the same folders, which need no gathering."""
+        self._replace_folders(self._with_placeholders(rows, copied), copied)
 
-    def _replace_folders(self, content: DataFrame) -> None:
+    def _replace_folders(self, content: DataFrame, copied: DataFrame | None) -> None:
         """Overwriting moves every folder once more, which a new table can be spared."""
-        writer = self._writer(content).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(content, copied).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite" if self.has_files() else "append").parquet(self.root)
 
-    def _with_placeholders(self, rows: DataFrame) -> DataFrame:
+    def _with_placeholders(self, rows: DataFrame, copied: DataFrame | None) -> DataFrame:
         """The live rows, and one removed row for each folder that has no other."""
         if REMOVED not in rows.columns:
             return conform(rows, self.schema)
         filed, folders = self._with_folders(rows), list(self.folders)
         live = filed.where(~is_removed())
         placeholders = lacking_key(filed.where(is_removed()), live, folders)
+        if copied is not None:
+            placeholders = lacking_key(placeholders, self._with_folders(copied), folders)
         if placeholders.isEmpty():
             return conform(live, self.schema)
         content = live.union(placeholders.dropDuplicates(folders))
@@ -265,26 +313,31 @@ class FolderTable:
         return is_crowded and held.bytes < SMALL_FILE_BYTES * held.files
 
     def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
-        """The rows of all folders, or of the outermost ones that have these values."""
+        """The rows of all folders, or of the outermost ones that have these values.
+
+        Each comes with its folder columns and the size of its file.
+        """
         paths = [self.root] if self.has_files() else []
         if paths and outer is not None:
             found = self._outer_folders()
             if len(wanted := [name for name in found if found[name] in outer]) < len(found):
                 paths = [files.join(self.root, name) for name in wanted]
         if not paths:
-            return no_rows(self.spark, self._stored_schema)
+            return no_rows(self.spark, self._scanned_schema)
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         reader = reader.schema(ddl({**self._stored_schema, REMOVED: "boolean"}))
         rows = reader.option("basePath", self.root).parquet(*paths)
-        return rows.where(~is_removed()).drop(REMOVED)
+        return with_file_bytes(rows).where(~is_removed()).drop(REMOVED)
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self._derived.items()))
 
-    def _writer(self, content: DataFrame) -> DataFrameWriter:
+    def _writer(self, content: DataFrame, copied: DataFrame | None = None) -> DataFrameWriter:
+        rows = self._gathered(self._with_folders(content))
+        if copied is not None:
+            rows = rows.unionByName(self._with_folders(copied), allowMissingColumns=True)
         return (
-            self._gathered(self._with_folders(content))
-            .sortWithinPartitions(*dict.fromkeys([*self.folders, *self.key]))
+            rows.sortWithinPartitions(*dict.fromkeys([*self.folders, *self.key]))
             .write.partitionBy(*self.folders)
             .option("maxRecordsPerFile", self.max_rows_per_file)
         )

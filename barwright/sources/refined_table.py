@@ -10,7 +10,7 @@ from barwright.operators.joins import lacking_key
 from barwright.schemas import REFINED, Schema, conform, no_rows
 from barwright.sources import files
 from barwright.sources.catalog import CatalogEntry, workspace_database
-from barwright.sources.folder_table import REMOVED, FolderTable, is_removed
+from barwright.sources.folder_table import REMOVED, FolderTable, is_removed, with_file_bytes
 from barwright.sources.layouts import NULL_FOLDER_VALUE, Layout
 from barwright.sources.workspace import Workspace, checkpointed
 
@@ -77,10 +77,12 @@ class RefinedTable(FolderTable):
         super()._append(rows)
         self.entry.refresh()
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._publish(rows, complete=False)
+    def _overwrite(self, rows: DataFrame, copied: DataFrame | None = None) -> None:
+        self._publish(rows, complete=False, copied=copied)
 
-    def _publish(self, rows: DataFrame, complete: bool) -> list[str]:
+    def _publish(
+        self, rows: DataFrame, complete: bool, copied: DataFrame | None = None
+    ) -> list[str]:
         """A folder in which no row is live leaves the catalog, so it needs no placeholder.
 
         The partitions of an update are read off its staged rows. Those of a whole table are the
@@ -89,16 +91,19 @@ class RefinedTable(FolderTable):
         rows = rows.withColumn("live", ~is_removed() if REMOVED in rows.columns else F.lit(True))
         content = conform(rows.where("live"), self.schema)
         if not self.has_files() and self.entry.partitions().isEmpty():
-            self._replace_folders(content)
+            self._replace_folders(content, copied)
             self.entry.adopt_folders()
             return []
         if complete:
             earlier = checkpointed(self.entry.stored_files())
-            self._replace_folders(content)
+            self._replace_folders(content, copied)
             new = lacking_key(self.entry.stored_files(), earlier, ["file"])
             written = new.withColumn("live", F.lit(True))
         else:
-            self._replace_folders(content)
+            self._replace_folders(content, copied)
+            if copied is not None:
+                kept = copied.withColumn("live", F.lit(True))
+                rows = rows.unionByName(kept, allowMissingColumns=True)
             written = self._with_folders(rows)
         dropped = self.entry.sync_partitions(written, complete)
         for folder in dropped:
@@ -107,9 +112,9 @@ class RefinedTable(FolderTable):
 
     def _scan(self, outer: Collection[str] | None = None) -> DataFrame:
         if not (self.entry.exists() and self.has_files()):
-            return no_rows(self.spark, self._stored_schema)
+            return no_rows(self.spark, self._scanned_schema)
         self.entry.refresh()
-        rows = conform(self.spark.table(self.entry.name), self._stored_schema)
+        rows = conform(with_file_bytes(self.spark.table(self.entry.name)), self._scanned_schema)
         if outer is not None:
             wanted = F.col(self._outer).isin(sorted(outer))
             if NULL_FOLDER_VALUE in outer:
