@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import clean_lines
-from barwright.operators.skew import MAX_GROUP_ROWS, by_group_size, cut_into_ranges
+from barwright.operators.skew import (
+    MAX_GROUP_ROWS,
+    by_group_size,
+    cut_into_ranges,
+    in_bounded_tasks,
+)
 from barwright.schemas import FETCH_ORDER
 
 REVISED_FIELDS = ("close_price", "adj_close_price", "volume")
@@ -18,11 +23,13 @@ def revision_history(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -
 
     A version lasts while consecutive downloads agree; a return to older values is a new one. The
     downloads of a heavily polled symbol are cut into ranges, whose versions are found separately
-    and then stitched together, so no bar's downloads or versions need to fit one task.
+    and then stitched together, so no bar's downloads or versions need to fit one task. The other
+    symbols are shuffled once, into tasks of about ``max_symbol_lines`` lines.
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return _versions(_downloads(_bars(part).repartition(*_BAR)), *_BAR)
+        bars = in_bounded_tasks(_bars(part), part.count(), max_symbol_lines, *_BAR)
+        return _versions(_downloads(bars), *_BAR)
 
     def heavily_polled(part: DataFrame) -> DataFrame:
         ranges = cut_into_ranges(_downloads(_bars(part)), *_BAR, *FETCH_ORDER)
