@@ -1,6 +1,6 @@
 """Ingestion and refining as continuous jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.ingestion.cleaning import as_landed, clean_lines
@@ -9,7 +9,7 @@ from barwright.notifications.records import named_partitions
 from barwright.operators.joins import having_key
 from barwright.operators.picking import has_huge_download, winning_download
 from barwright.refining.incremental import refresh_slugs
-from barwright.schemas import conform
+from barwright.schemas import PARTITION_KEY, conform
 from barwright.sources.lake import RawLake
 from barwright.sources.refined_table import RefinedTable
 from barwright.sources.workspace import checkpointed
@@ -36,9 +36,9 @@ class LandQuotes(StreamJob):
         bars = conform(as_landed(self.table.admitted(batch)), self.table.schema)
         stored = self.table.read_keys(bars).withColumn("is_new", F.lit(False))
         competing = stored.union(bars.withColumn("is_new", F.lit(True)))
-        winners = winning_download(competing, newest=True, huge_downloads=has_huge_download(batch))
-        winners = checkpointed(_without_redeliveries(winners))
-        self.table.upsert(having_key(winners, winners.where("is_new"), self.table.key))
+        huge = has_huge_download(batch)
+        winners = winning_download(competing, newest=True, huge_downloads=huge)
+        self.table.upsert(_in_gaining_partitions(_without_redeliveries(winners), huge))
         if self.messages_path:
             announce(bars, self.messages_path, self.table.root)
 
@@ -62,7 +62,19 @@ class RefineOnUpload(StreamJob):
 
 
 def _without_redeliveries(bars: DataFrame) -> DataFrame:
-    line = bars.drop("landed_at", "is_new").columns
-    return bars.groupBy(line).agg(
-        F.min("landed_at").alias("landed_at"), F.bool_and("is_new").alias("is_new")
-    )
+    """One row per line: the stored one if there is one."""
+    line = bars.drop(*PARTITION_KEY, "landed_at", "is_new").columns
+    deliveries = Window.partitionBy(*PARTITION_KEY, *line).orderBy("is_new", "landed_at")
+    return bars.withColumn("turn", F.row_number().over(deliveries)).where("turn = 1").drop("turn")
+
+
+def _in_gaining_partitions(winners: DataFrame, huge_downloads: bool) -> DataFrame:
+    """All rows of the partitions that have a new line.
+
+    Without ``huge_downloads`` a partition's rows are in one task already, and are decided there.
+    """
+    if huge_downloads:
+        winners = checkpointed(winners)
+        return having_key(winners, winners.where("is_new"), PARTITION_KEY)
+    gains = F.bool_or("is_new").over(Window.partitionBy(*PARTITION_KEY))
+    return winners.withColumn("gains", gains).where("gains").drop("gains")

@@ -11,6 +11,7 @@ from barwright.sources.lake import RawLake
 from barwright.sources.layouts import Layout, Period
 from barwright.sources.tables import TABLES
 from barwright.streaming import job as streaming
+from barwright.streaming import lake as landing
 from barwright.streaming.board import LatestQuotes
 from barwright.streaming.inputs import follow_folder
 from barwright.streaming.lake import LandQuotes, RefineOnUpload
@@ -60,6 +61,27 @@ def test_the_newest_download_wins_however_its_lines_arrive(spark, tmp_path, deli
     assert_same_rows(lake.select("ticker", "fetch_id", "line_no"), expected)
 
 
+def test_a_batch_is_decided_in_one_shuffle_without_a_copy(spark, tmp_path, deliver, capsys):
+    lake = RawLake(spark, f"{tmp_path}/raw")
+    lake.upsert = lambda rows: rows.explain()
+    LandQuotes(lake).catch_up(deliver("vendor_quotes", [line("A", 1), line("A", 1, fetch=2)]))
+    plan = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_redelivered_lines_stay_as_they_first_landed(spark, tmp_path, deliver, monkeypatch, huge):
+    monkeypatch.setattr(landing, "has_huge_download", lambda batch: huge)
+    job, lines = LandQuotes(RawLake(spark, f"{tmp_path}/raw")), [line("A", 1), line("A", 2)]
+    first = job.catch_up(deliver("vendor_quotes", lines * 2)).collect()
+    written = data_files(tmp_path / "raw")
+    lake = job.catch_up(deliver("vendor_quotes", [*lines, line("A", 2, line_no=3)]))
+    assert_same_rows(lake.where("line_no < 3"), first)
+    assert_same_rows(lake.select("line_no"), [(1,), (2,), (3,)])
+    left_alone = written & data_files(tmp_path / "raw")
+    assert [file.parent.name for file in left_alone] == ["dt=2025-01-01"]
+
+
 def test_a_file_uploaded_again_under_its_name_is_refined_again(tmp_path, deliver, open_refined):
     def upload(number, close):
         path = tmp_path / f"raw/{number}.parquet"
