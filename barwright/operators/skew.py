@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.sources.workspace import checkpointed
@@ -43,24 +43,28 @@ def by_group_size(
     return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
 
 
-def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+def cut_into_ranges(rows: DataFrame, *order: Column | str, ranges: int | None = None) -> DataFrame:
     """Add ``range_no``, which divides the order into ascending ranges of about equal size.
 
     The cut is checkpointed because its bounds come from a sample: after the loss of an executor it
-    could otherwise fall elsewhere.
+    could otherwise fall elsewhere. Without ``ranges``, the session decides how many there are.
     """
-    cut = rows.repartitionByRange(*order)
+    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
     return checkpointed(cut.withColumn("range_no", F.spark_partition_id()))
 
 
+def tasks_for(spark: SparkSession, count: int, max_rows: int) -> int:
+    """Enough tasks to use all cores and give each at most ``max_rows`` of ``count`` rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(count / max_rows))
+
+
 def in_bounded_tasks(rows: DataFrame, count: int, max_rows: int, *key: str) -> DataFrame:
     """Shuffle up to ``count`` rows by ``key``, into tasks of ``max_rows`` or fewer on average.
 
     Adaptive execution sizes tasks by compressed bytes and never exceeds the session's number of
     partitions. Narrow rows that are then sorted or hashed several times take far more memory.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(count / max_rows)), *key)
+    return rows.repartition(tasks_for(rows.sparkSession, count, max_rows), *key)
 
 
 def over_all_cores(rows: DataFrame, *key: str) -> DataFrame:

@@ -9,12 +9,15 @@ from barwright.operators.skew import (
     by_group_size,
     cut_into_ranges,
     in_bounded_tasks,
+    tasks_for,
 )
 from barwright.schemas import FETCH_ORDER
+from barwright.sources.workspace import checkpointed
 
 REVISED_FIELDS = ("close_price", "adj_close_price", "volume")
 
 _BAR = ("symbol", "trade_date")
+_PIECE = (*_BAR, "range_no")
 _VERSION = ("version_no", *REVISED_FIELDS, "valid_from", "valid_to", "fetches")
 
 
@@ -24,7 +27,7 @@ def revision_history(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -
     A version lasts while consecutive downloads agree; a return to older values is a new one. The
     downloads of a heavily polled symbol are cut into ranges, whose versions are found separately
     and then stitched together, so no bar's downloads or versions need to fit one task. The other
-    symbols are shuffled once, into tasks of about ``max_symbol_lines`` lines.
+    symbols are shuffled once. Either way, a task gets about ``max_symbol_lines`` lines.
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
@@ -32,8 +35,13 @@ def revision_history(lines: DataFrame, max_symbol_lines: int = MAX_GROUP_ROWS) -
         return _versions(_downloads(bars), *_BAR)
 
     def heavily_polled(part: DataFrame) -> DataFrame:
-        ranges = cut_into_ranges(_downloads(_bars(part)), *_BAR, *FETCH_ORDER)
-        return _stitch(_versions(ranges, *_BAR, "range_no"))
+        tasks = tasks_for(part.sparkSession, part.count(), max_symbol_lines)
+        # One download may repeat a day any number of times, so it is thinned out block by block.
+        blocks = _bars(part).withColumn("block", F.floor(F.col("line_no") / max_symbol_lines))
+        thinned = _downloads(blocks.repartition(tasks, *_BAR, *FETCH_ORDER, "block"), "block")
+        cut = cut_into_ranges(thinned, *_BAR, *FETCH_ORDER, ranges=tasks)
+        downloads = _first_blocks(cut.repartitionById(tasks, "range_no"))
+        return _stitch(checkpointed(_versions(downloads, *_PIECE)), tasks)
 
     return by_group_size(lines, "symbol", ordinary, heavily_polled, max_symbol_lines)
 
@@ -61,10 +69,18 @@ def _bars(lines: DataFrame) -> DataFrame:
     return clean_lines(lines).withColumnRenamed("ticker_symbol", "symbol")
 
 
-def _downloads(bars: DataFrame) -> DataFrame:
-    """What each download says about each bar, on the first line that it has for it."""
+def _downloads(bars: DataFrame, *scope: str) -> DataFrame:
+    """What each download says about each bar, on the first line that it has for it in a scope."""
     first_line = (F.min_by(name, "line_no").alias(name) for name in REVISED_FIELDS)
-    return bars.groupBy(*_BAR, *FETCH_ORDER).agg(*first_line)
+    return bars.groupBy(*_BAR, *FETCH_ORDER, *scope).agg(*first_line)
+
+
+def _first_blocks(blocks: DataFrame) -> DataFrame:
+    """Each download's first block for a bar, picked in the sort that its versions need anyway."""
+    in_order = Window.partitionBy(*_PIECE).orderBy(*FETCH_ORDER, F.asc_nulls_last("block"))
+    download = F.struct(*FETCH_ORDER)
+    is_first = ~download.eqNullSafe(F.lag(download).over(in_order))
+    return blocks.withColumn("is_first", is_first).where("is_first")
 
 
 def _versions(downloads: DataFrame, *scope: str) -> DataFrame:
@@ -88,7 +104,7 @@ def _versions(downloads: DataFrame, *scope: str) -> DataFrame:
     )
 
 
-def _stitch(pieces: DataFrame) -> DataFrame:
+def _stitch(pieces: DataFrame, tasks: int) -> DataFrame:
     """Join up versions that were found and numbered range by range.
 
     Only the first and last version of a range can go on in a neighbour, so only these edges are
@@ -101,6 +117,7 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     since_last_edge = F.when(local_no > 1, local_no - 1).when(goes_on, 0).otherwise(1)
     edges = (
         pieces.where(is_edge)
+        .repartition(tasks, *_BAR)
         .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(across)))
         .withColumn("step", since_last_edge)
         .withColumn("shift", F.sum("step").over(across).cast("int") - local_no)
@@ -112,6 +129,6 @@ def _stitch(pieces: DataFrame) -> DataFrame:
         F.max_by("valid_to", "range_no").alias("valid_to"),
         F.sum("fetches").alias("fetches"),
     )
-    shifts = edges.where(local_no == 1).select(*_BAR, "range_no", "shift")
-    between = pieces.where(~is_edge).join(shifts, [*_BAR, "range_no"])
+    shifts = edges.where(local_no == 1).select(*_PIECE, "shift").hint("shuffle_hash")
+    between = pieces.where(~is_edge).repartition(tasks, *_PIECE).join(shifts, [*_PIECE])
     return merged.unionByName(between.withColumn("version_no", number).select(*_BAR, *_VERSION))
